@@ -1,0 +1,44 @@
+"""Reading records and a table's changelog in one stream, so that their progress commits together."""
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from logfold.operators.decoding import Decoded
+from logfold.sources.logs import Log
+from logfold.sources.pace import Pace
+from logfold.streaming.runner import Batch, start
+
+
+class Side(NamedTuple):
+    """One input of a join: a log and its decoder."""
+
+    log: Log
+    decode: Callable[[DataFrame], Decoded]
+
+
+def start_two_sided(
+    records: Side,
+    updates: Side,
+    quarantine: Log,
+    state: str,
+    pace: Pace,
+    step: Callable[[DataFrame, DataFrame, str], None],
+) -> StreamingQuery:
+    """Call `step` with each batch's accepted records, its accepted updates and its label."""
+
+    def split(batch: Batch) -> None:
+        with (
+            records.decode(batch.rows.where("NOT _is_update")).cached() as arrived,
+            updates.decode(batch.rows.where("_is_update")).cached() as changed,
+        ):
+            quarantine.append(arrived.rejected.union(changed.rejected), batch.label)
+            step(arrived.accepted, changed.accepted, batch.label)
+
+    def tagged(side: Side) -> DataFrame:
+        return side.log.stream(pace).withColumn("_is_update", F.lit(side is updates))
+
+    return start(tagged(records).union(tagged(updates)), state, pace, split)
