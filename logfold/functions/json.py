@@ -16,7 +16,6 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from logfold.functions.numbers import parse_whole_number
 
 _MALFORMED = "_logfold_malformed"
-_SEAL = "_logfold_seal"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -41,13 +40,14 @@ def is_object(text: Column, parsed: Column | None = None) -> Column:
 
 
 def _ends_with_first_value(text: Column) -> Column:
-    # Spark's parser stops at the object's closing brace. If the only brace is the last character,
-    # nothing can follow. Otherwise the text is nested, so that the parser has to read past it.
-    nested = F.concat(F.lit('{"items":['), text, F.lit(f'],"{_SEAL}":true}}'))
-    schema = f"items array<struct<>>, {_SEAL} boolean, {_MALFORMED} string"
-    sealed = F.to_json(F.from_json(nested, schema, _STRICT), {"ignoreNullFields": "true"})
-    return F.when(F.instr(text, "}") == F.length(text), True).otherwise(
-        sealed.eqNullSafe(f'{{"items":[{{}}],"{_SEAL}":true}}')
+    # Spark's parsers stop at the object's closing brace. If the first brace is the last character,
+    # nothing follows. Otherwise the text must serve as the only item of both an array and an
+    # object, which no trailing characters allow.
+    to_first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1
+    as_item = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    as_member = F.json_object_keys(F.concat(F.lit('{"":'), text, F.lit("}")))
+    return F.when(to_first_brace == F.octet_length(text), True).otherwise(
+        as_item.eqNullSafe(1) & as_member.isNotNull()
     )
 
 
@@ -77,13 +77,19 @@ def first_missing(text: Column, parsed: Column, required: Sequence[str]) -> Colu
 
 def all_members(text: Column) -> Column:
     """A map from each member's name to its value as a variant; null if the text is no object."""
-    return F.when(is_object(text), F.from_json(text, "map<string,variant>", _STRICT))
+    members = "map<string,variant>"
+    # The variant parser is the faster, but refuses an object that repeats a name.
+    either = F.coalesce(
+        F.try_parse_json(text).try_cast(members),
+        F.when(is_object(text), F.from_json(text, members, _STRICT)),
+    )
+    return F.when(_ends_with_first_value(text), either)
 
 
 def json_type(value: Column) -> Column:
     """A variant's JSON type: string, number, boolean, null, array or object."""
     names = F.create_map(*(F.lit(word) for entry in _JSON_TYPES.items() for word in entry))
-    spark_type = F.substring(F.schema_of_variant(value), 1, 3)
+    spark_type = F.substring(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), 1, 3)
     return F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))
 
 

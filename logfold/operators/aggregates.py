@@ -99,7 +99,8 @@ def running(
     within = {name: m.combine(F.col(_part(name))).over(so_far) for name, m in measures.items()}
     result = slices.assign(parts).withColumns(within)
     if slices:
-        result = _add_earlier_slices(result, slices.hot_rows(parts), key, measures)
+        merged = {name: m.merge(F.col(name), _carry(name)) for name, m in measures.items()}
+        result = _with_carries(result, slices.hot_rows(parts), key, measures).withColumns(merged)
     if opening is not None:
         result = result.where(F.isnotnull(order[0]))
     kept = [name for name in rows.columns if name not in measures]
@@ -118,43 +119,58 @@ def with_previous(
 
     A key's row in `opening`, if it has one, precedes all its others.
     """
-    measure = last(order, F.col(column))
+    slices = find_slices(rows, key, order)
+    steps = rows if opening is None else _open_with(rows, opening.select(*key, column))
+    # Boxed, so that a previous row holding null differs from no previous row in the slice.
+    boxed = F.lag(F.struct(column)).over(Window.partitionBy(*key, SLICE).orderBy(*order))
+    result = slices.assign(steps).withColumn(name, boxed)
+    previous = F.col(name)[column]
+    if slices:
+        measures = {name: last(order, F.col(column))}
+        hot_parts = slices.hot_rows(_contributions(steps, key, measures, None))
+        result = _with_carries(result, hot_parts, key, measures)
+        previous = F.when(F.isnull(name), _carry(name)["value"]).otherwise(previous)
     if opening is not None:
-        unplaced = opening.withColumns({each: F.lit(None) for each in order})
-        opening = unplaced.select(*key, measure.value.alias(name))
-    found = running(rows, key, order, {name: measure}, include_own=False, opening=opening)
-    return found.withColumn(name, F.col(name)["value"])
+        result = result.where(F.isnotnull(order[0]))
+    return result.select(*rows.columns, previous.alias(name))
 
 
 def _part(name: str) -> str:
     return f"_part_{name}"
 
 
+def _carry(name: str) -> Column:
+    return F.col("_carry")[name]
+
+
+def _open_with(rows: DataFrame, opening: DataFrame) -> DataFrame:
+    """Add opening rows. Their order columns are null, so they sort first."""
+    return rows.unionByName(opening, allowMissingColumns=True)
+
+
 def _contributions(
     rows: DataFrame, key: Sequence[str], measures: Measures, opening: DataFrame | None
 ) -> DataFrame:
     parts = rows.withColumns({_part(name): m.enter(m.value) for name, m in measures.items()})
     if opening is None:
         return parts
-    # An opening result enters as one more row. Its order columns are null, so it sorts first.
     carried = [m.enter(F.col(name)).alias(_part(name)) for name, m in measures.items()]
-    return parts.unionByName(opening.select(*key, *carried), allowMissingColumns=True)
+    return _open_with(parts, opening.select(*key, *carried))
 
 
-def _add_earlier_slices(
-    windowed: DataFrame, hot_parts: DataFrame, key: Sequence[str], measures: Measures
+def _with_carries(
+    sliced: DataFrame, hot_parts: DataFrame, key: Sequence[str], measures: Measures
 ) -> DataFrame:
+    """Give the rows of hot keys the measures over their key's earlier slices; see `_carry`."""
     per_slice = hot_parts.groupBy(*key, SLICE).agg(
         *(m.combine(F.col(_part(name))).alias(name) for name, m in measures.items())
     )
     earlier = Window.partitionBy(*key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (m.combine(F.col(name)).over(earlier).alias(name) for name, m in measures.items())
     group = [*key, SLICE]
     carries = per_slice.select(
-        *(F.col(name).alias(f"_carry_{name}") for name in group),
-        *(m.combine(F.col(n)).over(earlier).alias(f"_carry_{n}") for n, m in measures.items()),
+        *(F.col(name).alias(f"_of_{name}") for name in group), F.struct(*carried).alias("_carry")
     )
-    same_slice = [F.col(name).eqNullSafe(F.col(f"_carry_{name}")) for name in group]
+    same_slice = [F.equal_null(name, f"_of_{name}") for name in group]
     # One row per slice of a hot key, so it has the same bound as the cuts.
-    return windowed.join(F.broadcast(carries), same_slice, "left").withColumns(
-        {name: m.merge(F.col(name), F.col(f"_carry_{name}")) for name, m in measures.items()}
-    )
+    return sliced.join(F.broadcast(carries), same_slice, "left")

@@ -36,8 +36,7 @@ def sum_restore_from_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     streams.run_sum_restore(spark, output, restored)
     source = table_path(data_dir, _LOG)
     streams.start_running_sum(spark, source, output, quarantine, restored).awaitTermination()
-    totals = streams.published_totals(spark, output)
-    return totals.selectExpr("account", "total", "log_offset AS last_offset")
+    return streams.published_totals(spark, output)
 
 
 def stream_overdraft_declines(spark: SparkSession, data_dir: str) -> DataFrame:

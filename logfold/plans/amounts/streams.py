@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 from logfold.functions.binary import decode_long, encode_long
 from logfold.functions.json import to_object
 from logfold.operators.aggregates import total
-from logfold.operators.changelog import latest
 from logfold.operators.fold import Fold
 from logfold.operators.positions import POSITIONS_SCHEMA, beyond, positions_of
 from logfold.operators.records import transform_records
@@ -16,7 +15,6 @@ from logfold.sources.envelope import NUMBER_LOG
 from logfold.sources.logs import open_log, open_output, open_quarantine
 from logfold.sources.pace import CATCH_UP, Pace
 from logfold.sources.tables import StoredTable, TableSpec
-from logfold.sources.workspace import cached
 from logfold.streaming.runner import Batch, start
 from logfold.streaming.state import merge_fold, merge_running
 
@@ -53,15 +51,12 @@ def start_running_sum(
 
 
 def published_totals(spark: SparkSession, output: str) -> DataFrame:
-    """Each account's last `total` in the log of `start_running_sum`, with its input position."""
+    """Each account's last `total` in the log of `start_running_sum`, and its `last_offset`."""
     updates = open_log(spark, output, TOTALS_LOG).read(spread=False)
-    positioned = updates.selectExpr(
-        "record_key AS account",
-        "record_value AS total",
-        "input_partition AS log_partition",
-        "input_offset AS log_offset",
+    return updates.groupBy(F.col("record_key").alias("account")).agg(
+        F.max_by(decode_long(F.col("record_value")), "input_offset").alias("total"),
+        F.max("input_offset").alias("last_offset"),
     )
-    return latest(positioned, ["account"]).withColumn("total", decode_long(F.col("total")))
 
 
 def run_sum_restore(spark: SparkSession, output: str, state: str) -> None:
@@ -72,9 +67,10 @@ def run_sum_restore(spark: SparkSession, output: str, state: str) -> None:
     totals, positions = _tables_in(spark, state)
     if set(totals.labels()) - {_RESTORED}:
         raise FileExistsError(f"A job has already saved its state in {state}")
-    with cached(published_totals(spark, output)) as published:
-        totals.replace(published, _RESTORED)
-        positions.replace(positions_of(published), _RESTORED)
+    updates = open_log(spark, output, TOTALS_LOG).read(spread=False)
+    consumed = updates.selectExpr("input_partition AS log_partition", "input_offset AS log_offset")
+    totals.replace(published_totals(spark, output), _RESTORED)
+    positions.replace(positions_of(consumed), _RESTORED)
 
 
 def start_overdraft_declines(

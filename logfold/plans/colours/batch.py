@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logfold.operators.aggregates import Measures, count, running, with_previous
-from logfold.operators.changelog import daily_changes, latest
+from logfold.operators.changelog import daily_changes
 from logfold.operators.retractions import moves, regroup
-from logfold.plans.colours.choices import CHOICE_ORDER, COLOURS, USER, valid_choices
+from logfold.plans.colours.choices import CHOICE_ORDER, COLOURS, USER, colour_number, valid_choices
 from logfold.sources.logs import open_log
 from logfold.sources.tables import TableSpec
 from logfold.sources.workspace import materialize
@@ -23,7 +23,13 @@ def user_count() -> Measures:
 
 def user_colours(choices: DataFrame) -> DataFrame:
     """Each user's latest choice."""
-    return latest(choices, USER, CHOICE_ORDER)
+    # With the colour as a number all buffers have a fixed width, and Spark hashes instead of sorting.
+    newest = F.max_by(colour_number(F.col("colour")), "log_offset")
+    return choices.groupBy(*USER).agg(
+        F.get(F.lit(list(COLOURS)), newest).alias("colour"),
+        F.max("log_offset").alias("log_offset"),
+        F.max_by("record_time", "log_offset").alias("record_time"),
+    )
 
 
 def colour_counts(choices: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Reading `user,colour` lines. Their log has one partition, so offsets alone order them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logfold.functions.text import field
-from logfold.operators.records import transform_records
+from logfold.operators.records import pin, transform_records
 
 # The colours that a user may choose.
 COLOURS = ("green", "blue", "red")
@@ -13,15 +13,20 @@ USER = ["user_key"]
 CHOICE_ORDER = ["log_offset"]
 
 
+def colour_number(colour: Column) -> Column:
+    """A colour's place in `COLOURS`, from 0."""
+    return (F.array_position(F.lit(list(COLOURS)), colour) - 1).cast("int")
+
+
 def clean_lines(lines: DataFrame) -> DataFrame:
     """The lines that name an allowed colour, as records with the user as key and colour as value.
 
     Both are lower-cased and neither is trimmed. Further fields are ignored.
     """
-    line = F.col("record_value")
-    user, colour = F.lower(field(line, 0)), F.lower(field(line, 1))
-    valid = line.contains(",") & colour.isin(*COLOURS)
-    return transform_records(lines, where=valid, key=user, value=colour)
+    line, colour = F.col("record_value"), F.col("colour")
+    split = pin(lines.where(line.contains(",")), "colour", F.lower(field(line, 1)))
+    user = F.lower(field(line, 0))
+    return transform_records(split, where=colour.isin(*COLOURS), key=user, value=colour).drop("colour")
 
 
 def as_choices(clean_records: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from logfold.functions.binary import encode_long
 from logfold.operators.records import transform_records
 from logfold.operators.retractions import regroup
 from logfold.plans.colours.batch import USER_COLOURS, user_colours, user_count
-from logfold.plans.colours.choices import CHOICE_ORDER, COLOURS, USER, as_choices, clean_lines
+from logfold.plans.colours.choices import CHOICE_ORDER, USER, as_choices, clean_lines, colour_number
 from logfold.sources.envelope import NUMBER_LOG
 from logfold.sources.logs import open_log, open_output
 from logfold.sources.pace import CATCH_UP, Pace
@@ -55,8 +55,7 @@ def start_favourite_colours(
         updates = merge_running(counts, deltas, CHOICE_ORDER, user_count(), batch.label)
         colour = F.col("colour")
         records = transform_records(updates, key=colour, value=encode_long(F.col("user_count")))
-        partition = (F.array_position(F.lit(list(COLOURS)), colour) - 1).cast("int")
-        log.append(records.withColumn("log_partition", partition), batch.label)
+        log.append(records.withColumn("log_partition", colour_number(colour)), batch.label)
 
     # The files of one clean batch hold interleaved offsets, so they must be taken together.
     whole_batches = replace(pace, max_files=None)

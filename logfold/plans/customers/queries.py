@@ -27,8 +27,8 @@ def live_arrival_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     locations = new_locations(spark, "customers", "addresses", "enriched", "quarantine", "state")
     customers, addresses, output, _, _ = locations
     inboxes = {
-        customers: read_log(spark, data_dir, _CUSTOMERS, spread=False),
-        addresses: read_log(spark, data_dir, _ADDRESSES, spread=False),
+        customers: read_log(spark, data_dir, _CUSTOMERS),
+        addresses: read_log(spark, data_dir, _ADDRESSES),
     }
     replay(inboxes, lambda: streams.start_arrival_enrichment(spark, *locations))
     return _read_enriched(spark, output)

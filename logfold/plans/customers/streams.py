@@ -3,7 +3,7 @@
 Each job reads both logs in one stream, and quarantines the malformed records of either.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +13,9 @@ from logfold.functions.json import to_object
 from logfold.operators.changelog import latest, live
 from logfold.operators.joins import History, Lookup
 from logfold.operators.records import transform_records
+from logfold.plans.customers.batch import ADDRESSES
 from logfold.plans.customers.records import ADDRESS, CUSTOMER, decode_addresses, decode_customers
-from logfold.sources.envelope import REKEYED_ORDER, STAMP_SCHEMA, TIME_ORDER
+from logfold.sources.envelope import LOG_ORDER, REKEYED_ORDER, STAMP_SCHEMA, TIME_ORDER
 from logfold.sources.logs import open_log, open_output, open_quarantine
 from logfold.sources.pace import CATCH_UP, Pace
 from logfold.sources.tables import StoredTable, TableSpec
@@ -32,10 +33,6 @@ CUSTOMER_VIEW = TableSpec(
 # The members of an enriched customer, in the order in which they are published.
 ENRICHED_MEMBERS = ("address_name", "address_id", "customer_name", "customer_id")
 
-_LAST_UPDATES = TableSpec(
-    f"address_key string, {STAMP_SCHEMA}, is_delete boolean, address_id string, address_name string",
-    key=ADDRESS,
-)
 _ANNOUNCED = TableSpec("address_key string", key=ADDRESS)
 
 
@@ -54,11 +51,11 @@ def start_customer_address(
     the newest update of the earlier batches. Unmatched customers get null address members.
     """
     log = open_output(spark, output)
-    known = _addresses_in(spark, state)
+    known = _addresses_in(spark, state, TIME_ORDER)
 
     def enrich(arrivals: DataFrame, updates: DataFrame, label: str) -> None:
         history = History(updates, "address_key", opening=known.lookup(arrivals, before=label))
-        merge_latest(known, history.updates, label, TIME_ORDER)
+        merge_latest(known, history.updates, label)
         seen = history.join(arrivals, "seen").select("*", "seen.address_name", "seen.address_id")
         log.append(_as_enriched(seen), label)
 
@@ -79,7 +76,7 @@ def start_arrival_enrichment(
     Neither log waits for the other, and times play no part.
     """
     log = open_output(spark, output)
-    known = _addresses_in(spark, state)
+    known = _addresses_in(spark, state, LOG_ORDER)
 
     def enrich(arrivals: DataFrame, updates: DataFrame, label: str) -> None:
         merge_latest(known, updates, label)
@@ -99,7 +96,7 @@ def start_customer_view(
 ) -> StreamingQuery:
     """Keep a table of each customer's current address, revising a row when either side changes."""
     view = CUSTOMER_VIEW.at(spark, table)
-    known = _addresses_in(spark, state)
+    known = _addresses_in(spark, state, LOG_ORDER)
 
     def revise(records: DataFrame, updates: DataFrame, label: str) -> None:
         arrivals = records.where(F.isnotnull("customer_id"))
@@ -143,8 +140,9 @@ def _start(
     return start_two_sided(records, updates, open_quarantine(spark, quarantine), state, pace, step)
 
 
-def _addresses_in(spark: SparkSession, state: str) -> StoredTable:
-    return _LAST_UPDATES.at(spark, f"{state}/addresses")
+def _addresses_in(spark: SparkSession, state: str, order: Sequence[str]) -> StoredTable:
+    last_updates = TableSpec(f"{ADDRESSES.schema}, is_delete boolean", ADDRESS, order)
+    return last_updates.at(spark, f"{state}/addresses")
 
 
 def _as_enriched(rows: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from logfold.functions.numbers import truncate
 from logfold.operators.repartitioning import partition_of
 from logfold.sources.envelope import BINARY_LOG
 from logfold.sources.file_log import FileLog
-from logfold.sources.scans import read_parquet
-from logfold.sources.workspace import materialize
+from logfold.sources.folders import Folder
+from logfold.sources.scans import spread_scan
+from logfold.sources.workspace import cached
 
 # Declaring `ts` as an instant makes Spark take a zoneless one as UTC.
 EVENTS = (
@@ -39,22 +40,22 @@ def encode_events(events: DataFrame) -> DataFrame:
 
 def run_event_encoding(
     spark: SparkSession, source: str, texts: str, numbers: str, objects: str, partitions: int = 1
-) -> DataFrame:
-    """Write events as three new logs, in which an event has one position, and return the records.
+) -> None:
+    """Write a Parquet table of events as three new logs, in which an event has the same position.
 
-    Offsets are unique and have gaps. An event without a time is stamped with the epoch.
+    Offsets follow each file's row order and have gaps. An event without a time bears the epoch.
     """
+    events = spark.read.schema(EVENTS).parquet(source)
+    numbered = events.withColumn("log_offset", F.monotonically_increasing_id())
     targets = {"text_value": texts, "long_value": numbers, "json_value": objects}
-    records = materialize(
-        encode_events(read_parquet(spark, source, EVENTS)).select(
-            partition_of(F.col("record_key"), partitions).alias("log_partition"),
-            F.monotonically_increasing_id().alias("log_offset"),
-            F.coalesce(floor_millis(F.col("ts")), instant(EPOCH)).alias("record_time"),
-            "event_id",
-            "record_key",
-            *targets,
-        )
+    records = encode_events(spread_scan(numbered, Folder(spark, source), ["log_offset"])).select(
+        partition_of(F.col("record_key"), partitions).alias("log_partition"),
+        "log_offset",
+        F.coalesce(floor_millis(F.col("ts")), instant(EPOCH)).alias("record_time"),
+        "record_key",
+        *targets,
     )
-    for value, target in targets.items():
-        FileLog(spark, target, BINARY_LOG).write(records.withColumnRenamed(value, "record_value"))
-    return records
+    with cached(records):
+        for value, target in targets.items():
+            log = FileLog(spark, target, BINARY_LOG)
+            log.write(records.withColumnRenamed(value, "record_value"))

@@ -17,7 +17,8 @@ _EVENTS = "events"
 def encode_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the events as text, number and JSON logs, and show the bytes of each event."""
     logs = new_locations(spark, "texts", "numbers", "objects")
-    return batch.run_event_encoding(spark, table_path(data_dir, _EVENTS), *logs).select(
+    batch.run_event_encoding(spark, table_path(data_dir, _EVENTS), *logs)
+    return batch.encode_events(_events(spark, data_dir)).select(
         "event_id",
         to_hex(F.col("record_key")).alias("key_hex"),
         to_hex(F.col("text_value")).alias("text_hex"),
@@ -30,9 +31,13 @@ def custom_event_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and sign-ups as `user,type` records keyed by the member `k` of their properties."""
     kind = F.lower("event_type")
     records = transform_records(
-        read_parquet(spark, table_path(data_dir, _EVENTS), batch.EVENTS),
+        _events(spark, data_dir),
         where=F.isnotnull("user_id") & kind.isin("purchase", "signup"),
         key=member_text(F.col("props"), "k"),
         value=F.concat_ws(",", F.col("user_id").cast("string"), kind),
     )
     return records.selectExpr("event_id", "record_key AS new_key", "record_value AS new_value")
+
+
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_parquet(spark, table_path(data_dir, _EVENTS), batch.EVENTS)

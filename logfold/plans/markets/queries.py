@@ -35,8 +35,8 @@ def stream_order_market_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     locations = new_locations(spark, "orders", "markets", "enriched", "quarantine", "state")
     orders, markets, output, _, _ = locations
     inboxes = {
-        orders: read_log(spark, data_dir, _ORDERS, spread=False),
-        markets: read_log(spark, data_dir, _MARKETS, spread=False),
+        orders: read_log(spark, data_dir, _ORDERS),
+        markets: read_log(spark, data_dir, _MARKETS),
     }
     replay(inboxes, lambda: streams.start_order_market_refresh(spark, *locations))
     return _read_enriched(spark, output)

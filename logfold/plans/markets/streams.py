@@ -11,7 +11,7 @@ from logfold.operators.changelog import live, new_entries
 from logfold.operators.records import transform_records
 from logfold.plans.markets.batch import market_lookup
 from logfold.plans.markets.records import ENTRY_MEMBERS, MARKET, decode_markets, decode_orders
-from logfold.sources.envelope import NUMBER_LOG, STAMP_SCHEMA
+from logfold.sources.envelope import LOG_ORDER, NUMBER_LOG, STAMP_SCHEMA
 from logfold.sources.logs import open_log, open_output, open_quarantine
 from logfold.sources.pace import CATCH_UP, Pace
 from logfold.sources.tables import TableSpec, quarantine_table
@@ -20,18 +20,21 @@ from logfold.streaming.publishing import publish_changes
 from logfold.streaming.runner import Batch, start
 from logfold.streaming.sides import Side, start_two_sided
 from logfold.streaming.state import (
+    before_and_after,
     changed_rows,
     live_lookup,
     merge_latest,
     merge_totals,
-    replaced_rows,
 )
 
 MODEL = ("manufacturer_text", "model_text")
 
-_ENTRY = "manufacturer_text string, model_text string, submodel_text string"
-_LAST_UPDATES = TableSpec(f"market_key string, {STAMP_SCHEMA}, is_delete boolean, {_ENTRY}", MARKET)
-_MARKET_TABLE = TableSpec(f"{_LAST_UPDATES.schema}, market_value string", MARKET)
+_UPDATE = (
+    f"market_key string, {STAMP_SCHEMA}, is_delete boolean,"
+    " manufacturer_text string, model_text string, submodel_text string"
+)
+_LAST_UPDATES = TableSpec(_UPDATE, MARKET, LOG_ORDER)
+_MARKET_TABLE = TableSpec(f"{_UPDATE}, market_value string", MARKET, LOG_ORDER)
 _MODEL_COUNTS = TableSpec("manufacturer_text string, model_text string, order_count bigint", MODEL)
 
 
@@ -53,8 +56,8 @@ def start_market_table(
         with decode_markets(batch.rows, keep_value=True).cached() as decoded:
             rejects.append(decoded.rejected, batch.label)
             merge_latest(markets, decoded.accepted, batch.label)
-        now, before = markets.written(batch.label), replaced_rows(markets, batch.label)
-        added = new_entries(live(now), live(before), MARKET)
+        before, after = before_and_after(markets, batch.label)
+        added = new_entries(live(after), live(before), MARKET)
         notices = transform_records(added, key=F.col("market_key"), value=F.col("market_value"))
         log.append(notices, batch.label)
 

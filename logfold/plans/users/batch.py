@@ -33,6 +33,7 @@ from logfold.streaming.state import merge_latest
 USERS = TableSpec(
     f"user_key string, {STAMP_SCHEMA}, is_delete boolean, user_name string, city string, tier string",
     key=USER,
+    order=LOG_ORDER,
 )
 
 
@@ -81,7 +82,7 @@ def colour_spend(purchases: DataFrame, choices: DataFrame) -> DataFrame:
     """
     per_buyer = purchase_amounts(purchases).groupBy(*USER)
     buyers = per_buyer.agg(F.count("*").alias("bought"), F.sum(widen(F.col("amount"))).alias("spent"))
-    coloured = buyers.join(user_colours(choices.drop("record_time")), USER, "left")
+    coloured = buyers.join(user_colours(choices), USER, "left")
     return coloured.groupBy(F.coalesce("colour", F.lit("none")).alias("colour")).agg(
         F.sum("bought").alias("purchase_count"),
         F.count("*").alias("buyer_count"),

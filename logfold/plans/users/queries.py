@@ -49,7 +49,7 @@ def stream_users_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the updates, in weekly deliveries, into a stored user table."""
     deliveries, table, quarantine = new_locations(spark, "deliveries", "users", "quarantine")
-    split_by_period(read_log(spark, data_dir, _USERS, spread=False), deliveries)
+    split_by_period(read_log(spark, data_dir, _USERS), deliveries)
     batch.run_user_merge(spark, deliveries, table, quarantine)
     return live(batch.USERS.at(spark, table).read()).select(*USER, "log_offset", *PROFILE)
 

@@ -10,7 +10,7 @@ from logfold.operators.changelog import current_table
 from logfold.operators.decoding import decode_changelog
 from logfold.operators.joins import Lookup
 from logfold.plans.users.records import USER, decode_users
-from logfold.sources.envelope import NUMBER_LOG, TEXT_LOG
+from logfold.sources.envelope import LOG_ORDER, NUMBER_LOG, TEXT_LOG
 from logfold.sources.logs import open_log, open_output
 from logfold.sources.pace import CATCH_UP, Pace
 from logfold.sources.tables import TableSpec
@@ -22,7 +22,9 @@ from logfold.streaming.state import changed_rows, merge_latest, merge_totals, si
 # A purchase's record as it came, with its buyer's value beside it.
 ENRICHED_PURCHASES = f"{TEXT_LOG}, user_value string"
 
-_RESIDENCES = TableSpec("user_key string, log_partition int, log_offset bigint, city string", USER)
+_RESIDENCES = TableSpec(
+    "user_key string, log_partition int, log_offset bigint, city string", USER, LOG_ORDER
+)
 _CITY_COUNTS = TableSpec("city string, user_count bigint", key=["city"])
 
 

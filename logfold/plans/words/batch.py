@@ -1,11 +1,12 @@
 """Word counts over stored text, exact and approximate."""
 
 from collections.abc import Callable
+from datetime import datetime, time
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logfold.functions.instants import utc_day
+from logfold.functions.instants import EPOCH, instant, utc_day
 from logfold.functions.text import ASCII_WORD, adjacent_pairs, tokens, words
 from logfold.operators.records import flat_map, pin
 from logfold.operators.sketches import CountMin
@@ -52,8 +53,9 @@ def count_derived(lines: DataFrame, rule: Callable[[Column], Column], name: str)
 
 def vocabulary_growth(lines: DataFrame) -> DataFrame:
     """Per UTC day, its word total and estimates of the distinct words of that day and so far."""
+    dated = lines.withColumn("record_day", utc_day(F.col("record_time")))
     days = (
-        _daily_words(lines)
+        flat_map(dated, words, "word")
         .groupBy("record_day")
         .agg(
             F.count("*").alias("word_total"),
@@ -73,10 +75,10 @@ def vocabulary_growth(lines: DataFrame) -> DataFrame:
 def estimate_latest_words(lines: DataFrame, sketch: CountMin = CountMin()) -> DataFrame:
     """For each word of the last day that has any, an upper estimate of its count in all lines."""
     has_word = F.lower("record_value").rlike(ASCII_WORD)
-    [last_day] = lines.where(has_word).agg(utc_day(F.max("record_time"))).first()
-    occurrences = _daily_words(lines)
-    asked = occurrences.where(F.col("record_day") == F.lit(last_day))
-    return sketch.estimate(sketch.summarise(occurrences, "word"), asked, "word")
+    [last_day] = lines.agg(utc_day(F.max(F.when(has_word, F.col("record_time"))))).first()
+    day_start = datetime.combine(last_day or EPOCH.date(), time.min)
+    asked = flat_map(lines.where(F.col("record_time") >= instant(day_start)), words, "word")
+    return sketch.estimate(sketch.summarise(flat_map(lines, words, "word"), "word"), asked, "word")
 
 
 def run_document_word_count(spark: SparkSession, source: str, table: str) -> None:
@@ -84,8 +86,3 @@ def run_document_word_count(spark: SparkSession, source: str, table: str) -> Non
     documents = read_parquet(spark, source, "text string")
     lines = documents.withColumnRenamed("text", "record_value")
     WORD_COUNTS.at(spark, table).replace(count_tokens(lines))
-
-
-def _daily_words(lines: DataFrame) -> DataFrame:
-    dated = lines.select(utc_day(F.col("record_time")).alias("record_day"), "record_value")
-    return flat_map(dated, words, "word")

@@ -64,5 +64,7 @@ class FileLog:
         ordered.write.format(self._format).partitionBy("log_partition").save(self._folder.path)
 
     def _spread(self, records: DataFrame) -> DataFrame:
+        if self._format != "parquet":
+            return records
         # Dealing by position brings copies together, so dropping them needs no further shuffle.
         return spread_scan(records, self._folder, POSITION)

@@ -1,6 +1,7 @@
 """Folders on any file system that Spark can reach, and all-or-nothing writes into them."""
 
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,15 @@ _STAGING = "_staging"
 
 
 class Folder:
-    """A path on the cluster's file system. Nothing here deletes or overwrites."""
+    """A path on the cluster's file system, in which nothing is ever deleted or overwritten."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._conf = spark._jsparkSession.sessionState().newHadoopConf()
+        self._to_path = self._jvm.org.apache.hadoop.fs.Path
         self._root = self._to_path(self.path)
-        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._root.getFileSystem(self._conf)
 
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -38,13 +41,21 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(_HIDDEN))
 
-    def file_sizes(self) -> Iterator[int]:
-        """The sizes of the data files at any depth, listed only as far as they are asked for."""
-        entries = self._files.listFiles(self._root, True)
-        while entries.hasNext():
-            entry = entries.next()
-            if not entry.getPath().getName().startswith(_HIDDEN):
-                yield entry.getLen()
+    def row_group_sizes(self) -> Iterator[int]:
+        """The uncompressed bytes of each row group of the Parquet files at any depth, read lazily."""
+        parquet = self._jvm.org.apache.parquet.hadoop
+        pending = [self._root]
+        while pending:
+            for entry in self._files.listStatus(pending.pop()):
+                if entry.getPath().getName().startswith(_HIDDEN):
+                    continue
+                if entry.isDirectory():
+                    pending.append(entry.getPath())
+                elif entry.getLen():
+                    file = parquet.util.HadoopInputFile.fromStatus(entry, self._conf)
+                    with closing(parquet.ParquetFileReader.open(file)) as reader:
+                        groups = reader.getRowGroups()
+                    yield from (group.getTotalByteSize() for group in groups)
 
     def publish(
         self,
@@ -68,3 +79,13 @@ class Folder:
             raise FileExistsError(f"Another writer has published {target}")
         if not self._files.rename(self._to_path(source), self._to_path(target)):
             raise OSError(f"Could not rename {source} to {target}")
+
+
+class ScratchFolder(Folder):
+    """A folder under a fresh name of the library's own: the only kind that it may remove."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/logfold-{uuid4().hex}")
+
+    def remove(self) -> None:
+        self._files.delete(self._root, True)

@@ -1,15 +1,14 @@
 """Reading files so that all cores have work."""
 
-import math
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logfold.sources.folders import Folder
 
-# A row group is read by one task however Spark splits its file; this is the usual size of one.
-_ROW_GROUP_BYTES = 128 << 20
-_TOO_SMALL_TO_SPREAD_BYTES = 256 << 10
+_MOST_FOOTERS_READ = 64
+_TOO_SMALL_TO_SPREAD_BYTES = 2 << 20
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -18,12 +17,14 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def spread_scan(rows: DataFrame, files: Folder, by: Sequence[str] = ()) -> DataFrame:
-    """Deal rows out to all cores if their few `files` would leave most idle. Large input is as is."""
+    """Deal the rows of Parquet `files` out to all cores if most would otherwise be idle.
+
+    A row group is read by one task however Spark splits its file. Input with enough row groups,
+    which is all large input, is not shuffled.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    row_groups = total_bytes = 0
-    for size in files.file_sizes():
-        row_groups += math.ceil(size / _ROW_GROUP_BYTES)
-        total_bytes += size
-        if 2 * row_groups > cores:
-            return rows
-    return rows if total_bytes < _TOO_SMALL_TO_SPREAD_BYTES else rows.repartition(cores, *by)
+    enough = min(cores // 2 + 1, _MOST_FOOTERS_READ)
+    sizes = list(islice(files.row_group_sizes(), enough))
+    if len(sizes) == enough or sum(sizes) < _TOO_SMALL_TO_SPREAD_BYTES:
+        return rows
+    return rows.repartition(cores, *by)

@@ -32,10 +32,17 @@ class _Version(NamedTuple):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns, the key by which rows are upserted, and the columns that divide it."""
+    """A table's definition.
+
+    key: the columns by which rows are upserted.
+    order: of a key's rows the greatest by these holds, whenever it was written. Without an order,
+        the last written holds.
+    partition_by: the columns that divide the files.
+    """
 
     schema: str
     key: Sequence[str] = ()
+    order: Sequence[str] = ()
     partition_by: Sequence[str] = ()
 
     def at(self, spark: SparkSession, path: str) -> "StoredTable":
@@ -56,6 +63,7 @@ class StoredTable:
         self._schema = StructType.fromDDL(spec.schema)
         self._partition_by = spec.partition_by
         self.key = list(spec.key)
+        self.order = list(spec.order)
         self.columns = self._schema.names
 
     def labels(self) -> list[str]:
@@ -71,7 +79,7 @@ class StoredTable:
         return self._merge(self._needed(before), keys.select(*self.key).distinct())
 
     def written(self, label: str) -> DataFrame:
-        """The rows that one write added or replaced."""
+        """The rows that one write brought."""
         for version in self._versions():
             if version.label == label:
                 return self._load(version)
@@ -122,8 +130,8 @@ class StoredTable:
             rows = rows.join(keys, self.key, "left_semi")
         if len(versions) > 1:
             values = F.struct(*(name for name in self.columns if name not in self.key))
-            newest = rows.groupBy(*self.key).agg(F.max_by(values, "_version").alias("_values"))
-            rows = newest.select(*self.key, "_values.*")
+            holding = F.max_by(values, F.struct(*self.order, "_version")).alias("_values")
+            rows = rows.groupBy(*self.key).agg(holding).select(*self.key, "_values.*")
         return rows.select(*self.columns)
 
     def _add(self, kind: str, rows: DataFrame, label: str) -> None:

@@ -3,11 +3,14 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from uuid import uuid4
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logfold.sources.folders import ScratchFolder
+
 _SHARED_FOLDER = "spark.checkpoint.dir"
+_made_in_scope: ContextVar[list[ScratchFolder]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,16 +27,33 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_locations(spark: SparkSession, *names: str) -> list[str]:
     """An unused location for each name, side by side in the shared folder."""
-    workspace = f"{shared_folder(spark)}/logfold-{uuid4().hex}"
-    return [f"{workspace}/{name}" for name in names]
+    workspace = ScratchFolder(spark, shared_folder(spark))
+    return [workspace.child(name) for name in names]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now, into the shared folder, and cut their lineage."""
+    """Compute `rows` now, into a table in the shared folder, and cut their lineage.
+
+    Unlike a checkpoint, the table is read column by column and gives the planner its true size.
+    """
     spark = rows.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    scratch = ScratchFolder(spark, shared_folder(spark))
+    _made_in_scope.get([]).append(scratch)
+    rows.write.parquet(scratch.path)
+    return spark.read.schema(rows.schema).parquet(scratch.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, after a block, the tables that `materialize` made within it."""
+    made: list[ScratchFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for scratch in made:
+            scratch.remove()
 
 
 @contextmanager

@@ -27,17 +27,16 @@ def publish_changes(
     log.append(records, batch.label)
 
 
-def last_published(log: Log) -> DataFrame:
-    """Each `record_key` of a log written by `publish_changes`, with its newest `record_value`."""
-    newest = F.max_by("record_value", "log_offset").alias("record_value")
-    return log.read(spread=False).groupBy("record_key").agg(newest)
+def last_published(log: Log, key: str, **values: Column) -> DataFrame:
+    """Each `key` of a log written by `publish_changes`, with `values` read from its newest record."""
+    newest = (F.max_by(value, "log_offset").alias(name) for name, value in values.items())
+    return log.read(spread=False).groupBy(F.col("record_key").alias(key)).agg(*newest)
 
 
 def last_counts(spark: SparkSession, location: str, key: str, count: str) -> DataFrame:
     """`last_published` for a log of 8-byte counts, as the columns `key` and `count`."""
-    return last_published(open_log(spark, location, NUMBER_LOG)).select(
-        F.col("record_key").alias(key), decode_long(F.col("record_value")).alias(count)
-    )
+    log = open_log(spark, location, NUMBER_LOG)
+    return last_published(log, key, **{count: decode_long(F.col("record_value"))})
 
 
 def read_published_json(spark: SparkSession, location: str, key: str, members: str) -> DataFrame:

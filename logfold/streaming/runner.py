@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from logfold.sources.folders import Folder
 from logfold.sources.pace import Pace
-from logfold.sources.workspace import cached
+from logfold.sources.workspace import cached, scratch_scope
 
 # Nothing ever expires from the jobs' state, so it belongs on disk rather than on the heap.
 _STATE_STORE = {
@@ -50,7 +50,8 @@ def start(rows: DataFrame, state: str, pace: Pace, step: Callable[[Batch], None]
 
     def run_step(batch_rows: DataFrame, number: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        step(Batch(batch_rows, number, f"{stream_id}-{number:010d}"))
+        with scratch_scope():
+            step(Batch(batch_rows, number, f"{stream_id}-{number:010d}"))
 
     trigger = {"processingTime": pace.every} if pace.keeps_running else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(run_step).trigger(**trigger)

@@ -15,7 +15,7 @@ from logfold.operators.fold import Fold, fold_by_key
 from logfold.operators.joins import Lookup
 from logfold.operators.records import drop_copies
 from logfold.operators.retractions import signed
-from logfold.sources.envelope import LOG_ORDER, STAMP
+from logfold.sources.envelope import STAMP
 from logfold.sources.tables import StoredTable, TableSpec
 from logfold.sources.workspace import materialize
 
@@ -26,15 +26,12 @@ SEEN_OFFSETS = TableSpec(
 _BLOCK_BITS = 6
 
 
-def merge_latest(
-    table: StoredTable, updates: DataFrame, label: str, order: Sequence[str] = LOG_ORDER
-) -> None:
-    """Keep each key's last row by `order`, whichever batch brings it.
+def merge_latest(table: StoredTable, updates: DataFrame, label: str) -> None:
+    """Keep each key's last row by the table's order, whichever batch brings it. Nothing is read.
 
     Deletes stay in the table as rows, so that an older update arriving later revives nothing.
     """
-    stored = table.lookup(updates, before=label)
-    table.upsert(latest(updates.select(*table.columns).union(stored), table.key, order), label)
+    table.upsert(latest(updates.select(*table.columns), table.key, table.order), label)
 
 
 def live_lookup(table: StoredTable, records: DataFrame, found: str | None = None) -> Lookup:
@@ -103,18 +100,20 @@ def merge_seen(table: StoredTable, records: DataFrame, label: str) -> DataFrame:
     )
 
 
-def replaced_rows(table: StoredTable, label: str) -> DataFrame:
-    """The rows that a write replaced."""
-    return table.lookup(table.written(label), before=label)
+def before_and_after(table: StoredTable, label: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of the keys that the table's last write touched, as it found and as it left them."""
+    written = table.written(label)
+    before = table.lookup(written, before=label)
+    return before, table.lookup(written) if table.order else written
 
 
 def changed_rows(table: StoredTable, label: str) -> DataFrame:
-    """The rows of a write that are new or differ from those they replaced."""
-    after = table.written(label)
-    before = replaced_rows(table, label).select(F.struct("*").alias("_before"))
-    return after.join(before, F.struct(*table.columns) == F.col("_before"), "left_anti")
+    """The rows that the table's last write added or altered."""
+    before, after = before_and_after(table, label)
+    earlier = before.select(F.struct("*").alias("_before"))
+    return after.join(earlier, F.struct(*table.columns) == F.col("_before"), "left_anti")
 
 
 def signed_rows(table: StoredTable, label: str) -> DataFrame:
-    """A write as retractions and additions, for aggregates that are kept over the table."""
-    return signed(replaced_rows(table, label), table.written(label))
+    """The table's last write as retractions and additions, for aggregates kept over the table."""
+    return signed(*before_and_after(table, label))
