@@ -3,12 +3,15 @@
 Follows Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
+from collections.abc import Iterator
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logfold.operators.joins import Lookup
+from logfold.settings import SMALL_GRAPH_EDGES
 from logfold.sources.workspace import materialize
 
 
@@ -18,21 +21,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every node merges into whichever of itself and its neighbours has the least hash.
     That removes a constant share of the nodes on average, so the number of passes grows with the
     logarithm of the graph's size, even if it is one long chain. Neighbours are only ever
-    aggregated, never gathered, so a node may have any number of them.
+    aggregated, never gathered, so a node may have any number of them. The last passes would be all
+    overhead, so a remainder counted to be small is finished in one step.
     """
+    few_edges = SMALL_GRAPH_EDGES.get(edges.sparkSession)
     graph = materialize(_simple(edges))
-    passes: list[Lookup] = []
+    passes: list[DataFrame] = []
     for seed in count():
         merges = Lookup(_merges(graph, seed), "node")
-        passes.append(merges)
+        passes.append(merges.rows)
         graph = materialize(_simple(_rename(_rename(graph, "a", "b", merges), "b", "a", merges)))
-        if graph.isEmpty():
+        if graph.count() <= few_edges:
             break
 
-    labels = passes.pop().rows
-    for merges in reversed(passes):
+    labels = _finish(graph)
+    for merged in reversed(passes):
         later = Lookup(labels.selectExpr("node AS component", "component AS final"), "component")
-        followed = later.join(merges.rows, "left", spread_by=["node"])
+        followed = later.join(merged, "left", spread_by=["node"])
         labels = followed.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
@@ -58,3 +63,26 @@ def _merges(graph: DataFrame, seed: int) -> DataFrame:
 def _rename(graph: DataFrame, end: str, other_end: str, merges: Lookup) -> DataFrame:
     joined = merges.join(graph.withColumnRenamed(end, "node"), spread_by=[other_end])
     return joined.select(F.col("component").alias(end), other_end)
+
+
+def _finish(remainder: DataFrame) -> DataFrame:
+    """The components of a graph of bounded size, by union-find."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents, node_type = {}, None
+
+        def root(node):
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            node_type = batch["a"].type
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+                parents[root(a)] = root(b)
+        if nodes := list(parents):
+            columns = [pa.array(nodes, node_type), pa.array(map(root, nodes), node_type)]
+            yield pa.record_batch(columns, names=["a", "b"])
+
+    return remainder.coalesce(1).mapInArrow(label, remainder.schema).toDF("node", "component")

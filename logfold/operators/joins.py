@@ -102,7 +102,8 @@ class History:
             .selectExpr(self.key, "_line._since AS _times", f"_line.{name} AS _versions")
         )
         joined = records.join(F.broadcast(timelines), self.key, "left")
-        found = count_up_to(joined, "_passed", "_times", F.unix_micros("record_time"), self._count)
+        with_blank = self._count + 1
+        found = count_up_to(joined, "_passed", "_times", F.unix_micros("record_time"), with_blank)
         return pin(found, name, F.get("_versions", F.col("_passed") - 1))
 
     def _interleave(self, records: DataFrame, versions: DataFrame, name: str) -> DataFrame:

@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logfold.functions.binary import decode_long, to_hex
 from logfold.plans.amounts import bands, batch, streams
-from logfold.plans.amounts.records import decode_amounts, overdraft_guard
+from logfold.plans.amounts.records import decode_amounts, overdraft_guard, read_totals
 from logfold.plans.dataset import middle_offset, read_log, table_path
 from logfold.sources.envelope import NUMBER_LOG
-from logfold.sources.logs import open_log, open_output
+from logfold.sources.logs import open_output
 from logfold.sources.workspace import new_locations
-from logfold.streaming.publishing import read_published_json
 
 _LOG = "account_amounts"
 
@@ -20,7 +18,7 @@ def running_sum_job(spark: SparkSession, data_dir: str) -> DataFrame:
     output, quarantine, state = new_locations(spark, "totals", "quarantine", "state")
     source = table_path(data_dir, _LOG)
     streams.start_running_sum(spark, source, output, quarantine, state).awaitTermination()
-    return _read_totals(spark, output)
+    return read_totals(spark, output)
 
 
 def sum_restore_from_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +42,7 @@ def stream_overdraft_declines(spark: SparkSession, data_dir: str) -> DataFrame:
     output, state = new_locations(spark, "declines", "state")
     source = table_path(data_dir, _LOG)
     streams.start_overdraft_declines(spark, source, output, state).awaitTermination()
-    declines = read_published_json(spark, output, "account", "amount bigint, balance bigint")
-    return declines.select("log_offset", "account", "amount", "balance")
+    return streams.read_declines(spark, output)
 
 
 def stream_balance_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,21 +56,10 @@ def amount_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the amounts to a compacted log of one total per account."""
     target, quarantine = new_locations(spark, "totals", "quarantine")
     batch.run_amount_totals(spark, table_path(data_dir, _LOG), target, quarantine)
-    return _read_totals(spark, target).drop("log_offset")
+    return read_totals(spark, target).drop("log_offset")
 
 
 def overdraft_guard_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's balance if withdrawals that would overdraw it are declined."""
     amounts = decode_amounts(read_log(spark, data_dir, _LOG, NUMBER_LOG)).accepted
     return batch.fold_outcomes(amounts, overdraft_guard())
-
-
-def _read_totals(spark: SparkSession, location: str) -> DataFrame:
-    value = F.col("record_value")
-    records = open_log(spark, location, NUMBER_LOG).read(spread=False)
-    return records.select(
-        "log_offset",
-        F.col("record_key").alias("account"),
-        decode_long(value).alias("total"),
-        to_hex(value).alias("total_hex"),
-    )

@@ -1,11 +1,13 @@
-"""Reading binary amounts, and the rule that guards against overdrafts."""
+"""Reading binary amounts and totals, and the rule that guards against overdrafts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logfold.functions.binary import LONG_BYTES, decode_long
+from logfold.functions.binary import LONG_BYTES, decode_long, to_hex
 from logfold.operators.decoding import Decoded
 from logfold.operators.fold import Fold
+from logfold.sources.envelope import NUMBER_LOG
+from logfold.sources.logs import open_log
 from logfold.sources.tables import TableSpec
 
 # An account's records share a partition, so offsets alone order them.
@@ -25,6 +27,18 @@ def decode_amounts(records: DataFrame) -> Decoded:
     )
 
 
+def read_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Every record in a log of totals, with its value as a number and as the hex of its bytes."""
+    value = F.col("record_value")
+    records = open_log(spark, location, NUMBER_LOG).read(spread=False)
+    return records.select(
+        "log_offset",
+        F.col("record_key").alias("account"),
+        decode_long(value).alias("total"),
+        to_hex(value).alias("total_hex"),
+    )
+
+
 def overdraft_guard(opening_balance: int = 0, floor: int = 0) -> Fold:
     """Add each amount to the balance, unless that would take it below `floor`."""
 

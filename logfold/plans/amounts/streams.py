@@ -15,6 +15,7 @@ from logfold.sources.envelope import NUMBER_LOG
 from logfold.sources.logs import open_log, open_output, open_quarantine
 from logfold.sources.pace import CATCH_UP, Pace
 from logfold.sources.tables import StoredTable, TableSpec
+from logfold.streaming.publishing import read_published_json
 from logfold.streaming.runner import Batch, start
 from logfold.streaming.state import merge_fold, merge_running
 
@@ -98,6 +99,12 @@ def start_overdraft_declines(
     return start(amounts, state, pace, guard)
 
 
+def read_declines(spark: SparkSession, output: str) -> DataFrame:
+    """Every announcement in the log of `start_overdraft_declines`."""
+    declines = read_published_json(spark, output, "account", "amount bigint, balance bigint")
+    return declines.select("log_offset", "account", "amount", "balance")
+
+
 def _as_total_records(totals: DataFrame) -> DataFrame:
     records = transform_records(totals, key=F.col("account"), value=encode_long(F.col("total")))
     return records.selectExpr("*", "log_partition AS input_partition", "log_offset AS input_offset")

@@ -1,13 +1,10 @@
 """The colour jobs, run on a dataset's `colour_choices`."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from logfold.functions.binary import decode_long
 from logfold.plans.colours import batch, model, streams
 from logfold.plans.colours.choices import as_choices, valid_choices
 from logfold.plans.dataset import TRAINING_END, read_log, table_path
-from logfold.sources.envelope import NUMBER_LOG
 from logfold.sources.logs import open_log
 from logfold.sources.workspace import new_locations
 
@@ -19,12 +16,7 @@ def favourite_colour_job(spark: SparkSession, data_dir: str) -> DataFrame:
     choices, output, state = new_locations(spark, "choices", "counts", "state")
     source = table_path(data_dir, _LINES)
     streams.start_favourite_colours(spark, source, choices, output, state).awaitTermination()
-    updates = open_log(spark, output, NUMBER_LOG).read(spread=False)
-    return updates.select(
-        "log_offset",
-        F.col("record_key").alias("colour"),
-        decode_long(F.col("record_value")).alias("user_count"),
-    )
+    return streams.read_count_updates(spark, output)
 
 
 def stream_clean_colour_choices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logfold.functions.binary import encode_long
+from logfold.functions.binary import decode_long, encode_long
 from logfold.operators.records import transform_records
 from logfold.operators.retractions import regroup
 from logfold.plans.colours.batch import USER_COLOURS, user_colours, user_count
@@ -63,6 +63,16 @@ def start_favourite_colours(
     return start(upserts, state, pace, recount)
 
 
+def read_count_updates(spark: SparkSession, output: str) -> DataFrame:
+    """Every update in the log of `start_favourite_colours`."""
+    updates = open_log(spark, output, NUMBER_LOG).read(spread=False)
+    return updates.select(
+        "log_offset",
+        F.col("record_key").alias("colour"),
+        decode_long(F.col("record_value")).alias("user_count"),
+    )
+
+
 def current_colour_counts(spark: SparkSession, state: str) -> DataFrame:
     """The counts that a running or stopped `start_favourite_colours` holds."""
     return _counts_in(spark, state).read()

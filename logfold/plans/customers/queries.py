@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logfold.plans.customers import batch, streams
-from logfold.plans.customers.records import ADDRESS, decode_addresses, decode_customers
+from logfold.plans.customers.records import decode_addresses, decode_customers
 from logfold.plans.dataset import SNAPSHOT_TIME, read_log, table_path
 from logfold.sources.envelope import STAMP
 from logfold.sources.workspace import new_locations
-from logfold.streaming.publishing import read_published_json
 from logfold.streaming.replay import replay
 
 _CUSTOMERS = "customer_records"
@@ -19,7 +18,7 @@ def customer_address_job(spark: SparkSession, data_dir: str) -> DataFrame:
     output, quarantine, state = new_locations(spark, "enriched", "quarantine", "state")
     sources = _sources(data_dir)
     streams.start_customer_address(spark, *sources, output, quarantine, state).awaitTermination()
-    return _read_enriched(spark, output)
+    return streams.read_enriched(spark, output)
 
 
 def live_arrival_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +30,7 @@ def live_arrival_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
         addresses: read_log(spark, data_dir, _ADDRESSES),
     }
     replay(inboxes, lambda: streams.start_arrival_enrichment(spark, *locations))
-    return _read_enriched(spark, output)
+    return streams.read_enriched(spark, output)
 
 
 def stream_customer_address_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +46,7 @@ def stream_new_address_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     output, state = new_locations(spark, "announcements", "state")
     source = table_path(data_dir, _ADDRESSES)
     streams.start_new_addresses(spark, source, output, state).awaitTermination()
-    notices = read_published_json(spark, output, "address_key", "address_name string")
-    return notices.select(*ADDRESS, *STAMP, "address_name")
+    return streams.read_announcements(spark, output)
 
 
 def latest_address_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +98,3 @@ def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_addresses(read_log(spark, data_dir, _ADDRESSES)).accepted
-
-
-def _read_enriched(spark: SparkSession, output: str) -> DataFrame:
-    members = ", ".join(f"{name} string" for name in streams.ENRICHED_MEMBERS)
-    return read_published_json(spark, output, "address_key", members).drop("record_time")

@@ -15,11 +15,12 @@ from logfold.operators.joins import History, Lookup
 from logfold.operators.records import transform_records
 from logfold.plans.customers.batch import ADDRESSES
 from logfold.plans.customers.records import ADDRESS, CUSTOMER, decode_addresses, decode_customers
-from logfold.sources.envelope import LOG_ORDER, REKEYED_ORDER, STAMP_SCHEMA, TIME_ORDER
+from logfold.sources.envelope import LOG_ORDER, REKEYED_ORDER, STAMP, STAMP_SCHEMA, TIME_ORDER
 from logfold.sources.logs import open_log, open_output, open_quarantine
 from logfold.sources.pace import CATCH_UP, Pace
 from logfold.sources.tables import StoredTable, TableSpec
 from logfold.sources.workspace import materialize
+from logfold.streaming.publishing import read_published_json
 from logfold.streaming.runner import Batch, start
 from logfold.streaming.sides import Side, start_two_sided
 from logfold.streaming.state import live_lookup, merge_first, merge_latest
@@ -126,6 +127,18 @@ def start_new_addresses(
     return start(open_log(spark, source).stream(pace), state, pace, announce)
 
 
+def read_enriched(spark: SparkSession, output: str) -> DataFrame:
+    """Every customer in the log of `start_customer_address` or `start_arrival_enrichment`."""
+    members = ", ".join(f"{name} string" for name in ENRICHED_MEMBERS)
+    return read_published_json(spark, output, "address_key", members).drop("record_time")
+
+
+def read_announcements(spark: SparkSession, output: str) -> DataFrame:
+    """Every announcement in the log of `start_new_addresses`."""
+    notices = read_published_json(spark, output, "address_key", "address_name string")
+    return notices.select(*ADDRESS, *STAMP, "address_name")
+
+
 def _start(
     spark: SparkSession,
     customers: str,

@@ -1,13 +1,11 @@
 """The market jobs, run on a dataset's `market_updates` and `order_records`."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logfold.plans.dataset import TRAINING_END, read_log, table_path
 from logfold.plans.markets import batch, forecast, streams
 from logfold.plans.markets.records import ENTRY_MEMBERS, MARKET, decode_markets, decode_orders
 from logfold.sources.workspace import new_locations
-from logfold.streaming.publishing import last_counts, read_published_json
 from logfold.streaming.replay import replay
 
 _ORDERS = "order_records"
@@ -27,7 +25,7 @@ def order_market_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the orders past the current market table, and give those that find an entry."""
     output, *others = new_locations(spark, "enriched", "bad_orders", "bad_markets", "state")
     streams.start_order_market(spark, *_sources(data_dir), output, *others).awaitTermination()
-    return _read_enriched(spark, output)
+    return streams.read_enriched(spark, output)
 
 
 def stream_order_market_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,15 +37,14 @@ def stream_order_market_refresh(spark: SparkSession, data_dir: str) -> DataFrame
         markets: read_log(spark, data_dir, _MARKETS),
     }
     replay(inboxes, lambda: streams.start_order_market_refresh(spark, *locations))
-    return _read_enriched(spark, output)
+    return streams.read_enriched(spark, output)
 
 
 def stream_orders_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the orders into counts per manufacturer and model, and give the last published."""
     output, state = new_locations(spark, "counts", "state")
     streams.start_orders_per_model(spark, *_sources(data_dir), output, state).awaitTermination()
-    model = F.json_tuple("model", *streams.MODEL).alias(*streams.MODEL)
-    return last_counts(spark, output, "model", "order_count").select(model, "order_count")
+    return streams.read_model_counts(spark, output)
 
 
 def new_market_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +78,3 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_markets(read_log(spark, data_dir, _MARKETS)).accepted
-
-
-def _read_enriched(spark: SparkSession, output: str) -> DataFrame:
-    members = ", ".join(f"`{name}` string" for name in ("order", *ENTRY_MEMBERS))
-    enriched = read_published_json(spark, output, "market_key", members)
-    return enriched.drop("record_time").withColumnRenamed("order", "order_text")

@@ -16,7 +16,7 @@ from logfold.sources.logs import open_log, open_output, open_quarantine
 from logfold.sources.pace import CATCH_UP, Pace
 from logfold.sources.tables import TableSpec, quarantine_table
 from logfold.sources.workspace import cached
-from logfold.streaming.publishing import publish_changes
+from logfold.streaming.publishing import last_counts, publish_changes, read_published_json
 from logfold.streaming.runner import Batch, start
 from logfold.streaming.sides import Side, start_two_sided
 from logfold.streaming.state import (
@@ -88,7 +88,10 @@ def start_order_market(
     log = open_output(spark, output)
     rejects = open_quarantine(spark, order_quarantine)
     with decode_markets(open_log(spark, markets).read()).cached() as updates:
-        quarantine_table(spark, market_quarantine).replace(updates.rejected)
+        # Labelled by how much of the changelog was read, so a plain restart rewrites nothing.
+        size, last_offset = updates.rows.agg(F.count("*"), F.max("log_offset")).first()
+        label = f"{size}-through-{last_offset}"
+        quarantine_table(spark, market_quarantine).replace(updates.rejected, label)
         entries = market_lookup(updates.accepted)
 
     def enrich(batch: Batch) -> None:
@@ -142,6 +145,19 @@ def start_orders_per_model(
     return start(open_log(spark, orders).stream(pace), state, pace, recount)
 
 
+def read_enriched(spark: SparkSession, output: str) -> DataFrame:
+    """Every order in the log of `start_order_market` or `start_order_market_refresh`."""
+    members = ", ".join(f"`{name}` string" for name in ("order", *ENTRY_MEMBERS))
+    enriched = read_published_json(spark, output, "market_key", members)
+    return enriched.drop("record_time").withColumnRenamed("order", "order_text")
+
+
+def read_model_counts(spark: SparkSession, output: str) -> DataFrame:
+    """Each model's last count in the log of `start_orders_per_model`."""
+    model = F.json_tuple("model", *MODEL).alias(*MODEL)
+    return last_counts(spark, output, "model", "order_count").select(model, "order_count")
+
+
 def _as_enriched(rows: DataFrame) -> DataFrame:
     value = to_object(F.col("order_text").alias("order"), *ENTRY_MEMBERS)
     return transform_records(rows, key=F.col("market_key"), value=value)

@@ -23,9 +23,11 @@ def segment_accounts(transactions: DataFrame, segments: int = 4, seed: int = 1)
             F.avg(F.log1p(F.abs(F.col("amount").cast("double")))).alias("amount_level"),
         )
     )
-    if points.isEmpty():
+    point = F.array("activity", "amount_level")
+    [varied] = points.agg(F.min(point) != F.max(point)).first()
+    if not varied:
         return points.withColumn("segment", F.lit(0))
-    placed = points.withColumn("features", array_to_vector(F.array("activity", "amount_level")))
+    placed = points.withColumn("features", array_to_vector(point))
     # A seeding step per segment finds that many distinct points even when nearly all are equal.
     learner = KMeans(k=segments, seed=seed, initSteps=segments, maxIter=100, predictionCol="segment")
     return learner.fit(placed).transform(placed).drop("features")

@@ -1,7 +1,6 @@
 """The user jobs, run on a dataset's `user_updates` and `user_purchases`."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logfold.operators.changelog import live
 from logfold.plans.colours.choices import valid_choices
@@ -9,8 +8,6 @@ from logfold.plans.dataset import SNAPSHOT_TIME, read_log, table_path
 from logfold.plans.markets.records import decode_markets
 from logfold.plans.users import batch, streams
 from logfold.plans.users.records import PROFILE, USER, decode_users
-from logfold.sources.envelope import POSITION
-from logfold.sources.logs import open_log
 from logfold.sources.workspace import new_locations
 from logfold.streaming.publishing import last_counts
 from logfold.streaming.replay import split_by_period
@@ -24,18 +21,7 @@ def purchase_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
     inner, left, state = new_locations(spark, "inner", "left", "state")
     sources = table_path(data_dir, _PURCHASES), table_path(data_dir, _USERS)
     streams.start_purchase_user(spark, *sources, inner, left, state).awaitTermination()
-
-    def published(kind: str, location: str) -> DataFrame:
-        records = open_log(spark, location, streams.ENRICHED_PURCHASES).read(spread=False)
-        return records.select(
-            F.lit(kind).alias("join_kind"),
-            *POSITION,
-            F.col("record_key").alias("user_key"),
-            F.col("record_value").alias("purchase_value"),
-            "user_value",
-        )
-
-    return published("inner", inner).union(published("left", left))
+    return streams.read_enriched(spark, inner, left)
 
 
 def stream_users_per_city(spark: SparkSession, data_dir: str) -> DataFrame:

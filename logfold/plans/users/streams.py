@@ -1,6 +1,6 @@
 """Live enrichment of purchases, and live counts over the user table."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,7 +10,7 @@ from logfold.operators.changelog import current_table
 from logfold.operators.decoding import decode_changelog
 from logfold.operators.joins import Lookup
 from logfold.plans.users.records import USER, decode_users
-from logfold.sources.envelope import LOG_ORDER, NUMBER_LOG, TEXT_LOG
+from logfold.sources.envelope import LOG_ORDER, NUMBER_LOG, POSITION, TEXT_LOG
 from logfold.sources.logs import open_log, open_output
 from logfold.sources.pace import CATCH_UP, Pace
 from logfold.sources.tables import TableSpec
@@ -57,6 +57,22 @@ def start_purchase_user(
     return start(with_value, state, pace, enrich)
 
 
+def read_enriched(spark: SparkSession, inner_output: str, left_output: str) -> DataFrame:
+    """Every purchase in the two logs of `start_purchase_user`, told apart by `join_kind`."""
+
+    def published(kind: str, location: str) -> DataFrame:
+        records = open_log(spark, location, ENRICHED_PURCHASES).read(spread=False)
+        return records.select(
+            F.lit(kind).alias("join_kind"),
+            *POSITION,
+            F.col("record_key").alias("user_key"),
+            F.col("record_value").alias("purchase_value"),
+            "user_value",
+        )
+
+    return published("inner", inner_output).union(published("left", left_output))
+
+
 def start_users_per_city(
     spark: SparkSession, source: str, output: str, state: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:

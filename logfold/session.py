@@ -7,8 +7,6 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Streams checkpoint intermediate results in every batch; let Spark drop them once unused.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -24,3 +24,6 @@ BROADCAST_BYTES = Setting("spark.logfold.broadcastBytes", 32 << 20)
 
 # A stored table is rewritten as one snapshot once it has this many change sets to merge on read.
 MAX_CHANGE_SETS = Setting("spark.logfold.maxChangeSets", 8)
+
+# Once contraction has left a graph at most this many edges, one task finishes it.
+SMALL_GRAPH_EDGES = Setting("spark.logfold.smallGraphEdges", 250_000)
