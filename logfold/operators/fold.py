@@ -1,6 +1,6 @@
 """Folding each key's records, in order, with a caller's own rule.
 
-Use this only for a rule that depends on order. Others belong in `aggregates`, which stays in the JVM.
+Use this only for a rule that depends on order. Others fit `aggregates`, which stays in the JVM.
 """
 
 from collections.abc import Callable, Iterator, Sequence

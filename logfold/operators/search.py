@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def count_up_to(rows: DataFrame, name: str, ascending: str, probe: Column, longest: int) -> DataFrame:
+def count_up_to(
+    rows: DataFrame, name: str, ascending: str, probe: Column, longest: int
+) -> DataFrame:
     """Add `name`: how many items of the sorted array `ascending` are at or below `probe`.
 
     A null array counts as empty; none may have more than `longest` items. Each halving is a

@@ -3,10 +3,15 @@
 Each is a small DataFrame, so it can be stored, and merged with that of another batch.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from logfold.operators.joins import Lookup
 
@@ -40,17 +45,49 @@ class CountMin:
         return F.explode(F.array(*cells)).alias("cell")
 
 
-def frequent_items(counts: DataFrame, item: str, counters: int) -> DataFrame:
-    """Reduce rows of `item` and `count` to a Misra-Gries summary of at most `counters` rows.
+@dataclass(frozen=True)
+class FrequentItems:
+    """A Misra-Gries summary: at most `counters` rows of an item and its `count`.
 
     Over N occurrences, every count, an absent one being 0, is too low by at most
-    N / (counters + 1). The bound still holds when earlier summaries are among the rows (Agarwal
-    and others, "Mergeable summaries", 2012).
+    N / (counters + 1). The bound survives any number of merges (Agarwal and others, "Mergeable
+    summaries", 2012).
     """
-    merged = counts.groupBy(item).agg(F.sum("count").alias("count"))
-    leaders = merged.orderBy(F.desc("count"), item).limit(counters + 1)
-    everyone = Window.orderBy(F.desc("count")).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
-    first_left_out = F.coalesce(F.nth_value("count", counters + 1).over(everyone), F.lit(0))
-    return leaders.withColumn("count", F.col("count") - first_left_out).where("count > 0")
+
+    counters: int
+
+    def summarise(self, items: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+        """Summarise a column of non-null items, continuing an `earlier` summary.
+
+        Each task keeps a summary of its own, so neither its memory nor the shuffle grows with the
+        number of distinct items, as both would with an exact count.
+        """
+        [item], counters = items.columns, self.counters
+
+        def summarise_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held = []
+            for batch in batches:
+                counted = pa.table(pc.value_counts(batch[item]).flatten(), [item, "count"])
+                groups = pa.concat_tables([*held, counted]).group_by(item, use_threads=False)
+                summed = groups.aggregate([("count", "sum")])
+                counts = summed["count_sum"].to_numpy()
+                if len(counts) > counters:
+                    counts = counts - np.partition(counts, -counters - 1)[-counters - 1]
+                held = [pa.table([summed[item], counts], [item, "count"]).filter(counts > 0)]
+            for summary in held:
+                yield from summary.to_batches()
+
+        schema = StructType([*items.schema, StructField("count", LongType())])
+        per_task = items.mapInArrow(summarise_task, schema)
+        return self.merge(per_task if earlier is None else per_task.unionByName(earlier), item)
+
+    def merge(self, summaries: DataFrame, item: str) -> DataFrame:
+        """One summary from the rows of several."""
+        merged = summaries.groupBy(item).agg(F.sum("count").alias("count"))
+        leaders = merged.orderBy(F.desc("count"), item).limit(self.counters + 1)
+        all_leaders = Window.orderBy(F.desc("count")).rowsBetween(
+            Window.unboundedPreceding, Window.unboundedFollowing
+        )
+        first_left_out = F.nth_value("count", self.counters + 1).over(all_leaders)
+        reduced = F.col("count") - F.coalesce(first_left_out, F.lit(0))
+        return leaders.withColumn("count", reduced).where("count > 0")

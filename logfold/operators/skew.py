@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from logfold.operators.records import pin
 from logfold.operators.search import count_up_to
 from logfold.settings import HOT_KEY_ROWS
-from logfold.sources.workspace import materialize
 
 SLICE = "_slice"
 
@@ -30,7 +29,7 @@ class Slices:
     """Where the hot keys of some rows are cut. False if there are none.
 
     `cuts` holds about four cuts per shuffle partition in all, whatever the size of the data, under
-    hashes of the keys. That bound is what makes it safe to broadcast.
+    hashes of the keys. That bound is what makes it safe to collect and to broadcast.
     """
 
     key: Sequence[str]
@@ -66,7 +65,7 @@ class Slices:
 
 
 def find_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Slices:
-    """Choose the cuts. This runs one small job at once, and two more if a key is hot."""
+    """Choose the cuts. This runs one small job at once, and a second if a key is hot."""
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     fewest_hot_rows = HOT_KEY_ROWS.get(spark)
@@ -82,7 +81,7 @@ def find_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Sl
     hot_points = hot_rows // stride
     slice_points = max(1, hot_points // _SLICES_PER_PARTITION)
     of_key = Window.partitionBy("_key_hash")
-    cuts = materialize(
+    cuts = (
         _points(rows, key, order, stride)
         .distinct()
         .withColumn("_rank", F.row_number().over(of_key.orderBy("_place")))
@@ -90,9 +89,10 @@ def find_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Sl
         .where((F.col("_size") > hot_points) & (F.col("_rank") % slice_points == 0))
         .groupBy("_key_hash")
         .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
+        .toArrow()
     )
-    cut_counts = dict(cuts.select("_key_hash", F.size("_cuts")).collect())
-    return Slices(key, order, cuts, list(cut_counts), max(cut_counts.values(), default=0))
+    most_cuts = max(map(len, cuts["_cuts"]), default=0)
+    return Slices(key, order, spark.createDataFrame(cuts), cuts["_key_hash"].to_pylist(), most_cuts)
 
 
 def _points(rows: DataFrame, key: Sequence[str], order: Sequence[str], stride: int) -> DataFrame:

@@ -76,4 +76,5 @@ def start_balance_bands(
 def published_bands(spark: SparkSession, output: str) -> DataFrame:
     """Each band's last figures in the log of `start_balance_bands`."""
     figures = F.from_json("record_value", _FIGURES)
-    return last_published(open_log(spark, output), "band", figures=figures).select("band", "figures.*")
+    newest = last_published(open_log(spark, output), "band", figures=figures)
+    return newest.select("band", "figures.*")

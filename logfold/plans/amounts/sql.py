@@ -9,7 +9,8 @@ FROM account_amounts WHERE account IS NOT NULL AND amount IS NOT NULL)"""
 RUNNING_TOTALS = f"""
 SELECT *, {long_hex("total")} AS total_hex
 FROM (SELECT log_offset, account,
-    (sum(amount) OVER (PARTITION BY account ORDER BY log_offset))::BIGINT AS total FROM {_USABLE})"""
+    (sum(amount) OVER (PARTITION BY account ORDER BY log_offset))::BIGINT AS total
+    FROM {_USABLE})"""
 
 TOTALS = f"""
 SELECT account, sum(amount)::BIGINT AS total, {long_hex("sum(amount)")} AS total_hex

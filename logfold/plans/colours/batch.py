@@ -23,7 +23,7 @@ def user_count() -> Measures:
 
 def user_colours(choices: DataFrame) -> DataFrame:
     """Each user's latest choice."""
-    # With the colour as a number all buffers have a fixed width, and Spark hashes instead of sorting.
+    # With the colour as a number all buffers have a fixed width, so Spark need not sort.
     newest = F.max_by(colour_number(F.col("colour")), "log_offset")
     return choices.groupBy(*USER).agg(
         F.get(F.lit(list(COLOURS)), newest).alias("colour"),
@@ -39,7 +39,7 @@ def colour_counts(choices: DataFrame) -> DataFrame:
         for colour in COLOURS
     ]
     per_user = choices.groupBy(*USER).agg(F.max("log_offset").alias("newest"), *last_chosen)
-    ever_chosen = per_user.unpivot("newest", COLOURS, "colour", "chosen").where("chosen IS NOT NULL")
+    ever_chosen = per_user.unpivot("newest", COLOURS, "colour", "chosen").dropna()
     holds = F.col("chosen") == F.col("newest")
     return ever_chosen.groupBy("colour").agg(F.count_if(holds).alias("user_count"))
 
@@ -55,9 +55,7 @@ def daily_counts(choices: DataFrame) -> DataFrame:
     """The users holding each colour at the end of every UTC day that has a choice."""
     changes = daily_changes(choices, USER, "colour", CHOICE_ORDER)
     deltas = moves(changes, "old_value", "new_value", "colour")
-    net = deltas.groupBy("snapshot_day").agg(
-        *(F.sum(F.when(F.col("colour") == c, F.col("delta")).otherwise(0)).alias(c) for c in COLOURS)
-    )
+    net = deltas.groupBy("snapshot_day").pivot("colour", list(COLOURS)).sum("delta").fillna(0)
     # The window sees one row per day.
     so_far = Window.orderBy("snapshot_day")
     held = net.withColumns({colour: F.sum(colour).over(so_far) for colour in COLOURS})
@@ -77,7 +75,7 @@ def switch_matrix(choices: DataFrame) -> DataFrame:
 def run_user_colour_table(
     spark: SparkSession, source: str, table: str, name: str = "user_colours"
 ) -> None:
-    """Store each user's current colour, and offer the table to the session's SQL as `name`."""
+    """Store each user's current colour as a table that the catalog knows as `name`."""
     stored = USER_COLOURS.at(spark, table)
     stored.replace(user_colours(valid_choices(open_log(spark, source).read())))
-    stored.read().createOrReplaceTempView(name)
+    stored.publish_as(name)

@@ -26,7 +26,8 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     line, colour = F.col("record_value"), F.col("colour")
     split = pin(lines.where(line.contains(",")), "colour", F.lower(field(line, 1)))
     user = F.lower(field(line, 0))
-    return transform_records(split, where=colour.isin(*COLOURS), key=user, value=colour).drop("colour")
+    clean = transform_records(split, where=colour.isin(*COLOURS), key=user, value=colour)
+    return clean.drop("colour")
 
 
 def as_choices(clean_records: DataFrame) -> DataFrame:
@@ -37,5 +38,5 @@ def as_choices(clean_records: DataFrame) -> DataFrame:
 
 
 def valid_choices(lines: DataFrame) -> DataFrame:
-    """The valid choices among raw lines. An invalid one leaves the user's earlier choice standing."""
+    """The valid choices among raw lines. An invalid one leaves the earlier choice standing."""
     return as_choices(clean_lines(lines))

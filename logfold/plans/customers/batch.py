@@ -92,7 +92,8 @@ def households(customers: DataFrame) -> DataFrame:
         *CUSTOMER, F.nullif("address_key", F.lit("")).alias("address_key")
     )
     links = materialize(named.distinct())
-    anchors = Lookup(links.groupBy(*CUSTOMER).agg(F.min("address_key").alias("node")), "customer_id")
+    one_address = links.groupBy(*CUSTOMER).agg(F.min("address_key").alias("node"))
+    anchors = Lookup(one_address, "customer_id")
     ties = anchors.join(links, spread_by=ADDRESS).selectExpr("node AS a", "address_key AS b")
 
     placed = Lookup(connected_components(ties), "node").join(anchors.rows, "left", CUSTOMER)
@@ -113,12 +114,12 @@ def households(customers: DataFrame) -> DataFrame:
 def run_address_table(
     spark: SparkSession, source: str, table: str, quarantine: str, name: str = "addresses"
 ) -> None:
-    """Store a changelog's current addresses, and offer the table to the session's SQL as `name`."""
+    """Store a changelog's current addresses as a table that the catalog knows as `name`."""
     stored = ADDRESSES.at(spark, table)
     with decode_addresses(open_log(spark, source).read()).cached() as decoded:
         quarantine_table(spark, quarantine).replace(decoded.rejected)
         stored.replace(current_table(decoded.accepted, ADDRESS))
-    stored.read().createOrReplaceTempView(name)
+    stored.publish_as(name)
 
 
 def run_address_history(spark: SparkSession, source: str, table: str) -> None:

@@ -9,7 +9,7 @@ CUSTOMER = ["customer_id"]
 
 
 def decode_customers(records: DataFrame) -> Decoded:
-    """Type records as `customer_id`, `customer_name` and `address_key`, any of which may be null."""
+    """Type records as `customer_id`, `customer_name` and `address_key`, each possibly null."""
     members = {
         "customer_id": "customer_id",
         "customer_name": "customer_name",

@@ -32,7 +32,8 @@ SELECT c.log_partition, c.log_offset, address_key, doc->>'address_name' AS addre
 FROM {CUSTOMERS} c LEFT JOIN {updates(_UPDATES)} a ON address_key = record_key
     AND date_trunc('week', a.record_time) <= date_trunc('week', c.record_time)
 QUALIFY row_number() OVER (
-    PARTITION BY c.log_partition, c.log_offset ORDER BY a.log_offset DESC, a.log_partition DESC) = 1"""
+    PARTITION BY c.log_partition, c.log_offset ORDER BY a.log_offset DESC, a.log_partition DESC
+) = 1"""
 
 EXPLAINED_ENRICHMENT = f"""
 SELECT log_partition, log_offset, customer_id, address_key, CASE

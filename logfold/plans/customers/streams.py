@@ -56,7 +56,7 @@ def start_customer_address(
 
     def enrich(arrivals: DataFrame, updates: DataFrame, label: str) -> None:
         history = History(updates, "address_key", opening=known.lookup(arrivals, before=label))
-        merge_latest(known, history.updates, label)
+        merge_latest(known, updates, label)
         seen = history.join(arrivals, "seen").select("*", "seen.address_name", "seen.address_id")
         log.append(_as_enriched(seen), label)
 
@@ -121,8 +121,8 @@ def start_new_addresses(
 
     def announce(batch: Batch) -> None:
         firsts = merge_first(announced, live(decode_addresses(batch.rows).accepted), batch.label)
-        notices = transform_records(firsts, key=F.col("address_key"), value=to_object("address_name"))
-        log.append(notices, batch.label)
+        notice = to_object("address_name")
+        log.append(transform_records(firsts, key=F.col("address_key"), value=notice), batch.label)
 
     return start(open_log(spark, source).stream(pace), state, pace, announce)
 

@@ -1,4 +1,4 @@
-"""A dataset is a folder with a Parquet file, or a folder of them, named `<table>.parquet` per table."""
+"""A dataset is a folder that holds each table as `<table>.parquet`, a file or a folder of files."""
 
 from datetime import UTC, datetime
 

@@ -16,7 +16,8 @@ from logfold.sources.workspace import cached
 
 # Declaring `ts` as an instant makes Spark take a zoneless one as UTC.
 EVENTS = (
-    "event_id bigint, ts timestamp_ltz, user_id bigint, event_type string, value double, props string"
+    "event_id bigint, ts timestamp_ltz, user_id bigint, event_type string, value double,"
+    " props string"
 )
 
 

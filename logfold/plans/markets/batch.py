@@ -26,7 +26,7 @@ def daily_new_entries(updates: DataFrame) -> DataFrame:
 
 
 def manufacturer_counts(updates: DataFrame) -> DataFrame:
-    """The live entries and distinct models of each manufacturer ever named; 0 if it lost them all."""
+    """The live entries and distinct models of each manufacturer ever named; 0 if it has none."""
     described = updates.select(*MARKET, *LOG_ORDER, "manufacturer_text", "model_text")
     tenures = materialize(latest(described, [*MARKET, "manufacturer_text"]))
     ever_named = tenures.select("manufacturer_text")

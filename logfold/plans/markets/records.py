@@ -11,7 +11,7 @@ ENTRY_MEMBERS = ("manufacturer_text", "model_text", "submodel_text")
 
 
 def decode_markets(records: DataFrame, keep_value: bool = False) -> Decoded:
-    """Type updates as `market_key`, the entry's members and, if asked for, the raw `market_value`."""
+    """Type updates as `market_key`, the entry's members and optionally the raw `market_value`."""
     members = {name: name for name in ENTRY_MEMBERS}
     value = "market_value" if keep_value else None
     return decode_changelog(records, "markets", "market_key", members, value)

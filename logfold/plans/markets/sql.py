@@ -28,14 +28,16 @@ ENRICHED_ON_WEEKLY_ARRIVAL = f"""{_ENRICHED}
 FROM {ORDERS} o JOIN {updates(_UPDATES)} m ON market_key = record_key
     AND date_trunc('week', m.record_time) <= date_trunc('week', o.record_time)
 QUALIFY m.doc IS NOT NULL AND row_number() OVER (
-    PARTITION BY o.log_partition, o.log_offset ORDER BY m.log_offset DESC, m.log_partition DESC) = 1"""
+    PARTITION BY o.log_partition, o.log_offset ORDER BY m.log_offset DESC, m.log_partition DESC
+) = 1"""
 
 ORDERS_PER_MODEL = f"""
 SELECT manufacturer_text, model_text, count(*) AS order_count FROM ({ENRICHED_ORDERS})
 WHERE manufacturer_text IS NOT NULL AND model_text IS NOT NULL GROUP BY ALL"""
 
 MANUFACTURER_COUNTS = f"""
-SELECT manufacturer_text, count(market_key) AS entry_count, count(DISTINCT model_text) AS model_count
+SELECT manufacturer_text, count(market_key) AS entry_count,
+    count(DISTINCT model_text) AS model_count
 FROM (SELECT DISTINCT doc->>'manufacturer_text' AS manufacturer_text FROM {updates(_UPDATES)})
 LEFT JOIN ({CURRENT_ENTRIES}) USING (manufacturer_text)
 WHERE manufacturer_text IS NOT NULL GROUP BY ALL"""

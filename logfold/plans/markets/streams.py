@@ -121,7 +121,8 @@ def start_order_market_refresh(
 
     records = Side(open_log(spark, orders), decode_orders)
     changes = Side(open_log(spark, markets), decode_markets)
-    return start_two_sided(records, changes, open_quarantine(spark, quarantine), state, pace, enrich)
+    rejects = open_quarantine(spark, quarantine)
+    return start_two_sided(records, changes, rejects, state, pace, enrich)
 
 
 def start_orders_per_model(

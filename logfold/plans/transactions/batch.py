@@ -99,9 +99,12 @@ def run_balance_backfill(spark: SparkSession, source: str, table: str, quarantin
         BALANCES.at(spark, table).replace(balances(decoded.accepted))
 
 
-def run_transaction_ingest(spark: SparkSession, source: str, table: str, quarantine: str) -> None:
+def run_transaction_ingest(
+    spark: SparkSession, source: str, table: str, quarantine: str, file_format: str | None = None
+) -> None:
     """Load a transaction log into a typed table divided by UTC day. A rerun replaces the table."""
-    with decode_transactions(open_log(spark, source).read(), with_payer=True).cached() as decoded:
+    records = open_log(spark, source, file_format=file_format).read()
+    with decode_transactions(records, with_payer=True).cached() as decoded:
         quarantine_table(spark, quarantine).replace(decoded.rejected)
         dated = decoded.accepted.withColumn("event_day", utc_day(F.col("event_time")))
         # Rebalancing gives a day few files, and still shares a very large day among tasks.
@@ -123,4 +126,4 @@ def run_transaction_validation(
     listing = LEFT_OUT.at(spark, quarantine)
     listing.replace(left_out.withColumn("outcome", outcome))
     if strict and (rejected := listing.read().where("outcome = 'rejected'").count()):
-        raise RejectedRecordsError(f"{rejected} records of {source} were rejected; see {quarantine}")
+        raise RejectedRecordsError(f"{rejected} records were rejected; see {quarantine}")

@@ -29,7 +29,9 @@ def segment_accounts(transactions: DataFrame, segments: int = 4, seed: int = 1)
         return points.withColumn("segment", F.lit(0))
     placed = points.withColumn("features", array_to_vector(point))
     # A seeding step per segment finds that many distinct points even when nearly all are equal.
-    learner = KMeans(k=segments, seed=seed, initSteps=segments, maxIter=100, predictionCol="segment")
+    learner = KMeans(
+        k=segments, seed=seed, initSteps=segments, maxIter=100, predictionCol="segment"
+    )
     return learner.fit(placed).transform(placed).drop("features")
 
 

@@ -52,7 +52,7 @@ def decode_transactions(
 
 
 def balance_measures() -> Measures:
-    """An account's count, sum and latest time. The time starts at the epoch and never moves back."""
+    """An account's count, sum and latest time, which starts at the epoch and never moves back."""
     return {
         "txn_count": count(),
         "balance": total(F.col("amount")),

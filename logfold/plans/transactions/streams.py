@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logfold.functions.instants import utc_hour
 from logfold.operators.aggregates import count, greatest, total, totals
 from logfold.operators.records import transform_records
-from logfold.operators.sketches import frequent_items
+from logfold.operators.sketches import FrequentItems
 from logfold.plans.transactions.records import (
     ACCOUNT,
     ACCOUNT_ORDER,
@@ -101,10 +101,10 @@ def start_hot_accounts(
     Its counts are too low by at most `error` times the number of keyed records.
     """
     summary, seen = _summary_in(spark, state)
+    sketch = FrequentItems(math.ceil(1 / error))
 
     def summarise(batch: Batch) -> None:
-        counts = batch.rows.groupBy("account").count().union(summary.read(before=batch.label))
-        summary.replace(frequent_items(counts, "account", math.ceil(1 / error)), batch.label)
+        summary.replace(sketch.summarise(batch.rows, summary.read(before=batch.label)), batch.label)
         sizes = batch.rows.groupBy().count().union(seen.read(before=batch.label))
         seen.replace(sizes.agg(F.sum("count").alias("count")), batch.label)
 
@@ -114,7 +114,7 @@ def start_hot_accounts(
 
 
 def hot_accounts(spark: SparkSession, state: str, share: float = 0.001) -> DataFrame:
-    """The keys known to hold `share` of all records. None beyond `share` plus the error is missed."""
+    """The keys known to hold `share` of all records. None above that plus the error is missed."""
     summary, seen = _summary_in(spark, state)
     [records] = seen.read().first() or [0]
     reported = summary.read().where(F.col("count") >= share * records)

@@ -23,7 +23,10 @@ def partition_health(archive: DataFrame) -> DataFrame:
         F.isnull("record_key").alias("no_key"),
         F.isnull("record_value").alias("no_value"),
     ).count()
-    earlier = {"offset_before": greatest(F.col("log_offset")), "newest": greatest(F.col("record_time"))}
+    earlier = {
+        "offset_before": greatest(F.col("log_offset")),
+        "newest": greatest(F.col("record_time")),
+    }
     followed = running(records, _PARTITION, ["log_offset"], earlier, include_own=False)
     gap = F.zeroifnull(F.col("log_offset") - F.col("offset_before") - 1)
     return followed.groupBy(*_PARTITION).agg(
@@ -55,7 +58,7 @@ def split_keys(archive: DataFrame) -> DataFrame:
 
 
 def member_profile(logs: Mapping[str, DataFrame]) -> DataFrame:
-    """For each log, top-level member and JSON type, how many rows have it, and from when to when."""
+    """For each log, top-level member and JSON type, how many rows have it, and over what period."""
     named = (
         records.select(F.lit(name).alias("log_name"), "record_time", "record_value")
         for name, records in logs.items()

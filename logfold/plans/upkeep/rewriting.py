@@ -14,6 +14,7 @@ from logfold.sources.file_log import FileLog
 from logfold.sources.logs import open_log, open_output
 from logfold.sources.pace import CATCH_UP, Pace
 from logfold.sources.tables import quarantine_table
+from logfold.sources.workspace import scratch_scope
 from logfold.streaming.runner import Batch, start
 from logfold.streaming.state import SEEN_OFFSETS, merge_seen
 
@@ -29,13 +30,14 @@ def run_projection(
     key_member: str,
     kept_members: Sequence[str],
 ) -> None:
-    """Write a JSON log, keyed by one member and cut down to others, at the new location `target`."""
+    """Write a JSON log, keyed by one member and cut down to others, to the unused path `target`."""
     records = open_log(spark, source).read()
     with project_members(records, "projected", key_member, kept_members).cached() as decoded:
         quarantine_table(spark, quarantine).replace(decoded.rejected)
         FileLog(spark, target, TEXT_LOG).write(decoded.accepted)
 
 
+@scratch_scope()
 def run_rekey(
     spark: SparkSession,
     source: str,
@@ -44,7 +46,7 @@ def run_rekey(
     partitions: int,
     required_members: Sequence[str] = (),
 ) -> None:
-    """Write a JSON log, partitioned and numbered afresh by one member, at the new location `target`.
+    """Write a JSON log, partitioned and numbered afresh by one member, to the unused path `target`.
 
     Records without that member's value, or that lack a required member, are left out.
     """

@@ -71,7 +71,8 @@ _ALL_OBJECTS = " UNION ALL ".join(
 MEMBER_PROFILE = f"""
 SELECT log_name, member_name,
     CASE WHEN kind = 'VARCHAR' THEN 'string'
-        WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(kind) END AS json_type,
+        WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+        ELSE lower(kind) END AS json_type,
     count(*) AS row_count, min(record_time) AS first_time, max(record_time) AS last_time
 FROM (SELECT *, json_type(doc, '/' || member_name) AS kind
     FROM (SELECT *, unnest(json_keys(doc)) AS member_name FROM ({_ALL_OBJECTS})))

@@ -31,7 +31,8 @@ from logfold.sources.tables import TableSpec
 from logfold.streaming.state import merge_latest
 
 USERS = TableSpec(
-    f"user_key string, {STAMP_SCHEMA}, is_delete boolean, user_name string, city string, tier string",
+    f"user_key string, {STAMP_SCHEMA}, is_delete boolean,"
+    " user_name string, city string, tier string",
     key=USER,
     order=LOG_ORDER,
 )
@@ -80,8 +81,8 @@ def colour_spend(purchases: DataFrame, choices: DataFrame) -> DataFrame:
 
     Purchases are totalled per buyer first, so the join has one row per key on both sides.
     """
-    per_buyer = purchase_amounts(purchases).groupBy(*USER)
-    buyers = per_buyer.agg(F.count("*").alias("bought"), F.sum(widen(F.col("amount"))).alias("spent"))
+    spent = F.sum(widen(F.col("amount"))).alias("spent")
+    buyers = purchase_amounts(purchases).groupBy(*USER).agg(F.count("*").alias("bought"), spent)
     coloured = buyers.join(user_colours(choices), USER, "left")
     return coloured.groupBy(F.coalesce("colour", F.lit("none")).alias("colour")).agg(
         F.sum("bought").alias("purchase_count"),

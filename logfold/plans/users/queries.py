@@ -17,7 +17,7 @@ _PURCHASES = "user_purchases"
 
 
 def purchase_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the purchases past the user table, and give both outputs, told apart by `join_kind`."""
+    """Stream the purchases past the user table, and give the inner and the left output together."""
     inner, left, state = new_locations(spark, "inner", "left", "state")
     sources = table_path(data_dir, _PURCHASES), table_path(data_dir, _USERS)
     streams.start_purchase_user(spark, *sources, inner, left, state).awaitTermination()

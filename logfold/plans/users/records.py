@@ -20,7 +20,7 @@ def decode_users(records: DataFrame) -> Decoded:
 
 
 def purchase_members(records: DataFrame, *members: str) -> DataFrame:
-    """Each purchase with a value, once, with `user_key` and the members; null if it is no object."""
+    """Each purchase with a value, once, with `user_key` and the members, null in a non-object."""
     rows = with_json(records.where(F.isnotnull("record_value")), members)
     texts = (F.col("json")[name].alias(name) for name in members)
     return drop_copies(rows.select(*POSITION, F.col("record_key").alias("user_key"), *texts))

@@ -44,7 +44,8 @@ def start_purchase_user(
     """
     matched = open_output(spark, inner_output, ENRICHED_PURCHASES)
     everything = open_output(spark, left_output, ENRICHED_PURCHASES)
-    updates = decode_changelog(open_log(spark, users).read(), "users", "record_key", {}, "user_value")
+    changelog = open_log(spark, users).read()
+    updates = decode_changelog(changelog, "users", "record_key", members={}, value="user_value")
     table = current_table(updates.accepted, ["record_key"]).select("record_key", "user_value")
     buyers = Lookup(table, "record_key")
 

@@ -30,7 +30,7 @@ def count_tokens(lines: DataFrame) -> DataFrame:
 
 
 def count_words_and_lines(lines: DataFrame, rule: str) -> DataFrame:
-    """For each match of the regular expression `rule`, its occurrences and the lines that have it."""
+    """For each match of the regular expression `rule`, its occurrences and the lines having it."""
     # Sorted, a line's repeats are neighbours, so lines are counted without a distinct aggregate.
     listed = pin(lines, "words", F.sort_array(words(F.col("record_value"), rule)))
     each = listed.select("words", F.posexplode("words").alias("place", "word")).where("word <> ''")

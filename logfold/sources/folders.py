@@ -4,6 +4,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import closing
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
 
 # Spark's readers skip names that start with these.
@@ -18,7 +19,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._jvm = spark._jvm
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self._to_path = self._jvm.org.apache.hadoop.fs.Path
+        self._to_path = self._class("org.apache.hadoop.fs.Path")
         self._root = self._to_path(self.path)
         self._files = self._root.getFileSystem(self._conf)
 
@@ -38,12 +39,18 @@ class Folder:
         """The sorted names of the visible entries; none if the folder does not exist."""
         if not self._files.exists(self._root):
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._root))
+        # Joined in the JVM, because fetching thousands of entries one by one takes seconds.
+        entries = self._files.listStatus(self._root)
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        lines = self._class("scala.Predef").genericWrapArray(paths).mkString("\n")
+        names = (line.rpartition("/")[2] for line in lines.splitlines())
         return sorted(name for name in names if not name.startswith(_HIDDEN))
 
     def row_group_sizes(self) -> Iterator[int]:
-        """The uncompressed bytes of each row group of the Parquet files at any depth, read lazily."""
-        parquet = self._jvm.org.apache.parquet.hadoop
+        """The uncompressed bytes of each row group in the Parquet files, read as asked for."""
+        input_file = self._class("org.apache.parquet.hadoop.util.HadoopInputFile")
+        file_reader = self._class("org.apache.parquet.hadoop.ParquetFileReader")
+        options = self._class("org.apache.parquet.HadoopReadOptions").builder(self._conf).build()
         pending = [self._root]
         while pending:
             for entry in self._files.listStatus(pending.pop()):
@@ -52,9 +59,9 @@ class Folder:
                 if entry.isDirectory():
                     pending.append(entry.getPath())
                 elif entry.getLen():
-                    file = parquet.util.HadoopInputFile.fromStatus(entry, self._conf)
-                    with closing(parquet.ParquetFileReader.open(file)) as reader:
-                        groups = reader.getRowGroups()
+                    file = input_file.fromStatus(entry, self._conf)
+                    with closing(file_reader.open(file, options)) as reader:
+                        groups = reader.getRowGroups().toArray()
                     yield from (group.getTotalByteSize() for group in groups)
 
     def publish(
@@ -80,6 +87,9 @@ class Folder:
         if not self._files.rename(self._to_path(source), self._to_path(target)):
             raise OSError(f"Could not rename {source} to {target}")
 
+    def _class(self, name: str) -> JavaClass:
+        return getattr(self._jvm, name)
+
 
 class ScratchFolder(Folder):
     """A folder under a fresh name of the library's own: the only kind that it may remove."""

@@ -11,13 +11,18 @@ Log = FileLog | TopicLog
 _JSON_SUFFIXES = (".json", ".jsonl")
 
 
-def open_log(spark: SparkSession, location: str, schema: str = TEXT_LOG) -> Log:
-    """A broker topic, JSON lines if the path ends in .json or .jsonl, and otherwise Parquet."""
+def open_log(
+    spark: SparkSession, location: str, schema: str = TEXT_LOG, file_format: str | None = None
+) -> Log:
+    """A broker topic, or files of `file_format`, `parquet` or `json`.
+
+    Unless that is given, a path ending in .json or .jsonl holds JSON lines, and any other Parquet.
+    """
     location = str(location).rstrip("/")
     if location.startswith(f"{CONNECTOR}://"):
         return TopicLog(spark, location, schema)
-    file_format = "json" if location.endswith(_JSON_SUFFIXES) else "parquet"
-    return FileLog(spark, location, schema, file_format)
+    by_suffix = "json" if location.endswith(_JSON_SUFFIXES) else "parquet"
+    return FileLog(spark, location, schema, file_format or by_suffix)
 
 
 def open_output(spark: SparkSession, location: str, schema: str = TEXT_LOG) -> Log:

@@ -3,13 +3,12 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from logfold.settings import MAX_CHANGE_SETS
 from logfold.sources.envelope import TEXT_LOG, quarantine_of
@@ -17,6 +16,7 @@ from logfold.sources.folders import Folder
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+_NUMBER = "_version"
 _VERSION_NAME = re.compile(rf"(\d+)-({_SNAPSHOT}|{_CHANGES})-(.+)")
 
 
@@ -37,7 +37,7 @@ class TableSpec:
     key: the columns by which rows are upserted.
     order: of a key's rows the greatest by these holds, whenever it was written. Without an order,
         the last written holds.
-    partition_by: the columns that divide the files.
+    partition_by: the columns that divide the files of a table without a key.
     """
 
     schema: str
@@ -45,6 +45,10 @@ class TableSpec:
     order: Sequence[str] = ()
     partition_by: Sequence[str] = ()
 
+    def __post_init__(self) -> None:
+        if self.key and self.partition_by:
+            raise ValueError("A table has a key or is partitioned, not both")
+
     def at(self, spark: SparkSession, path: str) -> "StoredTable":
         return StoredTable(spark, path, self)
 
@@ -82,7 +86,7 @@ class StoredTable:
         """The rows that one write brought."""
         for version in self._versions():
             if version.label == label:
-                return self._load(version)
+                return self._merge([version])
         raise KeyError(f"{self._folder.path} has no write labelled {label}")
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
@@ -97,8 +101,16 @@ class StoredTable:
         if len(self._needed()) > MAX_CHANGE_SETS.get(self._spark):
             self._add(_SNAPSHOT, self.read(), self.labels()[-1])
 
+    def publish_as(self, name: str) -> None:
+        """Point the catalog's view `name` at the snapshot that `replace` has just written."""
+        [snapshot] = self._needed()
+        columns = ", ".join(f"`{column}`" for column in self.columns)
+        folder = self._folder.child(snapshot.name).replace("`", "``")
+        query = f"SELECT {columns} FROM parquet.`{folder}`"
+        self._spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
     def superseded(self) -> list[str]:
-        """Folders needed neither by new readers nor to repeat the last write, for a retention job."""
+        """The folders that neither new readers nor a repeat of the last write will need."""
         versions = self._versions()
         needed = self._needed(before=versions[-1].label) if versions else []
         oldest = needed[0].number if needed else 0
@@ -116,21 +128,19 @@ class StoredTable:
             needed = [version] if version.kind == _SNAPSHOT else [*needed, version]
         return needed
 
-    def _load(self, version: _Version) -> DataFrame:
-        path = self._folder.child(version.name)
-        return self._spark.read.schema(self._schema).parquet(path).select(*self.columns)
-
     def _merge(self, versions: list[_Version], keys: DataFrame | None = None) -> DataFrame:
         if not versions:
-            # Catalyst knows a frame to be empty only from a false filter, and then skips its joins.
-            return self._spark.createDataFrame([], self._schema).where(F.lit(False))
-        numbered = (self._load(v).withColumn("_version", F.lit(v.number)) for v in versions)
-        rows = reduce(DataFrame.union, numbered)
+            # Catalyst knows a frame to be empty only from a false filter; it then skips its joins.
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
+            return self._spark.range(0).select(*nulls).where(F.lit(False))
+        numbered = StructType([*self._schema, StructField(_NUMBER, LongType())])
+        folders = (self._folder.child(version.name) for version in versions)
+        rows = self._spark.read.schema(numbered).parquet(*folders)
         if keys is not None:
             rows = rows.join(keys, self.key, "left_semi")
         if len(versions) > 1:
             values = F.struct(*(name for name in self.columns if name not in self.key))
-            holding = F.max_by(values, F.struct(*self.order, "_version")).alias("_values")
+            holding = F.max_by(values, F.struct(*self.order, _NUMBER)).alias("_values")
             rows = rows.groupBy(*self.key).agg(holding).select(*self.key, "_values.*")
         return rows.select(*self.columns)
 
@@ -139,7 +149,8 @@ class StoredTable:
         if any(version.kind == kind and version.label == label for version in versions):
             return
         version = _Version(versions[-1].number + 1 if versions else 0, kind, label)
-        self._folder.publish(version.name, rows.select(*self.columns), self._partition_by)
+        number = [F.lit(version.number).cast("bigint").alias(_NUMBER)] if self.key else []
+        self._folder.publish(version.name, rows.select(*self.columns, *number), self._partition_by)
 
 
 def quarantine_table(spark: SparkSession, path: str, schema: str = TEXT_LOG) -> StoredTable:

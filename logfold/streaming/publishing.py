@@ -28,7 +28,7 @@ def publish_changes(
 
 
 def last_published(log: Log, key: str, **values: Column) -> DataFrame:
-    """Each `key` of a log written by `publish_changes`, with `values` read from its newest record."""
+    """Each `key` of a log written by `publish_changes`, with `values` from its newest record."""
     newest = (F.max_by(value, "log_offset").alias(name) for name, value in values.items())
     return log.read(spread=False).groupBy(F.col("record_key").alias(key)).agg(*newest)
 

@@ -62,7 +62,7 @@ def start(rows: DataFrame, state: str, pace: Pace, step: Callable[[Batch], None]
 def start_aggregate(
     totals: DataFrame, state: str, pace: Pace, step: Callable[[Batch], None]
 ) -> StreamingQuery:
-    """`start` for a streaming aggregate. `step` gets the changed groups and should read them once."""
+    """`start` for a streaming aggregate. `step` gets the changed groups, to be read only once."""
     begun = Folder(totals.sparkSession, f"{checkpoint_of(state)}/offsets").names()
 
     def run_step(batch: Batch) -> None:

@@ -1,4 +1,4 @@
-"""Reading records and a table's changelog in one stream, so that their progress commits together."""
+"""Reading records and a table's changelog in one stream, so that they advance together."""
 
 from collections.abc import Callable
 from typing import NamedTuple

@@ -26,6 +26,12 @@ SEEN_OFFSETS = TableSpec(
 _BLOCK_BITS = 6
 
 
+def rows_before(table: StoredTable, keys: DataFrame, label: str) -> DataFrame:
+    """The rows of `keys` as the write `label` finds them, fetched once for any number of uses."""
+    found = table.lookup(keys, before=label)
+    return materialize(found) if set(table.labels()) - {label} else found
+
+
 def merge_latest(table: StoredTable, updates: DataFrame, label: str) -> None:
     """Keep each key's last row by the table's order, whichever batch brings it. Nothing is read.
 
@@ -47,7 +53,7 @@ def live_lookup(table: StoredTable, records: DataFrame, found: str | None = None
 def merge_first(table: StoredTable, rows: DataFrame, label: str) -> DataFrame:
     """Remember the keys of `rows`, and return the first row of each that was not known before."""
     firsts = materialize(earliest(rows, table.key))
-    unseen = new_entries(firsts, table.lookup(firsts, before=label), table.key)
+    unseen = new_entries(firsts, rows_before(table, firsts, label), table.key)
     table.upsert(unseen, label)
     return unseen
 
@@ -61,7 +67,7 @@ def merge_running(
     table: StoredTable, rows: DataFrame, order: Sequence[str], measures: Measures, label: str
 ) -> DataFrame:
     """Add `rows` to the stored measures, and return each row with the measures after it."""
-    opening = table.lookup(rows, before=label)
+    opening = rows_before(table, rows, label)
     table.upsert(totals(rows, table.key, measures, opening), label)
     return running(rows, table.key, order, measures, opening=opening)
 
@@ -71,7 +77,7 @@ def merge_fold(
 ) -> DataFrame:
     """Continue a fold from a table of one key column and `state`, and return the folded rows."""
     [key] = table.key
-    opening = table.lookup(rows, before=label)
+    opening = rows_before(table, rows, label)
     folded = materialize(fold_by_key(rows, key, order, value, fold, opening))
     closing = folded.groupBy(key).agg(F.max_by("state", F.struct(*order)).alias("state"))
     table.upsert(closing, label)
@@ -89,7 +95,7 @@ def merge_seen(table: StoredTable, records: DataFrame, label: str) -> DataFrame:
         "bit": F.expr(f"shiftleft(1L, CAST(pmod(log_offset, {1 << _BLOCK_BITS}) AS INT))"),
     }
     marks = records.withColumns(placed).select(*table.key, F.col("bit").alias("seen"))
-    known = table.lookup(marks, before=label)
+    known = rows_before(table, marks, label)
     table.upsert(marks.union(known).groupBy(*table.key).agg(F.bit_or("seen").alias("seen")), label)
     return (
         drop_copies(records)
@@ -103,8 +109,9 @@ def merge_seen(table: StoredTable, records: DataFrame, label: str) -> DataFrame:
 def before_and_after(table: StoredTable, label: str) -> tuple[DataFrame, DataFrame]:
     """The rows of the keys that the table's last write touched, as it found and as it left them."""
     written = table.written(label)
-    before = table.lookup(written, before=label)
-    return before, table.lookup(written) if table.order else written
+    before = rows_before(table, written, label)
+    after = latest(before.union(written), table.key, table.order) if table.order else written
+    return before, after
 
 
 def changed_rows(table: StoredTable, label: str) -> DataFrame:

@@ -26,7 +26,7 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose zone has daylight saving and a fractional offset, as no result depends on it."""
+    """A session in a zone with daylight saving and a half-hour offset, which must not matter."""
     conf = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
@@ -87,7 +87,7 @@ def either_plan(request):
 
 @pytest.fixture
 def crash_after_each_write(monkeypatch):
-    """Run a job again and again, failing it right after each write, until it has none left to do."""
+    """Run a job again and again, failing it right after each write, until it has none left."""
     publish = Folder.publish
 
     def publish_and_crash(*arguments, **options):

@@ -23,7 +23,7 @@ NOT_OBJECTS = [
     *("", " ", "null", "17", '"text"', "plain", '[{"a":1}]', "{", '{"a":1', '{"a":"cut'),
     *("{'a':1}", "{a:1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":"\t"}', '{"a":"\\x"}'),
     *('{"a":1}x', '{"a":1}}', '{"a":1}]', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1},"b":2'),
-    *('﻿{"a":1}', '{"a":1}/**/'),
+    *('\ufeff{"a":1}', '{"a":1}/**/'),
 ]
 
 
@@ -70,7 +70,7 @@ def test_amounts_truncate_and_default_to_zero(spark):
         "[4]": 0,
     }
     texts = [f'{{"a":{value}}}' for value in cases]
-    found = evaluate(spark, lambda text: member_amount(text, parse_members(text, ["a"]), "a"), texts)
+    found = evaluate(spark, lambda t: member_amount(t, parse_members(t, ["a"]), "a"), texts)
     assert found == list(cases.values())
 
 

@@ -21,7 +21,8 @@ def test_numbers_are_signed_and_big_endian(spark, numbers):
 
 
 def test_only_eight_bytes_are_a_number(spark):
-    assert set(evaluate(spark, decode_long, [b"", b"\0" * 4, b"\xff" * 9, None], "binary")) == {None}
+    values = [b"", b"\0" * 4, b"\xff" * 9, None]
+    assert set(evaluate(spark, decode_long, values, "binary")) == {None}
 
 
 def test_invalid_utf8_is_not_repaired(spark):

@@ -40,9 +40,9 @@ def test_a_long_text_is_split_to_its_end(spark):
 
 
 def test_the_unicode_rule_keeps_words_whole(spark):
-    line = "Über-café ΟΔΟΣ 屴永 n°5\N{GRINNING FACE}"
+    line = "Über-cafe\u0301\xa0ΟΔΟΣ 屴永 n°5\N{GRINNING FACE}"
     [found] = evaluate(spark, lambda text: words(text, UNICODE_WORD), [line])
-    assert found == ["über", "café", "οδος", "屴永", "n", "5"]
+    assert found == ["über", "cafe\u0301", "οδος", "屴永", "n", "5"]
 
 
 def test_adjacent_pairs(spark):

@@ -1,7 +1,7 @@
 """A dataset made up for the tests, with deliberately corrupted records.
 
-In every log one key holds about a third of the rows, times tie and disagree with offsets, keys stray
-between partitions, and where copies occur, one record makes up a third of the log.
+In every log one key holds about a third of the rows, times tie and disagree with offsets, and keys
+stray between partitions. Where copies occur, one record makes up a third of the log.
 """
 
 import json
@@ -14,7 +14,7 @@ from logfold.sources.envelope import NUMBER_LOG, TEXT_LOG
 from tests.support import DAY, deliver, long_bytes, record
 
 ABSENT = object()
-NOT_OBJECTS = ["", "null", "17", "plain", '[{"amount":1}]', '{"amount":1', "{'order':1}", '{"a":1}}']
+NOT_OBJECTS = ["", "null", "17", "plain", '[{"amount":1}]', '{"amount":1', "{'order':1}", "{}}"]
 
 # Around the queries' snapshot time, the turn of a week, and the end of their training period.
 SECONDS = [day * DAY + second for day in (15, 17, 23) for second in (-7200, -0.001, 0, 0.001, 7200)]

@@ -44,8 +44,9 @@ def test_any_rule_gives_the_result_of_one_pass_in_order(spark, configure, either
 def test_keys_start_from_their_opening_states(spark, either_plan):
     rows, opening = sample_rows(200, -20, 40), {"hot": 300, "a": 0, "unused": 9}
     states = frame(spark, opening.items(), "key string, state bigint")
-    folded = fold_by_key(frame(spark, rows, ROWS), "key", ["place"], "value", FOLDS["guard"], states)
-    assert bag(folded) == fold_in_order(rows, FOLDS["guard"], opening)
+    guard = FOLDS["guard"]
+    folded = fold_by_key(frame(spark, rows, ROWS), "key", ["place"], "value", guard, states)
+    assert bag(folded) == fold_in_order(rows, guard, opening)
 
 
 @pytest.mark.parametrize("least, most", [(-50, 99), (-12, 4)], ids=["growing", "hovering"])

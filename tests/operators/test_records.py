@@ -19,7 +19,8 @@ def test_a_rule_may_be_a_pandas_function(spark):
     def backwards(values: pd.Series) -> pd.Series:
         return values.str[::-1]
 
-    mapped = transform_records(frame(spark, numbered([("k", "abc")])), value=backwards("record_value"))
+    records = frame(spark, numbered([("k", "abc")]))
+    mapped = transform_records(records, value=backwards("record_value"))
     assert tuples(mapped.select("record_key", "record_value")) == [("k", "cba")]
 
 
@@ -55,7 +56,8 @@ def test_projection_writes_members_as_text_in_the_given_order(spark):
     projected = project_members(frame(spark, records), "things", "id", ["n", "a.b"])
     kept = projected.accepted.select("record_key", "record_value")
     assert tuples(kept) == [("7", '{"n":"12","a.b":null}')]
-    assert tuples(projected.rejected.select("record_value", "reason")) == [('{"id":1}', "missing_n")]
+    rejected = projected.rejected.select("record_value", "reason")
+    assert tuples(rejected) == [('{"id":1}', "missing_n")]
 
 
 def test_a_value_is_parsed_once_while_key_filters_reach_the_scan(spark, configure, tmp_path):

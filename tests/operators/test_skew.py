@@ -26,7 +26,8 @@ def test_evenly_spread_keys_are_not_cut(spark):
 
 @pytest.mark.parametrize("time", ["id", "0", "IF(id = 0, -1e15, id div 200000)"])
 def test_a_hot_key_is_cut_evenly_however_its_times_bunch(spark, time):
-    rows = spark.range(ROW_COUNT).selectExpr("IF(id % 3 = 0, -1, id) AS key", f"{time} AS time", "id")
+    key = "IF(id % 3 = 0, -1, id) AS key"
+    rows = spark.range(ROW_COUNT).selectExpr(key, f"{time} AS time", "id")
     slices = find_slices(rows, ["key"], ["time", "id"])
     sizes = slices.assign(rows).groupBy("key", SLICE).count()
 

@@ -16,7 +16,8 @@ def amounts(pairs, first=0):
 
 
 CUT = record(6, "a", b"\0\0\0\1")
-RECORDS = [*amounts([("a", 10), ("b", 0), ("a", 5), (None, 1), ("a", -20)]), record(5, "a", None), CUT]
+WHOLE = amounts([("a", 10), ("b", 0), ("a", 5), (None, 1), ("a", -20)])
+RECORDS = [*WHOLE, record(5, "a", None), CUT]
 TOTALS = [(0, "a", 10), (1, "b", 0), (2, "a", 15), (4, "a", -5)]
 
 
@@ -51,7 +52,7 @@ def test_a_total_beyond_64_bits_fails_the_job_and_publishes_nothing(spark, place
 
 
 @pytest.mark.parametrize("stop", [0, 3, len(RECORDS)])
-def test_a_restored_job_continues_its_log_from_any_stop(spark, places, crash_after_each_write, stop):
+def test_a_restored_job_continues_from_any_stop(spark, places, crash_after_each_write, stop):
     before, after, output, quarantine = places("before", "after", "out", "quarantine")
     lost, restored = places("lost", "restored")
     deliver(before, RECORDS[:stop], NUMBER_LOG)
@@ -65,7 +66,8 @@ def test_a_restored_job_continues_its_log_from_any_stop(spark, places, crash_aft
 
 def test_the_fold_takes_a_callers_own_start_and_rule(spark):
     capped = Fold(100, lambda held, amount: held + amount if held + amount <= 110 else None)
-    outcomes = batch.fold_outcomes(decode_amounts(frame(spark, RECORDS, NUMBER_LOG)).accepted, capped)
+    accepted = decode_amounts(frame(spark, RECORDS, NUMBER_LOG)).accepted
+    outcomes = batch.fold_outcomes(accepted, capped)
     assert sorted(tuples(outcomes)) == [("a", 90, 2, 1, 2), ("b", 100, 1, 0, None)]
 
 

@@ -30,8 +30,8 @@ def test_a_customer_sees_the_address_of_its_own_time(spark, places):
     streams.start_customer_address(spark, *locations).awaitTermination()
 
     assert names_seen(spark, output) == {"c1": None, "c3": "Oak", "c4": "Elm", "c7": None}
-    published = '{"address_name":"Oak","address_id":"stated","customer_name":"N","customer_id":"c3"}'
-    assert record(3, "1", published) in tuples(open_log(spark, output).read())
+    value = '{"address_name":"Oak","address_id":"stated","customer_name":"N","customer_id":"c3"}'
+    assert record(3, "1", value) in tuples(open_log(spark, output).read())
     rejected = open_quarantine(spark, quarantine).read().select("log_name", "reason")
     assert dict(tuples(rejected)) == {"addresses": "not_object", "customers": "missing_address_id"}
 
@@ -72,7 +72,8 @@ def expected_households(pairs):
 
 def test_households_of_the_samples(spark, sample):
     pairs = tuples(run_sql(f"SELECT customer_id, address_key FROM {sql.CUSTOMERS}", sample))
-    assert sorted(tuples(queries.household_groups(spark, str(sample)))) == expected_households(pairs)
+    found = queries.household_groups(spark, str(sample))
+    assert sorted(tuples(found)) == expected_households(pairs)
 
 
 def test_households_follow_chains_and_not_blanks_or_equal_ids(spark, either_plan):

@@ -15,7 +15,7 @@ COMPACTED = Counter(CHANGELOG[4:])
 @pytest.mark.parametrize("cut", [0, 2, 4, 6])
 def test_compaction_in_two_steps_is_the_same_for_every_cut(spark, places, cut):
     whole, newer, target = places("whole", "newer", "target")
-    compaction.run_incremental_compaction(spark, deliver(whole, CHANGELOG), target, below_offset=cut)
+    compaction.run_incremental_compaction(spark, deliver(whole, CHANGELOG), target, cut)
     compaction.run_incremental_compaction(spark, deliver(newer, CHANGELOG[cut:]), target)
     assert bag(compaction.read_compaction(spark, target)) == COMPACTED
 
@@ -81,4 +81,5 @@ def test_dropping_copies_keeps_resent_records_and_leaves_its_own_output_alone(sp
         deliver(source, part)
         rewriting.start_drop_redeliveries(spark, source, once, state).awaitTermination()
     rewriting.start_drop_redeliveries(spark, once, twice, second_state).awaitTermination()
-    assert bag(open_log(spark, once).read()) == bag(open_log(spark, twice).read()) == Counter(records)
+    for output in (once, twice):
+        assert bag(open_log(spark, output).read()) == Counter(records)

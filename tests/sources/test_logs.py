@@ -68,7 +68,8 @@ def test_only_input_with_too_few_row_groups_is_shuffled(spark, tmp_path):
     pq.write_table(table, tmp_path / "many.parquet", row_group_size=10)
 
     several_cores = spark.sparkContext.defaultParallelism > 1
-    assert ("Exchange" in plan_of(open_log(spark, tmp_path / "one.parquet").read())) == several_cores
+    is_shuffled = "Exchange" in plan_of(open_log(spark, tmp_path / "one.parquet").read())
+    assert is_shuffled == several_cores
     assert "Exchange" not in plan_of(open_log(spark, tmp_path / "many.parquet").read())
 
 
@@ -88,5 +89,5 @@ def test_records_survive_the_connectors_columns_in_key_order(spark):
     log = open_log(spark, "kafka://broker.invalid:9092/totals", schema)
 
     sent = log.to_wire(frame(spark, records[::-1], schema).repartition(4))
-    stored = [(key, value, 0, n, at(n), extra) for n, (key, value, extra) in enumerate(tuples(sent))]
+    stored = [(k, v, 0, n, at(n), headers) for n, (k, v, headers) in enumerate(tuples(sent))]
     assert tuples(log.from_wire(frame(spark, stored, MESSAGES))) == records

@@ -10,7 +10,8 @@ def test_a_stream_catches_up_and_returns(spark, places):
     source, output, state = places("lines", "counts", "state")
     for offset in range(2):
         deliver(source, [record(offset, None, "to be or not to be")])
-    main(["word-count", "--source", source, "--output", output, "--state", state, "--max-files", "1"])
+    locations = ["--source", source, "--output", output, "--state", state]
+    main(["word-count", *locations, "--max-files", "1"])
     counts = last_counts(spark, output, "word", "count")
     assert dict(tuples(counts)) == {"to": 4, "be": 4, "or": 2, "not": 2}
 
