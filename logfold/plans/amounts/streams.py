@@ -19,9 +19,6 @@ from logfold.streaming.publishing import read_published_json
 from logfold.streaming.runner import Batch, start
 from logfold.streaming.state import merge_fold, merge_running
 
-# A broker numbers records itself, so each total also names the input record that it reflects.
-TOTALS_LOG = f"{NUMBER_LOG}, input_partition int, input_offset bigint"
-
 _RESTORED = "restored"
 
 
@@ -33,8 +30,8 @@ def start_running_sum(
     state: str,
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
-    """Publish an account's total, as 8 bytes, after each of its amounts."""
-    log = open_output(spark, output, TOTALS_LOG)
+    """Publish an account's total, as 8 bytes, after each amount and at that amount's position."""
+    log = open_output(spark, output, NUMBER_LOG)
     rejects = open_quarantine(spark, quarantine, NUMBER_LOG)
     totals, restored_positions = _tables_in(spark, state)
     if _RESTORED in totals.labels() and not restored_positions.labels():
@@ -45,7 +42,8 @@ def start_running_sum(
             rejects.append(decoded.rejected, batch.label)
             measures = {"total": total(F.col("amount"))}
             after = merge_running(totals, decoded.accepted, ACCOUNT_ORDER, measures, batch.label)
-            log.append(_as_total_records(after), batch.label)
+            value = encode_long(F.col("total"))
+            log.append(transform_records(after, key=F.col("account"), value=value), batch.label)
 
     records = open_log(spark, source, NUMBER_LOG).stream(pace)
     return start(beyond(records, restored_positions.read()), state, pace, add)
@@ -53,10 +51,10 @@ def start_running_sum(
 
 def published_totals(spark: SparkSession, output: str) -> DataFrame:
     """Each account's last `total` in the log of `start_running_sum`, and its `last_offset`."""
-    updates = open_log(spark, output, TOTALS_LOG).read(spread=False)
+    updates = open_log(spark, output, NUMBER_LOG).read(spread=False)
     return updates.groupBy(F.col("record_key").alias("account")).agg(
-        F.max_by(decode_long(F.col("record_value")), "input_offset").alias("total"),
-        F.max("input_offset").alias("last_offset"),
+        F.max_by(decode_long(F.col("record_value")), "log_offset").alias("total"),
+        F.max("log_offset").alias("last_offset"),
     )
 
 
@@ -68,10 +66,9 @@ def run_sum_restore(spark: SparkSession, output: str, state: str) -> None:
     totals, positions = _tables_in(spark, state)
     if set(totals.labels()) - {_RESTORED}:
         raise FileExistsError(f"A job has already saved its state in {state}")
-    updates = open_log(spark, output, TOTALS_LOG).read(spread=False)
-    consumed = updates.selectExpr("input_partition AS log_partition", "input_offset AS log_offset")
+    updates = open_log(spark, output, NUMBER_LOG).read(spread=False)
     totals.replace(published_totals(spark, output), _RESTORED)
-    positions.replace(positions_of(consumed), _RESTORED)
+    positions.replace(positions_of(updates), _RESTORED)
 
 
 def start_overdraft_declines(
@@ -105,11 +102,6 @@ def read_declines(spark: SparkSession, output: str) -> DataFrame:
     return declines.select("log_offset", "account", "amount", "balance")
 
 
-def _as_total_records(totals: DataFrame) -> DataFrame:
-    records = transform_records(totals, key=F.col("account"), value=encode_long(F.col("total")))
-    return records.selectExpr("*", "log_partition AS input_partition", "log_offset AS input_offset")
-
-
 def _tables_in(spark: SparkSession, state: str) -> tuple[StoredTable, StoredTable]:
     positions = TableSpec(POSITIONS_SCHEMA).at(spark, f"{state}/restored_positions")
     return TOTALS.at(spark, f"{state}/totals"), positions

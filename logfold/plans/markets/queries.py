@@ -1,10 +1,13 @@
 """The market jobs, run on a dataset's `market_updates` and `order_records`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from logfold.functions.instants import utc_week
 from logfold.plans.dataset import TRAINING_END, read_log, table_path
 from logfold.plans.markets import batch, forecast, streams
 from logfold.plans.markets.records import ENTRY_MEMBERS, MARKET, decode_markets, decode_orders
+from logfold.sources.logs import open_log
 from logfold.sources.workspace import new_locations
 from logfold.streaming.replay import replay
 
@@ -21,6 +24,20 @@ def market_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.select(*MARKET, "log_offset", "market_value", *ENTRY_MEMBERS)
 
 
+def stream_new_market_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed the market table a week at a time, and give the entries that it reports as new."""
+    locations = new_locations(spark, "updates", "markets", "new_keys", "quarantine", "state")
+    inbox, _, new_keys, _, _ = locations
+    updates = read_log(spark, data_dir, _MARKETS)
+    replay({inbox: updates}, lambda: streams.start_market_table(spark, *locations))
+    reports = open_log(spark, new_keys).read(spread=False)
+    return reports.select(
+        utc_week(F.col("record_time")).alias("week_start"),
+        F.col("record_key").alias("market_key"),
+        F.col("record_value").alias("market_value"),
+    )
+
+
 def order_market_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the orders past the current market table, and give those that find an entry."""
     output, *others = new_locations(spark, "enriched", "bad_orders", "bad_markets", "state")

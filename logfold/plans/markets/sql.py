@@ -42,11 +42,20 @@ FROM (SELECT DISTINCT doc->>'manufacturer_text' AS manufacturer_text FROM {updat
 LEFT JOIN ({CURRENT_ENTRIES}) USING (manufacturer_text)
 WHERE manufacturer_text IS NOT NULL GROUP BY ALL"""
 
-DAILY_NEW_ENTRIES = f"""
-WITH days AS (
-    SELECT snapshot_day, row_number() OVER (ORDER BY snapshot_day) AS place
-    FROM (SELECT DISTINCT record_time::DATE AS snapshot_day FROM {updates(_UPDATES)})),
-known AS (FROM days JOIN {updates(_UPDATES)} ON record_time::DATE <= snapshot_day),
-snapshots AS (FROM {first_per("place, record_key", LAST_WRITTEN, "known")} WHERE doc IS NOT NULL)
-SELECT snapshot_day, record_key AS market_key, record_value AS market_value
-FROM snapshots a ANTI JOIN snapshots b ON a.record_key = b.record_key AND a.place = b.place + 1"""
+
+def _new_entries(period: str, name: str) -> str:
+    start = f"date_trunc('{period}', record_time)::DATE"
+    last_known = first_per("place, record_key", LAST_WRITTEN, "known")
+    return f"""
+    WITH periods AS (
+        SELECT {name}, row_number() OVER (ORDER BY {name}) AS place
+        FROM (SELECT DISTINCT {start} AS {name} FROM {updates(_UPDATES)})),
+    known AS (FROM periods JOIN {updates(_UPDATES)} ON {start} <= {name}),
+    snapshots AS (FROM {last_known} WHERE doc IS NOT NULL)
+    SELECT {name}, record_key AS market_key, record_value AS market_value FROM snapshots a
+    ANTI JOIN snapshots b ON a.record_key = b.record_key AND a.place = b.place + 1"""
+
+
+DAILY_NEW_ENTRIES = _new_entries("day", "snapshot_day")
+
+WEEKLY_NEW_ENTRIES = _new_entries("week", "week_start")

@@ -7,7 +7,8 @@ from logfold.functions.instants import instant
 from logfold.plans.dataset import SNAPSHOT_TIME, TRAINING_END, read_log, table_path
 from logfold.plans.transactions import batch, models, streams
 from logfold.plans.transactions.records import BALANCES, decode_transactions
-from logfold.sources.logs import open_log, open_output
+from logfold.plans.upkeep.compaction import run_compaction
+from logfold.sources.logs import open_output
 from logfold.sources.workspace import new_locations
 
 _LOG = "bank_transactions"
@@ -18,8 +19,16 @@ def bank_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     output, quarantine, state = new_locations(spark, "updates", "quarantine", "state")
     source = table_path(data_dir, _LOG)
     streams.start_bank_balance(spark, source, output, quarantine, state).awaitTermination()
-    updates = open_log(spark, output).read(spread=False)
-    return updates.selectExpr("log_offset", "record_key AS account", "record_value AS payload")
+    return streams.read_balance_updates(spark, output)
+
+
+def compacted_balance_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the published balance updates, to what a newly started consumer has to read."""
+    output, target, *others = new_locations(spark, "updates", "compacted", "quarantine", "state")
+    source = table_path(data_dir, _LOG)
+    streams.start_bank_balance(spark, source, output, *others).awaitTermination()
+    run_compaction(spark, output, target)
+    return streams.read_balance_updates(spark, target)
 
 
 def stream_balance_table(spark: SparkSession, data_dir: str) -> DataFrame:

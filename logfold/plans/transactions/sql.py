@@ -53,6 +53,9 @@ SELECT log_offset, account, json_object(
 )::VARCHAR AS payload
 FROM ({RUNNING_BALANCES})"""
 
+LAST_BALANCE_UPDATES = f"""{BALANCE_UPDATES}
+QUALIFY log_offset = max(log_offset) OVER (PARTITION BY account)"""
+
 LATE_ARRIVALS = f"""
 SELECT *, epoch_ms(stored_time) - epoch_ms(event_time) AS late_millis
 FROM (SELECT log_offset, account, event_time, greatest({_EPOCH}, max(event_time) OVER (

@@ -59,6 +59,12 @@ def start_bank_balance(
     return start(open_log(spark, source).stream(pace), state, pace, fold)
 
 
+def read_balance_updates(spark: SparkSession, output: str) -> DataFrame:
+    """Every update in the log of `start_bank_balance`, with its JSON as `payload`."""
+    updates = open_log(spark, output).read(spread=False)
+    return updates.selectExpr("log_offset", "record_key AS account", "record_value AS payload")
+
+
 def current_balances(spark: SparkSession, state: str) -> DataFrame:
     """The balances that a running or stopped `start_bank_balance` holds."""
     return _balances_in(spark, state).read()

@@ -3,7 +3,6 @@
 # These two identify a record. Rows that agree in them are copies.
 POSITION = ("log_partition", "log_offset")
 STAMP = (*POSITION, "record_time")
-ENVELOPE = (*STAMP, "record_key", "record_value")
 
 # The order in which a key's updates were written, and the order of the times they bear.
 LOG_ORDER = ("log_offset", "log_partition")

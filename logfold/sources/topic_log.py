@@ -5,28 +5,24 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
-from logfold.sources.envelope import ENVELOPE, LOG_ORDER
+from logfold.sources.envelope import LOG_ORDER
 from logfold.sources.pace import CATCH_UP, Pace
 
 CONNECTOR = "kafka"
 
-# The connector's column for each column of the envelope.
-_WIRE_NAMES = {
-    "log_partition": "partition",
-    "log_offset": "offset",
-    "record_time": "timestamp",
-    "record_key": "key",
-    "record_value": "value",
-}
+# The connector's columns for those of a log.
+_PAYLOAD = {"record_key": "key", "record_value": "value"}
+_BROKER_STAMP = {"log_partition": "partition", "log_offset": "offset", "record_time": "timestamp"}
 
 
 class TopicLog:
     """The topic at `kafka://host:port/topic`; a query string adds options of the connector.
 
-    Columns beyond the envelope travel as headers. The connector writes at least once: after a
-    crash, the last batch may be sent again.
+    All columns but key and value travel as headers, so a record keeps its position and time as it
+    does in files. Records of other producers get the broker's. The connector writes at least once:
+    a batch sent again after a crash makes copies, which `read` drops and `stream` passes on.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: str):
@@ -51,8 +47,8 @@ class TopicLog:
         return self
 
     def read(self, spread: bool = True) -> DataFrame:
-        """All records. `spread` lets several tasks share one partition of the topic."""
-        return self._load(self._spark.read, spread)
+        """Each record once. `spread` lets several tasks share one partition of the topic."""
+        return self._load(self._spark.read, spread).distinct()
 
     def stream(self, pace: Pace = CATCH_UP, spread: bool = True) -> DataFrame:
         """The records as a stream, from the earliest or from the job's saved positions."""
@@ -67,16 +63,7 @@ class TopicLog:
 
     def from_wire(self, messages: DataFrame) -> DataFrame:
         """The connector's rows as records of the declared schema."""
-
-        def source(name: str) -> Column:
-            if name in _WIRE_NAMES:
-                return F.col(_WIRE_NAMES[name])
-            named = F.filter("headers", lambda header: header["key"] == name)
-            return F.try_element_at(named, F.lit(-1))["value"].cast("string")
-
-        return messages.select(
-            [source(field.name).cast(field.dataType).alias(field.name) for field in self._schema]
-        )
+        return messages.select([_received(field).alias(field.name) for field in self._schema])
 
     def to_wire(self, records: DataFrame) -> DataFrame:
         """Records as the connector's rows.
@@ -84,23 +71,30 @@ class TopicLog:
         One task sends all of a key's records of the batch, because a broker keeps the order of
         each sender only, and a key's last record must be its latest value.
         """
-        headers = [
-            F.struct(F.lit(name), F.col(name).cast("string").cast("binary"))
-            for name in self._schema.names
-            if name not in ENVELOPE
-        ]
+        payload = (F.col(name).cast("binary").alias(wire) for name, wire in _PAYLOAD.items())
+        headers = F.array(*(_header(f) for f in self._schema if f.name not in _PAYLOAD))
         sender = F.coalesce(F.col("record_key").cast("string"), F.col("log_offset").cast("string"))
-        return (
-            records.repartition(sender)
-            .sortWithinPartitions(*LOG_ORDER)
-            .select(
-                F.col("record_key").cast("binary").alias("key"),
-                F.col("record_value").cast("binary").alias("value"),
-                F.array(*headers).cast("array<struct<key:string,value:binary>>").alias("headers"),
-            )
-        )
+        ordered = records.repartition(sender).sortWithinPartitions(*LOG_ORDER)
+        return ordered.select(*payload, headers.alias("headers"))
 
     def _load(self, reader: DataFrameReader | DataStreamReader, spread: bool) -> DataFrame:
         if spread:
             reader = reader.option("minPartitions", self._spark.sparkContext.defaultParallelism)
         return self.from_wire(reader.format(CONNECTOR).options(**self.read_options).load())
+
+
+def _header(field: StructField) -> Column:
+    """A column as a header of text, an instant in microseconds since the epoch."""
+    is_instant = isinstance(field.dataType, TimestampType)
+    text = (F.unix_micros(field.name) if is_instant else F.col(field.name)).cast("string")
+    return F.struct(F.lit(field.name).alias("key"), text.cast("binary").alias("value"))
+
+
+def _received(field: StructField) -> Column:
+    if field.name in _PAYLOAD:
+        return F.col(_PAYLOAD[field.name]).cast(field.dataType)
+    named = F.filter("headers", lambda header: header["key"] == field.name)
+    text = F.try_element_at(named, F.lit(-1))["value"].cast("string")
+    is_instant = isinstance(field.dataType, TimestampType)
+    sent = F.timestamp_micros(text.cast("bigint")) if is_instant else text.cast(field.dataType)
+    return F.coalesce(sent, _BROKER_STAMP[field.name]) if field.name in _BROKER_STAMP else sent

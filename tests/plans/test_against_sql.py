@@ -38,6 +38,7 @@ STATEMENTS = {
     colours.daily_colour_counts: colours_sql.DAILY_COUNTS,
     colours.colour_switch_matrix: colours_sql.SWITCH_MATRIX,
     transactions.bank_balance_job: transactions_sql.BALANCE_UPDATES,
+    transactions.compacted_balance_log: transactions_sql.LAST_BALANCE_UPDATES,
     transactions.stream_balance_table: transactions_sql.BALANCES,
     transactions.balance_state_snapshot: transactions_sql.PAUSED_BALANCES,
     transactions.stream_hourly_transaction_totals: transactions_sql.HOURLY_TOTALS,
@@ -65,6 +66,7 @@ STATEMENTS = {
     customers.stale_customer_enrichments: customers_sql.STALE_ENRICHMENTS,
     customers.customers_per_address: customers_sql.OCCUPANCY,
     markets.market_table_job: markets_sql.CURRENT_ENTRIES,
+    markets.stream_new_market_entries: markets_sql.WEEKLY_NEW_ENTRIES,
     markets.order_market_job: markets_sql.ENRICHED_ORDERS,
     markets.stream_order_market_refresh: markets_sql.ENRICHED_ON_WEEKLY_ARRIVAL,
     markets.stream_orders_per_model: markets_sql.ORDERS_PER_MODEL,

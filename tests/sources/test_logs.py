@@ -5,25 +5,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from logfold.sources.envelope import NUMBER_LOG
 from logfold.sources.logs import open_log, open_output
-from tests.support import (
-    arrow_table,
-    at,
-    bag,
-    frame,
-    long_bytes,
-    numbered,
-    plan_of,
-    record,
-    tuples,
-)
+from tests.support import arrow_table, bag, frame, numbered, plan_of, record, tuples
 
 RECORDS = numbered([("a", 'say "é"\n'), (None, ""), ("", None)])
-MESSAGES = (
-    "key binary, value binary, partition int, offset bigint, timestamp timestamp,"
-    " headers array<struct<key:string,value:binary>>"
-)
 
 
 @pytest.mark.parametrize("name", ["log", "log.jsonl"])
@@ -71,23 +56,3 @@ def test_only_input_with_too_few_row_groups_is_shuffled(spark, tmp_path):
     is_shuffled = "Exchange" in plan_of(open_log(spark, tmp_path / "one.parquet").read())
     assert is_shuffled == several_cores
     assert "Exchange" not in plan_of(open_log(spark, tmp_path / "many.parquet").read())
-
-
-def test_a_topic_location_becomes_connector_options(spark):
-    # The hosts are made up for the test; nothing connects to them.
-    log = open_log(spark, "kafka://one.invalid:9092,two.invalid:9092/lines?kafka.client.id=x")
-    given = {"kafka.bootstrap.servers": "one.invalid:9092,two.invalid:9092", "kafka.client.id": "x"}
-    assert log.write_options == {"topic": "lines", **given}
-    assert {"subscribe": "lines", "startingOffsets": "earliest"}.items() <= log.read_options.items()
-    with pytest.raises(ValueError, match="host:port/topic"):
-        open_log(spark, "kafka://one.invalid:9092")
-
-
-def test_records_survive_the_connectors_columns_in_key_order(spark):
-    schema = f"{NUMBER_LOG}, origin bigint"
-    records = [(*record(n, "é", long_bytes(-n)), n or None) for n in range(20)]
-    log = open_log(spark, "kafka://broker.invalid:9092/totals", schema)
-
-    sent = log.to_wire(frame(spark, records[::-1], schema).repartition(4))
-    stored = [(k, v, 0, n, at(n), headers) for n, (k, v, headers) in enumerate(tuples(sent))]
-    assert tuples(log.from_wire(frame(spark, stored, MESSAGES))) == records

@@ -53,8 +53,8 @@ def stored(spec):
     return lambda spark, location: spec.at(spark, location).read()
 
 
-def logged(*columns):
-    return lambda spark, location: open_log(spark, location).read().selectExpr(*columns)
+def logged(spark, location):
+    return open_log(spark, location).read()
 
 
 def counts(key, count):
@@ -109,7 +109,7 @@ JOBS = [
         transactions.start_bank_balance,
         ["bank_transactions"],
         by_offset,
-        logged("log_offset", "record_key AS account", "record_value AS payload"),
+        transactions.read_balance_updates,
         transactions_sql.BALANCE_UPDATES,
         further=WITH_QUARANTINE,
     ),
@@ -217,7 +217,7 @@ JOBS = [
         rewriting.start_drop_redeliveries,
         ["user_purchases"],
         any_order,
-        logged("*"),
+        logged,
         upkeep_sql.DISTINCT_PURCHASES,
     ),
 ]
