@@ -154,7 +154,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         job(spark, **options)
         return
 
-    pace = Pace(**{field.name: options.pop(field.name) for field in fields(Pace)})
+    pace = Pace(**{f.name: options.pop(f.name) for f in fields(Pace) if f.name in options})
     stream = job(spark, pace=pace, **options)
     if pace.keeps_running:
         # A job may run several streams, and the failure of any must end the application.

@@ -3,7 +3,7 @@
 An update is a row with a key, order columns and, where deletes matter, the flag `is_delete`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -99,7 +99,9 @@ def daily_changes(
     )
 
 
-def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], choose) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], choose: Callable[..., Column]
+) -> DataFrame:
     values = F.struct(*(name for name in rows.columns if name not in key))
     chosen = rows.groupBy(*key).agg(choose(values, F.struct(*order)).alias("_chosen"))
     return chosen.select(*key, "_chosen.*")

@@ -1,6 +1,6 @@
 """Summaries of counts whose size does not depend on the number of distinct items.
 
-Each is a small DataFrame, so it can be stored, and merged with that of another batch.
+Each can be stored, and merged with that of another batch.
 """
 
 from collections.abc import Iterator
@@ -16,6 +16,12 @@ from pyspark.sql.types import LongType, StructField, StructType
 from logfold.operators.joins import Lookup
 
 
+def distinct_estimate(sketch: Column) -> Column:
+    """The estimate of a HyperLogLog sketch, the same however its items were ordered or repeated."""
+    # A sketch that was never merged estimates from its history; a merged one from its registers.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 @dataclass(frozen=True)
 class CountMin:
     """A count-min sketch (Cormode and Muthukrishnan, 2005) of `depth` rows of `width` counters.

@@ -29,7 +29,7 @@ def live_arrival_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
         customers: read_log(spark, data_dir, _CUSTOMERS),
         addresses: read_log(spark, data_dir, _ADDRESSES),
     }
-    replay(inboxes, lambda: streams.start_arrival_enrichment(spark, *locations))
+    replay(inboxes, lambda pace: streams.start_arrival_enrichment(spark, *locations, pace))
     return streams.read_enriched(spark, output)
 
 

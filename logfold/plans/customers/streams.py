@@ -103,7 +103,8 @@ def start_customer_view(
         arrivals = records.where(F.isnotnull("customer_id"))
         merge_latest(known, updates, label)
         updated = Lookup(known.written(label).select(*ADDRESS), "address_key")
-        stored = updated.join(view.read(before=label)).unionByName(view.lookup(arrivals, label))
+        residents = updated.join(view.unmerged(before=label)).select(*CUSTOMER)
+        stored = view.lookup(residents.union(arrivals.select(*CUSTOMER)), before=label)
         candidates = arrivals.unionByName(stored.select(*arrivals.columns))
         affected = materialize(latest(candidates, CUSTOMER, REKEYED_ORDER))
         joined = live_lookup(known, affected, found="address_found").join(affected, "left")

@@ -49,7 +49,7 @@ def run_event_encoding(
     events = spark.read.schema(EVENTS).parquet(source)
     numbered = events.withColumn("log_offset", F.monotonically_increasing_id())
     targets = {"text_value": texts, "long_value": numbers, "json_value": objects}
-    records = encode_events(spread_scan(numbered, Folder(spark, source), ["log_offset"])).select(
+    records = encode_events(spread_scan(numbered, Folder(spark, source))).select(
         partition_of(F.col("record_key"), partitions).alias("log_partition"),
         "log_offset",
         F.coalesce(floor_millis(F.col("ts")), instant(EPOCH)).alias("record_time"),

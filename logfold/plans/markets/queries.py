@@ -29,7 +29,7 @@ def stream_new_market_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     locations = new_locations(spark, "updates", "markets", "new_keys", "quarantine", "state")
     inbox, _, new_keys, _, _ = locations
     updates = read_log(spark, data_dir, _MARKETS)
-    replay({inbox: updates}, lambda: streams.start_market_table(spark, *locations))
+    replay({inbox: updates}, lambda pace: streams.start_market_table(spark, *locations, pace))
     reports = open_log(spark, new_keys).read(spread=False)
     return reports.select(
         utc_week(F.col("record_time")).alias("week_start"),
@@ -53,7 +53,7 @@ def stream_order_market_refresh(spark: SparkSession, data_dir: str) -> DataFrame
         orders: read_log(spark, data_dir, _ORDERS),
         markets: read_log(spark, data_dir, _MARKETS),
     }
-    replay(inboxes, lambda: streams.start_order_market_refresh(spark, *locations))
+    replay(inboxes, lambda pace: streams.start_order_market_refresh(spark, *locations, pace))
     return streams.read_enriched(spark, output)
 
 

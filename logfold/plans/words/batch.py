@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from logfold.functions.instants import EPOCH, instant, utc_day
 from logfold.functions.text import ASCII_WORD, adjacent_pairs, tokens, words
 from logfold.operators.records import flat_map, pin
-from logfold.operators.sketches import CountMin
+from logfold.operators.sketches import CountMin, distinct_estimate
 from logfold.sources.scans import read_parquet
 from logfold.sources.tables import TableSpec
 
@@ -67,8 +67,8 @@ def vocabulary_growth(lines: DataFrame) -> DataFrame:
     return days.select(
         "record_day",
         "word_total",
-        F.hll_sketch_estimate("sketch").alias("day_words"),
-        F.hll_sketch_estimate(so_far).alias("words_so_far"),
+        distinct_estimate(F.col("sketch")).alias("day_words"),
+        distinct_estimate(so_far).alias("words_so_far"),
     )
 
 

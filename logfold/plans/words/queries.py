@@ -28,7 +28,7 @@ def word_count_flushes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the word count a week at a time, and give every update that it publishes."""
     inbox, output, state = new_locations(spark, "lines", "counts", "state")
     lines = read_log(spark, data_dir, _LINES)
-    replay({inbox: lines}, lambda: streams.start_word_count(spark, inbox, output, state))
+    replay({inbox: lines}, lambda pace: streams.start_word_count(spark, inbox, output, state, pace))
     updates = open_log(spark, output, NUMBER_LOG).read(spread=False)
     return updates.select(
         utc_week(F.col("record_time")).alias("week_start"),

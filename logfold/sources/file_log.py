@@ -32,8 +32,7 @@ class FileLog:
     def read(self, spread: bool = True) -> DataFrame:
         """All records. Turn `spread` off if nothing costly, such as parsing, is done to them."""
         reader = self._spark.read.schema(self._schema).format(self._format)
-        records = reader.option("mode", "FAILFAST").load(self._folder.path).select(*self._columns)
-        return self._spread(records) if spread else records
+        return self._records(reader.option("mode", "FAILFAST").load(self._folder.path), spread)
 
     def stream(self, pace: Pace = CATCH_UP, spread: bool = True) -> DataFrame:
         """The records as a stream, from the earliest."""
@@ -46,8 +45,7 @@ class FileLog:
             # Spark streams folders and patterns only, so name the file by a pattern.
             parent, separator, name = path.rpartition("/")
             path = f"{parent}{separator}{{{name}}}"
-        records = reader.load(path).select(*self._columns)
-        return self._spread(records) if spread and not pace.keeps_running else records
+        return self._records(reader.load(path), spread and not pace.keeps_running)
 
     def append(self, records: DataFrame, label: str) -> None:
         """Add records all at once, unless an append with this label has already happened."""
@@ -63,8 +61,7 @@ class FileLog:
         ordered = records.select(*self._columns).sortWithinPartitions(*POSITION)
         ordered.write.format(self._format).partitionBy("log_partition").save(self._folder.path)
 
-    def _spread(self, records: DataFrame) -> DataFrame:
-        if self._format != "parquet":
-            return records
-        # Dealing by position brings copies together, so dropping them needs no further shuffle.
-        return spread_scan(records, self._folder, POSITION)
+    def _records(self, scan: DataFrame, spread: bool) -> DataFrame:
+        if spread and self._format == "parquet":
+            scan = spread_scan(scan, self._folder)
+        return scan.select(*self._columns)

@@ -1,5 +1,6 @@
 """How fast a streaming job takes its input."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 
@@ -11,11 +12,13 @@ class Pace:
     max_files: files per batch from a file log, oldest first. Jobs order the records within a batch,
         so for one that depends on order, set this only if older files hold earlier records.
     max_records: records per batch from a broker topic.
+    after_batch: called when a batch has been written, before the job looks for more input.
     """
 
     every: str | None = None
     max_files: int | None = None
     max_records: int | None = None
+    after_batch: Callable[[], None] | None = None
 
     @property
     def keeps_running(self) -> bool:

@@ -1,6 +1,5 @@
-"""Reading files so that all cores have work."""
+"""Reading Parquet files so that all cores have work."""
 
-from collections.abc import Sequence
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +15,8 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spread_scan(spark.read.schema(schema).parquet(path), Folder(spark, path))
 
 
-def spread_scan(rows: DataFrame, files: Folder, by: Sequence[str] = ()) -> DataFrame:
-    """Deal the rows of Parquet `files` out to all cores if most would otherwise be idle.
+def spread_scan(rows: DataFrame, files: Folder) -> DataFrame:
+    """Deal the rows read from `files` out to all cores if most would otherwise be idle.
 
     A row group is read by one task however Spark splits its file. Input with enough row groups,
     which is all large input, is not shuffled.
@@ -27,4 +26,5 @@ def spread_scan(rows: DataFrame, files: Folder, by: Sequence[str] = ()) -> DataF
     sizes = list(islice(files.row_group_sizes(), enough))
     if len(sizes) == enough or sum(sizes) < _TOO_SMALL_TO_SPREAD_BYTES:
         return rows
-    return rows.repartition(cores, *by)
+    # Dealing by place in the file is even whatever the rows hold, and repeatable without a sort.
+    return rows.repartition(cores, "_metadata.row_index")

@@ -82,6 +82,10 @@ class StoredTable:
         """The rows whose key occurs in `keys`."""
         return self._merge(self._needed(before), keys.select(*self.key).distinct())
 
+    def unmerged(self, before: str | None = None) -> DataFrame:
+        """All rows and some that they replaced: a scan without a shuffle, to search for keys in."""
+        return self._scan(self._needed(before)).select(*self.columns)
+
     def written(self, label: str) -> DataFrame:
         """The rows that one write brought."""
         for version in self._versions():
@@ -128,15 +132,18 @@ class StoredTable:
             needed = [version] if version.kind == _SNAPSHOT else [*needed, version]
         return needed
 
-    def _merge(self, versions: list[_Version], keys: DataFrame | None = None) -> DataFrame:
+    def _scan(self, versions: list[_Version]) -> DataFrame:
         if not versions:
             # Catalyst knows a frame to be empty only from a false filter; it then skips its joins.
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
             return self._spark.range(0).select(*nulls).where(F.lit(False))
         numbered = StructType([*self._schema, StructField(_NUMBER, LongType())])
         folders = (self._folder.child(version.name) for version in versions)
-        rows = self._spark.read.schema(numbered).parquet(*folders)
-        if keys is not None:
+        return self._spark.read.schema(numbered).parquet(*folders)
+
+    def _merge(self, versions: list[_Version], keys: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(versions)
+        if versions and keys is not None:
             rows = rows.join(keys, self.key, "left_semi")
         if len(versions) > 1:
             values = F.struct(*(name for name in self.columns if name not in self.key))

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logfold.functions.instants import utc_week
 from logfold.sources.folders import Folder
+from logfold.sources.pace import Pace
 
 _WAITING = "_waiting"
 
@@ -26,22 +27,28 @@ def split_by_period(
 
 def replay(
     inboxes: Mapping[str, DataFrame],
-    catch_up: Callable[[], StreamingQuery],
+    start_job: Callable[[Pace], StreamingQuery],
     period: Callable[[Column], Column] = utc_week,
 ) -> None:
-    """Deliver records to new inbox folders a period at a time, calling `catch_up` after each.
+    """Run a job that reads new inbox folders, delivering their records a period at a time.
 
-    `catch_up` starts a job that reads the inboxes and stops once it has taken all that is there. A
-    period thus makes one batch, with the same period of every log in it.
+    Deliveries happen between batches, so a period of all the logs together makes exactly one.
     """
-    waiting: dict[str, list[Folder]] = {}
+    holders: dict[str, list[Folder]] = {}
     for path, records in inboxes.items():
         inbox = Folder(records.sparkSession, path)
         for name in split_by_period(records, inbox.child(_WAITING), period):
-            waiting.setdefault(name, []).append(inbox)
-    for name in sorted(waiting):
-        for inbox in waiting[name]:
-            inbox.reveal(f"{_WAITING}/{name}", name)
-        catch_up().awaitTermination()
-    if not waiting:
-        catch_up().awaitTermination()
+            holders.setdefault(name, []).append(inbox)
+    undelivered = iter(sorted(holders))
+
+    def deliver_next() -> None:
+        if name := next(undelivered, None):
+            for inbox in holders[name]:
+                inbox.reveal(f"{_WAITING}/{name}", name)
+
+    deliver_next()
+    job = start_job(Pace(every="0 seconds", after_batch=deliver_next))
+    try:
+        job.processAllAvailable()
+    finally:
+        job.stop()

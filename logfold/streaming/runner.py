@@ -52,6 +52,8 @@ def start(rows: DataFrame, state: str, pace: Pace, step: Callable[[Batch], None]
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():
             step(Batch(batch_rows, number, f"{stream_id}-{number:010d}"))
+        if pace.after_batch:
+            pace.after_batch()
 
     trigger = {"processingTime": pace.every} if pace.keeps_running else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(run_step).trigger(**trigger)

@@ -1,24 +1,25 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 
 from logfold.sources.workspace import materialize, new_locations, scratch_scope, shared_folder
 
 
-def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    assert all(str(shared) in file for file in materialize(spark.range(5)).inputFiles())
+def test_intermediate_tables_go_to_the_shared_folder(spark):
+    shared = shared_folder(spark)
+    assert all(urlsplit(shared).path in file for file in materialize(spark.range(5)).inputFiles())
     [first], [second] = new_locations(spark, "out"), new_locations(spark, "out")
-    assert first != second and Path(first).is_relative_to(shared)
+    assert first != second and first.startswith(shared)
 
 
 def test_a_scope_removes_only_its_own_tables(spark):
     kept = materialize(spark.range(5))
-    before = set(Path(shared_folder(spark)).iterdir())
     with scratch_scope():
-        assert materialize(kept.where("id > 1")).count() == 3
-    assert set(Path(shared_folder(spark)).iterdir()) == before
+        brief = materialize(kept.where("id > 1"))
+        assert brief.count() == 3
+    assert not any(Path(urlsplit(file).path).parent.exists() for file in brief.inputFiles())
     assert kept.count() == 5
 
 
@@ -26,3 +27,5 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///scratch/"}, sparkContext=context)
+    assert shared_folder(named) == "hdfs:///scratch"
