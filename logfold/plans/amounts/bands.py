@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logfold.functions.json import to_object
 from logfold.functions.numbers import widen
 from logfold.operators.aggregates import count, total
-from logfold.plans.amounts.records import TOTALS, decode_amounts
+from logfold.plans.amounts.records import TOTALS, decode_amounts, total_measure
 from logfold.sources.envelope import NUMBER_LOG
 from logfold.sources.logs import open_log, open_output
 from logfold.sources.pace import CATCH_UP, Pace
@@ -62,7 +62,7 @@ def start_balance_bands(
     measures = {"account_count": count(delta), "total_sum": total(widen(F.col("total")) * delta)}
 
     def regroup(batch: Batch) -> None:
-        merge_totals(totals, batch.rows, {"total": total(F.col("amount"))}, batch.label)
+        merge_totals(totals, batch.rows, total_measure(), batch.label)
         moved = signed_rows(totals, batch.label)
         banded = moved.select(bands.of(F.col("total")).alias("band"), "total", "delta")
         merge_totals(figures, banded.union(every_band), measures, batch.label)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logfold.functions.binary import LONG_BYTES, decode_long, to_hex
+from logfold.operators.aggregates import Measures, total
 from logfold.operators.decoding import Decoded
 from logfold.operators.fold import Fold
 from logfold.sources.envelope import NUMBER_LOG
@@ -27,6 +28,11 @@ def decode_amounts(records: DataFrame) -> Decoded:
     )
 
 
+def total_measure() -> Measures:
+    """The sum of an account's amounts."""
+    return {"total": total(F.col("amount"))}
+
+
 def read_totals(spark: SparkSession, location: str) -> DataFrame:
     """Every record in a log of totals, with its value as a number and as the hex of its bytes."""
     value = F.col("record_value")

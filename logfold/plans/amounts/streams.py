@@ -6,17 +6,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logfold.functions.binary import decode_long, encode_long
 from logfold.functions.json import to_object
-from logfold.operators.aggregates import total
 from logfold.operators.fold import Fold
 from logfold.operators.positions import POSITIONS_SCHEMA, beyond, positions_of
 from logfold.operators.records import transform_records
-from logfold.plans.amounts.records import ACCOUNT_ORDER, TOTALS, decode_amounts, overdraft_guard
+from logfold.plans.amounts.records import (
+    ACCOUNT_ORDER,
+    TOTALS,
+    decode_amounts,
+    overdraft_guard,
+    total_measure,
+)
 from logfold.sources.envelope import NUMBER_LOG
 from logfold.sources.logs import open_log, open_output, open_quarantine
 from logfold.sources.pace import CATCH_UP, Pace
 from logfold.sources.tables import StoredTable, TableSpec
 from logfold.streaming.publishing import read_published_json
 from logfold.streaming.runner import Batch, start
+from logfold.streaming.screening import start_screened
 from logfold.streaming.state import merge_fold, merge_running
 
 _RESTORED = "restored"
@@ -37,16 +43,13 @@ def start_running_sum(
     if _RESTORED in totals.labels() and not restored_positions.labels():
         raise RuntimeError(f"The restore into {state} was interrupted; run it again")
 
-    def add(batch: Batch) -> None:
-        with decode_amounts(batch.rows).cached() as decoded:
-            rejects.append(decoded.rejected, batch.label)
-            measures = {"total": total(F.col("amount"))}
-            after = merge_running(totals, decoded.accepted, ACCOUNT_ORDER, measures, batch.label)
-            value = encode_long(F.col("total"))
-            log.append(transform_records(after, key=F.col("account"), value=value), batch.label)
+    def add(amounts: DataFrame, label: str) -> None:
+        after = merge_running(totals, amounts, ACCOUNT_ORDER, total_measure(), label)
+        value = encode_long(F.col("total"))
+        log.append(transform_records(after, key=F.col("account"), value=value), label)
 
-    records = open_log(spark, source, NUMBER_LOG).stream(pace)
-    return start(beyond(records, restored_positions.read()), state, pace, add)
+    records = beyond(open_log(spark, source, NUMBER_LOG).stream(pace), restored_positions.read())
+    return start_screened([decode_amounts(records)], rejects, state, pace, add)
 
 
 def published_totals(spark: SparkSession, output: str) -> DataFrame:

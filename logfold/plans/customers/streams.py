@@ -22,7 +22,7 @@ from logfold.sources.tables import StoredTable, TableSpec
 from logfold.sources.workspace import materialize
 from logfold.streaming.publishing import read_published_json
 from logfold.streaming.runner import Batch, start
-from logfold.streaming.sides import Side, start_two_sided
+from logfold.streaming.screening import start_screened
 from logfold.streaming.state import live_lookup, merge_first, merge_latest
 
 CUSTOMER_VIEW = TableSpec(
@@ -149,9 +149,11 @@ def _start(
     pace: Pace,
     step: Callable[[DataFrame, DataFrame, str], None],
 ) -> StreamingQuery:
-    records = Side(open_log(spark, customers), decode_customers)
-    updates = Side(open_log(spark, addresses), decode_addresses)
-    return start_two_sided(records, updates, open_quarantine(spark, quarantine), state, pace, step)
+    inputs = [
+        decode_customers(open_log(spark, customers).stream(pace)),
+        decode_addresses(open_log(spark, addresses).stream(pace)),
+    ]
+    return start_screened(inputs, open_quarantine(spark, quarantine), state, pace, step)
 
 
 def _addresses_in(spark: SparkSession, state: str, order: Sequence[str]) -> StoredTable:

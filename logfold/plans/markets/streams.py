@@ -18,14 +18,8 @@ from logfold.sources.tables import TableSpec, quarantine_table
 from logfold.sources.workspace import cached
 from logfold.streaming.publishing import last_counts, publish_changes, read_published_json
 from logfold.streaming.runner import Batch, start
-from logfold.streaming.sides import Side, start_two_sided
-from logfold.streaming.state import (
-    before_and_after,
-    changed_rows,
-    live_lookup,
-    merge_latest,
-    merge_totals,
-)
+from logfold.streaming.screening import start_screened
+from logfold.streaming.state import before_and_after, changed_rows, merge_latest, merge_totals
 
 MODEL = ("manufacturer_text", "model_text")
 
@@ -52,16 +46,15 @@ def start_market_table(
     log = open_output(spark, new_keys)
     rejects = open_quarantine(spark, quarantine)
 
-    def apply(batch: Batch) -> None:
-        with decode_markets(batch.rows, keep_value=True).cached() as decoded:
-            rejects.append(decoded.rejected, batch.label)
-            merge_latest(markets, decoded.accepted, batch.label)
-        before, after = before_and_after(markets, batch.label)
+    def apply(updates: DataFrame, label: str) -> None:
+        merge_latest(markets, updates, label)
+        before, after = before_and_after(markets, label)
         added = new_entries(live(after), live(before), MARKET)
         notices = transform_records(added, key=F.col("market_key"), value=F.col("market_value"))
-        log.append(notices, batch.label)
+        log.append(notices, label)
 
-    return start(open_log(spark, source).stream(pace), state, pace, apply)
+    decoded = decode_markets(open_log(spark, source).stream(pace), keep_value=True)
+    return start_screened([decoded], rejects, state, pace, apply)
 
 
 def scan_market_table(spark: SparkSession, table: str, name: str = "markets") -> DataFrame:
@@ -94,12 +87,11 @@ def start_order_market(
         quarantine_table(spark, market_quarantine).replace(updates.rejected, label)
         entries = market_lookup(updates.accepted)
 
-    def enrich(batch: Batch) -> None:
-        with decode_orders(batch.rows).cached() as decoded:
-            rejects.append(decoded.rejected, batch.label)
-            log.append(_as_enriched(entries.join(decoded.accepted)), batch.label)
+    def enrich(placed: DataFrame, label: str) -> None:
+        log.append(_as_enriched(entries.join(placed)), label)
 
-    return start(open_log(spark, orders).stream(pace), state, pace, enrich)
+    decoded = decode_orders(open_log(spark, orders).stream(pace))
+    return start_screened([decoded], rejects, state, pace, enrich)
 
 
 def start_order_market_refresh(
@@ -117,12 +109,13 @@ def start_order_market_refresh(
 
     def enrich(placed: DataFrame, updates: DataFrame, label: str) -> None:
         merge_latest(known, updates, label)
-        log.append(_as_enriched(live_lookup(known, placed).join(placed)), label)
+        log.append(_as_enriched(market_lookup(known.unmerged()).join(placed)), label)
 
-    records = Side(open_log(spark, orders), decode_orders)
-    changes = Side(open_log(spark, markets), decode_markets)
-    rejects = open_quarantine(spark, quarantine)
-    return start_two_sided(records, changes, rejects, state, pace, enrich)
+    inputs = [
+        decode_orders(open_log(spark, orders).stream(pace)),
+        decode_markets(open_log(spark, markets).stream(pace)),
+    ]
+    return start_screened(inputs, open_quarantine(spark, quarantine), state, pace, enrich)
 
 
 def start_orders_per_model(

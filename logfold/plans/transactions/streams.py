@@ -22,6 +22,7 @@ from logfold.sources.logs import open_log, open_output, open_quarantine
 from logfold.sources.pace import CATCH_UP, Pace
 from logfold.sources.tables import StoredTable, TableSpec
 from logfold.streaming.runner import Batch, read_aggregate, start, start_aggregate
+from logfold.streaming.screening import start_screened
 from logfold.streaming.state import merge_running
 
 HOURLY_TOTALS = TableSpec(
@@ -48,15 +49,12 @@ def start_bank_balance(
     rejects = open_quarantine(spark, quarantine)
     balances = _balances_in(spark, state)
 
-    def fold(batch: Batch) -> None:
-        with decode_transactions(batch.rows).cached() as decoded:
-            rejects.append(decoded.rejected, batch.label)
-            measures = balance_measures()
-            after = merge_running(balances, decoded.accepted, ACCOUNT_ORDER, measures, batch.label)
-            updates = transform_records(after, key=F.col("account"), value=balance_json())
-            log.append(updates, batch.label)
+    def fold(transactions: DataFrame, label: str) -> None:
+        after = merge_running(balances, transactions, ACCOUNT_ORDER, balance_measures(), label)
+        log.append(transform_records(after, key=F.col("account"), value=balance_json()), label)
 
-    return start(open_log(spark, source).stream(pace), state, pace, fold)
+    decoded = decode_transactions(open_log(spark, source).stream(pace))
+    return start_screened([decoded], rejects, state, pace, fold)
 
 
 def read_balance_updates(spark: SparkSession, output: str) -> DataFrame:
