@@ -29,14 +29,13 @@ class Measure:
     value: what one row contributes; null contributes nothing.
     combine: aggregates contributions or partial results.
     merge: does the same for two columns, either of which may be null.
-    enter, leave: convert to and from the type in which partial results are held.
+    finish: turns a partial result into the final one.
     """
 
     value: Column
     combine: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
-    enter: Callable[[Column], Column] = _unchanged
-    leave: Callable[[Column], Column] = _unchanged
+    finish: Callable[[Column], Column] = _unchanged
 
 
 Measures = Mapping[str, Measure]
@@ -49,7 +48,7 @@ def count(weight: Column | None = None) -> Measure:
 
 def total(value: Column) -> Measure:
     """The exact sum. A result beyond 64 bits fails the job."""
-    return Measure(value, F.sum, _add, widen, narrow)
+    return Measure(value, lambda part: F.sum(widen(part)), _add, narrow)
 
 
 def greatest(value: Column) -> Measure:
@@ -67,7 +66,7 @@ def totals(
     rows: DataFrame, key: Sequence[str], measures: Measures, opening: DataFrame | None = None
 ) -> DataFrame:
     """One row per key with its measures, continuing from the key's row in `opening` if any."""
-    results = [m.leave(m.combine(F.col(_part(name)))).alias(name) for name, m in measures.items()]
+    results = [m.finish(m.combine(F.col(_part(name)))).alias(name) for name, m in measures.items()]
     return _contributions(rows, key, measures, opening).groupBy(*key).agg(*results)
 
 
@@ -104,7 +103,8 @@ def running(
     if opening is not None:
         result = result.where(F.isnotnull(order[0]))
     kept = [name for name in rows.columns if name not in measures]
-    return result.select(*kept, *(m.leave(F.col(name)).alias(name) for name, m in measures.items()))
+    finished = [m.finish(F.col(name)).alias(name) for name, m in measures.items()]
+    return result.select(*kept, *finished)
 
 
 def with_previous(
@@ -151,10 +151,10 @@ def _open_with(rows: DataFrame, opening: DataFrame) -> DataFrame:
 def _contributions(
     rows: DataFrame, key: Sequence[str], measures: Measures, opening: DataFrame | None
 ) -> DataFrame:
-    parts = rows.withColumns({_part(name): m.enter(m.value) for name, m in measures.items()})
+    parts = rows.withColumns({_part(name): m.value for name, m in measures.items()})
     if opening is None:
         return parts
-    carried = [m.enter(F.col(name)).alias(_part(name)) for name, m in measures.items()]
+    carried = [F.col(name).alias(_part(name)) for name in measures]
     return _open_with(parts, opening.select(*key, *carried))
 
 

@@ -18,7 +18,6 @@ class Decoded:
     """A log's records, each either typed or rejected with a reason."""
 
     rows: DataFrame
-    log_name: str
 
     @classmethod
     def of(
@@ -31,15 +30,16 @@ class Decoded:
             *(column.alias(name) for name, column in columns.items()),
             F.when(failed, F.col("record_key")).alias("_rejected_key"),
             F.when(failed, F.col("record_value")).alias("_rejected_value"),
+            F.when(failed, log_name).alias("_rejected_from"),
             "_reason",
         )
-        return cls(rows, log_name)
+        return cls(rows)
 
     @property
     def accepted(self) -> DataFrame:
         """The typed rows, with each record's position and time."""
         passed = self.rows.where(F.isnull("_reason"))
-        return passed.drop("_rejected_key", "_rejected_value", "_reason")
+        return passed.drop("_rejected_key", "_rejected_value", "_rejected_from", "_reason")
 
     @property
     def rejected(self) -> DataFrame:
@@ -48,7 +48,7 @@ class Decoded:
             *STAMP,
             F.col("_rejected_key").alias("record_key"),
             F.col("_rejected_value").alias("record_value"),
-            F.lit(self.log_name).alias("log_name"),
+            F.col("_rejected_from").alias("log_name"),
             F.col("_reason").alias("reason"),
         )
 

@@ -9,6 +9,7 @@ from logfold.sources.envelope import POSITION, TEXT_LOG
 from logfold.sources.file_log import FileLog
 from logfold.sources.logs import open_log
 from logfold.sources.tables import StoredTable, TableSpec
+from logfold.sources.workspace import materialize, scratch_scope
 
 
 def run_compaction(spark: SparkSession, source: str, target: str) -> None:
@@ -17,6 +18,7 @@ def run_compaction(spark: SparkSession, source: str, target: str) -> None:
     FileLog(spark, target, TEXT_LOG).write(last_records.repartitionByRange(*POSITION))
 
 
+@scratch_scope()
 def run_incremental_compaction(
     spark: SparkSession, source: str, target: str, below_offset: int | None = None
 ) -> None:
@@ -30,8 +32,10 @@ def run_incremental_compaction(
     fresh = beyond(open_log(spark, source).read(), reached)
     if below_offset is not None:
         fresh = fresh.where(F.col("log_offset") < below_offset)
+    # Taken first, so that they cannot run ahead of the merge if the source is still growing.
+    advanced = materialize(positions_of(reached.union(fresh.select(*POSITION))))
     records.replace(compact(records.read().unionByName(fresh), keep_deletes=False))
-    positions.replace(positions_of(reached.union(fresh.select(*POSITION))))
+    positions.replace(advanced)
 
 
 def read_compaction(spark: SparkSession, target: str) -> DataFrame:

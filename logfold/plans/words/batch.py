@@ -74,10 +74,11 @@ def vocabulary_growth(lines: DataFrame) -> DataFrame:
 
 def estimate_latest_words(lines: DataFrame, sketch: CountMin = CountMin()) -> DataFrame:
     """For each word of the last day that has any, an upper estimate of its count in all lines."""
-    has_word = F.lower("record_value").rlike(ASCII_WORD)
-    [last_day] = lines.agg(utc_day(F.max(F.when(has_word, F.col("record_time"))))).first()
-    day_start = datetime.combine(last_day or EPOCH.date(), time.min)
-    asked = flat_map(lines.where(F.col("record_time") >= instant(day_start)), words, "word")
+    asked = _words_since_last_day(lines, of=lines)
+    if asked.isEmpty():
+        # Only then is it worth reading all the text, not just the times, to find the day.
+        worded = lines.where(F.lower("record_value").rlike(ASCII_WORD))
+        asked = _words_since_last_day(lines, of=worded)
     return sketch.estimate(sketch.summarise(flat_map(lines, words, "word"), "word"), asked, "word")
 
 
@@ -86,3 +87,9 @@ def run_document_word_count(spark: SparkSession, source: str, table: str) -> Non
     documents = read_parquet(spark, source, "text string")
     lines = documents.withColumnRenamed("text", "record_value")
     WORD_COUNTS.at(spark, table).replace(count_tokens(lines))
+
+
+def _words_since_last_day(lines: DataFrame, of: DataFrame) -> DataFrame:
+    [last_day] = of.agg(utc_day(F.max("record_time"))).first()
+    day_start = datetime.combine(last_day or EPOCH.date(), time.min)
+    return flat_map(lines.where(F.col("record_time") >= instant(day_start)), words, "word")

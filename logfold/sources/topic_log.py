@@ -59,7 +59,8 @@ class TopicLog:
 
     def append(self, records: DataFrame, label: str) -> None:
         """Send records. The broker partitions them by key and knows nothing of labels."""
-        self.to_wire(records).write.format(CONNECTOR).options(**self.write_options).save()
+        writer = self.to_wire(records).write.format(CONNECTOR).mode("append")
+        writer.options(**self.write_options).save()
 
     def from_wire(self, messages: DataFrame) -> DataFrame:
         """The connector's rows as records of the declared schema."""

@@ -1,7 +1,6 @@
 """Starting a stream over decoded logs, whose rejected records go to a quarantine."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -25,16 +24,14 @@ def start_screened(
     The inputs form one stream, so they advance together, and each record is decoded once.
     """
 
-    def part_of(rows: DataFrame, number: int) -> Decoded:
+    def accepted(rows: DataFrame, number: int) -> DataFrame:
         own = rows.where(F.col(_INPUT) == number).select(*inputs[number].rows.columns)
-        return replace(inputs[number], rows=own)
+        return Decoded(own).accepted
 
     def screen(batch: Batch) -> None:
         with cached(batch.rows):
-            parts = [part_of(batch.rows, number) for number in range(len(inputs))]
-            rejected = reduce(DataFrame.union, (part.rejected for part in parts))
-            quarantine.append(rejected, batch.label)
-            step(*(part.accepted for part in parts), batch.label)
+            quarantine.append(Decoded(batch.rows).rejected, batch.label)
+            step(*(accepted(batch.rows, number) for number in range(len(inputs))), batch.label)
 
     tagged = (each.rows.withColumn(_INPUT, F.lit(number)) for number, each in enumerate(inputs))
     together = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tagged)

@@ -1,9 +1,15 @@
-"""Topic logs, up to the edge of the connector. The hosts are made up; nothing connects to them."""
+"""Topic logs, with a stand-in for the connector. The hosts are made up and never contacted."""
 
+import pickle
+import time
 from collections import Counter
 
 import pytest
+from pyspark.sql import datasource
 
+from logfold.plans.amounts.records import read_totals
+from logfold.plans.amounts.streams import run_sum_restore, start_running_sum
+from logfold.sources import logs, topic_log
 from logfold.sources.envelope import NUMBER_LOG
 from logfold.sources.logs import open_log
 from tests.support import at, bag, frame, long_bytes, record, tuples
@@ -17,6 +23,82 @@ MESSAGES = (
 )
 
 
+@pytest.fixture
+def topic(spark, tmp_path, monkeypatch):
+    """Locations of topics that a stand-in connector keeps as one file per write."""
+
+    def files(options):
+        return sorted(tmp_path.glob(f"{options['subscribe']}.*"))
+
+    def messages(paths):
+        sent = (message for path in paths for message in pickle.loads(path.read_bytes()))
+        return [(key, value, 0, 0, None, headers) for key, value, headers in sent]
+
+    class Connection:
+        def __init__(self, options):
+            self.options = options
+
+    class Writer(Connection, datasource.DataSourceWriter):
+        def write(self, rows):
+            path = tmp_path / f"{self.options['topic']}.{time.time_ns()}"
+            path.write_bytes(pickle.dumps(list(rows)))
+            return datasource.WriterCommitMessage()
+
+    class Reader(Connection, datasource.DataSourceReader):
+        def read(self, partition):
+            return iter(messages(files(self.options)))
+
+    class StreamReader(Connection, datasource.SimpleDataSourceStreamReader):
+        def initialOffset(self):
+            return {"files": 0}
+
+        def read(self, start):
+            end = {"files": len(files(self.options))}
+            return self.readBetweenOffsets(start, end), end
+
+        def readBetweenOffsets(self, start, end):
+            return iter(messages(files(self.options)[start["files"] : end["files"]]))
+
+    class Standin(datasource.DataSource):
+        @classmethod
+        def name(cls):
+            return "standin"
+
+        def schema(self):
+            return MESSAGES
+
+        def writer(self, schema, overwrite):
+            return Writer(self.options)
+
+        def reader(self, schema):
+            return Reader(self.options)
+
+        def simpleStreamReader(self, schema):
+            return StreamReader(self.options)
+
+    spark.dataSource.register(Standin)
+    for module in (logs, topic_log):
+        monkeypatch.setattr(module, "CONNECTOR", Standin.name())
+    return lambda name: f"{Standin.name()}://broker.invalid:9092/{name}"
+
+
+def test_a_job_runs_between_topics_and_is_restored_from_its_output(spark, topic, places):
+    source, output = topic("amounts"), topic("totals")
+    quarantine, lost, restored = places("quarantine", "lost", "restored")
+
+    def send_and_catch_up(offset, amount, state):
+        records = frame(spark, [record(offset, "a", long_bytes(amount))], NUMBER_LOG)
+        open_log(spark, source, NUMBER_LOG).append(records, "any")
+        start_running_sum(spark, source, output, quarantine, state).awaitTermination()
+
+    send_and_catch_up(7, 10, lost)
+    send_and_catch_up(8, 5, lost)
+    run_sum_restore(spark, output, restored)
+    send_and_catch_up(9, -20, restored)
+    totals = read_totals(spark, output).select("log_offset", "total")
+    assert sorted(tuples(totals)) == [(7, 10), (8, 15), (9, -5)]
+
+
 def test_a_location_becomes_connector_options(spark):
     log = open_log(spark, "kafka://one.invalid:9092,two.invalid:9092/lines?kafka.client.id=x")
     given = {"kafka.bootstrap.servers": "one.invalid:9092,two.invalid:9092", "kafka.client.id": "x"}
