@@ -1,5 +1,7 @@
 """Tuning settings, read from the Spark session. They change plans, never results."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -27,3 +29,16 @@ MAX_CHANGE_SETS = Setting("spark.logfold.maxChangeSets", 8)
 
 # Once contraction has left a graph at most this many edges, one task finishes it.
 SMALL_GRAPH_EDGES = Setting("spark.logfold.smallGraphEdges", 250_000)
+
+
+@contextmanager
+def unless_set(spark: SparkSession, preferred: Mapping[str, str]) -> Iterator[None]:
+    """Use `preferred` values, within a block, for settings that the session has left to default."""
+    unset = [name for name in preferred if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, preferred[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

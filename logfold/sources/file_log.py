@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from logfold.sources.envelope import POSITION
-from logfold.sources.folders import Folder
+from logfold.sources.folders import Folder, write_files
 from logfold.sources.pace import CATCH_UP, Pace
 from logfold.sources.scans import spread_scan
 
-_BATCH = "batch"
+# Each append is a subfolder `batch=<label>`, so any reader can take the log as a partitioned table.
+BATCH = "batch"
 
 # By default Spark ignores a newly arrived file whose modification time is a week old.
 _ANY_AGE = "36500d"
@@ -36,7 +37,7 @@ class FileLog:
 
     def stream(self, pace: Pace = CATCH_UP, spread: bool = True) -> DataFrame:
         """The records as a stream, from the earliest."""
-        reader = self._spark.readStream.schema(f"{self._schema}, {_BATCH} string")
+        reader = self._spark.readStream.schema(f"{self._schema}, {BATCH} string")
         reader = reader.format(self._format).options(mode="FAILFAST", maxFileAge=_ANY_AGE)
         if pace.max_files:
             reader = reader.option("maxFilesPerTrigger", pace.max_files)
@@ -49,7 +50,7 @@ class FileLog:
 
     def append(self, records: DataFrame, label: str) -> None:
         """Add records all at once, unless an append with this label has already happened."""
-        name = f"{_BATCH}={label}"
+        name = f"{BATCH}={label}"
         if not self._folder.contains(name):
             self._folder.publish(name, records.select(*self._columns), file_format=self._format)
 
@@ -59,7 +60,7 @@ class FileLog:
         The tasks that hold the records write them, so a large partition is shared among many.
         """
         ordered = records.select(*self._columns).sortWithinPartitions(*POSITION)
-        ordered.write.format(self._format).partitionBy("log_partition").save(self._folder.path)
+        write_files(ordered, self._folder.path, ["log_partition"], self._format)
 
     def _records(self, scan: DataFrame, spread: bool) -> DataFrame:
         if spread and self._format == "parquet":

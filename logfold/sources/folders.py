@@ -7,10 +7,23 @@ from uuid import uuid4
 from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
 
+from logfold.settings import unless_set
+
 # Spark's readers skip names that start with these.
 _HIDDEN = ("_", ".")
 _STAGING = "_staging"
 
+# Spark's default, INT96, is slower to write and has no statistics for a time filter to use.
+_STANDARD_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+
+def write_files(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
+) -> None:
+    """Write `rows` to a path that must not exist yet."""
+    with unless_set(rows.sparkSession, _STANDARD_TIMESTAMPS):
+        rows.write.format(file_format).partitionBy(*partition_by).save(path)
+
 
 class Folder:
     """A path on the cluster's file system, in which nothing is ever deleted or overwritten."""
@@ -73,7 +86,7 @@ class Folder:
     ) -> None:
         """Write `rows` as the new subfolder `name`, which appears whole or not at all."""
         staged = f"{_STAGING}/{uuid4().hex}"
-        rows.write.format(file_format).partitionBy(*partition_by).save(self.child(staged))
+        write_files(rows, self.child(staged), partition_by, file_format)
         self.reveal(staged, name)
 
     def reveal(self, hidden: str, name: str) -> None:

@@ -7,9 +7,14 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logfold.sources.folders import ScratchFolder
+from logfold.settings import unless_set
+from logfold.sources.folders import ScratchFolder, write_files
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
+
+# Keys and times hardly compress in Spark's cache, and trying doubles the cost of filling it.
+_PLAIN_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 _made_in_scope: ContextVar[list[ScratchFolder]] = ContextVar("made_in_scope")
 
 
@@ -39,7 +44,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     scratch = ScratchFolder(spark, shared_folder(spark))
     _made_in_scope.get([]).append(scratch)
-    rows.write.parquet(scratch.path)
+    write_files(rows, scratch.path)
     return spark.read.schema(rows.schema).parquet(scratch.path)
 
 
@@ -59,7 +64,8 @@ def scratch_scope() -> Iterator[None]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the several writes of a block. Lost parts are recomputed."""
-    rows.persist()
+    with unless_set(rows.sparkSession, _PLAIN_CACHE):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logfold.functions.instants import utc_week
-from logfold.sources.folders import Folder
+from logfold.sources.file_log import BATCH
+from logfold.sources.folders import Folder, write_files
 from logfold.sources.pace import Pace
 
 _WAITING = "_waiting"
@@ -21,7 +22,7 @@ def split_by_period(
     `period` must give values whose text sorts in time order, such as dates.
     """
     delivery = period(F.col("record_time")).cast("string")
-    records.withColumn("batch", delivery).write.partitionBy("batch").parquet(folder)
+    write_files(records.withColumn(BATCH, delivery), folder, [BATCH])
     return Folder(records.sparkSession, folder).names()
 
 

@@ -1,8 +1,7 @@
 """Starting a stream whose batches can be repeated without harm."""
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from logfold.settings import unless_set
 from logfold.sources.folders import Folder
 from logfold.sources.pace import Pace
 from logfold.sources.workspace import cached, scratch_scope
@@ -57,7 +57,8 @@ def start(rows: DataFrame, state: str, pace: Pace, step: Callable[[Batch], None]
 
     trigger = {"processingTime": pace.every} if pace.keeps_running else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(run_step).trigger(**trigger)
-    with _starting, _unless_set(spark, _STATE_STORE):
+    # A stream copies its session's settings as it starts.
+    with _starting, unless_set(spark, _STATE_STORE):
         return writer.option("checkpointLocation", checkpoint_of(state)).start()
 
 
@@ -95,16 +96,3 @@ def read_aggregate(spark: SparkSession, state: str, key: str, buffers: str) -> D
         F.col("key").cast(StructType.fromDDL(key)), F.col("value").cast(StructType.fromDDL(buffers))
     )
     return named.select("key.*", "value.*")
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings for a moment. A stream copies its session's settings as it starts."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

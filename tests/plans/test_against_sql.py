@@ -22,6 +22,8 @@ from logfold.plans.words import queries as words
 from logfold.plans.words import sql as words_sql
 from tests.support import assert_matches_sql
 
+pytestmark = pytest.mark.slow
+
 STATEMENTS = {
     words.word_count_job: words_sql.WORD_COUNTS,
     words.word_count_flushes: words_sql.WEEKLY_WORD_COUNTS,

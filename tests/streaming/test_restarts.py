@@ -36,6 +36,8 @@ from logfold.sources.logs import open_log
 from logfold.streaming.publishing import last_counts
 from tests.support import bag, deliver, run_sql
 
+pytestmark = pytest.mark.slow
+
 
 def by_offset(row):
     return row["log_offset"], row["log_partition"]
