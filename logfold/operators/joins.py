@@ -55,6 +55,17 @@ class Lookup:
         on = [self.key, SLICE] if slices else [self.key]
         return sliced.join(table.hint("merge"), on, how).drop(SLICE)
 
+    def join_with_copies(self, records: DataFrame, how: str = "inner") -> DataFrame:
+        """`join` for records that may be repeated, so that no column tells them apart.
+
+        A hot key is cut between input partitions, which a retried task reproduces in any row
+        order. Spark's own skew join goes by compressed bytes, and would hardly notice copies.
+        """
+        by_task = records.withColumn("_task", F.spark_partition_id())
+        by_row = by_task.withColumn("_row", F.monotonically_increasing_id())
+        placed = by_task.withColumn("_row", F.lit(0).cast("bigint"))
+        return self.join(placed, how, ["_task", "_row"], like=by_row).drop("_task", "_row")
+
 
 class History:
     """A table's updates with their times, for as-of joins.

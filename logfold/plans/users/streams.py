@@ -14,7 +14,7 @@ from logfold.sources.envelope import LOG_ORDER, NUMBER_LOG, POSITION, TEXT_LOG
 from logfold.sources.logs import open_log, open_output
 from logfold.sources.pace import CATCH_UP, Pace
 from logfold.sources.tables import TableSpec
-from logfold.sources.workspace import cached, materialize
+from logfold.sources.workspace import cached
 from logfold.streaming.publishing import publish_changes
 from logfold.streaming.runner import Batch, start
 from logfold.streaming.state import changed_rows, merge_latest, merge_totals, signed_rows
@@ -49,13 +49,9 @@ def start_purchase_user(
     buyers = Lookup(table, "record_key")
 
     def enrich(batch: Batch) -> None:
-        joined = buyers.join(batch.rows, "left")
-        if not buyers.is_small:
-            # Written, not cached: Spark splits skewed join partitions only outside a cached plan,
-            # and the copies of one purchase cannot be sliced apart.
-            joined = materialize(joined)
-        everything.append(joined, batch.label)
-        matched.append(joined.where(F.isnotnull("user_value")), batch.label)
+        with cached(buyers.join_with_copies(batch.rows, "left")) as joined:
+            everything.append(joined, batch.label)
+            matched.append(joined.where(F.isnotnull("user_value")), batch.label)
 
     with_value = open_log(spark, purchases).stream(pace).where(F.isnotnull("record_value"))
     return start(with_value, state, pace, enrich)

@@ -12,8 +12,12 @@ from logfold.sources.folders import ScratchFolder, write_files
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 
-# Keys and times hardly compress in Spark's cache, and trying doubles the cost of filling it.
-_PLAIN_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+_CACHE_SETTINGS = {
+    # Keys and times hardly compress in Spark's cache, and trying doubles the cost of filling it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Lets Spark merge small partitions and split skewed ones, as it does outside a cache.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 _made_in_scope: ContextVar[list[ScratchFolder]] = ContextVar("made_in_scope")
 
@@ -64,7 +68,7 @@ def scratch_scope() -> Iterator[None]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the several writes of a block. Lost parts are recomputed."""
-    with unless_set(rows.sparkSession, _PLAIN_CACHE):
+    with unless_set(rows.sparkSession, _CACHE_SETTINGS):
         rows.persist()
     try:
         yield rows

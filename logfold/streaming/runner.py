@@ -2,6 +2,7 @@
 
 import threading
 from collections.abc import Callable
+from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,10 @@ _STATE_STORE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_FEWEST_CLUSTER_PARTITIONS = 200
+
 _starting = threading.Lock()
 
 
@@ -46,27 +50,28 @@ def start(rows: DataFrame, state: str, pace: Pace, step: Callable[[Batch], None]
 
     If `step` passes the batch's label to every write, each takes effect exactly once.
     """
-    spark = rows.sparkSession
+    # The id lasts across restarts, but is known only once the stream has started.
+    stream_id: Future[str] = Future()
 
     def run_step(batch_rows: DataFrame, number: int) -> None:
-        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():
-            step(Batch(batch_rows, number, f"{stream_id}-{number:010d}"))
+            step(Batch(batch_rows, number, f"{stream_id.result()}-{number:010d}"))
         if pace.after_batch:
             pace.after_batch()
 
     trigger = {"processingTime": pace.every} if pace.keeps_running else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(run_step).trigger(**trigger)
-    # A stream copies its session's settings as it starts.
-    with _starting, unless_set(spark, _STATE_STORE):
-        return writer.option("checkpointLocation", checkpoint_of(state)).start()
+    stream = writer.option("checkpointLocation", checkpoint_of(state)).start()
+    stream_id.set_result(stream.id)
+    return stream
 
 
 def start_aggregate(
     totals: DataFrame, state: str, pace: Pace, step: Callable[[Batch], None]
 ) -> StreamingQuery:
     """`start` for a streaming aggregate. `step` gets the changed groups, to be read only once."""
-    begun = Folder(totals.sparkSession, f"{checkpoint_of(state)}/offsets").names()
+    spark = totals.sparkSession
+    begun = Folder(spark, f"{checkpoint_of(state)}/offsets").names()
 
     def run_step(batch: Batch) -> None:
         if str(batch.number) not in begun:
@@ -78,7 +83,10 @@ def start_aggregate(
             batch.rows.count()
             step(batch)
 
-    return start(totals, state, pace, run_step)
+    # A stream copies its session's settings as it starts.
+    preferred = {**_STATE_STORE, "spark.sql.shuffle.partitions": str(_state_partitions(spark))}
+    with _starting, unless_set(spark, preferred):
+        return start(totals, state, pace, run_step)
 
 
 def read_aggregate(spark: SparkSession, state: str, key: str, buffers: str) -> DataFrame:
@@ -96,3 +104,10 @@ def read_aggregate(spark: SparkSession, state: str, key: str, buffers: str) -> D
         F.col("key").cast(StructType.fromDDL(key)), F.col("value").cast(StructType.fromDDL(buffers))
     )
     return named.select("key.*", "value.*")
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    """One per core. The number is fixed for good, and a cluster may not have all its cores yet."""
+    context = spark.sparkContext
+    is_local = context.master.startswith("local")
+    return max(context.defaultParallelism, 1 if is_local else _FEWEST_CLUSTER_PARTITIONS)

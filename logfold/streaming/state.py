@@ -1,7 +1,7 @@
 """Advancing a stored table by one batch. Each step may be repeated under the same label.
 
-A step reads and rewrites only the keys that its batch touches. It uses the batch more than once,
-so pass rows that are cached or cheap.
+A step writes only the keys that its batch touches, and finds their earlier rows by one scan of the
+table. It uses the batch more than once, so pass rows that are cached or cheap.
 """
 
 from collections.abc import Sequence
