@@ -11,9 +11,15 @@ UNICODE_WORD = r"[\p{L}\p{M}\p{Nd}_]+"
 _EMPTY_LEAD = r"\A(?=\z|\W++\w)"
 
 
+def lower_case(text: Column) -> Column:
+    """Unicode lower-casing. Beyond ASCII, Spark's own follows the locale of each executor's JVM."""
+    by_root_locale = F.lower(F.collate(text, "UNICODE")).cast("string")
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(by_root_locale)
+
+
 def words(text: Column, rule: str = ASCII_WORD) -> Column:
     """The matches of `rule` in the lower-cased text, in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(rule), 0)
+    return F.regexp_extract_all(lower_case(text), F.lit(rule), 0)
 
 
 def tokens(text: Column) -> Column:

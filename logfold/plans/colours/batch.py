@@ -72,9 +72,7 @@ def switch_matrix(choices: DataFrame) -> DataFrame:
     )
 
 
-def run_user_colour_table(
-    spark: SparkSession, source: str, table: str, name: str = "user_colours"
-) -> None:
+def run_user_colour_table(spark: SparkSession, source: str, table: str, name: str) -> None:
     """Store each user's current colour as a table that the catalog knows as `name`."""
     stored = USER_COLOURS.at(spark, table)
     stored.replace(user_colours(valid_choices(open_log(spark, source).read())))

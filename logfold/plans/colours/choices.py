@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logfold.functions.text import field
+from logfold.functions.text import field, lower_case
 from logfold.operators.records import pin, transform_records
 
 # The colours that a user may choose.
@@ -24,8 +24,8 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     Both are lower-cased and neither is trimmed. Further fields are ignored.
     """
     line, colour = F.col("record_value"), F.col("colour")
-    split = pin(lines.where(line.contains(",")), "colour", F.lower(field(line, 1)))
-    user = F.lower(field(line, 0))
+    split = pin(lines.where(line.contains(",")), "colour", lower_case(field(line, 1)))
+    user = lower_case(field(line, 0))
     clean = transform_records(split, where=colour.isin(*COLOURS), key=user, value=colour)
     return clean.drop("colour")
 

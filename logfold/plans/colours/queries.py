@@ -30,7 +30,7 @@ def stream_clean_colour_choices(spark: SparkSession, data_dir: str) -> DataFrame
 def user_colour_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each user's current colour as a lookup table."""
     [table] = new_locations(spark, "user_colours")
-    batch.run_user_colour_table(spark, table_path(data_dir, _LINES), table)
+    batch.run_user_colour_table(spark, table_path(data_dir, _LINES), table, "logfold_user_colours")
     return batch.USER_COLOURS.at(spark, table).read()
 
 

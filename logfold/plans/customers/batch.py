@@ -112,7 +112,7 @@ def households(customers: DataFrame) -> DataFrame:
 
 
 def run_address_table(
-    spark: SparkSession, source: str, table: str, quarantine: str, name: str = "addresses"
+    spark: SparkSession, source: str, table: str, quarantine: str, name: str
 ) -> None:
     """Store a changelog's current addresses as a table that the catalog knows as `name`."""
     stored = ADDRESSES.at(spark, table)

@@ -52,7 +52,8 @@ def stream_new_address_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_address_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the updates to a stored lookup table of current addresses."""
     table, quarantine = new_locations(spark, "addresses", "quarantine")
-    batch.run_address_table(spark, table_path(data_dir, _ADDRESSES), table, quarantine)
+    source = table_path(data_dir, _ADDRESSES)
+    batch.run_address_table(spark, source, table, quarantine, "logfold_addresses")
     return batch.ADDRESSES.at(spark, table).read()
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logfold.functions.binary import to_hex
 from logfold.functions.json import member_text
+from logfold.functions.text import lower_case
 from logfold.operators.records import transform_records
 from logfold.plans.dataset import table_path
 from logfold.plans.events import batch
@@ -29,7 +30,7 @@ def encode_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_event_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and sign-ups as `user,type` records keyed by the member `k` of their properties."""
-    kind = F.lower("event_type")
+    kind = lower_case(F.col("event_type"))
     records = transform_records(
         _events(spark, data_dir),
         where=F.isnotnull("user_id") & kind.isin("purchase", "signup"),

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logfold.functions.instants import EPOCH, instant, utc_day
-from logfold.functions.text import ASCII_WORD, adjacent_pairs, tokens, words
+from logfold.functions.text import ASCII_WORD, adjacent_pairs, lower_case, tokens, words
 from logfold.operators.records import flat_map, pin
 from logfold.operators.sketches import CountMin, distinct_estimate
 from logfold.sources.scans import read_parquet
@@ -77,7 +77,7 @@ def estimate_latest_words(lines: DataFrame, sketch: CountMin = CountMin()) -> Da
     asked = _words_since_last_day(lines, of=lines)
     if asked.isEmpty():
         # Only then is it worth reading all the text, not just the times, to find the day.
-        worded = lines.where(F.lower("record_value").rlike(ASCII_WORD))
+        worded = lines.where(lower_case(F.col("record_value")).rlike(ASCII_WORD))
         asked = _words_since_last_day(lines, of=worded)
     return sketch.estimate(sketch.summarise(flat_map(lines, words, "word"), "word"), asked, "word")
 

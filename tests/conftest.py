@@ -26,9 +26,10 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving and a half-hour offset, which must not matter."""
+    """A session with an awkward time zone and locale, neither of which may affect a result."""
     conf = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-Duser.language=tr -Duser.country=TR",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -3,10 +3,14 @@ import re
 from hypothesis import given
 from hypothesis import strategies as st
 
-from logfold.functions.text import UNICODE_WORD, adjacent_pairs, field, tokens, words
+from logfold.functions.text import UNICODE_WORD, adjacent_pairs, field, lower_case, tokens, words
 from tests.support import evaluate
 
 
+def test_lower_casing_ignores_the_locale(spark):
+    assert evaluate(spark, lower_case, ["I", "É I İ", None]) == ["i", "é i i\u0307", None]
+
+
 def test_tokens_keep_a_leading_empty_token_and_no_trailing_one(spark):
     cases = {
         "Hi, there!": ["hi", "there"],
