@@ -33,6 +33,13 @@ class Lookup:
         self.rows = materialize(table)
         _, self.is_small = _measure(self.rows)
 
+    def narrowed_to(self, records: DataFrame) -> "Lookup":
+        """The part that `records` name, so that a few of them need not shuffle a large table."""
+        if self.is_small:
+            return self
+        named = records.select(self.key).distinct()
+        return Lookup(self.rows.join(named, self.key, "left_semi"), self.key)
+
     def join(
         self,
         records: DataFrame,
@@ -50,10 +57,10 @@ class Lookup:
         if self.is_small:
             return records.join(F.broadcast(self.rows), self.key, how)
         slices = find_slices(records if like is None else like, [self.key], spread_by)
-        table = slices.copy_to_each(self.rows) if slices else self.rows
-        sliced = slices.assign(records) if slices else records
-        on = [self.key, SLICE] if slices else [self.key]
-        return sliced.join(table.hint("merge"), on, how).drop(SLICE)
+        if not slices:
+            return records.join(self.rows.hint("merge"), self.key, how)
+        per_slice = slices.copy_to_each(self.rows).hint("merge")
+        return slices.assign(records).join(per_slice, [self.key, SLICE], how).drop(SLICE)
 
     def join_with_copies(self, records: DataFrame, how: str = "inner") -> DataFrame:
         """`join` for records that may be repeated, so that no column tells them apart.

@@ -48,8 +48,8 @@ def start_customer_address(
 ) -> StreamingQuery:
     """Publish each customer record, keyed by address, with the address valid at the record's time.
 
-    The logs should arrive in time order from batch to batch. A record that is later than that sees
-    the newest update of the earlier batches. Unmatched customers get null address members.
+    The logs should arrive in time order from batch to batch; a record that arrives late sees the
+    newest update of the earlier batches. Unmatched customers get null address members.
     """
     log = open_output(spark, output)
     known = _addresses_in(spark, state, TIME_ORDER)

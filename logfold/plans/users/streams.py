@@ -49,7 +49,9 @@ def start_purchase_user(
     buyers = Lookup(table, "record_key")
 
     def enrich(batch: Batch) -> None:
-        with cached(buyers.join_with_copies(batch.rows, "left")) as joined:
+        # The first batch is the backlog, which names most users anyway.
+        named = buyers.narrowed_to(batch.rows) if batch.number else buyers
+        with cached(named.join_with_copies(batch.rows, "left")) as joined:
             everything.append(joined, batch.label)
             matched.append(joined.where(F.isnotnull("user_value")), batch.label)
 

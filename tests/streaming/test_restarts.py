@@ -1,6 +1,7 @@
 """Every streaming job, fed in three deliveries and crashed after each write of the second.
 
-Whatever the batches and restarts, a job must end with what SQL computes from the whole logs.
+The third takes the plans for large data. Whatever the batches, plans and restarts, a job must end
+with what SQL computes from the whole logs.
 """
 
 import random
@@ -239,7 +240,7 @@ def deliveries(dataset, job):
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.start.__name__)
 def test_batches_restarts_and_crashes_change_nothing(
-    spark, configure, crash_after_each_write, messy, tmp_path, job
+    spark, request, configure, crash_after_each_write, messy, tmp_path, job
 ):
     configure(MAX_CHANGE_SETS.name, 1)
     outputs = [str(tmp_path / name) for name in job.outputs]
@@ -256,6 +257,8 @@ def test_batches_restarts_and_crashes_change_nothing(
     for number, delivery in enumerate(deliveries(messy, job)):
         for name, table in delivery.items():
             deliver(tmp_path / name, table)
+        if number == 2:
+            request.getfixturevalue("as_if_large")
         if number == 1:
             crash_after_each_write(catch_up)
         else:
