@@ -36,7 +36,9 @@ def test_a_customer_sees_the_address_of_its_own_time(spark, places):
     assert dict(tuples(rejected)) == {"addresses": "not_object", "customers": "missing_address_id"}
 
 
-def test_on_arrival_a_customer_sees_what_is_there_and_is_never_revised(spark, places):
+def test_on_arrival_a_customer_sees_what_is_there_and_is_never_revised(
+    spark, places, crash_after_each_write
+):
     locations = places("customers", "addresses", "out", "quarantine", "state")
     customers, addresses, output, _, _ = locations
     deliver(addresses, [])
@@ -47,7 +49,10 @@ def test_on_arrival_a_customer_sees_what_is_there_and_is_never_revised(spark, pl
     ]
     for folder, arrival in arrivals:
         deliver(folder, [arrival])
-        streams.start_arrival_enrichment(spark, *locations).awaitTermination()
+        crash_after_each_write(
+            lambda: streams.start_arrival_enrichment(spark, *locations).awaitTermination()
+        )
+    assert open_log(spark, output).read().count() == 2
     assert names_seen(spark, output) == {"first": None, "second": "Oak"}
 
 
