@@ -10,7 +10,7 @@ rows are processed, and results are the same wherever the cuts are.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logfold.operators.records import pin
@@ -64,11 +64,18 @@ class Slices:
         return hashed.join(F.broadcast(self.cuts), "_key_hash", "left").drop("_key_hash")
 
 
-def find_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Slices:
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which the session divides a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def find_slices(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], fewest_hot_rows: int | None = None
+) -> Slices:
     """Choose the cuts. This runs one small job at once, and a second if a key is hot."""
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fewest_hot_rows = HOT_KEY_ROWS.get(spark)
+    partitions = shuffle_partitions(spark)
+    fewest_hot_rows = fewest_hot_rows or HOT_KEY_ROWS.get(spark)
 
     stride = max(1, fewest_hot_rows // _POINTS_PER_PARTITION)
     sizes = _points(rows, key, order, stride).groupBy("_key_hash").count()

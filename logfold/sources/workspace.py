@@ -1,9 +1,10 @@
 """Keeping intermediate results in a way that survives the loss of any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,9 @@ _CACHE_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# A written table is never recomputed, so the shuffle files behind it need not wait for a GC.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _made_in_scope: ContextVar[list[ScratchFolder]] = ContextVar("made_in_scope")
 
 
@@ -28,10 +32,14 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(_SHARED_FOLDER, None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError(f"Set {_SHARED_FOLDER} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="logfold-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="logfold-")
 
 
 def new_locations(spark: SparkSession, *names: str) -> list[str]:
@@ -45,9 +53,25 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table is read column by column and gives the planner its true size.
     """
+    return _write_scratch(rows, _made_in_scope.get([]))
+
+
+def materialized(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of some rows `materialize` its result, and clear what it left on the way."""
+
+    @wraps(build)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        outer = _made_in_scope.get([])
+        with scratch_scope(), unless_set(rows.sparkSession, _FREE_SHUFFLES):
+            return _write_scratch(build(rows, *arguments, **options), outer)
+
+    return run
+
+
+def _write_scratch(rows: DataFrame, made: list[ScratchFolder]) -> DataFrame:
     spark = rows.sparkSession
     scratch = ScratchFolder(spark, shared_folder(spark))
-    _made_in_scope.get([]).append(scratch)
+    made.append(scratch)
     write_files(rows, scratch.path)
     return spark.read.schema(rows.schema).parquet(scratch.path)
 
