@@ -3,34 +3,62 @@
 Use this only for a rule that depends on order. Others fit `aggregates`, which stays in the JVM.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+import math
+import pickle
+from collections.abc import Callable, Collection, Iterator, Sequence
+from dataclasses import dataclass, replace
 from itertools import groupby, pairwise
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BooleanType, DataType, MapType, StructType
 
 from logfold.operators.skew import SLICE, find_slices
-from logfold.sources.workspace import materialize
+from logfold.sources.workspace import cached
 
 _SliceId = tuple[Any, int]
 
+# Folds from guessed states stop after this many per slice, on average.
+_GUESSES_PER_SLICE = 4
+
 
 @dataclass(frozen=True)
 class Fold:
     """A starting state and a rule from state and value to the next state, or None to decline.
 
-    The rule runs on the executors. It must be a pure function, and should accept any state of
-    `state_type`, a Spark type whose values compare equal to themselves.
+    The rule runs on the executors and must be a pure function. It is given only the start and
+    states that it has returned, always in the form of the Spark type `state_type`: a struct as a
+    `Row`, an array as a list and a map as a dict. States must compare equal to themselves.
+
+    leeway: for a rule that adds to a whole number, the least and greatest change to the state under
+        which it would treat the value alike. Hot keys then settle sooner, and in return the rule
+        must accept any number.
     """
 
     start: Any
     rule: Callable[[Any, Any], Any]
     state_type: str = "bigint"
+    leeway: Callable[[int, Any], tuple[float, float]] | None = None
+
+
+class _Run(NamedTuple):
+    """Consecutive values of a slice, and the opening state that precedes them, if any."""
+
+    slice_id: _SliceId
+    opening: Any
+    values: list
+
+
+class _Trial(NamedTuple):
+    """A slice's exit from an entry, and the changes to the entry that pass on to the exit."""
+
+    entry: Any
+    exit: Any
+    least_change: float
+    greatest_change: float
 
 
 def fold_by_key(
@@ -47,112 +75,170 @@ def fold_by_key(
     they stream through the rule, so no key is ever held in memory. A hot key's slices are folded
     side by side once the state in which each is entered has been found; see `_find_entries`.
     """
+
+    def in_order(sliced: DataFrame) -> DataFrame:
+        return sliced.repartition(key, SLICE).sortWithinPartitions(key, SLICE, *order)
+
     usable = rows.where(F.isnotnull(key) & F.isnotnull(value))
     slices = find_slices(usable, [key], order)
     steps = usable.withColumn("state", F.lit(None).cast(fold.state_type))
+    fold = _in_one_form(fold, steps.schema["state"].dataType)
     if opening is not None:
         # An opening state enters as one more row. Its order columns are null, so it sorts first.
         steps = steps.unionByName(opening.select(key, "state"), allowMissingColumns=True)
     entries = {}
     if slices:
         needed = dict.fromkeys([key, *order, value, "state"])
-        hot_steps = materialize(slices.hot_rows(steps.select(*needed)))
-        entries = _find_entries(hot_steps, key, order, value, fold)
-    folded = _fold_slices(slices.assign(steps), key, order, value, fold, entries)
+        with cached(in_order(slices.hot_rows(steps.select(*needed)))) as hot_steps:
+            entries = _find_entries(hot_steps, key, value, fold)
+    folded = _fold_slices(in_order(slices.assign(steps)), key, value, fold, entries)
     return folded.where(F.isnotnull(order[0])).drop(SLICE)
 
 
+def _as_type(state: Any, kind: DataType) -> Any:
+    if state is None or isinstance(kind, AtomicType):
+        return state
+    if isinstance(kind, ArrayType):
+        return [_as_type(item, kind.elementType) for item in state]
+    if isinstance(kind, MapType):
+        return {name: _as_type(item, kind.valueType) for name, item in dict(state).items()}
+    parts = map(state.get, kind.names) if isinstance(state, dict) else state
+    return Row(**{f.name: _as_type(part, f.dataType) for f, part in zip(kind, parts, strict=True)})
+
+
+def _in_one_form(fold: Fold, kind: DataType) -> Fold:
+    """The fold, with a compound state looking the same whether it is fresh or was stored."""
+    if isinstance(kind, AtomicType):
+        return fold
+    start = _as_type(fold.start, kind)
+    return replace(fold, start=start, rule=lambda *given: _as_type(fold.rule(*given), kind))
+
+
+def _runs(batch: pa.RecordBatch, key: str, value: str, kind: DataType) -> Iterator[_Run]:
+    keys, numbers, values = batch[key], batch[SLICE], batch[value].to_pylist()
+    differs = pc.or_(pc.not_equal(keys[1:], keys[:-1]), pc.not_equal(numbers[1:], numbers[:-1]))
+    firsts = [0, *(index + 1 for index in pc.indices_nonzero(differs).to_pylist())]
+    heads = zip(*(column.take(firsts).to_pylist() for column in (keys, numbers, batch["state"])))
+    for (name, number, opening), (first, end) in zip(heads, pairwise([*firsts, len(batch)])):
+        own_values = values[first + (opening is not None) : end]
+        yield _Run((name, number), _as_type(opening, kind), own_values)
+
+
 def _fold_slices(
-    steps: DataFrame,
-    key: str,
-    order: Sequence[str],
-    value: str,
-    fold: Fold,
-    entries: dict[_SliceId, Any],
+    steps: DataFrame, key: str, value: str, fold: Fold, entries: dict[_SliceId, Any]
 ) -> DataFrame:
     """Fold every slice from its state in `entries`, or else from the start."""
-    # Plain values, so that the task below does not need this package on the executors.
-    start, rule, slice_column = fold.start, fold.rule, SLICE
+    rule, kind = fold.rule, steps.schema["state"].dataType
 
     def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, state = None, None
         for batch in filter(len, batches):
-            keys, numbers, openings = batch[key], batch[slice_column], batch["state"]
-            differs = pc.or_(
-                pc.not_equal(keys[1:], keys[:-1]), pc.not_equal(numbers[1:], numbers[:-1])
-            )
-            firsts = [0, *(index + 1 for index in pc.indices_nonzero(differs).to_pylist())]
-            heads = zip(*(column.take(firsts).to_pylist() for column in (keys, numbers, openings)))
-            values, states, declined = batch[value].to_pylist(), [], []
-            for (name, number, opened), (first, end) in zip(heads, pairwise([*firsts, len(batch)])):
-                if (name, number) != current:
-                    current, state = (name, number), entries.get((name, number), start)
-                if opened is not None:
-                    state, first = opened, first + 1
+            states, declined = [], []
+            for slice_id, opening, values in _runs(batch, key, value, kind):
+                if slice_id != current:
+                    current, state = slice_id, entries.get(slice_id, fold.start)
+                if opening is not None:
+                    state = opening
                     states.append(state)
                     declined.append(False)
-                for item in values[first:end]:
+                for item in values:
                     outcome = rule(state, item)
                     state = state if outcome is None else outcome
                     states.append(state)
                     declined.append(outcome is None)
             yield (
                 batch.drop_columns("state")
-                .append_column("state", pa.array(states, openings.type))
+                .append_column("state", pa.array(states, batch["state"].type))
                 .append_column("declined", pa.array(declined, pa.bool_()))
             )
 
     schema = StructType([field for field in steps.schema if field.name != "state"])
     schema = schema.add(steps.schema["state"]).add("declined", BooleanType())
-    ordered = steps.repartition(key, SLICE).sortWithinPartitions(key, SLICE, *order)
-    return ordered.mapInArrow(fold_partition, schema)
+    return steps.mapInArrow(fold_partition, schema)
 
 
-def _find_entries(
-    hot_steps: DataFrame, key: str, order: Sequence[str], value: str, fold: Fold
-) -> dict[_SliceId, Any]:
+def _find_entries(hot_steps: DataFrame, key: str, value: str, fold: Fold) -> dict[_SliceId, Any]:
     """The state in which each slice of a hot key is entered.
 
-    All slices are folded at once from guessed states, and their exits give better guesses. When
-    every slice has been folded from the true exit of the one before, the result is exactly that of
+    All slices are tried at once from guessed states, and their exits give better guesses. When the
+    exit of every slice is known from the true exit of the one before, the result is exactly that of
     one sequential pass. Each pass settles at least one more slice of every key, so any rule ends; a
-    rule that mostly adds to its state, or that forgets it, ends in a few passes.
+    rule that adds to its state, or that forgets it, ends in a few. Guesses are rationed, so even a
+    rule that does neither folds each row only a few times.
 
-    Only one state per slice and pass is collected, and the number of slices is bounded.
+    Only one state per trial is collected, and the number of slices is bounded.
     """
-    entries: dict[_SliceId, Any] = {}
-    trials: dict[_SliceId, list[tuple[Any, Any]]] = {}
-    pending = hot_steps
+    first_trials = _try_slices(hot_steps, key, value, fold, {}, ())
+    trials = {slice_id: [trial] for slice_id, trial in first_trials.items()}
     while True:
-        folded = _fold_slices(pending, key, order, value, fold, entries)
-        exits = folded.groupBy(key, SLICE).agg(F.max_by("state", F.struct(*order)))
-        for name, number, exit_state in exits.collect():
-            entered = entries.get((name, number), fold.start)
-            trials.setdefault((name, number), []).append((entered, exit_state))
-
-        unsettled = []
+        entries, sure, guessed = {}, [], []
         for _, chain in groupby(sorted(trials), key=lambda slice_id: slice_id[0]):
-            state = fold.start
+            state, unsettled = fold.start, sure
             for slice_id in chain:
                 entries[slice_id] = state
-                state, is_known = _exit_from(state, trials[slice_id])
+                state, is_known = _exit_from(state, trials[slice_id], fold)
                 if not is_known:
                     unsettled.append(slice_id)
-        if not unsettled:
+                    unsettled = guessed
+        if not sure:
             return entries
-        names, numbers = map(set, zip(*unsettled))
-        pending = hot_steps.where(F.col(key).isin(names) & F.col(SLICE).isin(numbers))
+        guesses_left = _GUESSES_PER_SLICE * len(trials) - sum(map(len, trials.values()))
+        pending = sure + guessed[: max(guesses_left, 0)]
+        wanted = hot_steps.sparkSession.createDataFrame(pa.table([*zip(*pending)], [key, SLICE]))
+        steps = hot_steps.join(F.broadcast(wanted), [key, SLICE], "left_semi")
+        for slice_id, trial in _try_slices(steps, key, value, fold, entries, sure).items():
+            trials[slice_id].append(trial)
 
 
-def _exit_from(entry: Any, trials: list[tuple[Any, Any]]) -> tuple[Any, bool]:
+def _try_slices(
+    steps: DataFrame,
+    key: str,
+    value: str,
+    fold: Fold,
+    entries: dict[_SliceId, Any],
+    sure: Collection[_SliceId],
+) -> dict[_SliceId, _Trial | None]:
+    """Fold each slice for its exit alone. A rule that fails on a mere guess gives no trial."""
+    kind = steps.schema["state"].dataType
+
+    def try_slice(entry: Any, runs: Iterator[_Run]) -> _Trial:
+        state, least, greatest = entry, -math.inf, math.inf
+        for _, opening, values in runs:
+            state = state if opening is None else opening
+            for item in values:
+                if fold.leeway:
+                    down, up = fold.leeway(state, item)
+                    least, greatest = max(least, down), min(greatest, up)
+                outcome = fold.rule(state, item)
+                state = state if outcome is None else outcome
+        return _Trial(entry, state, least, greatest)
+
+    def try_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (run for batch in filter(len, batches) for run in _runs(batch, key, value, kind))
+        for slice_id, own_runs in groupby(runs, key=lambda run: run.slice_id):
+            try:
+                trial = try_slice(entries.get(slice_id, fold.start), own_runs)
+            except Exception:
+                if slice_id in sure:
+                    raise
+                trial = ()
+            yield pa.record_batch({"trial": [pickle.dumps((slice_id, *trial))]})
+
+    rows = steps.mapInArrow(try_partition, "trial binary").collect()
+    tried = (pickle.loads(row.trial) for row in rows)
+    return {slice_id: _Trial(*trial) if trial else None for slice_id, *trial in tried}
+
+
+def _exit_from(entry: Any, trials: list[_Trial | None], fold: Fold) -> tuple[Any, bool]:
     """A slice's exit from `entry`, and whether it is known from a trial rather than guessed."""
-    for tried, exit_state in trials:
-        if tried == entry:
-            return exit_state, True
-    tried, exit_state = trials[-1]
-    forgets = len(trials) > 1 and trials[-2][1] == exit_state
-    if type(entry) is int and not forgets:
-        shifted = exit_state + entry - tried
-        if abs(shifted) < 2**62:
-            return shifted, False
-    return exit_state, False
+    passed = [trial for trial in trials if trial]
+    for trial in passed:
+        if trial.entry == entry:
+            return trial.exit, True
+        if fold.leeway and trial.least_change <= entry - trial.entry <= trial.greatest_change:
+            return trial.exit + entry - trial.entry, True
+    if not passed or not fold.leeway:
+        return passed[-1].exit if passed else entry, False
+    nearest = min(passed, key=lambda trial: abs(entry - trial.entry))
+    # The first guess is that the slice passes a change on whole, and later ones that it forgets it.
+    return nearest.exit + (entry - nearest.entry if len(passed) == 1 else 0), False

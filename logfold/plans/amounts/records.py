@@ -1,5 +1,7 @@
 """Reading binary amounts and totals, and the rule that guards against overdrafts."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,4 +53,8 @@ def overdraft_guard(opening_balance: int = 0, floor: int = 0) -> Fold:
     def apply(balance: int, amount: int) -> int | None:
         return balance + amount if balance + amount >= floor else None
 
-    return Fold(opening_balance, apply)
+    def leeway(balance: int, amount: int) -> tuple[float, float]:
+        shortfall = floor - balance - amount
+        return (-math.inf, shortfall - 1) if shortfall > 0 else (shortfall, math.inf)
+
+    return Fold(opening_balance, apply, leeway=leeway)

@@ -6,7 +6,7 @@ import pytest
 from logfold.operators import fold as fold_module
 from logfold.operators.fold import Fold, fold_by_key
 from logfold.plans.amounts.records import overdraft_guard
-from tests.support import bag, frame
+from tests.support import bag, frame, tuples
 
 ROWS = "key string, place bigint, value bigint"
 
@@ -14,6 +14,7 @@ FOLDS = {
     "guard": overdraft_guard(opening_balance=20, floor=-5),
     "scrambling": Fold(1, lambda state, value: (state * 31 + value) % 1_000_003),
     "text": Fold("", lambda state, value: f"{state}{value}"[-6:], "string"),
+    "table": Fold(0, lambda state, value: {0: (1, 2), 1: (2, 2), 2: (0, 1)}[state][value % 2]),
 }
 
 
@@ -49,16 +50,53 @@ def test_keys_start_from_their_opening_states(spark, either_plan):
     assert bag(folded) == fold_in_order(rows, guard, opening)
 
 
-@pytest.mark.parametrize("least, most", [(-50, 99), (-12, 4)], ids=["growing", "hovering"])
+def test_a_struct_state_has_one_form_whether_fresh_sliced_or_restored(spark, either_plan):
+    def add(state, value):
+        return {"total": state[0] + value, "seen": state.seen + 1}
+
+    fold = Fold((0, 0), add, "struct<total: bigint, seen: bigint>")
+    rows = sample_rows(150, -9, 9)
+    states = {"hot": (100, 1), "a": (7, 2)}
+    opening = frame(spark, states.items(), f"key string, state {fold.state_type}")
+    folded = fold_by_key(frame(spark, rows, ROWS), "key", ["place"], "value", fold, opening)
+
+    plain = Fold((0, 0), lambda state, value: (state[0] + value, state[1] + 1))
+    found = Counter((*row, tuple(state.values()), no) for *row, state, no in tuples(folded))
+    assert found == fold_in_order(rows, plain, states)
+
+
+def test_a_rule_fails_only_where_one_pass_in_order_would(spark, either_plan):
+    """The rule knows no step but those that its input takes, so any wrong guess would fail it."""
+    steps = {(state, state): (state + 1) % 5 for state in range(5)}
+    fold = Fold(0, lambda state, value: steps[state, value])
+    rows = [("hot", place, place % 5) for place in range(12)]
+
+    def folded(rows):
+        return bag(fold_by_key(frame(spark, rows, ROWS), "key", ["place"], "value", fold))
+
+    assert folded(rows) == fold_in_order(rows, fold, {})
+    with pytest.raises(Exception, match=r"KeyError: \(2, 9\)"):
+        folded([*rows[:2], ("hot", 2, 9), *rows[3:]])
+
+
+@pytest.mark.parametrize(
+    "least, most, most_passes, most_folds_per_slice",
+    [(-50, 99, 2, 2), (-12, 4, 5, 4), (-50, 50, 12, 4)],
+    ids=["growing", "hovering", "balanced"],
+)
 def test_a_hot_account_takes_few_passes_over_its_many_slices(
-    spark, as_if_large, monkeypatch, least, most
+    spark, as_if_large, monkeypatch, least, most, most_passes, most_folds_per_slice
 ):
-    passes = []
-    fold_slices = fold_module._fold_slices
-    monkeypatch.setattr(fold_module, "_fold_slices", lambda *a: passes.append(a) or fold_slices(*a))
+    passes, try_slices = [], fold_module._try_slices
+
+    def counted(*arguments):
+        passes.append(try_slices(*arguments))
+        return passes[-1]
 
+    monkeypatch.setattr(fold_module, "_try_slices", counted)
     rows, guard = sample_rows(20_000, least, most, keys=["hot"]), overdraft_guard()
     folded = fold_by_key(frame(spark, rows, ROWS), "key", ["place"], "value", guard)
     assert bag(folded) == fold_in_order(rows, guard, {})
-    entry_states = passes[-1][-1]
-    assert len(entry_states) > 20 and len(passes) <= 6
+    slices = len(passes[0])
+    assert slices > 20 and len(passes) <= most_passes
+    assert sum(map(len, passes)) <= most_folds_per_slice * slices
