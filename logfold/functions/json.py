@@ -2,9 +2,11 @@
 
 Members are read as text: a string gives its content, null or an absent member gives null, and
 anything else its compact JSON. Names are case-sensitive, and of a repeated name the last holds.
+A member that is a fraction reads as the shortest decimal of its double, and as it was written if
+that would take an exponent. Amounts are always cut from the digits as written.
 
 An ordinary record is parsed once. The few questions that this pass leaves open (absent or null?
-`true` or `"true"`? anything after the object?) cost a second parse only where they arise.
+`true` or `"true"`? anything after the object? which digits?) cost a second parse where they arise.
 """
 
 from collections.abc import Sequence
@@ -22,6 +24,12 @@ _STRICT = {
     "columnNameOfCorruptRecord": _MALFORMED,
 }
 
+# Everything up to the next number, skipping strings, and that number.
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d-][\d.eE+-]*+)'
+
+# How the parser prints a double that is very large or very small.
+_REWRITTEN_NUMBER = r'\A(?:-?\d\.\d++E-?\d++|"-?Infinity")\z'
+
 # JSON's types by the first letters of Spark's name for them. Every other name is a number's.
 _JSON_TYPES = {"STR": "string", "BOO": "boolean", "VOI": "null", "ARR": "array", "OBJ": "object"}
 
@@ -51,10 +59,25 @@ def _ends_with_first_value(text: Column) -> Column:
     )
 
 
+def with_plain_numbers(text: Column, parsed: Column, members: Sequence[str]) -> Column:
+    """`parsed`, with the numbers that the parser gave an exponent put back as they were written."""
+
+    def plain(name: str) -> Column:
+        restored = F.when(parsed[name].rlike(_REWRITTEN_NUMBER), _as_written(text, name))
+        return restored.otherwise(parsed[name]).alias(name)
+
+    return F.struct(*map(plain, dict.fromkeys(members))) if members else parsed
+
+
+def _as_written(text: Column, name: str) -> Column:
+    """A string or number member, read with all numbers put in quotes so that none is rounded."""
+    return parse_members(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'), [name])[name]
+
+
 def member_text(text: Column, name: str) -> Column:
     """One member as text; null if the text is no JSON object."""
     parsed = parse_members(text, [name])
-    return F.when(is_object(text, parsed), parsed[name])
+    return F.when(is_object(text, parsed), with_plain_numbers(text, parsed, [name])[name])
 
 
 def member_amount(text: Column, parsed: Column, name: str) -> Column:
@@ -65,7 +88,10 @@ def member_amount(text: Column, parsed: Column, name: str) -> Column:
     """
     flag = F.from_json(text, StructType([StructField(name, BooleanType())]), _STRICT)[name]
     one_if_true = F.when(parsed[name] == "true", flag.cast("bigint"))
-    return F.coalesce(parse_whole_number(parsed[name]), one_if_true, F.lit(0))
+    # Rounding to a double can only cross a whole number by landing on it, or beyond 2^53.
+    may_be_rounded = parsed[name].endswith(".0") | parsed[name].contains("E")
+    exact = F.when(may_be_rounded, parse_whole_number(_as_written(text, name)))
+    return F.coalesce(exact.otherwise(parse_whole_number(parsed[name])), one_if_true, F.lit(0))
 
 
 def first_missing(text: Column, parsed: Column, required: Sequence[str]) -> Column:

@@ -15,8 +15,11 @@ def truncate(number: Column) -> Column:
 
 def parse_whole_number(text: Column) -> Column:
     """Numeric text cut toward zero; null if it is no number or beyond 64 bits."""
+    # A double says cheaply whether an exponent is in range; a decimal then keeps all the digits.
+    rough = F.abs(text.try_cast("double"))
+    exact = text.try_cast("decimal(38,19)").try_cast("bigint")
     return F.when(text.rlike(_DECIMAL), F.substring_index(text, ".", 1).try_cast("bigint")).when(
-        text.rlike(_SCIENTIFIC), truncate(text.try_cast("double"))
+        text.rlike(_SCIENTIFIC), F.when(rough < 1, 0).when(rough < 1e19, exact)
     )
 
 

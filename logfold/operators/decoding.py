@@ -7,7 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logfold.functions.json import first_missing, is_object, parse_members, to_object
+from logfold.functions.json import (
+    first_missing,
+    is_object,
+    parse_members,
+    to_object,
+    with_plain_numbers,
+)
 from logfold.operators.records import pin
 from logfold.sources.envelope import STAMP
 from logfold.sources.workspace import cached
@@ -63,7 +69,8 @@ def with_json(records: DataFrame, members: Sequence[str]) -> DataFrame:
     """Add `json`, a struct of the value's named members as text; null if the value is no object."""
     value, parsed = F.col("record_value"), F.col("_parsed")
     rows = records.withColumn("_parsed", parse_members(value, members))
-    return pin(rows, "json", F.when(is_object(value, parsed), parsed)).drop("_parsed")
+    json = F.when(is_object(value, parsed), with_plain_numbers(value, parsed, members))
+    return pin(rows, "json", json).drop("_parsed")
 
 
 def json_fault(required: Sequence[str]) -> Column:

@@ -39,6 +39,9 @@ def test_members_read_as_text(spark):
         '{"a":""}': "",
         '{"a":12}': "12",
         '{"a":12.0}': "12.0",
+        '{"a":12345678.5}': "12345678.5",
+        '{"b":"1 \\" 2","c":[-1],"a":1e999}': "1e999",
+        '{"a":"1.0E7"}': "1.0E7",
         '{"a":false}': "false",
         '{"a": {"z": 1, "b": [1, "é"]}}': '{"z":1,"b":[1,"é"]}',
         '{"a":1,"a":2}': "2",
@@ -58,6 +61,12 @@ def test_amounts_truncate_and_default_to_zero(spark):
         "9223372036854775807": 2**63 - 1,
         "9223372036854775808": 0,
         "1e999": 0,
+        "9007199254740993.5": 9007199254740993,
+        "9.007199254740993e15": 9007199254740993,
+        "0.99999999999999999999": 0,
+        "-2.99999999999999999999": -2,
+        "9223372036854775807.0": 2**63 - 1,
+        "1e-999999999": 0,
         '"12.9"': 12,
         '"-.9"': 0,
         '"1,250"': 0,
