@@ -20,12 +20,19 @@ def run_compaction(spark: SparkSession, source: str, target: str) -> None:
 
 @scratch_scope()
 def run_incremental_compaction(
-    spark: SparkSession, source: str, target: str, below_offset: int | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    below_offset: int | None = None,
+    partitions: int | None = None,
 ) -> None:
     """Merge into the compaction at `target` the records that it has not reached, purging deletes.
 
     `source` need hold only those. The positions are saved after the records, so a merge that is
     interrupted between the two is done again, which changes nothing.
+
+    A lagging partition may yet bring an older value of a deleted key. A hidden marker of the delete
+    therefore stays until all the log's `partitions`, if their number is given, have passed it.
     """
     records, positions = _tables_in(spark, target)
     reached = positions.read()
@@ -34,14 +41,18 @@ def run_incremental_compaction(
         fresh = fresh.where(F.col("log_offset") < below_offset)
     # Taken first, so that they cannot run ahead of the merge if the source is still growing.
     advanced = materialize(positions_of(reached.union(fresh.select(*POSITION))))
-    records.replace(compact(records.read().unionByName(fresh), keep_deletes=False))
+    merged = compact(records.read().unionByName(fresh))
+    seen, slowest = advanced.agg(F.count("*"), F.min("log_offset")).first()
+    if partitions and seen >= partitions:
+        merged = merged.where(F.isnotnull("record_value") | (F.col("log_offset") > slowest))
+    records.replace(merged)
     positions.replace(advanced)
 
 
 def read_compaction(spark: SparkSession, target: str) -> DataFrame:
     """The records that `run_incremental_compaction` has left at `target`."""
     records, _ = _tables_in(spark, target)
-    return records.read()
+    return records.read().where(F.isnotnull("record_value"))
 
 
 def _tables_in(spark: SparkSession, target: str) -> tuple[StoredTable, StoredTable]:

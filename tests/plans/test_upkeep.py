@@ -27,6 +27,18 @@ def test_merging_old_records_again_revives_no_purged_key(spark, places):
     assert bag(compaction.read_compaction(spark, target)) == COMPACTED
 
 
+@pytest.mark.parametrize("partitions, markers_left", [(None, 1), (2, 0)])
+def test_a_lagging_partition_revives_no_deleted_key(spark, places, partitions, markers_left):
+    source, target = places("in", "target")
+    last = record(11, "b", "new", partition=1)
+    for arrival in (record(10, "a", None), record(5, "a", "old", partition=1), last):
+        deliver(source, [arrival])
+        compaction.run_incremental_compaction(spark, source, target, partitions=partitions)
+    assert tuples(compaction.read_compaction(spark, target)) == [last]
+    stored, _ = compaction._tables_in(spark, target)
+    assert stored.read().count() == 1 + markers_left
+
+
 def test_a_merge_interrupted_before_its_positions_can_be_repeated(spark, places, monkeypatch):
     source, target = places("in", "target")
     compaction.run_incremental_compaction(spark, deliver(source, CHANGELOG), target, below_offset=2)
