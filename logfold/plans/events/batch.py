@@ -20,6 +20,9 @@ EVENTS = (
     " props string"
 )
 
+# A record also names the event that it stands for.
+EVENT_LOG = f"{BINARY_LOG}, event_id bigint"
+
 
 def encode_events(events: DataFrame) -> DataFrame:
     """Add the user as `record_key`, and the bytes `text_value`, `long_value` and `json_value`.
@@ -54,9 +57,10 @@ def run_event_encoding(
         "log_offset",
         F.coalesce(floor_millis(F.col("ts")), instant(EPOCH)).alias("record_time"),
         "record_key",
+        "event_id",
         *targets,
     )
     with cached(records):
         for value, target in targets.items():
-            log = FileLog(spark, target, BINARY_LOG)
+            log = FileLog(spark, target, EVENT_LOG)
             log.write(records.withColumnRenamed(value, "record_value"))

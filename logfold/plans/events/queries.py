@@ -9,6 +9,8 @@ from logfold.functions.text import lower_case
 from logfold.operators.records import transform_records
 from logfold.plans.dataset import table_path
 from logfold.plans.events import batch
+from logfold.sources.envelope import POSITION
+from logfold.sources.logs import open_log
 from logfold.sources.scans import read_parquet
 from logfold.sources.workspace import new_locations
 
@@ -16,15 +18,19 @@ _EVENTS = "events"
 
 
 def encode_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the events as text, number and JSON logs, and show the bytes of each event."""
+    """Write the events as text, number and JSON logs, and read back the bytes of each event."""
     logs = new_locations(spark, "texts", "numbers", "objects")
     batch.run_event_encoding(spark, table_path(data_dir, _EVENTS), *logs)
-    return batch.encode_events(_events(spark, data_dir)).select(
-        "event_id",
-        to_hex(F.col("record_key")).alias("key_hex"),
-        to_hex(F.col("text_value")).alias("text_hex"),
-        to_hex(F.col("long_value")).alias("long_hex"),
-        F.col("json_value").cast("string"),
+    texts, numbers, objects = (
+        open_log(spark, location, batch.EVENT_LOG).read(spread=False) for location in logs
+    )
+    side_by_side = texts.join(numbers, list(POSITION)).join(objects, list(POSITION))
+    return side_by_side.select(
+        texts["event_id"],
+        to_hex(texts["record_key"]).alias("key_hex"),
+        to_hex(texts["record_value"]).alias("text_hex"),
+        to_hex(numbers["record_value"]).alias("long_hex"),
+        objects["record_value"].cast("string").alias("json_value"),
     )
 
 
