@@ -3,10 +3,3 @@
 Operators take and return DataFrames. Documents have an integer `doc_id` and a `text`; whatever
 else they hold is ignored or passed on, and a column that an operator adds replaces one of its name.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
