@@ -33,11 +33,13 @@ from logfold.plans.markets.streams import (
     start_order_market_refresh,
     start_orders_per_model,
 )
+from logfold.plans.serving.streams import start_named_tables
 from logfold.plans.transactions.batch import (
     run_balance_backfill,
     run_transaction_ingest,
     run_transaction_validation,
 )
+from logfold.plans.transactions.repair import run_transaction_repair
 from logfold.plans.transactions.streams import (
     start_balance_table,
     start_bank_balance,
@@ -48,7 +50,12 @@ from logfold.plans.upkeep.archive import run_archive_decoding
 from logfold.plans.upkeep.compaction import run_compaction, run_incremental_compaction
 from logfold.plans.upkeep.rewriting import run_projection, run_rekey, start_drop_redeliveries
 from logfold.plans.users.batch import run_user_merge
-from logfold.plans.users.streams import start_purchase_user, start_users_per_city
+from logfold.plans.users.sessions import start_purchase_sessions
+from logfold.plans.users.streams import (
+    start_purchase_user,
+    start_purchase_user_refresh,
+    start_users_per_city,
+)
 from logfold.plans.words.batch import run_document_word_count
 from logfold.plans.words.streams import start_top_words, start_word_count
 from logfold.session import build_session
@@ -93,6 +100,7 @@ JOBS = (
     run_balance_backfill,
     run_transaction_ingest,
     run_transaction_validation,
+    run_transaction_repair,
     start_running_sum,
     run_sum_restore,
     start_overdraft_declines,
@@ -108,7 +116,10 @@ JOBS = (
     start_order_market,
     start_order_market_refresh,
     start_orders_per_model,
+    start_named_tables,
     start_purchase_user,
+    start_purchase_user_refresh,
+    start_purchase_sessions,
     start_users_per_city,
     run_user_merge,
     run_compaction,
@@ -155,12 +166,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
 
     pace = Pace(**{f.name: options.pop(f.name) for f in fields(Pace) if f.name in options})
-    stream = job(spark, pace=pace, **options)
-    if pace.keeps_running:
-        # A job may run several streams, and the failure of any must end the application.
-        spark.streams.awaitAnyTermination()
-    else:
-        stream.awaitTermination()
+    job(spark, pace=pace, **options).awaitTermination()
 
 
 def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:

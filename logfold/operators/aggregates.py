@@ -114,12 +114,13 @@ def with_previous(
     column: str,
     name: str,
     opening: DataFrame | None = None,
+    most_rows: int | None = None,
 ) -> DataFrame:
     """Add `name`, the `column` of the key's previous row: a `lag` that is safe on hot keys.
 
     A key's row in `opening`, if it has one, precedes all its others.
     """
-    slices = find_slices(rows, key, order)
+    slices = find_slices(rows, key, order, most_rows=most_rows)
     steps = rows if opening is None else _open_with(rows, opening.select(*key, column))
     # Boxed, so that a previous row holding null differs from no previous row in the slice.
     boxed = F.lag(F.struct(column)).over(Window.partitionBy(*key, SLICE).orderBy(*order))

@@ -26,11 +26,14 @@ _ROW_BYTES = 32
 
 
 class Lookup:
-    """A table with one row per `key`, ready to be joined to any number of batches."""
+    """A table with one row per `key`, ready to be joined to any number of batches.
 
-    def __init__(self, table: DataFrame, key: str):
+    It is computed once into the shared folder, unless it `is_stored` already.
+    """
+
+    def __init__(self, table: DataFrame, key: str, is_stored: bool = False):
         self.key = key
-        self.rows = materialize(table)
+        self.rows = table if is_stored else materialize(table)
         _, self.is_small = _measure(self.rows)
 
     def narrowed_to(self, records: DataFrame) -> "Lookup":
@@ -131,7 +134,9 @@ class History:
             versions.withColumn("_asks", F.lit(False)), allowMissingColumns=True
         )
         order = ["_since", "_asks", *LOG_ORDER]
-        return running(both, [self.key], order, {name: greatest(F.col(name))}).where("_asks")
+        # Finding hot keys and their carries reads the rows again, which must not decode them again.
+        decoded = materialize(both)
+        return running(decoded, [self.key], order, {name: greatest(F.col(name))}).where("_asks")
 
 
 def _measure(rows: DataFrame) -> tuple[int, bool]:

@@ -17,12 +17,13 @@ def regroup(
     order: Sequence[str],
     group: str,
     opening: DataFrame | None = None,
+    most_rows: int | None = None,
 ) -> DataFrame:
     """The `moves` of every update, with keys starting in their groups in `opening`.
 
     A null `group`, as after a delete, is no group.
     """
-    paired = with_previous(updates, key, order, group, "_left", opening)
+    paired = with_previous(updates, key, order, group, "_left", opening, most_rows)
     return moves(paired.withColumnRenamed(group, "_entered"), "_left", "_entered", group)
 
 

@@ -50,7 +50,7 @@ class Slices:
         return pin(found.drop("_cuts"), SLICE, F.col("_passed")).drop("_passed")
 
     def hot_rows(self, rows: DataFrame) -> DataFrame:
-        """Only the rows of hot keys, with their slices. Other rows are not even decoded."""
+        """Only the rows of hot keys, with their slices."""
         return self.assign(rows.where(F.xxhash64(*self.key).isin(*self.hot_hashes)))
 
     def copy_to_each(self, rows: DataFrame) -> DataFrame:
@@ -70,12 +70,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def find_slices(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], fewest_hot_rows: int | None = None
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    fewest_hot_rows: int | None = None,
+    most_rows: int | None = None,
 ) -> Slices:
-    """Choose the cuts. This runs one small job at once, and a second if a key is hot."""
+    """Choose the cuts. This runs one small job at once, and a second if a key is hot.
+
+    It runs none if a key is known to have `most_rows` at most, and that is too few to be hot.
+    """
     spark = rows.sparkSession
     partitions = shuffle_partitions(spark)
     fewest_hot_rows = fewest_hot_rows or HOT_KEY_ROWS.get(spark)
+    if most_rows is not None and most_rows <= fewest_hot_rows:
+        return Slices(key, order)
 
     stride = max(1, fewest_hot_rows // _POINTS_PER_PARTITION)
     sizes = _points(rows, key, order, stride).groupBy("_key_hash").count()

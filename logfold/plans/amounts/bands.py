@@ -15,7 +15,7 @@ from logfold.sources.envelope import NUMBER_LOG
 from logfold.sources.logs import open_log, open_output
 from logfold.sources.pace import CATCH_UP, Pace
 from logfold.sources.tables import TableSpec
-from logfold.streaming.publishing import last_published, publish_changes
+from logfold.streaming.publishing import PARTITIONS, Changelog, last_published
 from logfold.streaming.runner import Batch, start
 from logfold.streaming.state import changed_rows, merge_totals, signed_rows
 
@@ -47,12 +47,13 @@ def start_balance_bands(
     state: str,
     bands: Bands = Bands(),
     pace: Pace = CATCH_UP,
+    partitions: int = PARTITIONS,
 ) -> StreamingQuery:
     """Publish, as JSON, the account count and sum of each band that a batch changes.
 
     The first batch publishes every band, empty ones too. Amounts may come in any order.
     """
-    log = open_output(spark, output)
+    log = Changelog(open_output(spark, output), partitions)
     totals = TOTALS.at(spark, f"{state}/totals")
     figures = _BAND_FIGURES.at(spark, f"{state}/bands")
     every_band = spark.range(1).select(
@@ -67,7 +68,7 @@ def start_balance_bands(
         banded = moved.select(bands.of(F.col("total")).alias("band"), "total", "delta")
         merge_totals(figures, banded.union(every_band), measures, batch.label)
         changed = changed_rows(figures, batch.label)
-        publish_changes(log, changed, batch, F.col("band"), to_object(*measures))
+        log.publish(changed, batch.label, F.col("band"), to_object(*measures))
 
     amounts = decode_amounts(open_log(spark, source, NUMBER_LOG).stream(pace)).accepted
     return start(amounts.select("account", "amount"), state, pace, regroup)

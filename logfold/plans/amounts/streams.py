@@ -20,9 +20,10 @@ from logfold.sources.envelope import NUMBER_LOG
 from logfold.sources.logs import open_log, open_output, open_quarantine
 from logfold.sources.pace import CATCH_UP, Pace
 from logfold.sources.tables import StoredTable, TableSpec
+from logfold.streaming.ordering import start_in_offset_order
 from logfold.streaming.publishing import read_published_json
-from logfold.streaming.runner import Batch, start
-from logfold.streaming.screening import start_screened
+from logfold.streaming.runner import Batch
+from logfold.streaming.screening import screened
 from logfold.streaming.state import merge_fold, merge_running
 
 _RESTORED = "restored"
@@ -43,13 +44,17 @@ def start_running_sum(
     if _RESTORED in totals.labels() and not restored_positions.labels():
         raise RuntimeError(f"The restore into {state} was interrupted; run it again")
 
-    def add(amounts: DataFrame, label: str) -> None:
-        after = merge_running(totals, amounts, ACCOUNT_ORDER, total_measure(), label)
-        value = encode_long(F.col("total"))
-        log.append(transform_records(after, key=F.col("account"), value=value), label)
+    def add(batch: Batch) -> None:
+        records, label = batch.rows, batch.label
+        if restored_positions.labels():
+            records = beyond(records, restored_positions.read())
+        with screened([decode_amounts(records)], rejects, label) as [amounts]:
+            measure = total_measure()
+            after = merge_running(totals, amounts, ACCOUNT_ORDER, measure, label, batch.most_rows)
+            value = encode_long(F.col("total"))
+            log.append(transform_records(after, key=F.col("account"), value=value), label)
 
-    records = beyond(open_log(spark, source, NUMBER_LOG).stream(pace), restored_positions.read())
-    return start_screened([decode_amounts(records)], rejects, state, pace, add)
+    return start_in_offset_order(open_log(spark, source, NUMBER_LOG), state, pace, add)
 
 
 def published_totals(spark: SparkSession, output: str) -> DataFrame:
@@ -88,15 +93,15 @@ def start_overdraft_declines(
     balances = spec.at(spark, f"{state}/balances")
 
     def guard(batch: Batch) -> None:
-        folded = merge_fold(balances, batch.rows, ACCOUNT_ORDER, "amount", fold, batch.label)
+        amounts = decode_amounts(batch.rows).accepted
+        folded = merge_fold(balances, amounts, ACCOUNT_ORDER, "amount", fold, batch.label)
         notice = to_object("amount", F.col("state").alias("balance"))
         declines = transform_records(
             folded, where=F.col("declined"), key=F.col("account"), value=notice
         )
         log.append(declines, batch.label)
 
-    amounts = decode_amounts(open_log(spark, source, NUMBER_LOG).stream(pace)).accepted
-    return start(amounts, state, pace, guard)
+    return start_in_offset_order(open_log(spark, source, NUMBER_LOG), state, pace, guard)
 
 
 def read_declines(spark: SparkSession, output: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Live counts of users per favourite colour."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,9 +13,10 @@ from logfold.sources.envelope import NUMBER_LOG
 from logfold.sources.logs import open_log, open_output
 from logfold.sources.pace import CATCH_UP, Pace
 from logfold.sources.tables import StoredTable, TableSpec
-from logfold.sources.workspace import materialize
+from logfold.sources.workspace import cached
+from logfold.streaming.ordering import start_in_offset_order
 from logfold.streaming.runner import Batch, start
-from logfold.streaming.state import merge_running
+from logfold.streaming.state import merge_running, rows_before
 
 _COLOUR_COUNTS = TableSpec("colour string, user_count bigint", key=["colour"])
 
@@ -36,31 +35,26 @@ def start_favourite_colours(
 ) -> StreamingQuery:
     """Publish the users per colour after every choice, going through the clean log `choices`.
 
-    Two streams run: one fills that log, and the one returned reads it back as upserts to a table
-    of users. An update has the colour as key, the count as 8 bytes, the offset of the choice that
-    caused it, and a partition per colour.
+    Each batch is appended to that log and read back from it, as upserts to a table of users. An
+    update has the colour as key, the count as 8 bytes, the offset of the choice that caused it, and
+    a partition per colour.
     """
-    cleaning = start_clean_choices(spark, source, choices, f"{state}/cleaning", pace)
-    if not pace.keeps_running:
-        cleaning.awaitTermination()
-
+    clean = open_output(spark, choices)
     log = open_output(spark, output, NUMBER_LOG)
     users = USER_COLOURS.at(spark, f"{state}/users")
     counts = _counts_in(spark, state)
 
     def recount(batch: Batch) -> None:
-        held = users.lookup(batch.rows, before=batch.label)
-        users.upsert(user_colours(batch.rows), batch.label)
-        deltas = materialize(regroup(batch.rows, USER, CHOICE_ORDER, "colour", held).drop(*USER))
-        updates = merge_running(counts, deltas, CHOICE_ORDER, user_count(), batch.label)
-        colour = F.col("colour")
-        records = transform_records(updates, key=colour, value=encode_long(F.col("user_count")))
-        log.append(records.withColumn("log_partition", colour_number(colour)), batch.label)
-
-    # The files of one clean batch hold interleaved offsets, so they must be taken together.
-    whole_batches = replace(pace, max_files=None)
-    upserts = as_choices(open_log(spark, choices).stream(whole_batches, spread=False))
-    return start(upserts, state, pace, recount)
+        label, most_rows, colour = batch.label, batch.most_rows, F.col("colour")
+        upserts = as_choices(clean.append_and_read(clean_lines(batch.rows), label))
+        held = rows_before(users, upserts, label)
+        with cached(regroup(upserts, USER, CHOICE_ORDER, "colour", held, most_rows)) as deltas:
+            users.upsert(user_colours(deltas.where("delta >= 0")), label)
+            updates = merge_running(counts, deltas, CHOICE_ORDER, user_count(), label, most_rows)
+            records = transform_records(updates, key=colour, value=encode_long(F.col("user_count")))
+            log.append(records.withColumn("log_partition", colour_number(colour)), label)
+
+    return start_in_offset_order(open_log(spark, source), state, pace, recount)
 
 
 def read_count_updates(spark: SparkSession, output: str) -> DataFrame:

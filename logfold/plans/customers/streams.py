@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logfold.functions.json import to_object
 from logfold.operators.changelog import latest, live
-from logfold.operators.joins import History, Lookup
+from logfold.operators.joins import History
 from logfold.operators.records import transform_records
 from logfold.plans.customers.batch import ADDRESSES
 from logfold.plans.customers.records import ADDRESS, CUSTOMER, decode_addresses, decode_customers
@@ -20,10 +20,11 @@ from logfold.sources.logs import open_log, open_output, open_quarantine
 from logfold.sources.pace import CATCH_UP, Pace
 from logfold.sources.tables import StoredTable, TableSpec
 from logfold.sources.workspace import materialize
+from logfold.streaming.ordering import start_in_offset_order, start_in_time_order
 from logfold.streaming.publishing import read_published_json
-from logfold.streaming.runner import Batch, start
-from logfold.streaming.screening import start_screened
-from logfold.streaming.state import live_lookup, merge_first, merge_latest
+from logfold.streaming.runner import Batch, rows_of
+from logfold.streaming.screening import screened, start_screened
+from logfold.streaming.state import live_lookup, merge_first, merge_latest, rows_before
 
 CUSTOMER_VIEW = TableSpec(
     f"customer_id string, {STAMP_SCHEMA}, customer_name string, address_key string,"
@@ -36,6 +37,11 @@ ENRICHED_MEMBERS = ("address_name", "address_id", "customer_name", "customer_id"
 
 _ANNOUNCED = TableSpec("address_key string", key=ADDRESS)
 
+# Who has ever named each address, so that an update finds its customers without a scan of the view.
+_RESIDENTS = TableSpec(
+    "address_key string, customer_id string", key=[*ADDRESS, *CUSTOMER], found_by=ADDRESS
+)
+
 
 def start_customer_address(
     spark: SparkSession,
@@ -52,15 +58,21 @@ def start_customer_address(
     newest update of the earlier batches. Unmatched customers get null address members.
     """
     log = open_output(spark, output)
+    rejects = open_quarantine(spark, quarantine)
     known = _addresses_in(spark, state, TIME_ORDER)
 
-    def enrich(arrivals: DataFrame, updates: DataFrame, label: str) -> None:
-        history = History(updates, "address_key", opening=known.lookup(arrivals, before=label))
-        merge_latest(known, updates, label)
-        seen = history.join(arrivals, "seen").select("*", "seen.address_name", "seen.address_id")
-        log.append(_as_enriched(seen), label)
+    def enrich(batch: Batch) -> None:
+        rows, label = batch.rows, batch.label
+        inputs = [decode_customers(rows_of(rows, 0)), decode_addresses(rows_of(rows, 1))]
+        with screened(inputs, rejects, label) as (arrivals, updates):
+            history = History(updates, "address_key", opening=known.lookup(arrivals, before=label))
+            merge_latest(known, updates, label)
+            joined = history.join(arrivals, "seen")
+            seen = joined.select("*", "seen.address_name", "seen.address_id")
+            log.append(_as_enriched(seen), label)
 
-    return _start(spark, customers, addresses, quarantine, state, pace, enrich)
+    logs = [open_log(spark, customers), open_log(spark, addresses)]
+    return start_in_time_order(logs, state, pace, enrich)
 
 
 def start_arrival_enrichment(
@@ -98,12 +110,13 @@ def start_customer_view(
     """Keep a table of each customer's current address, revising a row when either side changes."""
     view = CUSTOMER_VIEW.at(spark, table)
     known = _addresses_in(spark, state, LOG_ORDER)
+    named_by = _RESIDENTS.at(spark, f"{state}/residents")
 
     def revise(records: DataFrame, updates: DataFrame, label: str) -> None:
         arrivals = records.where(F.isnotnull("customer_id"))
         merge_latest(known, updates, label)
-        updated = Lookup(known.written(label).select(*ADDRESS), "address_key")
-        residents = updated.join(view.unmerged(before=label)).select(*CUSTOMER)
+        named_by.upsert(arrivals.select(*named_by.key).dropna().distinct(), label)
+        residents = rows_before(named_by, known.written(label), label).select(*CUSTOMER)
         stored = view.lookup(residents.union(arrivals.select(*CUSTOMER)), before=label)
         candidates = arrivals.unionByName(stored.select(*arrivals.columns))
         affected = materialize(latest(candidates, CUSTOMER, REKEYED_ORDER))
@@ -125,7 +138,8 @@ def start_new_addresses(
         notice = to_object("address_name")
         log.append(transform_records(firsts, key=F.col("address_key"), value=notice), batch.label)
 
-    return start(open_log(spark, source).stream(pace), state, pace, announce)
+    # A copy may come at any time, and announces nothing.
+    return start_in_offset_order(open_log(spark, source), state, pace, announce, strict=False)
 
 
 def read_enriched(spark: SparkSession, output: str) -> DataFrame:

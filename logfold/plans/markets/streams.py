@@ -7,19 +7,27 @@ from pyspark.sql.streaming import StreamingQuery
 from logfold.functions.binary import encode_long
 from logfold.functions.json import to_object
 from logfold.operators.aggregates import count
-from logfold.operators.changelog import live, new_entries
+from logfold.operators.changelog import current_table, live, new_entries
+from logfold.operators.joins import Lookup
 from logfold.operators.records import transform_records
-from logfold.plans.markets.batch import market_lookup
 from logfold.plans.markets.records import ENTRY_MEMBERS, MARKET, decode_markets, decode_orders
 from logfold.sources.envelope import LOG_ORDER, NUMBER_LOG, STAMP_SCHEMA
 from logfold.sources.logs import open_log, open_output, open_quarantine
 from logfold.sources.pace import CATCH_UP, Pace
 from logfold.sources.tables import TableSpec, quarantine_table
 from logfold.sources.workspace import cached
-from logfold.streaming.publishing import last_counts, publish_changes, read_published_json
+from logfold.streaming.publishing import PARTITIONS, Changelog, last_counts, read_published_json
 from logfold.streaming.runner import Batch, start
 from logfold.streaming.screening import start_screened
-from logfold.streaming.state import before_and_after, changed_rows, merge_latest, merge_totals
+from logfold.streaming.state import (
+    before_and_after,
+    changed_rows,
+    extent_of,
+    live_lookup,
+    merge_latest,
+    merge_totals,
+    saved_lookup,
+)
 
 MODEL = ("manufacturer_text", "model_text")
 
@@ -28,7 +36,7 @@ _UPDATE = (
     " manufacturer_text string, model_text string, submodel_text string"
 )
 _LAST_UPDATES = TableSpec(_UPDATE, MARKET, LOG_ORDER)
-_MARKET_TABLE = TableSpec(f"{_UPDATE}, market_value string", MARKET, LOG_ORDER)
+MARKET_TABLE = TableSpec(f"{_UPDATE}, market_value string", MARKET, LOG_ORDER)
 _MODEL_COUNTS = TableSpec("manufacturer_text string, model_text string, order_count bigint", MODEL)
 
 
@@ -40,9 +48,13 @@ def start_market_table(
     quarantine: str,
     state: str,
     pace: Pace = CATCH_UP,
+    name: str | None = None,
 ) -> StreamingQuery:
-    """Apply a market changelog to a stored table, and log the entries that each batch adds."""
-    markets = _MARKET_TABLE.at(spark, table)
+    """Apply a market changelog to a stored table, and log the entries that each batch adds.
+
+    Other sessions can query the live entries by `name`, if one is given.
+    """
+    markets = MARKET_TABLE.at(spark, table).served_as(name)
     log = open_output(spark, new_keys)
     rejects = open_quarantine(spark, quarantine)
 
@@ -62,7 +74,7 @@ def scan_market_table(spark: SparkSession, table: str, name: str = "markets") ->
 
     A scan does not change afterwards, so `new_entries` of two scans gives the keys added between.
     """
-    entries = live(_MARKET_TABLE.at(spark, table).read())
+    entries = live(MARKET_TABLE.at(spark, table).read())
     entries.createOrReplaceTempView(name)
     return entries
 
@@ -81,11 +93,9 @@ def start_order_market(
     log = open_output(spark, output)
     rejects = open_quarantine(spark, order_quarantine)
     with decode_markets(open_log(spark, markets).read()).cached() as updates:
-        # Labelled by how much of the changelog was read, so a plain restart rewrites nothing.
-        size, last_offset = updates.rows.agg(F.count("*"), F.max("log_offset")).first()
-        label = f"{size}-through-{last_offset}"
-        quarantine_table(spark, market_quarantine).replace(updates.rejected, label)
-        entries = market_lookup(updates.accepted)
+        extent = extent_of(updates.rows)
+        quarantine_table(spark, market_quarantine).replace(updates.rejected, extent)
+        entries = _saved_entries(updates.accepted, state, extent)
 
     def enrich(placed: DataFrame, label: str) -> None:
         log.append(_as_enriched(entries.join(placed)), label)
@@ -109,7 +119,7 @@ def start_order_market_refresh(
 
     def enrich(placed: DataFrame, updates: DataFrame, label: str) -> None:
         merge_latest(known, updates, label)
-        log.append(_as_enriched(market_lookup(known.unmerged()).join(placed)), label)
+        log.append(_as_enriched(live_lookup(known, placed).join(placed)), label)
 
     inputs = [
         decode_orders(open_log(spark, orders).stream(pace)),
@@ -119,22 +129,29 @@ def start_order_market_refresh(
 
 
 def start_orders_per_model(
-    spark: SparkSession, orders: str, markets: str, output: str, state: str, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    orders: str,
+    markets: str,
+    output: str,
+    state: str,
+    pace: Pace = CATCH_UP,
+    partitions: int = PARTITIONS,
 ) -> StreamingQuery:
     """Publish the order counts that each batch changes, keyed by JSON of manufacturer and model.
 
     Orders are counted per market key before they meet the table, so the join sees no hot key.
     """
-    log = open_output(spark, output, NUMBER_LOG)
+    log = Changelog(open_output(spark, output, NUMBER_LOG), partitions)
     counts = _MODEL_COUNTS.at(spark, f"{state}/counts")
-    entries = market_lookup(decode_markets(open_log(spark, markets).read()).accepted)
+    changelog = open_log(spark, markets).read()
+    entries = _saved_entries(decode_markets(changelog).accepted, state, extent_of(changelog))
 
     def recount(batch: Batch) -> None:
         per_key = decode_orders(batch.rows).accepted.groupBy(*MARKET).count()
         with cached(entries.join(per_key, spread_by=MARKET).dropna(subset=MODEL)) as per_model:
             merge_totals(counts, per_model, {"order_count": count(F.col("count"))}, batch.label)
         changed = changed_rows(counts, batch.label)
-        publish_changes(log, changed, batch, to_object(*MODEL), encode_long(F.col("order_count")))
+        log.publish(changed, batch.label, to_object(*MODEL), encode_long(F.col("order_count")))
 
     return start(open_log(spark, orders).stream(pace), state, pace, recount)
 
@@ -152,6 +169,11 @@ def read_model_counts(spark: SparkSession, output: str) -> DataFrame:
     return last_counts(spark, output, "model", "order_count").select(model, "order_count")
 
 
+def _saved_entries(updates: DataFrame, state: str, extent: str) -> Lookup:
+    entries = current_table(updates, MARKET).select(*MARKET, *ENTRY_MEMBERS)
+    return saved_lookup(entries, "market_key", f"{state}/markets", extent)
+
+
 def _as_enriched(rows: DataFrame) -> DataFrame:
     value = to_object(F.col("order_text").alias("order"), *ENTRY_MEMBERS)
     return transform_records(rows, key=F.col("market_key"), value=value)

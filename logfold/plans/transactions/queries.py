@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logfold.functions.instants import instant
+from logfold.operators.aggregates import count, total, totals
 from logfold.plans.dataset import SNAPSHOT_TIME, TRAINING_END, read_log, table_path
 from logfold.plans.transactions import batch, models, streams
-from logfold.plans.transactions.records import BALANCES, decode_transactions
+from logfold.plans.transactions.records import ACCOUNT, BALANCES, decode_transactions
+from logfold.plans.transactions.repair import run_transaction_repair
 from logfold.plans.upkeep.compaction import run_compaction
-from logfold.sources.logs import open_output
+from logfold.sources.logs import open_log, open_output
 from logfold.sources.workspace import new_locations
 
 _LOG = "bank_transactions"
@@ -31,6 +33,21 @@ def compacted_balance_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.read_balance_updates(spark, target)
 
 
+def transaction_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Book the transactions, then those that can be repaired, and give each account's figures."""
+    updates, quarantine, state, output, unrepairable = new_locations(
+        spark, "updates", "quarantine", "state", "repaired", "unrepairable"
+    )
+    source, balances = table_path(data_dir, _LOG), streams.balances_of(state)
+    streams.start_bank_balance(spark, source, updates, quarantine, state).awaitTermination()
+    run_transaction_repair(spark, quarantine, balances, output, unrepairable)
+
+    measures = {"repaired_count": count(), "repaired_amount": total(F.col("amount"))}
+    repaired = decode_transactions(open_log(spark, output).read()).accepted
+    repairs = totals(repaired, ACCOUNT, measures)
+    return BALANCES.at(spark, balances).read().join(repairs, ACCOUNT, "left").fillna(0, [*measures])
+
+
 def stream_balance_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the transactions into a stored table of balances."""
     table, state = new_locations(spark, "balances", "state")

@@ -84,3 +84,20 @@ WITH profiles AS (
 SELECT log_offset, account, amount, usual_amount, spread, (amount - usual_amount) / spread AS score
 FROM {ACCEPTED} JOIN profiles USING (account)
 WHERE record_time >= {TRAINING_END} AND abs(score) > 3"""
+
+REPAIRED_BALANCES = f"""
+WITH renamed AS (
+    SELECT record_key AS account, reason IS NOT NULL AS is_repaired,
+        if(json_exists(doc, '$.amount'), {AMOUNT}, {AMOUNT.replace("amount", "Amount")}) AS amount,
+        if(json_exists(doc, '$.time'), doc->>'time', doc->>'timestamp') AS stated,
+        if(regexp_full_match(stated, '{_INSTANT}'), stated, stated || 'Z') AS zoned
+    FROM {_JUDGED}
+    WHERE account IS NOT NULL AND (json_exists(doc, '$.amount') OR json_exists(doc, '$.Amount'))),
+timed AS (
+    SELECT *, epoch_us(try_cast(zoned AS TIMESTAMPTZ)) AS micros
+    FROM renamed WHERE regexp_full_match(zoned, '{_INSTANT}'))
+SELECT account, count(*) AS txn_count, sum(amount)::BIGINT AS balance,
+    make_timestamp(greatest(max(micros), 0) // 1000 * 1000) AS latest_time,
+    count(*) FILTER (is_repaired) AS repaired_count,
+    sum(if(is_repaired, amount, 0))::BIGINT AS repaired_amount
+FROM timed WHERE micros IS NOT NULL GROUP BY account"""

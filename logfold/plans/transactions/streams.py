@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logfold.functions.instants import utc_hour
+from logfold.functions.numbers import narrow
 from logfold.operators.aggregates import count, greatest, total, totals
 from logfold.operators.records import transform_records
 from logfold.operators.sketches import FrequentItems
@@ -21,8 +22,9 @@ from logfold.plans.transactions.records import (
 from logfold.sources.logs import open_log, open_output, open_quarantine
 from logfold.sources.pace import CATCH_UP, Pace
 from logfold.sources.tables import StoredTable, TableSpec
+from logfold.streaming.ordering import start_in_offset_order
 from logfold.streaming.runner import Batch, read_aggregate, start, start_aggregate
-from logfold.streaming.screening import start_screened
+from logfold.streaming.screening import screened
 from logfold.streaming.state import merge_running
 
 HOURLY_TOTALS = TableSpec(
@@ -40,21 +42,24 @@ def start_bank_balance(
     quarantine: str,
     state: str,
     pace: Pace = CATCH_UP,
+    name: str | None = None,
 ) -> StreamingQuery:
     """Publish an account's count, balance and latest time after each of its transactions.
 
-    An update is JSON keyed by account, and has the position and time of its transaction.
+    An update is JSON keyed by account, and has the position and time of its transaction. Other
+    sessions can query the current balances by `name`, if one is given.
     """
     log = open_output(spark, output)
     rejects = open_quarantine(spark, quarantine)
-    balances = _balances_in(spark, state)
+    balances = _balances_in(spark, state).served_as(name)
 
-    def fold(transactions: DataFrame, label: str) -> None:
-        after = merge_running(balances, transactions, ACCOUNT_ORDER, balance_measures(), label)
-        log.append(transform_records(after, key=F.col("account"), value=balance_json()), label)
+    def fold(batch: Batch) -> None:
+        label, measures = batch.label, balance_measures()
+        with screened([decode_transactions(batch.rows)], rejects, label) as [booked]:
+            after = merge_running(balances, booked, ACCOUNT_ORDER, measures, label, batch.most_rows)
+            log.append(transform_records(after, key=F.col("account"), value=balance_json()), label)
 
-    decoded = decode_transactions(open_log(spark, source).stream(pace))
-    return start_screened([decoded], rejects, state, pace, fold)
+    return start_in_offset_order(open_log(spark, source), state, pace, fold)
 
 
 def read_balance_updates(spark: SparkSession, output: str) -> DataFrame:
@@ -63,6 +68,11 @@ def read_balance_updates(spark: SparkSession, output: str) -> DataFrame:
     return updates.selectExpr("log_offset", "record_key AS account", "record_value AS payload")
 
 
+def balances_of(state: str) -> str:
+    """Where, in the state folder of `start_bank_balance`, its table of balances lies."""
+    return f"{state}/balances"
+
+
 def current_balances(spark: SparkSession, state: str) -> DataFrame:
     """The balances that a running or stopped `start_bank_balance` holds."""
     return _balances_in(spark, state).read()
@@ -79,8 +89,9 @@ def start_balance_table(
 
 def saved_balances(spark: SparkSession, state: str) -> DataFrame:
     """The balances in the state store of `start_balance_table`, read without its input."""
-    buffers = "txn_count bigint, balance bigint, no_amounts boolean, latest_time timestamp_ltz"
-    return read_aggregate(spark, state, "account string", buffers).drop("no_amounts")
+    buffers = "txn_count bigint, balance decimal(38,0), is_empty boolean, latest_time timestamp_ltz"
+    held = read_aggregate(spark, state, "account string", buffers)
+    return held.withColumn("balance", narrow(F.col("balance"))).drop("is_empty")
 
 
 def start_hourly_totals(
@@ -130,7 +141,7 @@ def _start_upserting(rows: DataFrame, table: StoredTable, state: str, pace: Pace
 
 
 def _balances_in(spark: SparkSession, state: str) -> StoredTable:
-    return BALANCES.at(spark, f"{state}/balances")
+    return BALANCES.at(spark, balances_of(state))
 
 
 def _summary_in(spark: SparkSession, state: str) -> tuple[StoredTable, StoredTable]:

@@ -1,16 +1,23 @@
 """The user jobs, run on a dataset's `user_updates` and `user_purchases`."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from logfold.functions.binary import decode_long
+from logfold.functions.instants import utc_week
 from logfold.operators.changelog import live
 from logfold.plans.colours.choices import valid_choices
 from logfold.plans.dataset import SNAPSHOT_TIME, read_log, table_path
 from logfold.plans.markets.records import decode_markets
-from logfold.plans.users import batch, streams
+from logfold.plans.users import batch, sessions, streams
 from logfold.plans.users.records import PROFILE, USER, decode_users
+from logfold.sources.envelope import NUMBER_LOG
+from logfold.sources.logs import open_log
 from logfold.sources.workspace import new_locations
 from logfold.streaming.publishing import last_counts
-from logfold.streaming.replay import split_by_period
+from logfold.streaming.replay import replay, split_by_period
 
 _USERS = "user_updates"
 _PURCHASES = "user_purchases"
@@ -24,6 +31,38 @@ def purchase_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.read_enriched(spark, inner, left)
 
 
+def stream_purchase_user_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let both logs arrive week by week, and give each purchase with the user known by then."""
+    locations = new_locations(spark, "purchases", "users", "inner", "left", "state")
+    purchases, users, inner, left, _ = locations
+    inboxes = {purchases: _purchases(spark, data_dir), users: read_log(spark, data_dir, _USERS)}
+    replay(inboxes, lambda pace: streams.start_purchase_user_refresh(spark, *locations, pace))
+    return streams.read_enriched(spark, inner, left)
+
+
+def stream_purchase_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the purchases into a stored table of each user's shopping sessions."""
+    table, state = new_locations(spark, "sessions", "state")
+    source = table_path(data_dir, _PURCHASES)
+    sessions.start_purchase_sessions(spark, source, table, state).awaitTermination()
+    return sessions.read_sessions(spark, table)
+
+
+def key_partitioned_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed the city counts a week at a time, and give each change with its place in the log."""
+    inbox, output, state = new_locations(spark, "users", "counts", "state")
+    job = partial(streams.start_users_per_city, spark, inbox, output, state, only_changes=True)
+    replay({inbox: read_log(spark, data_dir, _USERS)}, job)
+    changes = open_log(spark, output, NUMBER_LOG).read(spread=False)
+    return changes.select(
+        utc_week(F.col("record_time")).alias("week_start"),
+        F.col("record_key").alias("city"),
+        decode_long(F.col("record_value")).alias("user_count"),
+        F.col("log_partition").alias("out_partition"),
+        F.col("log_offset").alias("out_offset"),
+    )
+
+
 def stream_users_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the updates into user counts per city, and give the last published."""
     output, state = new_locations(spark, "counts", "state")

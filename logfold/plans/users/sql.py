@@ -5,8 +5,11 @@ from logfold.plans.markets.sql import ENTRY_MEMBERS
 from logfold.plans.sql_parts import (
     AMOUNT,
     LAST_TIMED,
+    LAST_WRITTEN,
     SNAPSHOT_TIME,
     current,
+    first_per,
+    log,
     objects,
     timeline,
     updates,
@@ -71,3 +74,44 @@ WHERE city IS NOT NULL GROUP BY ALL"""
 COLOUR_SPEND = f"""
 SELECT coalesce(c.colour, 'none') AS colour, {_SPEND}
 FROM {_AMOUNTS} LEFT JOIN ({USER_COLOURS}) c USING (user_key) GROUP BY ALL"""
+
+_WEEK = "date_trunc('week', record_time)::DATE"
+
+
+def _users_after(weeks_of: str) -> str:
+    """The live users after each week in which a log has records."""
+    known = f"""(FROM (SELECT DISTINCT {_WEEK} AS week_start FROM {log(weeks_of)})
+        JOIN {updates(_UPDATES)} ON record_time < week_start + 7)"""
+    last = first_per("week_start, record_key", LAST_WRITTEN, known)
+    return f"(FROM {last} WHERE doc IS NOT NULL)"
+
+
+PURCHASES_ON_WEEKLY_ARRIVAL = f"""
+WITH joined AS (
+    SELECT p.log_partition, p.log_offset, record_key AS user_key, p.record_value AS purchase_value,
+        u.record_value AS user_value
+    FROM (SELECT *, {_WEEK} AS week_start FROM {log("user_purchases")}) p
+    LEFT JOIN {_users_after("user_purchases")} u USING (week_start, record_key)
+    WHERE p.record_value IS NOT NULL)
+SELECT 'left' AS join_kind, * FROM joined
+UNION ALL SELECT 'inner', * FROM joined WHERE user_value IS NOT NULL"""
+
+WEEKLY_CITY_CHANGES = f"""
+WITH weeks AS (SELECT DISTINCT {_WEEK} AS week_start FROM {log(_UPDATES)}),
+residents AS (SELECT week_start, doc->>'city' AS city, record_key FROM {_users_after(_UPDATES)})
+SELECT week_start, city, count(record_key) AS user_count
+FROM (FROM weeks, (SELECT DISTINCT city FROM residents WHERE city IS NOT NULL))
+LEFT JOIN residents USING (week_start, city) GROUP BY week_start, city
+QUALIFY user_count <> lag(user_count, 1, 0) OVER (PARTITION BY city ORDER BY week_start)"""
+
+PURCHASE_SESSIONS = f"""
+WITH marked AS (
+    SELECT *, record_time > INTERVAL 30 MINUTE
+        + lag(record_time) OVER (PARTITION BY user_key ORDER BY record_time) AS opens
+    FROM {_AMOUNTS}),
+numbered AS (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_key ORDER BY record_time) AS number
+    FROM marked)
+SELECT user_key, min(record_time) AS session_start, max(record_time) AS session_end,
+    count(*) AS purchase_count, sum(amount)::BIGINT AS spend
+FROM numbered GROUP BY user_key, number"""

@@ -5,23 +5,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logfold.functions.binary import encode_long
-from logfold.operators.aggregates import count
+from logfold.operators.aggregates import count, totals
 from logfold.operators.changelog import current_table
 from logfold.operators.decoding import decode_changelog
-from logfold.operators.joins import Lookup
 from logfold.plans.users.records import USER, decode_users
-from logfold.sources.envelope import LOG_ORDER, NUMBER_LOG, POSITION, TEXT_LOG
-from logfold.sources.logs import open_log, open_output
+from logfold.sources.envelope import LOG_ORDER, NUMBER_LOG, POSITION, STAMP, STAMP_SCHEMA, TEXT_LOG
+from logfold.sources.logs import Log, open_log, open_output
 from logfold.sources.pace import CATCH_UP, Pace
 from logfold.sources.tables import TableSpec
 from logfold.sources.workspace import cached
-from logfold.streaming.publishing import publish_changes
-from logfold.streaming.runner import Batch, start
-from logfold.streaming.state import changed_rows, merge_latest, merge_totals, signed_rows
+from logfold.streaming.publishing import PARTITIONS, Changelog
+from logfold.streaming.runner import Batch, rows_of, start, together
+from logfold.streaming.state import (
+    changed_rows,
+    extent_of,
+    live_lookup,
+    merge_latest,
+    merge_totals,
+    saved_lookup,
+    signed_rows,
+)
 
 # A purchase's record as it came, with its buyer's value beside it.
 ENRICHED_PURCHASES = f"{TEXT_LOG}, user_value string"
 
+_BUYERS = TableSpec(
+    f"record_key string, {STAMP_SCHEMA}, is_delete boolean, user_value string",
+    key=["record_key"],
+    order=LOG_ORDER,
+)
 _RESIDENCES = TableSpec(
     "user_key string, log_partition int, log_offset bigint, city string", USER, LOG_ORDER
 )
@@ -41,26 +53,49 @@ def start_purchase_user(
 
     All purchases go to `left_output`, and those of a known user to `inner_output` as well.
     """
-    matched = open_output(spark, inner_output, ENRICHED_PURCHASES)
-    everything = open_output(spark, left_output, ENRICHED_PURCHASES)
+    outputs = [open_output(spark, each, ENRICHED_PURCHASES) for each in (inner_output, left_output)]
     changelog = open_log(spark, users).read()
-    updates = decode_changelog(changelog, "users", "record_key", members={}, value="user_value")
-    table = current_table(updates.accepted, ["record_key"]).select("record_key", "user_value")
-    buyers = Lookup(table, "record_key")
+    table = current_table(_user_values(changelog), ["record_key"]).drop(*STAMP)
+    buyers = saved_lookup(table, "record_key", f"{state}/users", extent_of(changelog))
 
     def enrich(batch: Batch) -> None:
         # The first batch is the backlog, which names most users anyway.
         named = buyers.narrowed_to(batch.rows) if batch.number else buyers
-        with cached(named.join_with_copies(batch.rows, "left")) as joined:
-            everything.append(joined, batch.label)
-            matched.append(joined.where(F.isnotnull("user_value")), batch.label)
+        _publish_both(named.join_with_copies(batch.rows, "left"), *outputs, batch.label)
 
     with_value = open_log(spark, purchases).stream(pace).where(F.isnotnull("record_value"))
     return start(with_value, state, pace, enrich)
 
 
+def start_purchase_user_refresh(
+    spark: SparkSession,
+    purchases: str,
+    users: str,
+    inner_output: str,
+    left_output: str,
+    state: str,
+    pace: Pace = CATCH_UP,
+) -> StreamingQuery:
+    """Publish purchases with their buyer's data, applying a batch's user updates first.
+
+    All purchases go to `left_output`, and those of a known user to `inner_output` as well.
+    """
+    outputs = [open_output(spark, each, ENRICHED_PURCHASES) for each in (inner_output, left_output)]
+    known = _BUYERS.at(spark, f"{state}/users")
+
+    def enrich(batch: Batch) -> None:
+        with cached(batch.rows):
+            merge_latest(known, _user_values(rows_of(batch.rows, 1)), batch.label)
+            bought = rows_of(batch.rows, 0).where(F.isnotnull("record_value"))
+            joined = live_lookup(known, bought).join_with_copies(bought, "left")
+            _publish_both(joined, *outputs, batch.label)
+
+    both = together([open_log(spark, each).stream(pace) for each in (purchases, users)])
+    return start(both, state, pace, enrich)
+
+
 def read_enriched(spark: SparkSession, inner_output: str, left_output: str) -> DataFrame:
-    """Every purchase in the two logs of `start_purchase_user`, told apart by `join_kind`."""
+    """Every purchase in the two logs of either purchase job, told apart by `join_kind`."""
 
     def published(kind: str, location: str) -> DataFrame:
         records = open_log(spark, location, ENRICHED_PURCHASES).read(spread=False)
@@ -76,23 +111,47 @@ def read_enriched(spark: SparkSession, inner_output: str, left_output: str) -> D
 
 
 def start_users_per_city(
-    spark: SparkSession, source: str, output: str, state: str, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: str,
+    output: str,
+    state: str,
+    pace: Pace = CATCH_UP,
+    partitions: int = PARTITIONS,
+    only_changes: bool = False,
 ) -> StreamingQuery:
     """Publish the user counts per city that each batch changes. Updates may come in any order.
 
-    A city is published from the first update that names it, at 0 if that never took effect.
+    A count bears the time of its batch's latest update. Unless `only_changes`, a city is published
+    from the first update that names it, at 0 if that never took effect.
     """
-    log = open_output(spark, output, NUMBER_LOG)
+    log = Changelog(open_output(spark, output, NUMBER_LOG), partitions)
     residences = _RESIDENCES.at(spark, f"{state}/residences")
     cities = _CITY_COUNTS.at(spark, f"{state}/cities")
+    net = count(F.col("delta"))
 
     def recount(batch: Batch) -> None:
-        with cached(decode_users(batch.rows).accepted.select(*residences.columns)) as updates:
+        decoded = decode_users(batch.rows).accepted.select(*residences.columns, "record_time")
+        with cached(decoded) as updates:
             merge_latest(residences, updates, batch.label)
-            named = updates.withColumn("delta", F.lit(0))
-            deltas = signed_rows(residences, batch.label).union(named).where(F.isnotnull("city"))
-            merge_totals(cities, deltas, {"user_count": count(F.col("delta"))}, batch.label)
-        changed = changed_rows(cities, batch.label)
-        publish_changes(log, changed, batch, F.col("city"), encode_long(F.col("user_count")))
+            deltas = signed_rows(residences, batch.label).select("city", "delta")
+            if only_changes:
+                deltas = totals(deltas, ["city"], {"delta": net}).where("delta <> 0")
+            else:
+                deltas = deltas.union(updates.select("city", F.lit(0)))
+            merge_totals(cities, deltas.dropna(), {"user_count": net}, batch.label)
+            [latest] = updates.agg(F.max(F.unix_micros("record_time"))).first()
+        value = encode_long(F.col("user_count"))
+        time = F.timestamp_micros(F.lit(latest).cast("bigint"))
+        log.publish(changed_rows(cities, batch.label), batch.label, F.col("city"), value, time)
 
     return start(open_log(spark, source).stream(pace), state, pace, recount)
+
+
+def _user_values(changelog: DataFrame) -> DataFrame:
+    return decode_changelog(changelog, "users", "record_key", {}, value="user_value").accepted
+
+
+def _publish_both(joined: DataFrame, matched: Log, everything: Log, label: str) -> None:
+    """Take the matched purchases from those as stored, so the logs agree even across a crash."""
+    stored = everything.append_and_read(joined, label)
+    matched.append(stored.where(F.isnotnull("user_value")), label)

@@ -11,20 +11,25 @@ from logfold.sources.envelope import NUMBER_LOG
 from logfold.sources.logs import open_log, open_output
 from logfold.sources.pace import CATCH_UP, Pace
 from logfold.sources.tables import TableSpec
-from logfold.streaming.publishing import publish_changes
+from logfold.streaming.publishing import PARTITIONS, Changelog
 from logfold.streaming.runner import Batch, read_aggregate, start_aggregate
 
 LEADERBOARD = TableSpec("word_rank int, word string, word_count bigint")
 
 
 def start_word_count(
-    spark: SparkSession, source: str, output: str, state: str, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: str,
+    output: str,
+    state: str,
+    pace: Pace = CATCH_UP,
+    partitions: int = PARTITIONS,
 ) -> StreamingQuery:
     """Count the tokens of a log of lines, and publish the counts that each batch changes.
 
     An update has the word as key, the count as 8 bytes, and the time of the word's latest line.
     """
-    log = open_output(spark, output, NUMBER_LOG)
+    log = Changelog(open_output(spark, output, NUMBER_LOG), partitions)
     counts = (
         flat_map(open_log(spark, source).stream(pace), tokens, "word")
         .groupBy("word")
@@ -33,7 +38,7 @@ def start_word_count(
 
     def publish(batch: Batch) -> None:
         count = encode_long(F.col("word_count"))
-        publish_changes(log, batch.rows, batch, F.col("word"), count, F.col("last_seen"))
+        log.publish(batch.rows, batch.label, F.col("word"), count, F.col("last_seen"))
 
     return start_aggregate(counts, state, pace, publish)
 

@@ -24,7 +24,7 @@ HOT_KEY_ROWS = Setting("spark.logfold.hotKeyRows", 100_000)
 # A lookup table is broadcast only if its measured, uncompressed size is below this.
 BROADCAST_BYTES = Setting("spark.logfold.broadcastBytes", 32 << 20)
 
-# A stored table is rewritten as one snapshot once it has this many change sets to merge on read.
+# Once a stored table has more parts than this to merge on read, those of like size are merged.
 MAX_CHANGE_SETS = Setting("spark.logfold.maxChangeSets", 8)
 
 # Once contraction has left a graph at most this many edges, one task finishes it.

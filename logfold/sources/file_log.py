@@ -1,6 +1,7 @@
 """A log kept as Parquet or JSON-lines files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logfold.sources.envelope import POSITION
@@ -32,8 +33,19 @@ class FileLog:
 
     def read(self, spread: bool = True) -> DataFrame:
         """All records. Turn `spread` off if nothing costly, such as parsing, is done to them."""
-        reader = self._spark.read.schema(self._schema).format(self._format)
-        return self._records(reader.option("mode", "FAILFAST").load(self._folder.path), spread)
+        scan = self._load(self._folder.path)
+        for name in self._folder.unfinished():
+            scan = scan.where(~F.col("_metadata.file_path").contains(f"/{name}/"))
+        return self._records(scan, spread)
+
+    def labels(self) -> list[str]:
+        """The labels of the appends."""
+        whole = sorted(set(self._folder.names()) - self._folder.unfinished())
+        return [name.partition("=")[2] for name in whole if name.startswith(f"{BATCH}=")]
+
+    def appended(self, label: str) -> DataFrame:
+        """The records of one append."""
+        return self._records(self._load(self._folder.child(f"{BATCH}={label}")), spread=False)
 
     def stream(self, pace: Pace = CATCH_UP, spread: bool = True) -> DataFrame:
         """The records as a stream, from the earliest."""
@@ -41,6 +53,8 @@ class FileLog:
         reader = reader.format(self._format).options(mode="FAILFAST", maxFileAge=_ANY_AGE)
         if pace.max_files:
             reader = reader.option("maxFilesPerTrigger", pace.max_files)
+        elif pace.max_bytes:
+            reader = reader.option("maxBytesPerTrigger", pace.max_bytes)
         path = self._folder.path
         if self._folder.is_file():
             # Spark streams folders and patterns only, so name the file by a pattern.
@@ -48,11 +62,21 @@ class FileLog:
             path = f"{parent}{separator}{{{name}}}"
         return self._records(reader.load(path), spread and not pace.keeps_running)
 
-    def append(self, records: DataFrame, label: str) -> None:
-        """Add records all at once, unless an append with this label has already happened."""
-        name = f"{BATCH}={label}"
-        if not self._folder.contains(name):
-            self._folder.publish(name, records.select(*self._columns), file_format=self._format)
+    def append(self, records: DataFrame, label: str, by_partition: bool = False) -> None:
+        """Add records all at once, unless an append with this label has already happened.
+
+        `by_partition` gives each partition a folder, and must be the same for all of a log.
+        """
+        name, folders = f"{BATCH}={label}", ["log_partition"] if by_partition else []
+        if not self._folder.recover(name):
+            self._folder.publish(name, records.select(*self._columns), folders, self._format)
+
+    def append_and_read(
+        self, records: DataFrame, label: str, by_partition: bool = False
+    ) -> DataFrame:
+        """`append`, and return the records as stored: in a repeat, those of the first attempt."""
+        self.append(records, label, by_partition)
+        return self.appended(label)
 
     def write(self, records: DataFrame) -> None:
         """Write a whole log to an unused path: a folder per partition, each file in offset order.
@@ -62,6 +86,9 @@ class FileLog:
         ordered = records.select(*self._columns).sortWithinPartitions(*POSITION)
         write_files(ordered, self._folder.path, ["log_partition"], self._format)
 
+    def _load(self, path: str) -> DataFrame:
+        return self._spark.read.load(path, self._format, self._schema, mode="FAILFAST")
+
     def _records(self, scan: DataFrame, spread: bool) -> DataFrame:
         if spread and self._format == "parquet":
             scan = spread_scan(scan, self._folder)

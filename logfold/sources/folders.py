@@ -1,7 +1,9 @@
 """Folders on any file system that Spark can reach, and all-or-nothing writes into them."""
 
+import json
 from collections.abc import Iterator, Sequence
 from contextlib import closing
+from typing import Any
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass
@@ -12,17 +14,22 @@ from logfold.settings import unless_set
 # Spark's readers skip names that start with these.
 _HIDDEN = ("_", ".")
 _STAGING = "_staging"
+_COMMITS = "_commits"
 
 # Spark's default, INT96, is slower to write and has no statistics for a time filter to use.
 _STANDARD_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 def write_files(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    file_format: str = "parquet",
+    **options: Any,
 ) -> None:
     """Write `rows` to a path that must not exist yet."""
     with unless_set(rows.sparkSession, _STANDARD_TIMESTAMPS):
-        rows.write.format(file_format).partitionBy(*partition_by).save(path)
+        rows.write.format(file_format).partitionBy(*partition_by).options(**options).save(path)
 
 
 class Folder:
@@ -48,12 +55,31 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._files.exists(self._to_path(self.child(name)))
 
-    def names(self) -> list[str]:
+    def size(self, name: str) -> int:
+        """The bytes of all files below an entry."""
+        return self._files.getContentSummary(self._to_path(self.child(name))).getLength()
+
+    def read_note(self, name: str) -> Any:
+        """The value that `write_note` saved under a name, or None."""
+        if not self.contains(name):
+            return None
+        with closing(self._files.open(self._to_path(self.child(name)))) as file:
+            return json.loads(file.readAllBytes())
+
+    def write_note(self, name: str, value: Any) -> Any:
+        """Save a small value as a new JSON file, which appears whole, and return the value."""
+        draft = f"{name}.{uuid4().hex}"
+        with closing(self._files.create(self._to_path(self.child(draft)), False)) as file:
+            file.write(json.dumps(value).encode())
+        self._rename(draft, name)
+        return value
+
+    def names(self, within: str = ".") -> list[str]:
         """The sorted names of the visible entries; none if the folder does not exist."""
-        if not self._files.exists(self._root):
+        if not self.contains(within):
             return []
         # Joined in the JVM, because fetching thousands of entries one by one takes seconds.
-        entries = self._files.listStatus(self._root)
+        entries = self._files.listStatus(self._to_path(self.child(within)))
         paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         lines = self._class("scala.Predef").genericWrapArray(paths).mkString("\n")
         names = (line.rpartition("/")[2] for line in lines.splitlines())
@@ -83,19 +109,48 @@ class Folder:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
+        **options: Any,
     ) -> None:
-        """Write `rows` as the new subfolder `name`, which appears whole or not at all."""
-        staged = f"{_STAGING}/{uuid4().hex}"
-        write_files(rows, self.child(staged), partition_by, file_format)
+        """Write `rows` as the new subfolder `name`, which counts only once it is whole."""
+        staged = f"{_STAGING}/{uuid4().hex}-{name}"
+        write_files(rows, self.child(staged), partition_by, file_format, **options)
         self.reveal(staged, name)
 
     def reveal(self, hidden: str, name: str) -> None:
-        """Give a finished subfolder its public name.
+        """Commit a finished subfolder, and give it its public name.
 
-        Like Spark's streaming checkpoints, this relies on the file system's atomic rename.
+        An object store renames a folder file by file, and may be stopped halfway. The commit is
+        therefore a note of where the files lie, from which `recover` can move the rest.
         """
-        source, target = self.child(hidden), self.child(name)
-        if self.contains(name):
+        self.write_note(f"{_COMMITS}/{name}", hidden)
+        self._rename(hidden, name)
+
+    def recover(self, name: str) -> bool:
+        """Whether a subfolder has been committed. If so, it is whole when this returns."""
+        for source, target in list(self._stranded(name)):
+            self._files.mkdirs(self._to_path(self.child(target)).getParent())
+            self._rename(source, target)
+        return self.contains(name)
+
+    def unfinished(self) -> set[str]:
+        """The committed subfolders that still lack files, for readers to skip."""
+        staged = {entry.partition("-")[2] for entry in self.names(_STAGING)}
+        return {name for name in staged if name and any(self._stranded(name))}
+
+    def _stranded(self, name: str) -> Iterator[tuple[str, str]]:
+        """Where each file of a commit that has not arrived lies, and where it belongs."""
+        hidden = self.read_note(f"{_COMMITS}/{name}")
+        if not hidden or not self.contains(hidden):
+            return
+        files = self._files.listFiles(self._to_path(self.child(hidden)), True)
+        while files.hasNext():
+            file = files.next().getPath().toString().rpartition(f"/{hidden}/")[2]
+            if not self.contains(f"{name}/{file}"):
+                yield f"{hidden}/{file}", f"{name}/{file}"
+
+    def _rename(self, old: str, new: str) -> None:
+        source, target = self.child(old), self.child(new)
+        if self.contains(new):
             raise FileExistsError(f"Another writer has published {target}")
         if not self._files.rename(self._to_path(source), self._to_path(target)):
             raise OSError(f"Could not rename {source} to {target}")

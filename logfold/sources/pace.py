@@ -1,7 +1,7 @@
 """How fast a streaming job takes its input."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -9,20 +9,27 @@ class Pace:
     """When batches start and how large they get. The default takes what is there, then stops.
 
     every: keep running, starting a batch at this interval, such as "10 seconds".
-    max_files: files per batch from a file log, oldest first. Jobs order the records within a batch,
-        so for one that depends on order, set this only if older files hold earlier records.
-    max_records: records per batch from a broker topic.
+    max_files, max_bytes: the files, or else their bytes, per batch from a file log, oldest first.
+        Files may interleave, so jobs that depend on order go by `max_records` instead.
+    max_records: about how many records make a batch of such a job, or from a broker topic.
+    accept_disorder: let such a job apply records that arrive after later ones, rather than fail.
     after_batch: called when a batch has been written, before the job looks for more input.
     """
 
     every: str | None = None
     max_files: int | None = None
-    max_records: int | None = None
+    max_bytes: int | None = 64 << 30
+    max_records: int = 1_000_000_000
+    accept_disorder: bool = False
     after_batch: Callable[[], None] | None = None
 
     @property
     def keeps_running(self) -> bool:
         return self.every is not None
 
+    def with_all_files(self) -> "Pace":
+        """This pace, taking all the files that have arrived together."""
+        return replace(self, max_files=None, max_bytes=None)
+
 
 CATCH_UP = Pace()

@@ -14,10 +14,18 @@ from logfold.settings import MAX_CHANGE_SETS
 from logfold.sources.envelope import TEXT_LOG, quarantine_of
 from logfold.sources.folders import Folder
 
+# A snapshot replaces all earlier versions, and `since<n>` those from the n-th on.
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+_SINCE = "since"
+_VERSION_NAME = re.compile(rf"(\d+)-({_SNAPSHOT}|{_CHANGES}|{_SINCE}\d+)-(.+)")
+
 _NUMBER = "_version"
-_VERSION_NAME = re.compile(rf"(\d+)-({_SNAPSHOT}|{_CHANGES})-(.+)")
+_PLACE = "_place"
+
+# Files are sorted by place, so Parquet's page index lets a lookup read one short page per key.
+_SHORT_PAGES = {"parquet.page.row.count.limit": 1024}
+_MOST_PLACES_SOUGHT = 1024
 
 
 class _Version(NamedTuple):
@@ -29,6 +37,11 @@ class _Version(NamedTuple):
     def name(self) -> str:
         return f"{self.number:010d}-{self.kind}-{self.label}"
 
+    @property
+    def replaces_from(self) -> int:
+        plain = {_SNAPSHOT: 0, _CHANGES: self.number}
+        return plain[self.kind] if self.kind in plain else int(self.kind.removeprefix(_SINCE))
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -38,12 +51,16 @@ class TableSpec:
     order: of a key's rows the greatest by these holds, whenever it was written. Without an order,
         the last written holds.
     partition_by: the columns that divide the files of a table without a key.
+    found_by: the part of the key by which rows are looked up, if not all of it.
+    place: SQL for a number, from those columns, that rows sought together share; else their hash.
     """
 
     schema: str
     key: Sequence[str] = ()
     order: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    found_by: Sequence[str] = ()
+    place: str | None = None
 
     def __post_init__(self) -> None:
         if self.key and self.partition_by:
@@ -69,28 +86,50 @@ class StoredTable:
         self.key = list(spec.key)
         self.order = list(spec.order)
         self.columns = self._schema.names
+        self._found_by = list(spec.found_by or spec.key)
+        self._place = spec.place or f"xxhash64({_quoted(self._found_by)})"
+        self._listed: list[_Version] = []
+        self._served_as: str | None = None
 
     def labels(self) -> list[str]:
         """The labels of the writes, oldest first."""
         return list(dict.fromkeys(version.label for version in self._versions()))
 
     def read(self, before: str | None = None) -> DataFrame:
-        """All rows. Later writes do not change what the returned frame holds."""
-        return self._merge(self._needed(before))
+        """All rows. Later writes do not change what the returned frame holds.
 
-    def lookup(self, keys: DataFrame, before: str | None = None) -> DataFrame:
-        """The rows whose key occurs in `keys`."""
-        return self._merge(self._needed(before), keys.select(*self.key).distinct())
+        Only the keys of the change sets are merged, so a small one shuffles none of the snapshot.
+        """
+        versions = self._needed(before)
+        rows = self._scan(versions[:1])
+        if len(versions) > 1:
+            changes = self._scan(versions[1:])
+            keys = changes.select(*(F.col(name).alias(f"_of_{name}") for name in self.key))
+            same_key = [F.equal_null(name, f"_of_{name}") for name in self.key]
+            if self.order:
+                changes = changes.union(rows.join(keys, same_key, "left_semi"))
+            untouched = rows.join(keys, same_key, "left_anti").select(*self.columns)
+            rows = untouched.union(self._holding(changes))
+        return rows.select(*self.columns)
 
-    def unmerged(self, before: str | None = None) -> DataFrame:
-        """All rows and some that they replaced: a scan without a shuffle, to search for keys in."""
-        return self._scan(self._needed(before)).select(*self.columns)
+    def lookup(self, keys: DataFrame, before: str | None = None) -> DataFrame:
+        """The rows that `keys` name. For a few, only the pages that may hold them are read."""
+        versions = self._needed(before)
+        rows = self._scan(versions)
+        if versions:
+            typed = (F.col(name).cast(self._schema[name].dataType) for name in self._found_by)
+            sought = keys.select(*typed).distinct()
+            places = sought.selectExpr(self._place).distinct().take(_MOST_PLACES_SOUGHT + 1)
+            if len(places) <= _MOST_PLACES_SOUGHT:
+                rows = rows.where(" OR ".join(f"{_PLACE} = {p}L" for [p] in places) or "false")
+            rows = rows.join(sought, self._found_by, "left_semi")
+        return self._holding(rows) if len(versions) > 1 else rows.select(*self.columns)
 
     def written(self, label: str) -> DataFrame:
         """The rows that one write brought."""
         for version in self._versions():
             if version.label == label:
-                return self._merge([version])
+                return self._scan([version]).select(*self.columns)
         raise KeyError(f"{self._folder.path} has no write labelled {label}")
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
@@ -102,34 +141,55 @@ class StoredTable:
         if not self.key:
             raise ValueError("Only a table with a key takes upserts")
         self._add(_CHANGES, rows, label)
-        if len(self._needed()) > MAX_CHANGE_SETS.get(self._spark):
-            self._add(_SNAPSHOT, self.read(), self.labels()[-1])
+        if len(needed := self._needed()) > MAX_CHANGE_SETS.get(self._spark):
+            self._merge_newest(needed)
+
+    def served_as(self, name: str | None) -> "StoredTable":
+        """This table, which from now on does `publish_as(name)` after each write, if named."""
+        self._served_as = name
+        if name:
+            self.publish_as(name)
+        return self
 
     def publish_as(self, name: str) -> None:
-        """Point the catalog's view `name` at the snapshot that `replace` has just written."""
-        [snapshot] = self._needed()
-        columns = ", ".join(f"`{column}`" for column in self.columns)
-        folder = self._folder.child(snapshot.name).replace("`", "``")
-        query = f"SELECT {columns} FROM parquet.`{folder}`"
-        self._spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+        """Point the catalog's view `name` at the current rows, leaving out any `is_delete` ones."""
+        folders = (_quoted([self._folder.child(version.name)]) for version in self._needed())
+        scans = [f"SELECT * FROM parquet.{folder}" for folder in folders]
+        no_rows = f"SELECT inline(array()::array<{self._schema.simpleString()}>)"
+        rows = " UNION ALL ".join(scans) or no_rows
+        if len(scans) > 1:
+            values = _quoted([column for column in self.columns if column not in self.key])
+            holding = f"max_by(struct({values}), struct({_quoted([*self.order, _NUMBER])})) AS held"
+            per_key = f"SELECT {_quoted(self.key)}, {holding} FROM ({rows}) GROUP BY ALL"
+            rows = f"SELECT *, held.* FROM ({per_key})"
+        shown = [column for column in self.columns if column != "is_delete"]
+        is_live = "true" if shown == self.columns else "NOT is_delete"
+        query = f"SELECT {_quoted(shown)} FROM ({rows}) WHERE {is_live}"
+        # Replacing a view would drop it for a moment.
+        verb = "ALTER" if self._spark.catalog.tableExists(name) else "CREATE"
+        self._spark.sql(f"{verb} VIEW {name} AS {query}")
 
     def superseded(self) -> list[str]:
         """The folders that neither new readers nor a repeat of the last write will need."""
         versions = self._versions()
-        needed = self._needed(before=versions[-1].label) if versions else []
-        oldest = needed[0].number if needed else 0
-        return [self._folder.child(old.name) for old in versions if old.number < oldest]
+        needed = {*self._needed(), *self._needed(before=versions[-1].label)} if versions else ()
+        old = (each for each in versions if each not in needed and each.label != versions[-1].label)
+        return [self._folder.child(version.name) for version in old]
 
     def _versions(self) -> list[_Version]:
-        matches = filter(None, map(_VERSION_NAME.fullmatch, self._folder.names()))
-        return [_Version(int(match[1]), match[2], match[3]) for match in matches]
+        """The whole versions. They are listed anew only if another write has been announced."""
+        if not self._listed or self._folder.contains(_announcement(self._listed[-1].number + 1)):
+            names = sorted(set(self._folder.names()) - self._folder.unfinished())
+            matches = filter(None, map(_VERSION_NAME.fullmatch, names))
+            self._listed = [_Version(int(match[1]), match[2], match[3]) for match in matches]
+        return self._listed
 
     def _needed(self, before: str | None = None) -> list[_Version]:
         needed: list[_Version] = []
         for version in self._versions():
             if version.label == before:
                 break
-            needed = [version] if version.kind == _SNAPSHOT else [*needed, version]
+            needed = [*(old for old in needed if old.number < version.replaces_from), version]
         return needed
 
     def _scan(self, versions: list[_Version]) -> DataFrame:
@@ -137,27 +197,54 @@ class StoredTable:
             # Catalyst knows a frame to be empty only from a false filter; it then skips its joins.
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
             return self._spark.range(0).select(*nulls).where(F.lit(False))
-        numbered = StructType([*self._schema, StructField(_NUMBER, LongType())])
+        hidden = (StructField(name, LongType()) for name in (_NUMBER, _PLACE))
         folders = (self._folder.child(version.name) for version in versions)
-        return self._spark.read.schema(numbered).parquet(*folders)
-
-    def _merge(self, versions: list[_Version], keys: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(versions)
-        if versions and keys is not None:
-            rows = rows.join(keys, self.key, "left_semi")
-        if len(versions) > 1:
-            values = F.struct(*(name for name in self.columns if name not in self.key))
-            holding = F.max_by(values, F.struct(*self.order, _NUMBER)).alias("_values")
-            rows = rows.groupBy(*self.key).agg(holding).select(*self.key, "_values.*")
-        return rows.select(*self.columns)
+        return self._spark.read.schema(StructType([*self._schema, *hidden])).parquet(*folders)
+
+    def _holding(self, rows: DataFrame) -> DataFrame:
+        """Of each key's rows from several versions, the one that holds."""
+        values = F.struct(*(name for name in self.columns if name not in self.key), _NUMBER)
+        holding = F.max_by(values, F.struct(*self.order, _NUMBER)).alias("_values")
+        merged = rows.groupBy(*self.key).agg(holding).select(*self.key, "_values.*")
+        return merged.select(*self.columns)
+
+    def _merge_newest(self, versions: list[_Version]) -> None:
+        """Merge the newest versions, back to the oldest that is at most twice their size.
+
+        A large part is thus left alone until its changes are large too, however many batches that
+        takes, and the number of parts stays within the logarithm of the table's size.
+        """
+        sizes = [self._folder.size(version.name) for version in versions]
+        for index, oldest in enumerate(versions):
+            if sizes[index] <= 2 * sum(sizes[index + 1 :]):
+                rows = self._holding(self._scan(versions[index:]))
+                kind = f"{_SINCE}{oldest.number}" if index else _SNAPSHOT
+                self._add(kind, rows.repartitionByRange(F.expr(self._place)), versions[-1].label)
+                return
 
     def _add(self, kind: str, rows: DataFrame, label: str) -> None:
         versions = self._versions()
         if any(version.kind == kind and version.label == label for version in versions):
             return
         version = _Version(versions[-1].number + 1 if versions else 0, kind, label)
-        number = [F.lit(version.number).cast("bigint").alias(_NUMBER)] if self.key else []
-        self._folder.publish(version.name, rows.select(*self.columns, *number), self._partition_by)
+        stored, options = rows.select(*self.columns), {}
+        if self.key:
+            hidden = {_NUMBER: F.lit(version.number).cast("bigint"), _PLACE: F.expr(self._place)}
+            stored, options = stored.withColumns(hidden).sortWithinPartitions(_PLACE), _SHORT_PAGES
+        if versions and not self._folder.contains(_announcement(version.number)):
+            self._folder.write_note(_announcement(version.number), label)
+        if not self._folder.recover(version.name):
+            self._folder.publish(version.name, stored, self._partition_by, **options)
+        self._listed = [*versions, version]
+        self.served_as(self._served_as)
+
+
+def _announcement(number: int) -> str:
+    return f"_announced/{number}"
+
+
+def _quoted(names: Sequence[str]) -> str:
+    return ", ".join(f"`{name.replace('`', '``')}`" for name in names)
 
 
 def quarantine_table(spark: SparkSession, path: str, schema: str = TEXT_LOG) -> StoredTable:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 
 from logfold.sources.envelope import LOG_ORDER
 from logfold.sources.pace import CATCH_UP, Pace
+from logfold.sources.workspace import materialize
 
 CONNECTOR = "kafka"
 
@@ -52,9 +53,7 @@ class TopicLog:
 
     def stream(self, pace: Pace = CATCH_UP, spread: bool = True) -> DataFrame:
         """The records as a stream, from the earliest or from the job's saved positions."""
-        reader = self._spark.readStream
-        if pace.max_records:
-            reader = reader.option("maxOffsetsPerTrigger", pace.max_records)
+        reader = self._spark.readStream.option("maxOffsetsPerTrigger", pace.max_records)
         return self._load(reader, spread)
 
     def append(self, records: DataFrame, label: str) -> None:
@@ -62,6 +61,14 @@ class TopicLog:
         writer = self.to_wire(records).write.format(CONNECTOR).mode("append")
         writer.options(**self.write_options).save()
 
+    def append_and_read(
+        self, records: DataFrame, label: str, by_partition: bool = True
+    ) -> DataFrame:
+        """`append`, and return the records as they were sent. A topic is always partitioned."""
+        sent = materialize(records.select(*self._schema.names))
+        self.append(sent, label)
+        return sent
+
     def from_wire(self, messages: DataFrame) -> DataFrame:
         """The connector's rows as records of the declared schema."""
         return messages.select([_received(field).alias(field.name) for field in self._schema])

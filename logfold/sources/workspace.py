@@ -1,7 +1,7 @@
 """Keeping intermediate results in a way that survives the loss of any executor."""
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, wraps
@@ -48,12 +48,12 @@ def new_locations(spark: SparkSession, *names: str) -> list[str]:
     return [workspace.child(name) for name in names]
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` now, into a table in the shared folder, and cut their lineage.
 
     Unlike a checkpoint, the table is read column by column and gives the planner its true size.
     """
-    return _write_scratch(rows, _made_in_scope.get([]))
+    return _write_scratch(rows, _made_in_scope.get([]), partition_by)
 
 
 def materialized(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -68,11 +68,13 @@ def materialized(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
-def _write_scratch(rows: DataFrame, made: list[ScratchFolder]) -> DataFrame:
+def _write_scratch(
+    rows: DataFrame, made: list[ScratchFolder], partition_by: Sequence[str] = ()
+) -> DataFrame:
     spark = rows.sparkSession
     scratch = ScratchFolder(spark, shared_folder(spark))
     made.append(scratch)
-    write_files(rows, scratch.path)
+    write_files(rows, scratch.path, partition_by)
     return spark.read.schema(rows.schema).parquet(scratch.path)
 
 

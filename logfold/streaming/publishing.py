@@ -4,31 +4,53 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logfold.functions.binary import decode_long
+from logfold.operators.repartitioning import partition_of
 from logfold.sources.envelope import NUMBER_LOG, STAMP
 from logfold.sources.logs import Log, open_log
-from logfold.streaming.runner import Batch
+
+PARTITIONS = 2
 
 # monotonically_increasing_id counts the rows of a task in this many low bits.
 _ROW_BITS = 33
+_MOST_TASKS = 1 << 20
+
+
+class Changelog:
+    """A log of a table's changes, in which one partition holds a key's whole history in order.
+
+    It continues above the offsets that the log holds, whichever job or state wrote them.
+    """
 
+    def __init__(self, log: Log, partitions: int = PARTITIONS):
+        self._log = log
+        self._partition = partition_of(F.col("record_key"), partitions)
+        held = log.read(spread=False)
+        astray = F.count_if(F.col("log_partition") != self._partition)
+        strays, greatest = held.agg(astray, F.max("log_offset")).first()
+        if strays:
+            raise ValueError(f"The output is not partitioned by key into {partitions}")
+        self._next_offset = 0 if greatest is None else greatest + 1
+        self._by_partition = all("/log_partition=" in file for file in held.inputFiles())
 
-def publish_changes(
-    log: Log, rows: DataFrame, batch: Batch, key: Column, value: Column, time: Column | None = None
-) -> None:
-    """Append `rows` under offsets above those of all earlier batches. `time` defaults to now."""
-    row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
-    records = rows.select(
-        F.spark_partition_id().alias("log_partition"),
-        (row_in_task + (batch.number << _ROW_BITS)).alias("log_offset"),
-        (F.current_timestamp() if time is None else time).alias("record_time"),
-        key.alias("record_key"),
-        value.alias("record_value"),
-    )
-    log.append(records, batch.label)
+    def publish(
+        self, rows: DataFrame, label: str, key: Column, value: Column, time: Column | None = None
+    ) -> None:
+        """Append `rows`, at most one per key, without a shuffle. `time` defaults to now."""
+        # Tasks take turns at the offsets, so each can number its own rows.
+        turn = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
+        records = rows.select(
+            (turn * _MOST_TASKS + F.spark_partition_id() + self._next_offset).alias("log_offset"),
+            (F.current_timestamp() if time is None else time).alias("record_time"),
+            key.alias("record_key"),
+            value.alias("record_value"),
+        ).withColumn("log_partition", self._partition)
+        stored = self._log.append_and_read(records, label, self._by_partition)
+        [following] = stored.agg(F.max("log_offset") + 1).first()
+        self._next_offset = max(self._next_offset, following or 0)
 
 
 def last_published(log: Log, key: str, **values: Column) -> DataFrame:
-    """Each `key` of a log written by `publish_changes`, with `values` from its newest record."""
+    """Each `key` of a log written as a `Changelog`, with `values` from its newest record."""
     newest = (F.max_by(value, "log_offset").alias(name) for name, value in values.items())
     return log.read(spread=False).groupBy(F.col("record_key").alias(key)).agg(*newest)
 

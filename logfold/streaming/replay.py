@@ -30,25 +30,32 @@ def replay(
     inboxes: Mapping[str, DataFrame],
     start_job: Callable[[Pace], StreamingQuery],
     period: Callable[[Column], Column] = utc_week,
+    after: Callable[[str], None] | None = None,
 ) -> None:
     """Run a job that reads new inbox folders, delivering their records a period at a time.
 
     Deliveries happen between batches, so a period of all the logs together makes exactly one.
+    `after` is called with each period once the job has taken it in.
     """
     holders: dict[str, list[Folder]] = {}
     for path, records in inboxes.items():
         inbox = Folder(records.sparkSession, path)
         for name in split_by_period(records, inbox.child(_WAITING), period):
             holders.setdefault(name, []).append(inbox)
-    undelivered = iter(sorted(holders))
+    undelivered, unreported = iter(sorted(holders)), iter(sorted(holders))
 
     def deliver_next() -> None:
         if name := next(undelivered, None):
             for inbox in holders[name]:
                 inbox.reveal(f"{_WAITING}/{name}", name)
 
+    def close_period() -> None:
+        if after and (name := next(unreported, None)):
+            after(name.removeprefix(f"{BATCH}="))
+        deliver_next()
+
     deliver_next()
-    job = start_job(Pace(every="0 seconds", after_batch=deliver_next))
+    job = start_job(Pace(every="0 seconds", after_batch=close_period).with_all_files())
     try:
         job.processAllAvailable()
     finally:

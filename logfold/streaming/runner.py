@@ -1,9 +1,10 @@
 """Starting a stream whose batches can be repeated without harm."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _FEWEST_CLUSTER_PARTITIONS = 200
+_INPUT = "_input"
 
 _starting = threading.Lock()
 
@@ -33,11 +35,24 @@ class Batch:
     """A micro-batch. Repeated after a crash, it has the same rows, number and label.
 
     The label also names the stream, so a job restarted with new state can continue an old output.
+    `most_rows` is a bound on its size, if one is known.
     """
 
     rows: DataFrame
     number: int
     label: str
+    most_rows: int | None = None
+
+
+def together(inputs: Sequence[DataFrame]) -> DataFrame:
+    """Several inputs as one, so that their streams advance in step; `rows_of` parts them again."""
+    tagged = (each.withColumn(_INPUT, F.lit(number)) for number, each in enumerate(inputs))
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tagged)
+
+
+def rows_of(rows: DataFrame, number: int) -> DataFrame:
+    """The rows that came from one of the inputs of `together`, counting from 0."""
+    return rows.where(F.col(_INPUT) == number).drop(_INPUT)
 
 
 def checkpoint_of(state: str) -> str:
@@ -100,10 +115,10 @@ def read_aggregate(spark: SparkSession, state: str, key: str, buffers: str) -> D
     if not Folder(spark, f"{checkpoint}/commits").names():
         return spark.createDataFrame([], f"{key}, {buffers}")
     held = spark.read.format("statestore").load(checkpoint)
-    named = held.select(
-        F.col("key").cast(StructType.fromDDL(key)), F.col("value").cast(StructType.fromDDL(buffers))
-    )
-    return named.select("key.*", "value.*")
+    saved, expected = held.select("key.*", "value.*"), StructType.fromDDL(f"{key}, {buffers}")
+    if [field.dataType for field in saved.schema] != [field.dataType for field in expected]:
+        raise TypeError(f"{state} holds {saved.schema.simpleString()}, the state of another job")
+    return saved.toDF(*expected.names)
 
 
 def _state_partitions(spark: SparkSession) -> int:

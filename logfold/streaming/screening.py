@@ -1,19 +1,16 @@
-"""Starting a stream over decoded logs, whose rejected records go to a quarantine."""
+"""Decoding a stream's batches, whose rejected records go to a quarantine."""
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logfold.operators.decoding import Decoded
 from logfold.sources.logs import Log
 from logfold.sources.pace import Pace
 from logfold.sources.workspace import cached
-from logfold.streaming.runner import Batch, start
-
-_INPUT = "_input"
+from logfold.streaming.runner import Batch, rows_of, start, together
 
 
 def start_screened(
@@ -24,15 +21,27 @@ def start_screened(
     The inputs form one stream, so they advance together, and each record is decoded once.
     """
 
-    def accepted(rows: DataFrame, number: int) -> DataFrame:
-        own = rows.where(F.col(_INPUT) == number).select(*inputs[number].rows.columns)
-        return Decoded(own).accepted
-
     def screen(batch: Batch) -> None:
-        with cached(batch.rows):
-            quarantine.append(Decoded(batch.rows).rejected, batch.label)
-            step(*(accepted(batch.rows, number) for number in range(len(inputs))), batch.label)
+        with _screened(batch.rows, inputs, quarantine, batch.label) as accepted:
+            step(*accepted, batch.label)
+
+    return start(together([each.rows for each in inputs]), state, pace, screen)
+
+
+@contextmanager
+def screened(inputs: Sequence[Decoded], quarantine: Log, label: str) -> Iterator[list[DataFrame]]:
+    """The accepted rows of each input of one batch, decoded once for all their uses in a block."""
+    with _screened(together([each.rows for each in inputs]), inputs, quarantine, label) as accepted:
+        yield accepted
+
 
-    tagged = (each.rows.withColumn(_INPUT, F.lit(number)) for number, each in enumerate(inputs))
-    together = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tagged)
-    return start(together, state, pace, screen)
+@contextmanager
+def _screened(
+    rows: DataFrame, inputs: Sequence[Decoded], quarantine: Log, label: str
+) -> Iterator[list[DataFrame]]:
+    with cached(rows):
+        quarantine.append(Decoded(rows).rejected, label)
+        yield [
+            Decoded(rows_of(rows, number).select(*each.rows.columns)).accepted
+            for number, each in enumerate(inputs)
+        ]

@@ -1,7 +1,7 @@
 """Advancing a stored table by one batch. Each step may be repeated under the same label.
 
-A step writes only the keys that its batch touches, and finds their earlier rows by one scan of the
-table. It uses the batch more than once, so pass rows that are cached or cheap.
+A step writes only the keys that its batch touches, and finds their earlier rows by one lookup. It
+uses the batch more than once, so pass rows that are cached or cheap.
 """
 
 from collections.abc import Sequence
@@ -15,13 +15,16 @@ from logfold.operators.fold import Fold, fold_by_key
 from logfold.operators.joins import Lookup
 from logfold.operators.records import drop_copies
 from logfold.operators.retractions import signed
+from logfold.operators.skew import find_slices
 from logfold.sources.envelope import STAMP
 from logfold.sources.tables import StoredTable, TableSpec
 from logfold.sources.workspace import materialize
 
-# The records seen so far, as one bit per offset.
+# The records seen so far, as one bit per offset. A batch's offsets lie in a few stretches.
 SEEN_OFFSETS = TableSpec(
-    "log_partition int, block bigint, seen bigint", key=("log_partition", "block")
+    "log_partition int, block bigint, seen bigint",
+    key=("log_partition", "block"),
+    place="xxhash64(log_partition, shiftright(block, 14))",
 )
 _BLOCK_BITS = 6
 
@@ -50,6 +53,18 @@ def live_lookup(table: StoredTable, records: DataFrame, found: str | None = None
     return Lookup(rows.withColumn(found, F.lit(True)) if found else rows, key)
 
 
+def saved_lookup(table: DataFrame, key: str, path: str, label: str) -> Lookup:
+    """A lookup for all of a job's batches, kept at `path` and written once per label."""
+    saved = TableSpec(table.schema.toDDL()).at(table.sparkSession, path)
+    saved.replace(table, label)
+    return Lookup(saved.written(label), key, is_stored=True)
+
+
+def extent_of(records: DataFrame) -> str:
+    """A label for what is derived from a whole log, so that a plain restart rewrites nothing."""
+    return "{}-through-{}".format(*records.agg(F.count("*"), F.max("log_offset")).first())
+
+
 def merge_first(table: StoredTable, rows: DataFrame, label: str) -> DataFrame:
     """Remember the keys of `rows`, and return the first row of each that was not known before."""
     firsts = materialize(earliest(rows, table.key))
@@ -64,12 +79,18 @@ def merge_totals(table: StoredTable, rows: DataFrame, measures: Measures, label:
 
 
 def merge_running(
-    table: StoredTable, rows: DataFrame, order: Sequence[str], measures: Measures, label: str
+    table: StoredTable,
+    rows: DataFrame,
+    order: Sequence[str],
+    measures: Measures,
+    label: str,
+    most_rows: int | None = None,
 ) -> DataFrame:
     """Add `rows` to the stored measures, and return each row with the measures after it."""
     opening = rows_before(table, rows, label)
     table.upsert(totals(rows, table.key, measures, opening), label)
-    return running(rows, table.key, order, measures, opening=opening)
+    slices = find_slices(rows, table.key, order, most_rows=most_rows)
+    return running(rows, table.key, order, measures, opening=opening, slices=slices)
 
 
 def merge_fold(

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from logfold.session import build_session
 from logfold.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SMALL_GRAPH_EDGES
+from logfold.sources import workspace
 from logfold.sources.folders import Folder
 from tests.messy_data import write_messy_dataset
 
@@ -44,6 +45,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def datasets() -> Path:
     """The folder that holds the sample datasets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -111,6 +114,14 @@ def crash_after_each_write(monkeypatch):
     return run
 
 
+@pytest.fixture
+def scratch(tmp_path_factory, monkeypatch) -> Path:
+    """A shared folder of the test's own, in which to see what is left behind."""
+    folder = tmp_path_factory.mktemp("scratch")
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(folder))
+    return folder
+
+
 @pytest.fixture
 def places(tmp_path):
     """Unused locations by name."""

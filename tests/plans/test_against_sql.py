@@ -12,6 +12,8 @@ from logfold.plans.events import queries as events
 from logfold.plans.events import sql as events_sql
 from logfold.plans.markets import queries as markets
 from logfold.plans.markets import sql as markets_sql
+from logfold.plans.serving import queries as serving
+from logfold.plans.serving import sql as serving_sql
 from logfold.plans.transactions import queries as transactions
 from logfold.plans.transactions import sql as transactions_sql
 from logfold.plans.upkeep import queries as upkeep
@@ -41,6 +43,7 @@ STATEMENTS = {
     colours.colour_switch_matrix: colours_sql.SWITCH_MATRIX,
     transactions.bank_balance_job: transactions_sql.BALANCE_UPDATES,
     transactions.compacted_balance_log: transactions_sql.LAST_BALANCE_UPDATES,
+    transactions.transaction_repair_job: transactions_sql.REPAIRED_BALANCES,
     transactions.stream_balance_table: transactions_sql.BALANCES,
     transactions.balance_state_snapshot: transactions_sql.PAUSED_BALANCES,
     transactions.stream_hourly_transaction_totals: transactions_sql.HOURLY_TOTALS,
@@ -75,7 +78,10 @@ STATEMENTS = {
     markets.new_market_entries: markets_sql.DAILY_NEW_ENTRIES,
     markets.entries_per_manufacturer: markets_sql.MANUFACTURER_COUNTS,
     markets.order_market_replay: markets_sql.ORDERS_AS_PLACED,
+    serving.named_running_tables: serving_sql.WEEKLY_TABLES,
     users.purchase_user_job: users_sql.INNER_AND_LEFT_PURCHASES,
+    users.stream_purchase_user_refresh: users_sql.PURCHASES_ON_WEEKLY_ARRIVAL,
+    users.stream_purchase_sessions: users_sql.PURCHASE_SESSIONS,
     users.stream_users_per_city: users_sql.USERS_PER_CITY,
     users.user_table_merge: users_sql.CURRENT_USERS,
     users.user_table_at_time: users_sql.USERS_AT_SNAPSHOT,

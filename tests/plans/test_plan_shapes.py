@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from logfold.plans.customers import queries as customers
 from logfold.plans.markets import queries as markets
 from logfold.plans.transactions import queries as transactions
 from logfold.plans.users import queries as users
 from logfold.plans.words import queries as words
+from logfold.sources import workspace
 from tests.support import plan_of
 
 ONE_SHUFFLE = [
@@ -46,3 +48,13 @@ def test_a_time_limit_reaches_the_scan(plan):
 def test_orders_are_not_shuffled_to_meet_a_small_history(plan):
     orders_side, _, _ = plan(markets.order_market_replay).partition("BroadcastExchange")
     assert "order_records" in orders_side and "Exchange" not in orders_side
+
+
+def test_a_large_as_of_join_decodes_the_customers_once(plan, as_if_large, monkeypatch):
+    plans, write_files = [], workspace.write_files
+    monkeypatch.setattr(
+        workspace, "write_files", lambda *a: plans.append(plan_of(a[0])) or write_files(*a)
+    )
+    plans.append(plan(customers.customer_address_replay))
+    assert "".join(plans).count("customer_records.parquet") == 1
+    assert "from_json" not in plans[-1]

@@ -1,10 +1,12 @@
 import json
+import shutil
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
+from logfold.sources.folders import Folder
 from logfold.sources.logs import open_log, open_output
 from tests.support import arrow_table, bag, frame, numbered, plan_of, record, tuples
 
@@ -30,6 +32,27 @@ def test_a_failed_append_leaves_nothing_to_read(spark, tmp_path):
     assert bag(log.read()) == Counter(RECORDS)
 
 
+def test_a_half_renamed_append_is_unseen_until_a_repeat_completes_it(spark, tmp_path, monkeypatch):
+    rename = Folder._rename
+
+    def stop_after_one_file(folder, old, new):
+        """Like an object store, which renames a folder by copying each of its files."""
+        if not (tmp_path / old).is_dir():
+            return rename(folder, old, new)
+        (tmp_path / new).mkdir()
+        shutil.copy(min((tmp_path / old).glob("*.parquet")), tmp_path / new)
+        raise OSError("stopped")
+
+    many = numbered([("k", "v")] * 30)
+    log, records = open_output(spark, tmp_path), frame(spark, many).repartition(3)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Folder, "_rename", stop_after_one_file)
+        log.append(records, "x")
+    assert (tuples(log.read()), log.labels()) == ([], [])
+    log.append(records, "x")
+    assert (bag(log.read()), log.labels()) == (Counter(many), ["x"])
+
+
 def test_json_lines_are_read_with_the_declared_schema(spark, tmp_path):
     line = {"log_offset": 7, "log_partition": 0, "record_time": "2024-03-01T00:00:07Z", "more": 1}
     (tmp_path / "log.json").write_text(json.dumps({**line, "record_value": "v"}))

@@ -4,7 +4,13 @@ from urllib.parse import urlsplit
 
 import pytest
 
-from logfold.sources.workspace import materialize, new_locations, scratch_scope, shared_folder
+from logfold.sources.workspace import (
+    materialize,
+    materialized,
+    new_locations,
+    scratch_scope,
+    shared_folder,
+)
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
@@ -23,6 +29,16 @@ def test_a_scope_removes_only_its_own_tables(spark):
     assert kept.count() == 5
 
 
+def test_a_materialized_function_leaves_only_its_result(spark, scratch):
+    result = materialized(lambda rows: materialize(rows).where("id > 1"))(spark.range(5))
+    assert result.count() == 3 and len(list(scratch.iterdir())) == 1
+
+
+def test_a_local_session_gets_a_folder_without_being_changed():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert Path(shared_folder(SimpleNamespace(conf={}, sparkContext=context))).is_dir()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

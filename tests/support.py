@@ -109,6 +109,24 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows):
+    """Compute the rows, and return how many the scans of files passed on for them."""
+    rows.collect()
+    scanned, pending = 0, [rows._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            scanned += node.metrics().apply("numOutputRows").value()
+        elif kind == "AdaptiveSparkPlanExec":
+            pending.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            pending.append(node.plan())
+        else:
+            pending += map(node.children().apply, range(node.children().size()))
+    return scanned
+
+
 def _rounded(result):
     return Counter(
         tuple(float(f"{value:.8g}") if isinstance(value, float) else value for value in row)
