@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from logfold.llm.arrays import CHUNK_BYTES, chunks
 from logfold.operators.components import connected_components
+from logfold.operators.joins import Lookup
 from logfold.operators.records import pin
 from logfold.operators.skew import SLICE, Slices, find_slices, shuffle_partitions
 from logfold.sources.workspace import materialize
@@ -86,14 +87,27 @@ def join_spread(
     return slices.assign(rows).join(slices.copy_to_each(table), [key, SLICE], how).drop(SLICE)
 
 
+def listed_in(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """The rows whose `key`, even a null, is among the `ids`. A short list spares them a shuffle."""
+    listed = Lookup(ids.toDF("listed"), "listed")
+    wanted = F.broadcast(listed.rows) if listed.is_small else listed.rows
+    return rows.join(wanted, F.equal_null(key, "listed"), "left_semi")
+
+
 def join_ends(pairs: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Each distinct pair of keys `a` and `b`, with their rows of `table` as `left` and `right`."""
-    joined = pairs = materialize(pairs.select("a", "b").distinct())
-    for end, other_end, name in (("a", "b", "left"), ("b", "a", "right")):
-        values = F.struct(*table.drop(key).columns).alias(name)
-        side = table.select(F.col(key).alias(end), values)
-        joined = join_spread(joined, side, end, other_end, like=pairs)
-    return joined
+    left, right = (
+        table.select(F.col(key).alias(end), F.struct(*table.drop(key).columns).alias(name))
+        for end, name in (("a", "left"), ("b", "right"))
+    )
+    distinct = Lookup(pairs.select("a", "b").distinct(), "a")
+    if distinct.is_small:
+        # Only the rows that the pairs name are then shuffled, and the left ones only once.
+        few = F.broadcast(distinct.rows)
+        with_left, right = left.join(few, "a"), right.join(few, "b", "left_semi")
+    else:
+        with_left = join_spread(distinct.rows, left, "a", "b")
+    return join_spread(with_left, right, "b", "a", like=distinct.rows)
 
 
 def with_components(nodes: DataFrame, components: DataFrame) -> DataFrame:

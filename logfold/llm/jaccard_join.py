@@ -24,6 +24,7 @@ from logfold.llm.frames import (
     join_ends,
     join_spread,
     keep_once,
+    listed_in,
     row_key,
     with_components,
     with_fields,
@@ -126,9 +127,8 @@ def _census(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _describe_suspects(docs: DataFrame, census: DataFrame, similarity: Similarity) -> DataFrame:
     """The sets, with their keys and sketches, of the rows that the census has not settled."""
-    ids = materialize(census.where(F.isnull("size")).selectExpr("doc_id AS suspect"))
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    texts = texts.join(ids, F.equal_null("doc_id", "suspect"), "left_semi")
+    texts = listed_in(texts, "doc_id", census.where(F.isnull("size")).select("doc_id"))
     describe = by_chunks(similarity.describe, from_arrow_type(DESCRIPTION))
     marks = {
         "key": row_key(),
@@ -143,7 +143,7 @@ def _distinct_sets(suspects: DataFrame) -> tuple[DataFrame, DataFrame]:
     firsts = (F.min("serial").alias("node"), F.min("doc_id").alias("first_id"))
     nodes = materialize(suspects.where("size > 0").groupBy("digest").agg(*firsts))
     sets = suspects.selectExpr("serial AS node", "size", "bands", "sketch", "shingles")
-    return nodes, materialize(sets.join(nodes, "node", "left_semi"))
+    return nodes, materialize(listed_in(sets, "node", nodes.select("node")))
 
 
 def _probes(sets: DataFrame) -> DataFrame:
