@@ -49,6 +49,19 @@ def decode(rows: DataFrame, codec: "ByteBpe") -> DataFrame:
     return with_fields(rows, F.struct(text.alias("text")))
 
 
+def round_trip(docs: DataFrame, codec: "ByteBpe") -> DataFrame:
+    """`encode`, and add the text `decoded` from the ids, in one Python worker instead of two."""
+    shared = share(docs.sparkSession, codec)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        decoded = _spell(ids, shared.value.spellings)
+        return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+    fields = "struct<token_ids: binary, decoded: string>"
+    return with_fields(docs, by_chunks(there_and_back, fields, TOKEN_CHUNK_BYTES)("text"))
+
+
 class ByteBpe:
     """The vocabulary and merges of a byte-level BPE file of the tokenizers library."""
 

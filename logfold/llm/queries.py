@@ -94,11 +94,11 @@ def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the text that they decode to."""
     codec = bpe.ByteBpe(tokenizer_path(BYTE_TOKENIZER))
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), codec).withColumns(
-        {"n_tokens": id_count("token_ids"), "ids_sha256": F.sha2("token_ids", 256)}
-    )
-    return bpe.decode(encoded, codec).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), codec).select(
+        "doc_id",
+        id_count("token_ids").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

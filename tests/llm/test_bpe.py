@@ -19,8 +19,8 @@ from tests.support import bag, frame, plan_of, tuples
 PARTS = [
     *("'", "'s", "'t", "'re", "'ve", "'m", "'ll", "'d", "'S", "'l", "s", "e", "the", "ing", "12"),
     *(" ", " ", "  ", "\n", "\t", "\r\n", "\v", "\x1c", "\x85", "\u00a0", "\u2003", "\u3000", "\0"),
-    *("é", "e\u0301", "\u0301", "İ", "Σ", "語", "½", "٣", "\U0001f600", "\U00031350", "...", "!"),
-    *("<|endoftext|>", "<|endof", "text|>", "<|startoftext|>"),
+    *("é", "e\u0301", "\u0301", "İ", "Σ", "語", "½", "٣", "\U0001f600", "\U00031350"),
+    *("...", "!", "<|endoftext|>", "<|endof", "text|>", "<|startoftext|>"),
 ]
 tricky_texts = st.lists(st.lists(st.sampled_from(PARTS)).map("".join) | st.text(), min_size=1)
 
@@ -72,8 +72,10 @@ def test_odd_rows_make_the_round_trip(spark, codec, library):
     rows = [*enumerate(texts), (None, "no id"), (9, "twice"), (9, "twice")]
     encoded = bpe.encode(with_clashing_columns(documents(spark, rows), "token_ids"), codec)
     decoded = bpe.decode(encoded.drop("text"), codec)
+    in_one_pass = bpe.round_trip(documents(spark, rows), codec)
 
     assert own_columns_survive(decoded)
+    assert bag(in_one_pass.drop("text")) == bag(decoded.select("doc_id", "token_ids", "text"))
     assert bag(decoded.select("doc_id", "text", "token_ids")) == Counter(
         (doc_id, text or "", pack_ids(ids_of(library, text))) for doc_id, text in rows
     )
