@@ -58,7 +58,8 @@ def test_odd_rows(spark):
     good = [(100, clean[0]), (100, clean[0]), (None, clean[1]), (101, " ".join(clean * 20))]
     bad = [(102, None), (103, ""), (104, " \n"), (None, junk[0])]
     rows = [*enumerate(clean + junk), *good, *bad]
-    labels = [(n, n < 60) for n in range(0, 90, 2)] + [(None, True), (1, None), (999, False)] * 2
+    labels = [(n, n not in range(60, 90)) for n in (*range(0, 90, 2), 101)]
+    labels += [(None, True), (1, None), (999, False)] * 2
     docs = with_clashing_columns(documents(spark, rows), "selected", "log_weight", "good")
     found = select_like_labelled(docs, frame(spark, labels, LABELS))
 
