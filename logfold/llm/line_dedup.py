@@ -1,9 +1,9 @@
 """Removing repeated blocks of lines by aligning the documents that overlap.
 
-A rare line pairs a document with each earlier one that holds it. A frequent line would pair
-everything, so what consists of frequent lines alone is covered in another way that loses nothing:
-every least block of them pairs its holders with the first. Each pair is then aligned by patience
-diff, and the common blocks are deleted from its later document.
+A rare line pairs a document with each earlier one that holds it. Each pair is aligned by patience
+diff, and the common blocks are deleted from its later document. A frequent line would pair
+everything, so blocks of frequent lines alone are covered in another way that loses nothing: each
+shortest such block is hashed as a whole, and deleted from all but its first holder.
 
 Only hashes of lines are shuffled, and pairs carry just those that some other document has too.
 """
@@ -14,6 +14,7 @@ from itertools import pairwise
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from logfold.llm.frames import boxed, join_ends, join_spread, row_key, unboxed
 from logfold.llm.patience import Lines, common_blocks, least_blocks
@@ -22,7 +23,9 @@ from logfold.sources.workspace import materialize, materialized
 LEAST_BLOCK_CHARS = 50
 RARE_HOLDERS = 4
 
-_BLOCKS = "array<struct<first_line: int, last_line: int>>"
+_BLOCK = {"first_line": pa.int32(), "last_line": pa.int32()}
+_BLOCKS = pa.list_(pa.struct(_BLOCK))
+_HASHED_BLOCKS = pa.list_(pa.struct(_BLOCK | {"hashes": pa.list_(pa.int64())}))
 
 
 def remove_common_blocks(
@@ -39,7 +42,7 @@ def remove_common_blocks(
     row with a null id or text takes no part. Rows that tie in id are not compared with each other,
     so repeated rows get the same answer.
     """
-    blocks = _aligned_blocks(docs, least_chars, rare_holders)
+    blocks = _repeated_blocks(docs, least_chars, rare_holders)
     rows = boxed(docs, doc=row_key(), text=F.col("text")).join(blocks, "doc", "left")
     spans = F.transform("blocks", lambda block: F.sequence(block.first_line, block.last_line))
     marked = rows.withColumns(
@@ -59,28 +62,17 @@ def remove_common_blocks(
 
 
 @materialized
-def _aligned_blocks(docs: DataFrame, least_chars: int, rare_holders: int) -> DataFrame:
+def _repeated_blocks(docs: DataFrame, least_chars: int, rare_holders: int) -> DataFrame:
     """The `blocks` of each `doc` that has any."""
     shared = _shared_lines(docs).withColumn("is_rare", F.col("holders") <= rare_holders)
     line = F.struct("place", "hash", "size", "number", "is_rare")
     outlines = shared.groupBy("doc").agg(F.sort_array(F.collect_list(line)).alias("lines"))
     outlines = materialize(outlines)
-    pairs = _pairs_by_rare_lines(shared).union(_pairs_by_frequent_blocks(outlines, least_chars))
+    aligned = _align(_pairs_by_rare_lines(shared), outlines, least_chars)
+    found = aligned.unionByName(_frequent_blocks(outlines, least_chars))
 
-    @F.arrow_udf(_BLOCKS)
-    def align(earlier: pa.Array, later: pa.Array) -> pa.Array:
-        found = [
-            [(numbers[start], numbers[end]) for start, end in common_blocks(old, new, least_chars)]
-            for (old, _), (new, numbers) in zip(_unpack(earlier), _unpack(later))
-        ]
-        bounds = pa.struct({"first_line": pa.int32(), "last_line": pa.int32()})
-        return pa.array(found, pa.list_(bounds))
-
-    aligned = join_ends(pairs.where("a.id > b.id"), outlines, "doc").select(
-        F.col("a").alias("doc"), "b.id", F.inline(align("right.lines", "left.lines"))
-    )
-    block = F.struct("first_line", "last_line", "source_id")
-    distinct = aligned.groupBy("doc", "first_line", "last_line").agg(F.min("id").alias("source_id"))
+    block = F.struct(*_BLOCK, "source_id")
+    distinct = found.groupBy("doc", *_BLOCK).agg(F.min("source.id").alias("source_id"))
     return distinct.groupBy("doc").agg(F.sort_array(F.collect_list(block)).alias("blocks"))
 
 
@@ -109,16 +101,41 @@ def _pairs_by_rare_lines(shared: DataFrame) -> DataFrame:
     return each.select("a", F.explode(F.slice("docs", 1, F.col("earlier"))).alias("b"))
 
 
-def _pairs_by_frequent_blocks(outlines: DataFrame, least_chars: int) -> DataFrame:
-    @F.arrow_udf("array<bigint>")
-    def block_hashes(lines: pa.Array) -> pa.Array:
-        hashes = [list(least_blocks(each, least_chars)) for each, _ in _unpack(lines)]
-        return pa.array(hashes, pa.list_(pa.int64()))
+def _align(pairs: DataFrame, outlines: DataFrame, least_chars: int) -> DataFrame:
+    """The blocks that each later `doc` of a pair has in common with the earlier, its `source`."""
+
+    @F.arrow_udf(from_arrow_type(_BLOCKS))
+    def align(earlier: pa.Array, later: pa.Array) -> pa.Array:
+        found = [
+            [(numbers[start], numbers[end]) for start, end in common_blocks(old, new, least_chars)]
+            for (old, _), (new, numbers) in zip(_unpack(earlier), _unpack(later))
+        ]
+        return pa.array(found, _BLOCKS)
+
+    both = join_ends(pairs.where("a.id > b.id"), outlines, "doc")
+    blocks = F.inline(align("right.lines", "left.lines"))
+    return both.select(F.col("a").alias("doc"), F.col("b").alias("source"), blocks)
+
+
+def _frequent_blocks(outlines: DataFrame, least_chars: int) -> DataFrame:
+    """Each `doc`'s shortest blocks of frequent lines that an earlier `source` holds too."""
+
+    @F.arrow_udf(from_arrow_type(_HASHED_BLOCKS))
+    def shortest(outline: pa.Array) -> pa.Array:
+        found = [
+            [
+                (numbers[start], numbers[end], lines.hashes[start : end + 1])
+                for start, end in least_blocks(lines, least_chars)
+            ]
+            for lines, numbers in _unpack(outline)
+        ]
+        return pa.array(found, _HASHED_BLOCKS)
 
     frequent = F.filter("lines", lambda line: ~line.is_rare)
-    held = materialize(outlines.select("doc", F.explode(block_hashes(frequent)).alias("block")))
-    firsts = materialize(held.groupBy("block").agg(F.min("doc").alias("b")))
-    return join_spread(held, firsts, "block", "doc").selectExpr("doc AS a", "b")
+    blocks = outlines.select("doc", F.inline(shortest(frequent)))
+    held = materialize(blocks.select("doc", *_BLOCK, F.xxhash64("hashes").alias("block")))
+    firsts = materialize(held.groupBy("block").agg(F.min("doc").alias("source")))
+    return join_spread(held, firsts, "block", "doc").where("doc.id > source.id").drop("block")
 
 
 def _unpack(outlines: pa.ListArray) -> Iterator[tuple[Lines, list[int]]]:

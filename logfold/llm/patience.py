@@ -69,8 +69,8 @@ def common_blocks(earlier: Lines, later: Lines, least_size: int) -> Iterator[tup
             yield first, last
 
 
-def least_blocks(lines: Lines, least_size: int) -> set[int]:
-    """Hashes of the shortest blocks of `least_size` that start, or end, at each of the lines.
+def least_blocks(lines: Lines, least_size: int) -> set[tuple[int, int]]:
+    """The first and last index of the shortest blocks of that size starting, or ending, anywhere.
 
     Any line of a common block lies in one of these that is itself common.
     """
@@ -82,7 +82,7 @@ def least_blocks(lines: Lines, least_size: int) -> set[int]:
                 end += step
                 size += lines.sizes[end]
             if size >= least_size:
-                blocks.add(hash(tuple(lines.hashes[min(start, end) : max(start, end) + 1])))
+                blocks.add((min(start, end), max(start, end)))
     return blocks
 
 
