@@ -14,7 +14,8 @@ def test_each_stage_drops_what_is_meant_for_it_and_passes_the_rest_on_unchanged(
     dataset = datasets / "sf0.01"
     given = tuples(pq.read_table(dataset / "documents.parquet"))
     good = {n for n, quality, _ in tuples(pq.read_table(dataset / "labels.parquet")) if quality}
-    clean = [text for n, text, lang, _, size in given if n in good and lang == "en" and size > 3000]
+    english = [(n, text) for n, text, lang, _, _ in given if lang == "en"]
+    clean = [text for n, text in english if n in good and len(text) > 3000]
     # Rows made up from the clean texts, under the stage that must drop them.
     planted = {
         "language_id": [(2000, None), (2001, ""), (2002, "12 345"), (2003, "другой язык " * 9)],

@@ -57,7 +57,7 @@ def test_verdicts_equal_a_replay_of_the_list(spark, either_plan):
         for listed in chance.choices(range(20, 400, 4), k=150)
         for expiry in [chance.choice([None, listed + chance.randint(0, 30)])]
     ]
-    visits = [(chance.choice(hosts), chance.choice(paths), chance.randrange(450)) for _ in range(3000)]
+    visits = [(chance.choice(hosts), chance.choice(paths), n % 450) for n in range(3000)]
     listed = [(d + p, action, at(t), expiry and at(expiry)) for d, p, action, t, expiry in entries]
     captures = [(f"https://{host}{path}?q=/a", at(time)) for host, path, time in visits]
 
