@@ -5,6 +5,8 @@ but the last return some of those rows, unchanged and with all their columns. An
 through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from logfold.llm.jaccard_join import drop_near_duplicates
 from logfold.llm.language_id import fit_languages, identify_languages
 from logfold.llm.quality import select_like_labelled
 from logfold.llm.queries import packed_checksums, read_quality_labels, read_table
+from logfold.session import build_session
 from logfold.sources.workspace import materialize, materialized
 
 
@@ -64,3 +67,15 @@ def _apply_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
     for stage in filters:
         docs = materialize(stage(docs.sparkSession, docs, sf_dir))
     return finish(docs.sparkSession, docs, sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("dataset", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("target", help="an unused path for the table of packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.dataset).write.parquet(options.target)
+
+
+if __name__ == "__main__":
+    main()
