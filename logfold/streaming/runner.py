@@ -115,10 +115,13 @@ def read_aggregate(spark: SparkSession, state: str, key: str, buffers: str) -> D
     if not Folder(spark, f"{checkpoint}/commits").names():
         return spark.createDataFrame([], f"{key}, {buffers}")
     held = spark.read.format("statestore").load(checkpoint)
-    saved, expected = held.select("key.*", "value.*"), StructType.fromDDL(f"{key}, {buffers}")
-    if [field.dataType for field in saved.schema] != [field.dataType for field in expected]:
-        raise TypeError(f"{state} holds {saved.schema.simpleString()}, the state of another job")
-    return saved.toDF(*expected.names)
+    expected = {"key": StructType.fromDDL(key), "value": StructType.fromDDL(buffers)}
+    for part, fields in expected.items():
+        saved = held.schema[part].dataType
+        if [field.dataType for field in saved] != [field.dataType for field in fields]:
+            raise TypeError(f"{state} holds {saved.simpleString()}, the state of another job")
+    named = held.select(*(F.col(part).cast(fields) for part, fields in expected.items()))
+    return named.select("key.*", "value.*")
 
 
 def _state_partitions(spark: SparkSession) -> int:

@@ -16,18 +16,22 @@ QUERIES = [
     amounts.running_sum_job,
     customers.customer_address_job,
     users.purchase_user_job,
+    users.stream_purchase_user_refresh,
     upkeep.decode_topic_archive,
 ]
 
 
 def lose_executor_data(spark):
-    """Drop all cached blocks and shuffle output, and return the number of caches hit."""
+    """Drop all cached blocks and shuffle output, and return how many of either were hit."""
     context = spark.sparkContext._jsc.sc()
     caches = [cache.id() for cache in context.getRDDStorageInfo()]
     for cache in caches:
         context.env().blockManager().master().removeRdd(cache, True)
-    context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
-    return len(caches)
+    shuffles = context.env().mapOutputTracker()
+    latest = context.newShuffleId()
+    outputs = sum(map(shuffles.getNumAvailableOutputs, range(max(latest - 10, 0), latest)))
+    shuffles.removeOutputsOnExecutor(context.env().executorId())
+    return len(caches) + outputs
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)

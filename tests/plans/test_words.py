@@ -84,3 +84,11 @@ def test_a_day_without_words_is_not_the_latest(spark):
     lines = [record(0, None, "a b", 0), record(1, None, "A", DAY), record(2, None, "!", 2 * DAY)]
     assert tuples(batch.estimate_latest_words(frame(spark, lines))) == [("a", 2)]
     assert tuples(batch.estimate_latest_words(frame(spark, lines[2:]))) == []
+
+
+def test_the_state_of_another_job_is_refused(spark, places):
+    source, board, state = places("in", "board", "state")
+    deliver(source, [record(0, None, "word")])
+    streams.start_top_words(spark, source, board, state).awaitTermination()
+    with pytest.raises(TypeError, match="another job"):
+        streams.current_word_counts(spark, state)
