@@ -4,8 +4,8 @@
    no partner. Most end here, and only their keys were shuffled.
 2. Reduce the others to distinct sets. Each joins the buckets of just as many of its rarest keys as
    the pigeonhole requires, so boilerplate brings no documents together.
-3. Compare every bucket's members with its most typical one. That is linear, and connects most of a
-   group of near copies however large it is.
+3. Compare the sketches of every bucket's members with that of its most typical one, and verify what
+   passes. That is linear, and connects most of a group of near copies however large it is.
 4. In buckets that still span several components, compare the sketches of all members of different
    components, in tiles of bounded size, and verify what passes. No link is missed.
 """
@@ -89,7 +89,7 @@ def _classes(docs: DataFrame, similarity: Similarity, chunk_sets: int) -> DataFr
     nodes, sets = _distinct_sets(suspects)
     probes = _probes(sets)
 
-    components = components_of(_verify(_stars(probes), sets, similarity))
+    components = components_of(_verify(_stars(probes, sets, similarity), sets, similarity))
     labelled = probes.join(components, "node", "left")
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
     missed = _across_components(labelled, sets, similarity, chunk_sets)
@@ -166,11 +166,15 @@ def _probes(sets: DataFrame) -> DataFrame:
     return materialize(needed.selectExpr("key", "node", "own / n_keys AS oddity"))
 
 
-def _stars(probes: DataFrame) -> DataFrame:
-    """Each member `a` of a bucket, with the member `b` that has least of its own."""
+def _stars(probes: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each member `a` of a bucket with the `b` that has least of its own, if they are close."""
     typical = F.min_by("node", F.struct("oddity", "node")).alias("b")
     centres = materialize(probes.groupBy("key").agg(typical))
-    return join_spread(probes, centres, "key", "node").selectExpr("node AS a", "b").where("a <> b")
+    pairs = join_spread(probes, centres, "key", "node").selectExpr("node AS a", "b").where("a <> b")
+    flips = F.zip_with("left.sketch", "right.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    distance = F.aggregate(flips, F.lit(0), lambda total, more: total + more)
+    close = similarity.may_link(distance, F.col("left.size"), F.col("right.size"))
+    return join_ends(pairs, sets.select("node", "size", "sketch"), "node").where(close)
 
 
 def _across_components(
@@ -224,12 +228,8 @@ def _across_components(
 def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose sets reach the threshold, with their `jaccard` index."""
     sizes = F.col("left.size"), F.col("right.size")
-    flips = F.zip_with("left.sketch", "right.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    distance = F.aggregate(flips, F.lit(0), lambda total, more: total + more)
     common = F.size(F.array_intersect("left.shingles", "right.shingles"))
     union = sizes[0] + sizes[1] - common
-    close = similarity.may_link(distance, *sizes)
-    links = join_ends(pairs, sets.drop("bands"), "node")
-    return links.where(F.when(close, similarity.may_link(union - common, *sizes))).withColumn(
-        "jaccard", common / union
-    )
+    both = join_ends(pairs, sets.drop("bands", "sketch"), "node")
+    links = both.where(similarity.may_link(union - common, *sizes))
+    return links.withColumn("jaccard", common / union)
