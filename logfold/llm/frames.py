@@ -18,6 +18,10 @@ from logfold.sources.workspace import materialize
 
 _FEWEST_ROWS_TO_SLICE = 128
 
+# A task holds each batch for Python several times over, partly outside the heap.
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
+
 
 def boxed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Each row as the struct `row`, where its names clash with nothing, beside `columns`."""
@@ -32,7 +36,12 @@ def unboxed(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of a costly struct, which is computed once whatever is done with them."""
+    """Add the fields of a costly struct, which is computed once whatever is done with them.
+
+    Unless the session has set a limit on the bytes of its Arrow batches, this sets one.
+    """
+    if rows.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
+        rows.sparkSession.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
     both = pin(boxed(rows, added=struct), "added", F.col("added"))
     names = both.schema["added"].dataType.names
     return unboxed(both, **{name: F.col("added")[name] for name in names})
@@ -59,6 +68,7 @@ def by_chunks(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(function, chunks(batch, size))
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)
 

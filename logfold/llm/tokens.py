@@ -1,7 +1,8 @@
 """Token ids, kept as trainers read them: little-endian unsigned 32-bit integers, end to end."""
 
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 from pathlib import Path
 from struct import pack
 
@@ -22,6 +23,7 @@ TOKEN_CHUNK_BYTES = 2 << 20
 
 _MOST_CACHED_PIECES = 500_000
 _LONGEST_CACHED_PIECE = 32
+_ENCODINGS_AT_ONCE = 1024
 
 # A tokenizer that heeds white space in any way encodes this differently from its words.
 _SPACING_PROBE = " The  cat's\tmat,\n\n12 .\r\n\x0b\x0cé "
@@ -96,11 +98,12 @@ class _LibraryEncoder:
         encoded = self._cache.encode(words.flatten(), self._encode_each)
         return join_groups(encoded, words.offsets.to_numpy())
 
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
+    def _encode_each(self, texts: list[str]) -> Iterator[bytes]:
         # A task has one core; the library would start a thread for every core of the machine.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [pack_ids(encoding.ids) for encoding in encodings]
+        for some in batched(texts, _ENCODINGS_AT_ONCE):
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                yield pack_ids(encoding.ids)
 
 
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int | None = None) -> DataFrame:
