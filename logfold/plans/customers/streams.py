@@ -165,7 +165,7 @@ def _start(
 ) -> StreamingQuery:
     inputs = [
         decode_customers(open_log(spark, customers).stream(pace)),
-        decode_addresses(open_log(spark, addresses).stream(pace)),
+        decode_addresses(open_log(spark, addresses).stream(pace.with_all_files())),
     ]
     return start_screened(inputs, open_quarantine(spark, quarantine), state, pace, step)
 

@@ -123,7 +123,7 @@ def start_order_market_refresh(
 
     inputs = [
         decode_orders(open_log(spark, orders).stream(pace)),
-        decode_markets(open_log(spark, markets).stream(pace)),
+        decode_markets(open_log(spark, markets).stream(pace.with_all_files())),
     ]
     return start_screened(inputs, open_quarantine(spark, quarantine), state, pace, enrich)
 

@@ -54,9 +54,10 @@ def start_purchase_user(
     All purchases go to `left_output`, and those of a known user to `inner_output` as well.
     """
     outputs = [open_output(spark, each, ENRICHED_PURCHASES) for each in (inner_output, left_output)]
-    changelog = open_log(spark, users).read()
-    table = current_table(_user_values(changelog), ["record_key"]).drop(*STAMP)
-    buyers = saved_lookup(table, "record_key", f"{state}/users", extent_of(changelog))
+    changelog = open_log(spark, users)
+    extent = extent_of(changelog.read(spread=False))
+    table = current_table(_user_values(changelog.read()), ["record_key"]).drop(*STAMP)
+    buyers = saved_lookup(table, "record_key", f"{state}/users", extent)
 
     def enrich(batch: Batch) -> None:
         # The first batch is the backlog, which names most users anyway.
@@ -90,8 +91,8 @@ def start_purchase_user_refresh(
             joined = live_lookup(known, bought).join_with_copies(bought, "left")
             _publish_both(joined, *outputs, batch.label)
 
-    both = together([open_log(spark, each).stream(pace) for each in (purchases, users)])
-    return start(both, state, pace, enrich)
+    updates = open_log(spark, users).stream(pace.with_all_files())
+    return start(together([open_log(spark, purchases).stream(pace), updates]), state, pace, enrich)
 
 
 def read_enriched(spark: SparkSession, inner_output: str, left_output: str) -> DataFrame:

@@ -28,7 +28,7 @@ class Pace:
         return self.every is not None
 
     def with_all_files(self) -> "Pace":
-        """This pace, taking all the files that have arrived together."""
+        """This pace for a log of which taking only some files would change a result."""
         return replace(self, max_files=None, max_bytes=None)
 
 

@@ -25,7 +25,8 @@ _PLACE = "_place"
 
 # Files are sorted by place, so Parquet's page index lets a lookup read one short page per key.
 _SHORT_PAGES = {"parquet.page.row.count.limit": 1024}
-_MOST_PLACES_SOUGHT = 1024
+_MOST_PLACES_SOUGHT = 512
+_TYPICAL_PAGE_BYTES = 32 << 10
 
 
 class _Version(NamedTuple):
@@ -89,6 +90,7 @@ class StoredTable:
         self._found_by = list(spec.found_by or spec.key)
         self._place = spec.place or f"xxhash64({_quoted(self._found_by)})"
         self._listed: list[_Version] = []
+        self._sizes: dict[_Version, int] = {}
         self._served_as: str | None = None
 
     def labels(self) -> list[str]:
@@ -119,10 +121,8 @@ class StoredTable:
         if versions:
             typed = (F.col(name).cast(self._schema[name].dataType) for name in self._found_by)
             sought = keys.select(*typed).distinct()
-            places = sought.selectExpr(self._place).distinct().take(_MOST_PLACES_SOUGHT + 1)
-            if len(places) <= _MOST_PLACES_SOUGHT:
-                rows = rows.where(" OR ".join(f"{_PLACE} = {p}L" for [p] in places) or "false")
-            rows = rows.join(sought, self._found_by, "left_semi")
+            near = rows.where(self._at_places_of(sought, sum(map(self._size, versions))))
+            rows = near.join(sought, self._found_by, "left_semi")
         return self._holding(rows) if len(versions) > 1 else rows.select(*self.columns)
 
     def written(self, label: str) -> DataFrame:
@@ -201,6 +201,22 @@ class StoredTable:
         folders = (self._folder.child(version.name) for version in versions)
         return self._spark.read.schema(StructType([*self._schema, *hidden])).parquet(*folders)
 
+    def _size(self, version: _Version) -> int:
+        if version not in self._sizes:
+            self._sizes[version] = self._folder.size(version.name)
+        return self._sizes[version]
+
+    def _at_places_of(self, sought: DataFrame, table_bytes: int) -> str:
+        """A filter for the scan, unless so many places are sought that it would skip little."""
+        most = min(_MOST_PLACES_SOUGHT, table_bytes // _TYPICAL_PAGE_BYTES)
+        distinct = sought.selectExpr(self._place).distinct()
+        places = [f"{place}L" for [place] in distinct.take(most + 1)] if most else None
+        if places is None or len(places) > most:
+            return "true"
+        # Parquet skips pages by single equalities only. The set, tested first, spares rows those.
+        equalities = " OR ".join(f"{_PLACE} = {place}" for place in places)
+        return f"{_PLACE} IN ({', '.join(places)}) AND ({equalities})" if places else "false"
+
     def _holding(self, rows: DataFrame) -> DataFrame:
         """Of each key's rows from several versions, the one that holds."""
         values = F.struct(*(name for name in self.columns if name not in self.key), _NUMBER)
@@ -214,7 +230,7 @@ class StoredTable:
         A large part is thus left alone until its changes are large too, however many batches that
         takes, and the number of parts stays within the logarithm of the table's size.
         """
-        sizes = [self._folder.size(version.name) for version in versions]
+        sizes = list(map(self._size, versions))
         for index, oldest in enumerate(versions):
             if sizes[index] <= 2 * sum(sizes[index + 1 :]):
                 rows = self._holding(self._scan(versions[index:]))

@@ -8,6 +8,7 @@ from logfold.plans.users.streams import (
     start_purchase_user_refresh,
 )
 from logfold.sources.folders import Folder
+from logfold.sources.pace import Pace
 from tests.support import at, deliver, numbered, record, tuples
 
 
@@ -51,3 +52,12 @@ def test_late_purchases_extend_and_merge_sessions(spark, places):
     first, last = (at(20), at(30), 2, 4), (at(60.1), at(60.1), 1, 2)
     assert sessions_after(20, 30, 50, 60.1) == [first, (at(50), at(50), 1, 2), last]
     assert sessions_after(40, 40, 15, 20) == [(at(15), at(50), 5, 10), last]
+
+
+def test_a_bound_on_batches_hides_no_user_that_has_arrived(spark, places):
+    purchases, users, inner, left, _ = locations = places("in", "users", "inner", "left", "state")
+    for offset, name in enumerate(("ann", "bob")):
+        deliver(users, [record(offset, name, "{}")])
+    deliver(purchases, numbered([("ann", "pen"), ("bob", "ink")]))
+    start_purchase_user_refresh(spark, *locations, Pace(max_files=1)).awaitTermination()
+    assert read_enriched(spark, inner, left).where("join_kind = 'inner'").count() == 2

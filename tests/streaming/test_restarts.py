@@ -28,6 +28,7 @@ from logfold.plans.transactions import streams as transactions
 from logfold.plans.transactions.records import BALANCES
 from logfold.plans.upkeep import rewriting
 from logfold.plans.upkeep import sql as upkeep_sql
+from logfold.plans.users import sessions
 from logfold.plans.users import sql as users_sql
 from logfold.plans.users import streams as users
 from logfold.plans.words import sql as words_sql
@@ -209,6 +210,13 @@ JOBS = [
         static=["user_updates"],
         outputs=("inner", "left"),
     ),
+    Job(
+        sessions.start_purchase_sessions,
+        ["user_purchases"],
+        any_order,
+        sessions.read_sessions,
+        users_sql.PURCHASE_SESSIONS,
+    ),
     Job(
         users.start_users_per_city,
         ["user_updates"],
