@@ -30,6 +30,7 @@ from logfold.llm.frames import (
     with_fields,
 )
 from logfold.llm.parity_sketches import DESCRIPTION, OUTLINE, Similarity
+from logfold.operators.skew import shuffle_partitions
 from logfold.sources.workspace import materialize, materialized
 
 NEAR_COPIES = Similarity(width=5, threshold=0.8)
@@ -111,14 +112,23 @@ def _census(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     outlines = with_fields(texts, by_chunks(similarity.outline, from_arrow_type(OUTLINE))("text"))
     bands = outlines.select("doc_id", "size", F.size("bands").alias("n_bands"), F.inline("bands"))
-    owner = ("doc_id", "size", "n_bands", "band", "spare")
+    # Every key is shuffled with its owner, so one number stands for size, band and count of bands.
+    marked = bands.selectExpr("doc_id", "(size * 64 + band) * 64 + n_bands AS mark", "keys")
     own_keys = (
-        bands.select(*owner, F.explode("keys").alias("key"))
+        marked.select("doc_id", "mark", F.explode("keys").alias("key"))
         .groupBy("key")
-        .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in owner))
+        .agg(F.count("*").alias("holders"), *(F.min(n).alias(n) for n in ("doc_id", "mark")))
         .where("holders = 1")
     )
-    alone_in_band = own_keys.groupBy(*owner).count().where("count > spare")
+    unpacked = ("mark DIV 4096 AS size", "int(mark DIV 64 % 64) AS band", "mark % 64 AS n_bands")
+    # A document's keys lie in all partitions. A task that counts over several sends fewer counts.
+    spark = docs.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // 4)
+    per_band = own_keys.coalesce(tasks).groupBy("doc_id", "mark").count()
+    counted = per_band.selectExpr("doc_id", "count", *unpacked)
+    above, below = similarity.ratio
+    spare = f"least(size, shiftleft(1L, band) - 1) * {below - above} DIV {above}"
+    alone_in_band = counted.where(f"count > {spare}")
     alone = alone_in_band.groupBy("doc_id", "size", "n_bands").count().where("count = n_bands")
     ids = texts.selectExpr("doc_id", "1 AS rows").unionByName(alone, allowMissingColumns=True)
     size = F.when(F.isnotnull("doc_id") & (F.sum("rows") == 1), F.max("size"))
