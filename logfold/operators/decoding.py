@@ -16,7 +16,7 @@ from logfold.functions.json import (
 )
 from logfold.operators.records import pin
 from logfold.sources.envelope import STAMP
-from logfold.sources.workspace import cached
+from logfold.sources.workspace import held
 
 
 @dataclass(frozen=True)
@@ -59,10 +59,10 @@ class Decoded:
         )
 
     @contextmanager
-    def cached(self) -> Iterator["Decoded"]:
+    def held(self) -> Iterator["Decoded"]:
         """Decode once for all the uses within a block."""
-        with cached(self.rows):
-            yield self
+        with held(self.rows) as rows:
+            yield Decoded(rows)
 
 
 def with_json(records: DataFrame, members: Sequence[str]) -> DataFrame:

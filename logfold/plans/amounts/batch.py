@@ -42,6 +42,6 @@ def fold_outcomes(amounts: DataFrame, fold: Fold) -> DataFrame:
 
 def run_amount_totals(spark: SparkSession, source: str, target: str, quarantine: str) -> None:
     """Write each account's total as a compacted log at the new location `target`."""
-    with decode_amounts(open_log(spark, source, NUMBER_LOG).read()).cached() as decoded:
+    with decode_amounts(open_log(spark, source, NUMBER_LOG).read()).held() as decoded:
         quarantine_table(spark, quarantine, NUMBER_LOG).replace(decoded.rejected)
         FileLog(spark, target, NUMBER_LOG).write(total_records(decoded.accepted))

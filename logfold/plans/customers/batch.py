@@ -116,7 +116,7 @@ def run_address_table(
 ) -> None:
     """Store a changelog's current addresses as a table that the catalog knows as `name`."""
     stored = ADDRESSES.at(spark, table)
-    with decode_addresses(open_log(spark, source).read()).cached() as decoded:
+    with decode_addresses(open_log(spark, source).read()).held() as decoded:
         quarantine_table(spark, quarantine).replace(decoded.rejected)
         stored.replace(current_table(decoded.accepted, ADDRESS))
     stored.publish_as(name)

@@ -12,7 +12,7 @@ from logfold.sources.envelope import BINARY_LOG
 from logfold.sources.file_log import FileLog
 from logfold.sources.folders import Folder
 from logfold.sources.scans import spread_scan
-from logfold.sources.workspace import cached
+from logfold.sources.workspace import held
 
 # Declaring `ts` as an instant makes Spark take a zoneless one as UTC.
 EVENTS = (
@@ -60,7 +60,7 @@ def run_event_encoding(
         "event_id",
         *targets,
     )
-    with cached(records):
+    with held(records) as encoded:
         for value, target in targets.items():
             log = FileLog(spark, target, EVENT_LOG)
-            log.write(records.withColumnRenamed(value, "record_value"))
+            log.write(encoded.withColumnRenamed(value, "record_value"))

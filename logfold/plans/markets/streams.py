@@ -92,7 +92,7 @@ def start_order_market(
     """Publish each order with its market entry, from the table as it is when the job starts."""
     log = open_output(spark, output)
     rejects = open_quarantine(spark, order_quarantine)
-    with decode_markets(open_log(spark, markets).read()).cached() as updates:
+    with decode_markets(open_log(spark, markets).read()).held() as updates:
         extent = extent_of(updates.rows)
         quarantine_table(spark, market_quarantine).replace(updates.rejected, extent)
         entries = _saved_entries(updates.accepted, state, extent)

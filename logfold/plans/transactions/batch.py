@@ -94,7 +94,7 @@ def delay_quantiles(transactions: DataFrame) -> DataFrame:
 
 def run_balance_backfill(spark: SparkSession, source: str, table: str, quarantine: str) -> None:
     """Recompute the balance table from a whole transaction log."""
-    with decode_transactions(open_log(spark, source).read()).cached() as decoded:
+    with decode_transactions(open_log(spark, source).read()).held() as decoded:
         quarantine_table(spark, quarantine).replace(decoded.rejected)
         BALANCES.at(spark, table).replace(balances(decoded.accepted))
 
@@ -104,7 +104,7 @@ def run_transaction_ingest(
 ) -> None:
     """Load a transaction log into a typed table divided by UTC day. A rerun replaces the table."""
     records = open_log(spark, source, file_format=file_format).read()
-    with decode_transactions(records, with_payer=True).cached() as decoded:
+    with decode_transactions(records, with_payer=True).held() as decoded:
         quarantine_table(spark, quarantine).replace(decoded.rejected)
         dated = decoded.accepted.withColumn("event_day", utc_day(F.col("event_time")))
         # Rebalancing gives a day few files, and still shares a very large day among tasks.

@@ -12,7 +12,7 @@ from logfold.operators.records import drop_copies
 from logfold.sources.envelope import BINARY_LOG, STAMP, STAMP_SCHEMA
 from logfold.sources.logs import open_log
 from logfold.sources.tables import TableSpec
-from logfold.sources.workspace import cached
+from logfold.sources.workspace import held
 
 
 class ValueFormat(StrEnum):
@@ -84,6 +84,6 @@ def run_archive_decoding(
     formats: Mapping[str, ValueFormat] = TOPIC_FORMATS,
 ) -> None:
     """Decode an archive into a table per topic, all published together, and quarantine the rest."""
-    with cached(decode_archive(open_log(spark, source, ARCHIVE).read(), formats)) as judged:
+    with held(decode_archive(open_log(spark, source, ARCHIVE).read(), formats)) as judged:
         UNDECODABLE.at(spark, quarantine).replace(judged.where(f"NOT {_IS_SOUND}"))
         DECODED.at(spark, tables).replace(judged.where(_IS_SOUND))

@@ -32,7 +32,7 @@ def run_projection(
 ) -> None:
     """Write a JSON log, keyed by one member and cut down to others, to the unused path `target`."""
     records = open_log(spark, source).read()
-    with project_members(records, "projected", key_member, kept_members).cached() as decoded:
+    with project_members(records, "projected", key_member, kept_members).held() as decoded:
         quarantine_table(spark, quarantine).replace(decoded.rejected)
         FileLog(spark, target, TEXT_LOG).write(decoded.accepted)
 

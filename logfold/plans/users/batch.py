@@ -103,6 +103,6 @@ def run_user_merge(spark: SparkSession, deliveries: str, table: str, quarantine:
     for name in folder.names():
         label = name.replace("=", "-")
         if label not in merged:
-            with decode_users(open_log(spark, folder.child(name)).read()).cached() as decoded:
+            with decode_users(open_log(spark, folder.child(name)).read()).held() as decoded:
                 rejects.append(decoded.rejected, label)
                 merge_latest(users, decoded.accepted, label)

@@ -24,6 +24,9 @@ HOT_KEY_ROWS = Setting("spark.logfold.hotKeyRows", 100_000)
 # A lookup table is broadcast only if its measured, uncompressed size is below this.
 BROADCAST_BYTES = Setting("spark.logfold.broadcastBytes", 32 << 20)
 
+# Rows that a job writes to several places are cached only if read from fewer bytes than this.
+CACHE_BYTES = Setting("spark.logfold.cacheBytes", 4 << 30)
+
 # Once a stored table has more parts than this to merge on read, those of like size are merged.
 MAX_CHANGE_SETS = Setting("spark.logfold.maxChangeSets", 8)
 

@@ -8,7 +8,7 @@ from functools import cache, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logfold.settings import unless_set
+from logfold.settings import CACHE_BYTES, unless_set
 from logfold.sources.folders import ScratchFolder, write_files
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
@@ -100,3 +100,28 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows of any size once for the several writes of a block.
+
+    Those of a small input are `cached`. A large one would fill the executors' disks, so its rows
+    go, compressed, to a table in the shared folder, of which each write reads only its columns.
+    """
+    if _input_bytes(rows) < CACHE_BYTES.get(rows.sparkSession):
+        with cached(rows):
+            yield rows
+        return
+    made: list[ScratchFolder] = []
+    try:
+        yield _write_scratch(rows, made)
+    finally:
+        for scratch in made:
+            scratch.remove()
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of all that `rows` are read from. A source of unknown size counts as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(n).computeStats().sizeInBytes() for n in range(sources.size()))

@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, settings
 from pyspark.errors import StreamingQueryException
 
 from logfold.session import build_session
-from logfold.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SMALL_GRAPH_EDGES
+from logfold.settings import BROADCAST_BYTES, CACHE_BYTES, HOT_KEY_ROWS, SMALL_GRAPH_EDGES
 from logfold.sources import workspace
 from logfold.sources.folders import Folder
 from tests.messy_data import write_messy_dataset
@@ -75,9 +75,10 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Take the plans meant for large data: hot keys are sliced and no table is broadcast."""
+    """Take the plans for large data: hot keys are sliced, no table broadcast and no log cached."""
     configure(HOT_KEY_ROWS.name, 2)
     configure(BROADCAST_BYTES.name, 0)
+    configure(CACHE_BYTES.name, 0)
     configure(SMALL_GRAPH_EDGES.name, 20)
 
 

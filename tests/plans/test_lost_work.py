@@ -7,6 +7,7 @@ from logfold.plans.customers import queries as customers
 from logfold.plans.transactions import queries as transactions
 from logfold.plans.upkeep import queries as upkeep
 from logfold.plans.users import queries as users
+from logfold.settings import CACHE_BYTES
 from logfold.sources.folders import Folder
 from tests.plans.test_against_sql import STATEMENTS
 from tests.support import assert_matches_sql
@@ -35,7 +36,11 @@ def lose_executor_data(spark):
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_lost_work_is_recomputed_to_the_same_result(spark, as_if_large, messy, monkeypatch, query):
+def test_lost_work_is_recomputed_to_the_same_result(
+    spark, as_if_large, configure, messy, monkeypatch, query
+):
+    # A log held in the shared folder cannot be lost, so the logs are cached.
+    configure(CACHE_BYTES.name, CACHE_BYTES.default)
     publish, losses = Folder.publish, []
 
     def publish_and_lose(*arguments, **options):

@@ -4,7 +4,9 @@ from urllib.parse import urlsplit
 
 import pytest
 
+from logfold.settings import CACHE_BYTES
 from logfold.sources.workspace import (
+    held,
     materialize,
     materialized,
     new_locations,
@@ -34,6 +36,19 @@ def test_a_materialized_function_leaves_only_its_result(spark, scratch):
     assert result.count() == 3 and len(list(scratch.iterdir())) == 1
 
 
+@pytest.mark.parametrize(("cache_bytes", "tables"), [(1 << 20, 0), (100, 1)])
+def test_only_the_rows_of_a_small_input_are_cached(
+    spark, configure, scratch, places, cache_bytes, tables
+):
+    [source] = places("source")
+    spark.range(1000).write.parquet(source)
+    configure(CACHE_BYTES.name, cache_bytes)
+    with held(spark.read.parquet(source).where("id < 3")) as rows:
+        assert rows.count() == 3 and rows.is_cached == (tables == 0)
+        assert len(list(scratch.iterdir())) == tables
+    assert not rows.is_cached and not any(scratch.iterdir())
+
+
 def test_a_local_session_gets_a_folder_without_being_changed():
     context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
     assert Path(shared_folder(SimpleNamespace(conf={}, sparkContext=context))).is_dir()
