@@ -6,9 +6,9 @@ neighbour in a leaf are then verified leaf by leaf. A pair counts only in the fi
 both, so a task reports a count and one edge per vector, and pairs are never listed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import count
+from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +21,17 @@ from logfold.llm.spill_trees import Forest, plan_cuts, route, spanning_roots, un
 from logfold.sources.workspace import materialize, materialized
 
 NEAR_VECTORS = Forest()
+WAVE_BYTES = 1 << 30
 
+_NUMBER_BYTES = 8
 _LEVELS_PER_PASS = 6
 _SAMPLE_PER_CELL = 2048
 
 
 @materialized
-def near_duplicate_vectors(embeddings: DataFrame, forest: Forest = NEAR_VECTORS) -> DataFrame:
+def near_duplicate_vectors(
+    embeddings: DataFrame, forest: Forest = NEAR_VECTORS, wave_bytes: int = WAVE_BYTES
+) -> DataFrame:
     """One row per `vec_id`, `embedding` and `label`: `vec_id`, `n_links`, `component_id`, `kept`.
 
     Vectors of one label and length link if the forest brings them together and their cosine, in
@@ -36,6 +40,9 @@ def near_duplicate_vectors(embeddings: DataFrame, forest: Forest = NEAR_VECTORS)
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null
     or non-finite part. Repeated rows link with each other and get the same answer. Rows with a null
     id link like any other, and are kept only if their component has no other id.
+
+    Every tree shuffles its own copy of the vectors. Trees are therefore grown in waves whose copies
+    fit in `wave_bytes`, or one by one, which bounds the disk in use and changes no result.
     """
     not_finite = F.exists("embedding", lambda x: x.isNull() | (F.abs(x) >= float("inf")))
     usable = F.isnotnull("label") & ~not_finite & F.exists("embedding", lambda x: x != 0)
@@ -47,10 +54,9 @@ def near_duplicate_vectors(embeddings: DataFrame, forest: Forest = NEAR_VECTORS)
     nodes = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-    small, dense = _cut_on_cluster(nodes, forest)
-    leaves = _linked_in_leaves(small, forest).unionByName(
-        dense.selectExpr("node", "cell AS leaf", f"ceil(2 * size / {forest.task_size}) AS chunks")
-    )
+    tree_bytes = _NUMBER_BYTES * (nodes.agg(F.sum(F.size("embedding"))).first()[0] or 1)
+    waves = batched(range(1, forest.trees + 1), max(wave_bytes // tree_bytes, 1))
+    leaves = reduce(DataFrame.unionByName, (_grow(nodes, forest, trees) for trees in waves))
     found = materialize(_verify(leaves, nodes, forest))
     components = components_of(found.selectExpr("node AS a", "root AS b"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -68,9 +74,20 @@ def near_duplicate_vectors(embeddings: DataFrame, forest: Forest = NEAR_VECTORS)
     )
 
 
-def _cut_on_cluster(nodes: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
+@materialized
+def _grow(nodes: DataFrame, forest: Forest, trees: Sequence[int]) -> DataFrame:
+    """Each `node` with every `leaf` of these trees in which it may have a link."""
+    small, dense = _cut_on_cluster(nodes, forest, trees)
+    return _linked_in_leaves(small, forest).unionByName(
+        dense.selectExpr("node", "cell AS leaf", f"ceil(2 * size / {forest.task_size}) AS chunks")
+    )
+
+
+def _cut_on_cluster(
+    nodes: DataFrame, forest: Forest, trees: Sequence[int]
+) -> tuple[DataFrame, DataFrame]:
     """The members of the cells that fit in a task, and of the larger ones that no cut divides."""
-    planted = nodes.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(forest.trees))))
+    planted = nodes.withColumn("tree", F.explode(F.lit(list(trees))))
     root = F.xxhash64("tree", "label", F.size("embedding")).alias("cell")
     members = planted.select("tree", root, "node", "embedding")
     small, dense = [], []

@@ -68,6 +68,17 @@ def test_links_are_counted_once_in_chains_copies_and_a_cluster_too_large_for_a_t
     assert bag(near_duplicate_vectors(frame(spark, rows, VECTORS), forest)) == brute_force(rows)
 
 
+def test_trees_grown_one_by_one_find_the_same_links_and_leave_only_the_result(spark, scratch):
+    random = np.random.default_rng(3)
+    bases = unit_rows(random.standard_normal((300, 48)))
+    rows = labelled(np.vstack([bases, at_cosine(random, bases, 0.9301)]), labels=1)
+    vectors, sparse = frame(spark, rows, VECTORS), Forest(trees=2, spill=0, leaf_size=4)
+    one_by_one = bag(near_duplicate_vectors(vectors, sparse, wave_bytes=0))
+    assert len(list(scratch.iterdir())) == 1
+    assert one_by_one == bag(near_duplicate_vectors(vectors, sparse))
+    assert 0 < sum(n_links for _, n_links, *_ in one_by_one) < len(rows)
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0], [-inf, 1.0]] * 2
