@@ -9,10 +9,11 @@ finds its place from its rank among those of its length.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logfold.llm.frames import boxed, even_slices, unboxed
@@ -21,9 +22,19 @@ from logfold.operators.aggregates import count, running
 from logfold.sources.workspace import materialize
 
 CAPACITY = 2048
+MOST_PADDING = 0.005
 
-# A run places the pieces of a length with consecutive ranks, `each` to a sequence.
-_RUN_FIELDS = ("length", "first_rank", "last_rank", "each", "first_sequence", "first_offset")
+# A run places the pieces of a length with consecutive ranks, `each` to a window. Positions count
+# the tokens of all sequences end to end, padding included.
+_RUN_FIELDS = ("length", "first_rank", "last_rank", "each", "first_position", "stride")
+
+
+class _Pattern(NamedTuple):
+    """A window's pieces per length, repeated every `stride` positions."""
+
+    window: Counter
+    repeats: int
+    stride: int
 
 
 def cut_into_pieces(tokenized: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -47,30 +58,30 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     error. Pieces are not cut further. Every row is placed, repeated ones and those with null ids
     too, and pieces that tie in length go by id and start.
     """
-    rows = materialize(
-        boxed(
-            pieces,
-            length=F.col("length").cast("bigint"),
-            origin=F.struct("doc_id", "start"),
-            serial=F.monotonically_increasing_id(),
-        )
-    )
-    fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(rows.groupBy(fitting).count().collect())
-    if None in histogram:
-        raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
-    run_type = pa.struct(dict.fromkeys(_RUN_FIELDS, pa.int64()))
-    plan = pa.Table.from_struct_array(pa.array(_runs(histogram, capacity), run_type))
+    return _place(*_survey(pieces, capacity), capacity)
 
-    order = ["origin", "serial"]
-    slices = even_slices(rows, ["length"], order)
-    ranked = running(rows, ["length"], order, {"rank": count()}, slices=slices)
-    placed = ranked.join(F.broadcast(pieces.sparkSession.createDataFrame(plan)), "length")
-    return unboxed(
-        placed.where("rank BETWEEN first_rank AND last_rank"),
-        sequence_id=F.expr("first_sequence + (rank - first_rank) DIV each"),
-        offset=F.expr("first_offset + (rank - first_rank) % each * length"),
-    )
+
+def pack_tightly(
+    pieces: DataFrame,
+    capacity: int = CAPACITY,
+    most_padding: float = MOST_PADDING,
+    summarize: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """`pack` pieces that have `token_ids`, cutting some in two if their lengths fit together badly.
+
+    No choice of pieces fills a window if, say, most are a little over half as long. Windows with
+    more than the share `most_padding` of slack are then laid end to end and cut where a sequence
+    is full, provided that this saves more than that share of the sequences.
+
+    `summarize` may replace each piece's ids by something smaller. Unless pieces have to be cut,
+    the ids are then neither stored nor shuffled.
+    """
+    rows, patterns = _survey(summarize(pieces) if summarize else pieces, capacity)
+    closed = _close_gaps(patterns, (1 - most_padding) * capacity)
+    if _sequences(closed, capacity) >= (1 - most_padding) * _sequences(patterns, capacity):
+        return _place(rows, patterns, capacity)
+    cut = _cut_overhangs(_place(_store(pieces) if summarize else rows, closed, capacity), capacity)
+    return summarize(cut) if summarize else cut
 
 
 def assemble(packed: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -132,13 +143,88 @@ def fullest_subset(available: Mapping[int, int], room: int) -> Counter:
     return chosen
 
 
-def _runs(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
-    placed, sequence = Counter(), 0
-    for window, repeats in plan_windows(histogram, capacity):
-        offset = 0
+def _store(pieces: DataFrame) -> DataFrame:
+    return materialize(
+        boxed(
+            pieces,
+            length=F.col("length").cast("bigint"),
+            origin=F.struct("doc_id", "start"),
+            serial=F.monotonically_increasing_id(),
+        )
+    )
+
+
+def _survey(pieces: DataFrame, capacity: int) -> tuple[DataFrame, list[_Pattern]]:
+    """The stored pieces, and the patterns that give each of their windows a sequence."""
+    rows = _store(pieces)
+    fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
+    histogram = dict(rows.groupBy(fitting).count().collect())
+    if None in histogram:
+        raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
+    return rows, [_Pattern(*planned, capacity) for planned in plan_windows(histogram, capacity)]
+
+
+def _close_gaps(patterns: Sequence[_Pattern], least_fill: float) -> list[_Pattern]:
+    """The patterns that are full enough, and after them the others without their slack."""
+    full, loose = [], []
+    for pattern in patterns:
+        fill = sum(length * each for length, each in pattern.window.items())
+        if fill >= least_fill:
+            full.append(pattern)
+        else:
+            loose.append(pattern._replace(stride=fill))
+    return full + loose
+
+
+def _sequences(patterns: Sequence[_Pattern], capacity: int) -> int:
+    return -(-sum(repeats * stride for _, repeats, stride in patterns) // capacity)
+
+
+def _place(rows: DataFrame, patterns: Sequence[_Pattern], capacity: int) -> DataFrame:
+    """The stored pieces, each with the `sequence_id` and `offset` at which it begins."""
+    run_type = pa.struct(dict.fromkeys(_RUN_FIELDS, pa.int64()))
+    plan = pa.Table.from_struct_array(pa.array(_runs(patterns), run_type))
+
+    order = ["origin", "serial"]
+    slices = even_slices(rows, ["length"], order)
+    ranked = running(rows, ["length"], order, {"rank": count()}, slices=slices)
+    placed = ranked.join(F.broadcast(rows.sparkSession.createDataFrame(plan)), "length")
+    position = F.expr(
+        "first_position + (rank - first_rank) DIV each * stride"
+        " + (rank - first_rank) % each * length"
+    )
+    return unboxed(
+        placed.where("rank BETWEEN first_rank AND last_rank").withColumn("position", position),
+        sequence_id=F.expr(f"position DIV {capacity}"),
+        offset=F.col("position") % capacity,
+    )
+
+
+def _cut_overhangs(placed: DataFrame, capacity: int) -> DataFrame:
+    """Make what reaches beyond its sequence a piece of its own, at the start of the next."""
+    start, length, ids = F.col("start"), F.col("length"), F.col("token_ids")
+    sequence, offset = F.col("sequence_id"), F.col("offset")
+    names = ("start", "length", "token_ids", "sequence_id", "offset")
+
+    def part(skipped: Column, tokens: Column, *place: Column) -> Column:
+        first_byte, n_bytes = (skipped * ID_BYTES + 1).cast("int"), (tokens * ID_BYTES).cast("int")
+        fields = (start + skipped, tokens, F.substring(ids, first_byte, n_bytes), *place)
+        return F.struct(*(field.alias(name) for field, name in zip(fields, names)))
+
+    fitting, zero = F.least(length, capacity - offset), F.lit(0).cast("bigint")
+    head = part(zero, fitting, sequence, offset)
+    tail = part(fitting, length - fitting, sequence + 1, zero)
+    parts = boxed(placed, part=F.explode(F.array(head, tail))).where("part.length > 0")
+    return unboxed(parts, **{name: F.col("part")[name] for name in names})
+
+
+def _runs(patterns: Sequence[_Pattern]) -> Iterator[tuple[int, ...]]:
+    placed, begin = Counter(), 0
+    for window, repeats, stride in patterns:
+        position = begin
         for length, each in sorted(window.items(), reverse=True):
             first_rank = placed[length] + 1
             placed[length] += each * repeats
-            yield length, first_rank, placed[length], each, sequence, offset
-            offset += each * length
-        sequence += repeats
+            yield length, first_rank, placed[length], each, position, stride
+            position += each * length
+        begin += repeats * stride

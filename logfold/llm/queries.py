@@ -9,7 +9,7 @@ from logfold.llm.exact_dedup import exact_duplicates
 from logfold.llm.jaccard_join import similarity_classes
 from logfold.llm.language_id import fit_languages, identify_languages
 from logfold.llm.line_dedup import remove_common_blocks
-from logfold.llm.packing import cut_into_pieces, pack
+from logfold.llm.packing import cut_into_pieces, pack_tightly
 from logfold.llm.parity_sketches import Similarity
 from logfold.llm.quality import select_like_labelled
 from logfold.llm.sharding import assign_shards, document_size
@@ -37,9 +37,14 @@ def read_quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_checksums(docs: DataFrame) -> DataFrame:
     """The place of each piece of the documents, with a checksum standing in for its ids."""
+
+    def with_checksum(pieces: DataFrame) -> DataFrame:
+        return pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+
     pieces = cut_into_pieces(tokenize(docs, tokenizer_path(WORD_TOKENIZER), END_OF_DOCUMENT))
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return pack_tightly(pieces, summarize=with_checksum).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def texts_without_common_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

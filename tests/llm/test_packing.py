@@ -9,7 +9,14 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from logfold.llm import queries
-from logfold.llm.packing import assemble, cut_into_pieces, fullest_subset, pack, plan_windows
+from logfold.llm.packing import (
+    assemble,
+    cut_into_pieces,
+    fullest_subset,
+    pack,
+    pack_tightly,
+    plan_windows,
+)
 from logfold.llm.tokens import id_array, pack_ids, tokenizer_path
 from tests.llm.support import documents, own_columns_survive, with_clashing_columns
 from tests.support import bag, frame, tuples
@@ -73,6 +80,32 @@ def test_sequences_hold_every_id_once_and_are_padded_unless_a_power_of_two(spark
     assert sequences() == []
 
 
+def test_lengths_that_fit_together_badly_are_cut_and_the_others_stay_whole(spark):
+    lengths = [7, 3] * 5 + [6] * 41
+    rows = [(n, pack_ids([*range(10 * n, 10 * n + length)])) for n, length in enumerate(lengths)]
+    pieces = cut_into_pieces(frame(spark, rows, TOKENIZED), 10)
+    packed = pack_tightly(with_clashing_columns(pieces, "part", "position"), capacity=10)
+    assert fills(packed, 10) == [10] * 29 + [6] and own_columns_survive(packed)
+
+    parts = sorted(tuples(packed.select("doc_id", "start", "length", "token_ids")))
+    for doc_id, start, length, ids in parts:
+        assert ids == pack_ids([*range(10 * doc_id + start, 10 * doc_id + start + length)])
+    assert b"".join(ids for *_, ids in parts) == b"".join(ids for _, ids in rows)
+    per_document = Counter(doc_id for doc_id, *_ in parts)
+    assert max(per_document.values()) == 2 and all(per_document[n] == 1 for n in range(10))
+
+
+def test_copies_of_a_text_over_half_a_sequence_long_leave_no_padding(spark):
+    text = " ".join(f"a {n % 7} b" for n in range(400))
+    tokenizer = Tokenizer.from_file(tokenizer_path(queries.WORD_TOKENIZER))
+    ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+    packed = queries.packed_checksums(documents(spark, [(n, text) for n in (None, 0, *range(28))]))
+    whole, rest = divmod(30 * len(ids), 2048)
+    assert fills(packed, 2048) == [2048] * whole + [rest]
+    for start, length, checksum in tuples(packed.select("start", "length", "ids_crc32")):
+        assert checksum == zlib.crc32(pack_ids(ids[start : start + length]))
+
+
 def test_odd_rows(spark):
     rows = [(None, None, 3), (None, None, 3), *[(1, 0, 2)] * 400]
     packed = pack(with_clashing_columns(frame(spark, rows, PIECES), "offset", "rank"), capacity=8)
