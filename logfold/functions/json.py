@@ -70,8 +70,14 @@ def with_plain_numbers(text: Column, parsed: Column, members: Sequence[str]) ->
 
 
 def _as_written(text: Column, name: str) -> Column:
-    """A string or number member, read with all numbers put in quotes so that none is rounded."""
-    return parse_members(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'), [name])[name]
+    """A numeric member, read with all numbers put in quotes so that none is rounded."""
+    # A path by name finds the first of a repeated name. As an array of names and values in turn,
+    # the object gives up the last by its place.
+    items = F.translate(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'), "{:}", "[,]")
+    names = F.json_object_keys(text)
+    place = 2 * (F.array_size(names) - F.array_position(F.reverse(names), name)) + 1
+    path = F.concat(F.lit("$["), place.cast("string"), F.lit("]"))
+    return F.call_function("get_json_object", items, path)
 
 
 def member_text(text: Column, name: str) -> Column:

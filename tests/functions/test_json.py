@@ -120,3 +120,13 @@ def test_text_survives_writing_and_reading(spark, texts):
     written = evaluate(spark, lambda text: to_object(text.alias("a")), texts)
     assert [json.loads(each)["a"] for each in written] == texts
     assert evaluate(spark, lambda text: member_text(text, "a"), written) == texts
+
+
+def test_a_number_is_restored_from_the_last_top_level_member_of_its_name(spark):
+    cases = {
+        '{"a":1e10,"a":10000000000.0}': "10000000000.0",
+        '{"b":{"a":1e9,"c":[{},2]},"a":12345678.5,"d":{"a":1e8}}': "12345678.5",
+        '{"x:{":"}\\":,", "n":null, "\\u0061" : 1e999}': "1e999",
+        '{"b":15000000.0,"a":"1.5E7"}': "1.5E7",
+    }
+    assert evaluate(spark, lambda text: member_text(text, "a"), list(cases)) == [*cases.values()]
