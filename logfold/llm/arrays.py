@@ -57,6 +57,13 @@ def owners(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    starts = np.ones(len(values), bool)
+    starts[1:] = values[1:] != values[:-1]
+    return starts.nonzero()[0]
+
+
 def group_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Each group's sum in double precision, which does not depend on the groups around it."""
     sums = np.zeros((len(bounds) - 1, *values.shape[1:]))

@@ -35,13 +35,15 @@ def unboxed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*(column.alias(name) for name, column in (merged | columns).items()))
 
 
-def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of a costly struct, which is computed once whatever is done with them.
+def bound_batches(spark: SparkSession) -> None:
+    """Limit the bytes of the session's Arrow batches, unless it has a limit of its own."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
 
-    Unless the session has set a limit on the bytes of its Arrow batches, this sets one.
-    """
-    if rows.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
-        rows.sparkSession.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a costly struct, computed once and in bounded batches."""
+    bound_batches(rows.sparkSession)
     both = pin(boxed(rows, added=struct), "added", F.col("added"))
     names = both.schema["added"].dataType.names
     return unboxed(both, **{name: F.col("added")[name] for name in names})

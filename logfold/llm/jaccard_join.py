@@ -1,7 +1,7 @@
 """An exact Jaccard self-join of shingle sets by parity sketches; see `parity_sketches`.
 
-1. Count the holders of every block key. A document with more keys of its own than it can spare has
-   no partner. Most end here, and only their keys were shuffled.
+1. Find the block keys with several holders; see `key_census`. A document with more keys of its own
+   than it can spare has no partner. Most end here, and only their keys were shuffled.
 2. Reduce the others to distinct sets. Each joins the buckets of just as many of its rarest keys as
    the pigeonhole requires, so boilerplate brings no documents together.
 3. Compare the sketches of every bucket's members with that of its most typical one, and verify what
@@ -29,8 +29,8 @@ from logfold.llm.frames import (
     with_components,
     with_fields,
 )
-from logfold.llm.parity_sketches import DESCRIPTION, OUTLINE, Similarity
-from logfold.operators.skew import shuffle_partitions
+from logfold.llm.key_census import take_census
+from logfold.llm.parity_sketches import DESCRIPTION, Similarity
 from logfold.sources.workspace import materialize, materialized
 
 NEAR_COPIES = Similarity(width=5, threshold=0.8)
@@ -71,7 +71,7 @@ def similar_pairs(
     between different sets. Pairs with a null id, or twice the same, are left out. A group of near
     copies can have very many links; prefer `similarity_classes` if only the groups matter.
     """
-    suspects = _describe_suspects(docs, _census(docs, similarity), similarity)
+    suspects = _describe_suspects(docs, take_census(docs, similarity), similarity)
     nodes, sets = _distinct_sets(suspects)
     probes = _probes(sets).withColumn("component", F.col("node"))
     candidates = _across_components(probes, sets, similarity, chunk_sets)
@@ -85,7 +85,7 @@ def similar_pairs(
 @materialized
 def _classes(docs: DataFrame, similarity: Similarity, chunk_sets: int) -> DataFrame:
     """Each row's `size` and `component_id`, and unless it is surely alone `key` and `component`."""
-    census = _census(docs, similarity)
+    census = materialize(take_census(docs, similarity))
     suspects = _describe_suspects(docs, census, similarity)
     nodes, sets = _distinct_sets(suspects)
     probes = _probes(sets)
@@ -107,34 +107,6 @@ def _classes(docs: DataFrame, similarity: Similarity, chunk_sets: int) -> DataFr
     )
 
 
-def _census(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every `doc_id`, with its set's `size` if it belongs to one row that can have no partner."""
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    outlines = with_fields(texts, by_chunks(similarity.outline, from_arrow_type(OUTLINE))("text"))
-    bands = outlines.select("doc_id", "size", F.size("bands").alias("n_bands"), F.inline("bands"))
-    # Every key is shuffled with its owner, so one number stands for size, band and count of bands.
-    marked = bands.selectExpr("doc_id", "(size * 64 + band) * 64 + n_bands AS mark", "keys")
-    own_keys = (
-        marked.select("doc_id", "mark", F.explode("keys").alias("key"))
-        .groupBy("key")
-        .agg(F.count("*").alias("holders"), *(F.min(n).alias(n) for n in ("doc_id", "mark")))
-        .where("holders = 1")
-    )
-    unpacked = ("mark DIV 4096 AS size", "int(mark DIV 64 % 64) AS band", "mark % 64 AS n_bands")
-    # A document's keys lie in all partitions. A task that counts over several sends fewer counts.
-    spark = docs.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // 4)
-    per_band = own_keys.coalesce(tasks).groupBy("doc_id", "mark").count()
-    counted = per_band.selectExpr("doc_id", "count", *unpacked)
-    above, below = similarity.ratio
-    spare = f"least(size, shiftleft(1L, band) - 1) * {below - above} DIV {above}"
-    alone_in_band = counted.where(f"count > {spare}")
-    alone = alone_in_band.groupBy("doc_id", "size", "n_bands").count().where("count = n_bands")
-    ids = texts.selectExpr("doc_id", "1 AS rows").unionByName(alone, allowMissingColumns=True)
-    size = F.when(F.isnotnull("doc_id") & (F.sum("rows") == 1), F.max("size"))
-    return materialize(ids.groupBy("doc_id").agg(size.alias("size")))
-
-
 def _describe_suspects(docs: DataFrame, census: DataFrame, similarity: Similarity) -> DataFrame:
     """The sets, with their keys and sketches, of the rows that the census has not settled."""
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from logfold.llm.arrays import GOLDEN, flat_bytes, hash_words, mix, owners
+from logfold.llm.arrays import GOLDEN, flat_bytes, hash_words, mix, owners, run_starts
 
 SKETCH_BITS = 2048
 _FEWEST_BLOCKS = 32
@@ -91,13 +91,7 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
 
 def _distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
-    return values[_run_starts(values)]
-
-
-def _run_starts(values: np.ndarray) -> np.ndarray:
-    starts = np.ones(len(values), bool)
-    starts[1:] = values[1:] != values[:-1]
-    return starts.nonzero()[0]
+    return values[run_starts(values)]
 
 
 def _bands(shingles: np.ndarray, above: int, below: int) -> list[tuple[int, int, np.ndarray]]:
@@ -113,7 +107,7 @@ def _bands(shingles: np.ndarray, above: int, below: int) -> list[tuple[int, int,
         largest = (1 << band) - 1
         spare = min(size, largest) * (below - above) // above
         blocks = max(_FEWEST_BLOCKS, largest * (below - above) * 5 // (above * 4))
-        keys = np.bitwise_xor.reduceat(shingles, _run_starts((shingles >> 32) * blocks >> 32))
+        keys = np.bitwise_xor.reduceat(shingles, run_starts((shingles >> 32) * blocks >> 32))
         if len(keys) <= spare:
             keys = np.append(keys, np.uint64(0))
         bands.append((band, spare, (keys + band).view(np.int64)))
