@@ -10,6 +10,8 @@
    components, in tiles of bounded size, and verify what passes. No link is missed.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from logfold.llm.arrays import run_starts
 from logfold.llm.frames import (
     by_chunks,
     components_of,
@@ -30,12 +33,17 @@ from logfold.llm.frames import (
     with_fields,
 )
 from logfold.llm.key_census import take_census
-from logfold.llm.parity_sketches import DESCRIPTION, Similarity
+from logfold.llm.parity_sketches import DESCRIPTION, Similarity, distances
+from logfold.operators.skew import shuffle_partitions
 from logfold.sources.workspace import materialize, materialized
 
 NEAR_COPIES = Similarity(width=5, threshold=0.8)
 CHUNK_SETS = 512
 
+# Most tiles hold a handful of sets, so they go to Python in bundles of about this many sets.
+_BUNDLE_SETS = 4096
+_BUNDLES_PER_TASK = 4
+
 
 def similarity_classes(
     docs: DataFrame, similarity: Similarity = NEAR_COPIES, chunk_sets: int = CHUNK_SETS
@@ -177,11 +185,13 @@ def _across_components(
         F.max_by("component", F.struct("members", "component")).alias("largest"),
         chunks_for(F.max("members")).alias("main_chunks"),
         chunks_for(F.sum("members") - F.max("members")).alias("rest_chunks"),
+        F.sum("members").alias("members"),
         F.bit_xor("roll").alias("roll"),
     )
     # Long sets share many buckets. Of those with the same members, one is enough.
-    mixed = buckets.where("rest_chunks > 0").groupBy(*buckets.drop("key").columns)
-    members = join_spread(probes, materialize(mixed.agg(F.min("key").alias("key"))), "key", "node")
+    alike = buckets.where("rest_chunks > 0").groupBy(*buckets.drop("key").columns)
+    mixed = materialize(alike.agg(F.min("key").alias("key")))
+    members = join_spread(probes, mixed, "key", "node")
 
     is_main, draw = F.col("component") == F.col("largest"), F.xxhash64("node")
     main, rest = F.col("main_chunks"), F.col("rest_chunks")
@@ -191,20 +201,34 @@ def _across_components(
         partners=F.when(is_main, rest).otherwise(rest + main),
     )
 
-    def close_pairs(tile: pa.Table) -> pa.Table:
-        node, size, component, chunk = (tile[n].to_numpy() for n in tile.column_names[:4])
-        sketches = pc.list_flatten(tile["sketch"]).to_numpy().reshape(len(tile), -1)
-        rows, columns = np.flatnonzero(chunk == chunk.min()), np.flatnonzero(chunk == chunk.max())
-        distance = np.zeros((len(rows), len(columns)), np.int32)
-        for word in sketches.view(np.uint64).T:
-            distance += np.bitwise_count(word[rows, None] ^ word[columns])
+    def compare_bundle(bundle: pa.Table) -> pa.Table:
+        return _close_pairs(bundle, similarity)
+
+    tiled_sets = mixed.agg(F.sum(F.col("members") * rest)).first()[0] or 0
+    fewest = _BUNDLES_PER_TASK * shuffle_partitions(probes.sparkSession)
+    bundle = F.pmod(F.xxhash64("key", "tile"), F.lit(max(fewest, tiled_sets // _BUNDLE_SETS)))
+    number = F.shiftleft(F.col("tile")[0].cast("bigint"), 32) + F.col("tile")[1]
+    narrow = tiled.select("key", "tile", "node", "size", "component", "chunk", "sketch")
+    bundled = narrow.withColumns({"bundle": bundle, "tile": number}).groupBy("bundle")
+    return bundled.applyInArrow(compare_bundle, "a bigint, b bigint")
+
+
+def _close_pairs(bundle: pa.Table, similarity: Similarity) -> pa.Table:
+    """In each tile, the pairs across its chunks and across components whose sketches are close."""
+    members = bundle.sort_by([("key", "ascending"), ("tile", "ascending")])
+    key, tile, node, size, component, chunk = (each.to_numpy() for each in members.columns[:6])
+    sketches = pc.list_flatten(members["sketch"]).to_numpy().reshape(len(members), -1)
+    starts = np.union1d(run_starts(key), run_starts(tile))
+    pairs = []
+    for start, end in pairwise([*starts.tolist(), len(members)]):
+        own = chunk[start:end]
+        rows, columns = (start + np.flatnonzero(own == side) for side in (own.min(), own.max()))
+        distance = distances(sketches[rows], sketches[columns])
         close = similarity.may_link(distance, size[rows, None], size[columns])
         first, second = np.nonzero(close & (component[rows, None] != component[columns]))
-        ends = node[rows[first]], node[columns[second]]
-        return pa.table({"a": np.minimum(*ends), "b": np.maximum(*ends)})
-
-    narrow = tiled.select("node", "size", "component", "chunk", "sketch", "key", "tile")
-    return narrow.groupBy("key", "tile").applyInArrow(close_pairs, "a bigint, b bigint")
+        pairs.append([node[rows[first]], node[columns[second]]])
+    ends = np.concatenate(pairs, axis=1)
+    return pa.table({"a": ends.min(0), "b": ends.max(0)})
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

@@ -22,6 +22,7 @@ from logfold.llm.arrays import GOLDEN, flat_bytes, hash_words, mix, owners, run_
 
 SKETCH_BITS = 2048
 _FEWEST_BLOCKS = 32
+_COMPARED_ROWS = 16
 
 _BYTE_KINDS = np.array([byte not in b" \t\n\v\f\r" for byte in range(256)], np.uint8)
 
@@ -89,6 +90,15 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(counts & 1).view(np.int64)
 
 
+def distances(sketches: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The Hamming distance of each of the sketches from each of the others."""
+    found = np.empty((len(sketches), len(others)), np.int64)
+    for start in range(0, len(sketches), _COMPARED_ROWS):
+        some = slice(start, start + _COMPARED_ROWS)
+        found[some] = np.bitwise_count((sketches[some, None] ^ others).view(np.uint64)).sum(2)
+    return found
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     return values[run_starts(values)]

@@ -9,7 +9,7 @@ import pytest
 
 from logfold.llm import queries, sql
 from logfold.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
-from logfold.llm.parity_sketches import Similarity, sketch
+from logfold.llm.parity_sketches import Similarity, distances, sketch
 from tests.llm.support import documents, own_columns_survive, prose, with_clashing_columns, words
 from tests.support import assert_matches_sql, bag, linked_sets, tuples
 
@@ -72,8 +72,10 @@ def test_similar_sets_share_a_key_and_sketches_never_overstate_a_difference(thre
     assert links and all(keys[i] & keys[j] for i, j in links)
 
     sketches = [sketch(each).view(np.uint64) for each in similarity.shingle_sets(pa.array(texts))]
+    apart = distances(np.stack(sketches).view(np.int64), np.stack(sketches).view(np.int64))
     for i, j in combinations(range(60), 2):
-        assert np.bitwise_count(sketches[i] ^ sketches[j]).sum() <= len(sets[i] ^ sets[j])
+        assert apart[i, j] == np.bitwise_count(sketches[i] ^ sketches[j]).sum()
+        assert apart[i, j] <= len(sets[i] ^ sets[j])
 
 
 @pytest.mark.parametrize("similarity", [Similarity(3, 0.9), Similarity(2, 0.4)], ids=str)
