@@ -154,4 +154,6 @@ def row_key() -> Column:
 
 def keep_once(docs: DataFrame, key: Column, listed: DataFrame, how: str = "left_semi") -> DataFrame:
     """One whole document per value of `key` that is `listed`, or with `left_anti` is not."""
-    return unboxed(boxed(docs, key=key).dropDuplicates(["key"]).join(listed, "key", how))
+    # Keys that differ even in nullability are cast for the join, which then shuffles once more.
+    rows = boxed(docs, key=key.cast(listed.schema["key"].dataType))
+    return unboxed(rows.dropDuplicates(["key"]).join(listed, "key", how))
