@@ -3,7 +3,8 @@
 A rare line pairs a document with each earlier one that holds it. Each pair is aligned by patience
 diff, and the common blocks are deleted from its later document. A frequent line would pair
 everything, so blocks of frequent lines alone are covered in another way that loses nothing: each
-shortest such block is hashed as a whole, and deleted from all but its first holder.
+shortest such block is hashed as a whole, and deleted from all but its first holder. A frequent line
+is boilerplate wherever it stands, so it is also such a block on its own.
 
 Only hashes of lines are shuffled, and pairs carry just those that some other document has too.
 """
@@ -23,26 +24,33 @@ from logfold.sources.workspace import materialize, materialized
 LEAST_BLOCK_CHARS = 50
 RARE_HOLDERS = 4
 
+# A shorter line, such as a brace, a rule or a list number, is frequent without having been copied.
+LEAST_LINE_CHARS = 4
+
 _BLOCK = {"first_line": pa.int32(), "last_line": pa.int32()}
 _BLOCKS = pa.list_(pa.struct(_BLOCK))
 _HASHED_BLOCKS = pa.list_(pa.struct(_BLOCK | {"hashes": pa.list_(pa.int64())}))
 
 
 def remove_common_blocks(
-    docs: DataFrame, least_chars: int = LEAST_BLOCK_CHARS, rare_holders: int = RARE_HOLDERS
+    docs: DataFrame,
+    least_chars: int = LEAST_BLOCK_CHARS,
+    rare_holders: int = RARE_HOLDERS,
+    least_line_chars: int = LEAST_LINE_CHARS,
 ) -> DataFrame:
     """Delete from each `text` the blocks of whole lines that a document with a lower id holds.
 
     Lines are compared without the spaces, tabs and carriage returns around them, and a block needs
     `least_chars` such characters. Blank lines are skipped, and go only from within a block. A line
-    is rare if at most `rare_holders` documents hold it.
+    is rare if at most `rare_holders` documents hold it. Any other line is a block of its own, and
+    needs only `least_line_chars` characters.
 
     Every row stays, even if nothing is left of its text. It gains the number of `removed_lines`,
     and `removed_blocks` with each one's `first_line` and `last_line`, from 0, and `source_id`. A
     row with a null id or text takes no part. Rows that tie in id are not compared with each other,
     so repeated rows get the same answer.
     """
-    blocks = _repeated_blocks(docs, least_chars, rare_holders)
+    blocks = _repeated_blocks(docs, least_chars, rare_holders, least_line_chars)
     rows = boxed(docs, doc=row_key(), text=F.col("text")).join(blocks, "doc", "left")
     spans = F.transform("blocks", lambda block: F.sequence(block.first_line, block.last_line))
     marked = rows.withColumns(
@@ -62,14 +70,16 @@ def remove_common_blocks(
 
 
 @materialized
-def _repeated_blocks(docs: DataFrame, least_chars: int, rare_holders: int) -> DataFrame:
+def _repeated_blocks(
+    docs: DataFrame, least_chars: int, rare_holders: int, least_line_chars: int
+) -> DataFrame:
     """The `blocks` of each `doc` that has any."""
     shared = _shared_lines(docs).withColumn("is_rare", F.col("holders") <= rare_holders)
     line = F.struct("place", "hash", "size", "number", "is_rare")
     outlines = shared.groupBy("doc").agg(F.sort_array(F.collect_list(line)).alias("lines"))
     outlines = materialize(outlines)
     aligned = _align(_pairs_by_rare_lines(shared), outlines, least_chars)
-    found = aligned.unionByName(_frequent_blocks(outlines, least_chars))
+    found = aligned.unionByName(_frequent_blocks(outlines, least_chars, least_line_chars))
 
     block = F.struct(*_BLOCK, "source_id")
     distinct = found.groupBy("doc", *_BLOCK).agg(F.min("source.id").alias("source_id"))
@@ -117,15 +127,19 @@ def _align(pairs: DataFrame, outlines: DataFrame, least_chars: int) -> DataFrame
     return both.select(F.col("a").alias("doc"), F.col("b").alias("source"), blocks)
 
 
-def _frequent_blocks(outlines: DataFrame, least_chars: int) -> DataFrame:
-    """Each `doc`'s shortest blocks of frequent lines that an earlier `source` holds too."""
+def _frequent_blocks(outlines: DataFrame, least_chars: int, least_line_chars: int) -> DataFrame:
+    """Each `doc`'s frequent lines, and shortest blocks of them, that an earlier `source` holds."""
+
+    def spans(lines: Lines) -> set[tuple[int, int]]:
+        alone = {(at, at) for at, size in enumerate(lines.sizes) if size >= least_line_chars}
+        return alone | least_blocks(lines, least_chars)
 
     @F.arrow_udf(from_arrow_type(_HASHED_BLOCKS))
     def shortest(outline: pa.Array) -> pa.Array:
         found = [
             [
                 (numbers[start], numbers[end], lines.hashes[start : end + 1])
-                for start, end in least_blocks(lines, least_chars)
+                for start, end in spans(lines)
             ]
             for lines, numbers in _unpack(outline)
         ]

@@ -13,7 +13,9 @@ PASSAGE = "A passage that is easily long enough to be a block of its own."
 
 
 def brute_force(rows, least_chars=50):
-    """Delete every run of lines, if it is long enough, that an earlier text has too."""
+    """Delete every long enough run of lines, and every frequent line, that an earlier text has."""
+    held = [{line.strip(" \t\r") for line in text.split("\n")} for _, text in rows]
+    holders = Counter(line for own in held for line in own)
     seen, cleaned = set(), []
     for doc_id, text in sorted(rows):
         lines = text.split("\n")
@@ -22,6 +24,7 @@ def brute_force(rows, least_chars=50):
         blocks = [(tuple(bare for _, bare in run), run[0][0], run[-1][0]) for run in runs]
         gone = {n for block, first, last in blocks if block in seen for n in range(first, last + 1)}
         seen |= {block for block, _, _ in blocks if sum(map(len, block)) >= least_chars}
+        seen |= {(bare,) for _, bare in filled if holders[bare] >= 5 and len(bare) >= 4}
         rest = "\n".join(line for n, line in enumerate(lines) if n not in gone)
         cleaned.append((doc_id, rest, len(gone)))
     return Counter(cleaned)
@@ -67,6 +70,27 @@ def test_result_equals_brute_force_however_frequent_the_lines(spark, either_plan
     assert bag(found) == brute_force(rows)
 
 
+def test_a_short_line_goes_on_its_own_unless_it_is_rare_or_trivial(spark, either_plan):
+    # Made-up lines, each with its number of holders and whether the later ones lose it.
+    cases = [
+        ("Subscribe to our newsletter for more news", 30, True),
+        ("Menu", 5, True),
+        ("Thank you for reading.", 4, False),
+        ("---", 30, False),
+    ]
+    rows, expected = [], Counter()
+    for line, holders, goes in cases:
+        first = len(rows)
+        for n in range(first, first + holders):
+            text = f"before {n}\n{line}\nafter {n}"
+            rows.append((n, text))
+            cut = (n, f"before {n}\nafter {n}", 1, first)
+            expected[cut if goes and n > first else (n, text, 0, None)] += 1
+    found = remove_common_blocks(documents(spark, rows))
+    source = "get(removed_blocks, 0).source_id"
+    assert bag(found.selectExpr("doc_id", "text", "removed_lines", source)) == expected
+
+
 def test_odd_rows(spark):
     long = "\n".join(f"line {n}" for n in range(50_000))
     cases = [
