@@ -18,6 +18,10 @@ class Lines(NamedTuple):
         """Whether this line directly follows the one listed before it."""
         return 0 < index < len(self.places) and self.places[index] == self.places[index - 1] + 1
 
+    def between(self, first: int, last: int) -> tuple[int, ...]:
+        """The hashes from one index to the other, both included."""
+        return tuple(self.hashes[first : last + 1])
+
 
 def patience_anchors(first: Sequence[int], second: Sequence[int]) -> list[tuple[int, int]]:
     """Indices of equal items, rising in both sequences.
@@ -43,7 +47,8 @@ def common_blocks(earlier: Lines, later: Lines, least_size: int) -> Iterator[tup
 
     Every anchor is grown in both directions while the lines agree. A diff keeps the order of the
     lines, so whatever it leaves is then tried against its first match, which finds moved and
-    repeated blocks.
+    repeated blocks. For the lines still left, the shortest blocks are looked up among those of
+    `earlier`, so no line of a common block is missed, however often it occurs in either text.
     """
     first_match = {line: index for index, line in reversed(list(enumerate(earlier.hashes)))}
     moved = [(first_match[line], at) for at, line in enumerate(later.hashes) if line in first_match]
@@ -68,6 +73,13 @@ def common_blocks(earlier: Lines, later: Lines, least_size: int) -> Iterator[tup
             taken[first : last + 1] = [True] * (last + 1 - first)
             yield first, last
 
+    if all(taken[at] for _, at in moved):
+        return
+    held = {earlier.between(*block) for block in least_blocks(earlier, least_size)}
+    for first, last in sorted(least_blocks(later, least_size)):
+        if not all(taken[first : last + 1]) and later.between(first, last) in held:
+            yield first, last
+
 
 def least_blocks(lines: Lines, least_size: int) -> set[tuple[int, int]]:
     """The first and last index of the shortest blocks of that size starting, or ending, anywhere.

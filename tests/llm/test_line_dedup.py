@@ -48,6 +48,26 @@ def test_blocks_may_be_moved_or_repeated_but_not_short():
     ]
 
 
+def test_every_common_block_is_found_however_its_lines_repeat():
+    assert list(common_blocks(lines("AxByAB"), lines("AB"), 2)) == [(0, 1)]
+    chance = random.Random(5)
+    sizes = {"a": 1, "b": 1, "c": 2, "d": 3}
+    for _ in range(3000):
+        old, new = ("".join(chance.choices("abcd", k=chance.randint(1, 14))) for _ in range(2))
+        least = chance.randint(1, 7)
+        expected = {
+            n
+            for end in range(len(new) + 1)
+            for start in range(end)
+            if new[start:end] in old and sum(map(sizes.get, new[start:end])) >= least
+            for n in range(start, end)
+        }
+        both = (lines(text)._replace(sizes=[sizes[item] for item in text]) for text in (old, new))
+        blocks = list(common_blocks(*both, least))
+        assert {n for first, last in blocks for n in range(first, last + 1)} == expected
+        assert all(new[first : last + 1] in old for first, last in blocks)
+
+
 def test_a_very_long_reversed_or_monotonous_text_is_aligned_quickly():
     items = range(60_000)
     assert len(list(common_blocks(lines(items), lines(items[::-1]), 1))) == len(items)
@@ -66,6 +86,11 @@ def test_result_equals_brute_force_however_frequent_the_lines(spark, either_plan
         parts = [passages[n][chance.randint(0, 1) : chance.randint(3, 6)] for n in chosen]
         parts.insert(chance.randrange(4), [prose(chance, 5)])
         rows.append((doc_id, "\n".join(line for part in parts for line in part)))
+    # Groups of two to six texts, each made of a few short lines that repeat within it.
+    for group in range(100, 140):
+        verses = [f"verse {n} of song {group}".ljust(chance.choice((20, 30)), ".") for n in range(3)]
+        for doc_id in range(10 * group, 10 * group + chance.randint(2, 6)):
+            rows.append((doc_id, "\n".join(chance.choices(verses, k=chance.randint(2, 12)))))
     found = remove_common_blocks(documents(spark, rows)).drop("removed_blocks")
     assert bag(found) == brute_force(rows)
 
