@@ -15,7 +15,7 @@ from logfold.llm.frames import boxed, unboxed
 from logfold.llm.jaccard_join import drop_near_duplicates
 from logfold.llm.language_id import fit_languages, identify_languages
 from logfold.llm.quality import select_like_labelled
-from logfold.llm.queries import packed_checksums, read_quality_labels, read_table
+from logfold.llm.queries import packed_checksums, packed_pieces, read_quality_labels, read_table
 from logfold.session import build_session
 from logfold.sources.workspace import materialize, materialized
 
@@ -56,25 +56,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a dataset's documents, through tables in the shared folder."""
-    return _apply_stages(read_table(spark, sf_dir, "documents"), sf_dir)
+def run(spark: SparkSession, sf_dir: str, with_ids: bool = False) -> DataFrame:
+    """Apply the stages to a dataset's documents, through tables in the shared folder.
+
+    If `with_ids` is set, each packed piece keeps its `token_ids` beside their checksum.
+    """
+    return _apply_stages(read_table(spark, sf_dir, "documents"), sf_dir, with_ids)
 
 
 @materialized
-def _apply_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
+def _apply_stages(docs: DataFrame, sf_dir: str, with_ids: bool) -> DataFrame:
     *filters, finish = (stage for _, stage in STAGES)
     for stage in filters:
         docs = materialize(stage(docs.sparkSession, docs, sf_dir))
-    return finish(docs.sparkSession, docs, sf_dir)
+    return packed_pieces(docs) if with_ids else finish(docs.sparkSession, docs, sf_dir)
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
     parser.add_argument("dataset", help="a folder with documents.parquet and labels.parquet")
-    parser.add_argument("target", help="an unused path for the table of packed pieces")
+    parser.add_argument("target", help="an unused path for the packed pieces and their token ids")
     options = parser.parse_args()
-    run(build_session("corpus pipeline"), options.dataset).write.parquet(options.target)
+    pieces = run(build_session("corpus pipeline"), options.dataset, with_ids=True)
+    pieces.write.parquet(options.target)
 
 
 if __name__ == "__main__":

@@ -9,7 +9,7 @@ finds its place from its rank among those of its length.
 """
 
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -62,26 +62,19 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def pack_tightly(
-    pieces: DataFrame,
-    capacity: int = CAPACITY,
-    most_padding: float = MOST_PADDING,
-    summarize: Callable[[DataFrame], DataFrame] | None = None,
+    pieces: DataFrame, capacity: int = CAPACITY, most_padding: float = MOST_PADDING
 ) -> DataFrame:
     """`pack` pieces that have `token_ids`, cutting some in two if their lengths fit together badly.
 
     No choice of pieces fills a window if, say, most are a little over half as long. Windows with
     more than the share `most_padding` of slack are then laid end to end and cut where a sequence
     is full, provided that this saves more than that share of the sequences.
-
-    `summarize` may replace each piece's ids by something smaller. Unless pieces have to be cut,
-    the ids are then neither stored nor shuffled.
     """
-    rows, patterns = _survey(summarize(pieces) if summarize else pieces, capacity)
+    rows, patterns = _survey(pieces, capacity)
     closed = _close_gaps(patterns, (1 - most_padding) * capacity)
     if _sequences(closed, capacity) >= (1 - most_padding) * _sequences(patterns, capacity):
         return _place(rows, patterns, capacity)
-    cut = _cut_overhangs(_place(_store(pieces) if summarize else rows, closed, capacity), capacity)
-    return summarize(cut) if summarize else cut
+    return _cut_overhangs(_place(rows, closed, capacity), capacity)
 
 
 def assemble(packed: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:

@@ -35,18 +35,20 @@ def read_quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality = 1 AS good")
 
 
-def packed_checksums(docs: DataFrame) -> DataFrame:
-    """The place of each piece of the documents, with a checksum standing in for its ids."""
-
-    def with_checksum(pieces: DataFrame) -> DataFrame:
-        return pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
-
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Each piece of the documents with its place, its `token_ids` and their checksum."""
     pieces = cut_into_pieces(tokenize(docs, tokenizer_path(WORD_TOKENIZER), END_OF_DOCUMENT))
-    return pack_tightly(pieces, summarize=with_checksum).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    packed = pack_tightly(pieces).withColumn("ids_crc32", F.crc32("token_ids"))
+    return packed.select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "token_ids"
     )
 
 
+def packed_checksums(docs: DataFrame) -> DataFrame:
+    """The place of each piece of the documents, with a checksum of the ids that were put there."""
+    return packed_pieces(docs).drop("token_ids")
+
+
 def texts_without_common_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the blocks of lines that earlier documents hold, and what was removed."""
     return remove_common_blocks(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -54,15 +56,16 @@ def texts_without_common_blocks(spark: SparkSession, data_dir: str) -> DataFrame
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in shards of near equal bytes, ordered by a hash of the text."""
-    records = read_table(spark, data_dir, "documents").select(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return assign_shards(docs, SHARDS, F.xxhash64("text"), document_size()).select(
         "doc_id",
         document_size().alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
         F.lit("bytes").alias("law"),
-        F.xxhash64("text").alias("key"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    sharded = assign_shards(records, SHARDS, F.col("key"), F.col("size"))
-    return sharded.drop("key").withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from logfold.llm import queries
@@ -106,6 +107,16 @@ def test_copies_of_a_text_over_half_a_sequence_long_leave_no_padding(spark):
         assert checksum == zlib.crc32(pack_ids(ids[start : start + length]))
 
 
+def test_checksums_are_of_the_ids_that_packing_returns(spark, monkeypatch):
+    def pack_and_double(pieces, **options):
+        packed = pack_tightly(pieces, **options)
+        return packed.withColumn("token_ids", F.concat("token_ids", "token_ids"))
+
+    monkeypatch.setattr(queries, "pack_tightly", pack_and_double)
+    [piece] = queries.packed_checksums(documents(spark, [(1, "")])).collect()
+    assert piece.ids_crc32 == zlib.crc32(pack_ids([queries.END_OF_DOCUMENT] * 2))
+
+
 def test_odd_rows(spark):
     rows = [(None, None, 3), (None, None, 3), *[(1, 0, 2)] * 400]
     packed = pack(with_clashing_columns(frame(spark, rows, PIECES), "offset", "rank"), capacity=8)

@@ -1,8 +1,11 @@
 from collections import Counter
 
 import pyarrow.parquet as pq
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from logfold.llm.queries import END_OF_DOCUMENT, WORD_TOKENIZER
+from logfold.llm.tokens import pack_ids, tokenizer_path
 from logfold.sources.workspace import materialize
 from tests.llm.support import own_columns_survive, with_clashing_columns
 from tests.support import bag, frame, tuples
@@ -55,3 +58,21 @@ def test_a_run_packs_each_kept_text_once(spark, datasets):
     firsts = corpus_pipeline.run(spark, str(datasets / "sf0.001")).where("start = 0")
     packed = Counter(texts[row.doc_id] for row in firsts.collect())
     assert set(packed.values()) == {1} and 0.6 * len(texts) < len(packed) < len(texts)
+
+
+def test_the_command_line_writes_the_token_ids(spark, datasets, tmp_path, monkeypatch):
+    dataset, target = datasets / "sf0.001", tmp_path / "pieces"
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", str(dataset), str(target)])
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda _: spark)
+    corpus_pipeline.main()
+
+    pieces = tuples(pq.read_table(target, columns=["doc_id", "start", "token_ids"]))
+    written = {}
+    for doc_id, _, ids in sorted(pieces):
+        written[doc_id] = written.get(doc_id, b"") + ids
+    texts = dict(tuples(pq.read_table(dataset / "documents.parquet", columns=["doc_id", "text"])))
+    tokenizer = Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER))
+    assert len(written) > 0.6 * len(texts)
+    for doc_id, ids in written.items():
+        expected = tokenizer.encode(texts[doc_id], add_special_tokens=False).ids
+        assert ids == pack_ids([*expected, END_OF_DOCUMENT])

@@ -65,6 +65,18 @@ def test_shards_are_written_as_folders_in_slot_order(spark, tmp_path):
     assert sorted(sum(ids, [])) == list(range(30, 60))
 
 
+def test_checksums_are_of_the_texts_that_sharding_returns(spark, datasets, monkeypatch):
+    def assign_and_double(*arguments):
+        return assign_shards(*arguments).withColumn("text", F.repeat("text", 2))
+
+    monkeypatch.setattr(queries, "assign_shards", assign_and_double)
+    sharded = queries.document_shards(spark, str(datasets / "sf0.001"))
+    docs = tuples(pq.read_table(datasets / "sf0.001/documents.parquet", columns=["doc_id", "text"]))
+    assert bag(sharded.select("doc_id", "text_crc32")) == Counter(
+        (n, zlib.crc32(2 * text.encode())) for n, text in docs
+    )
+
+
 def test_the_query_places_every_document(spark, datasets):
     sharded = queries.document_shards(spark, str(datasets / "sf0.01"))
     docs = tuples(pq.read_table(datasets / "sf0.01/documents.parquet", columns=["doc_id", "text"]))
