@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logfold.llm.arrays import bounds_of
-from logfold.llm.frames import keep_once
+from logfold.llm.frames import bound_batches, drop_listed
 from logfold.operators.joins import Lookup
 from logfold.operators.skew import shuffle_partitions
 from logfold.sources.workspace import materialize, materialized
@@ -50,6 +50,7 @@ def exact_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataF
         F.col("doc_id").cast("bigint").alias("keep_id"),
         F.lit(1).cast("bigint").alias("group_size"),
     )
+    bound_batches(docs.sparkSession)
     merged = records.withColumn("hash", F.xxhash64("content")).mapInArrow(_merge_batches, _MERGED)
     return _resolve(merged, bucket_bytes, level=0).select(
         F.col("record").alias("doc_id"),
@@ -62,13 +63,13 @@ def exact_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataF
 
 def drop_exact_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """One unchanged row of each group of equal texts: that with the least id, or any of a tie."""
-    kept = exact_duplicates(docs, bucket_bytes).where("kept")
+    copies = exact_duplicates(docs, bucket_bytes).where("NOT kept")
 
     def key(digest: Column) -> Column:
         return F.struct(F.col("doc_id").cast("bigint").alias("id"), digest.alias("digest"))
 
-    own_key = key(F.sha2(normalized(F.col("text")), 256))
-    return keep_once(docs, own_key, kept.select(key(F.col("text_sha256")).alias("key")).distinct())
+    listed = copies.select(key(F.col("text_sha256")).alias("key")).distinct()
+    return drop_listed(docs, key(F.sha2(normalized(F.col("text")), 256)), listed)
 
 
 @materialized
@@ -152,3 +153,4 @@ def _merge(records: pa.Table) -> pa.Table:
 def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         yield from _merge(pa.table(batch)).to_batches()
+    pa.default_memory_pool().release_unused()

@@ -101,9 +101,16 @@ def join_spread(
 
 def listed_in(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
     """The rows whose `key`, even a null, is among the `ids`. A short list spares them a shuffle."""
-    listed = Lookup(ids.toDF("listed"), "listed")
-    wanted = F.broadcast(listed.rows) if listed.is_small else listed.rows
-    return rows.join(wanted, F.equal_null(key, "listed"), "left_semi")
+    return _sift(rows, key, _id_list(ids), "left_semi")
+
+
+def _id_list(ids: DataFrame) -> Lookup:
+    return Lookup(ids.toDF("listed"), "listed")
+
+
+def _sift(rows: DataFrame, key: str, ids: Lookup, how: str) -> DataFrame:
+    listed = F.broadcast(ids.rows) if ids.is_small else ids.rows
+    return rows.join(listed, F.equal_null(key, ids.key), how)
 
 
 def join_ends(pairs: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -157,3 +164,19 @@ def keep_once(docs: DataFrame, key: Column, listed: DataFrame, how: str = "left_
     # Keys that differ even in nullability are cast for the join, which then shuffles once more.
     rows = boxed(docs, key=key.cast(listed.schema["key"].dataType))
     return unboxed(rows.dropDuplicates(["key"]).join(listed, "key", how))
+
+
+def drop_listed(docs: DataFrame, key: Column, listed: DataFrame) -> DataFrame:
+    """One whole document per value of `key`, a struct with its `id`, that is not `listed`.
+
+    A row with an id of its own is known by that id, so a short list only filters the scan. Just the
+    rows that share an id, or the lack of one, are keyed and sorted with their texts.
+    """
+    rows = boxed(docs, id=F.col("doc_id").cast("bigint"))
+    shared = _id_list(rows.groupBy("id").count().where("count > 1").select("id"))
+    dropped = _id_list(listed.select("key.id").distinct())
+    if shared.rows.isEmpty():
+        return unboxed(_sift(rows, "id", dropped, "left_anti"))
+    alone, sharing = (_sift(rows, "id", shared, how) for how in ("left_anti", "left_semi"))
+    kept = unboxed(_sift(alone, "id", dropped, "left_anti"))
+    return kept.union(keep_once(unboxed(sharing), key, listed, "left_anti"))

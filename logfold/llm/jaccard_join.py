@@ -23,10 +23,10 @@ from logfold.llm.arrays import run_starts
 from logfold.llm.frames import (
     by_chunks,
     components_of,
+    drop_listed,
     into_tiles,
     join_ends,
     join_spread,
-    keep_once,
     listed_in,
     row_key,
     with_components,
@@ -66,7 +66,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_COPIES)
     members = _classes(docs, similarity, CHUNK_SETS).where(F.isnotnull("component"))
     first = F.min_by("key", F.struct(F.isnull("doc_id"), "key")).alias("key")
     others = members.select("key").subtract(members.groupBy("component").agg(first).select("key"))
-    return keep_once(docs, row_key(), others, "left_anti")
+    return drop_listed(docs, row_key(), others)
 
 
 @materialized

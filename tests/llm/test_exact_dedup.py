@@ -72,6 +72,23 @@ def test_overfull_buckets_and_a_hot_text_are_divided_until_they_fit(spark, confi
     assert max(levels) >= 2
 
 
+def test_texts_reach_python_in_batches_of_bounded_bytes(spark, configure, monkeypatch):
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    # Earlier operators may have left a limit, which `configure` puts back afterwards.
+    configure(limit, 1)
+    spark.conf.unset(limit)
+    merge_batches = exact_dedup._merge_batches
+
+    def bounded(batches):
+        for batch in batches:
+            assert batch.nbytes < 12 << 20
+            yield from merge_batches([batch])
+
+    monkeypatch.setattr(exact_dedup, "_merge_batches", bounded)
+    rows = [(n, LONG) for n in range(10)]
+    assert bag(exact_duplicates(documents(spark, rows, partitions=1))) == brute_force(rows)
+
+
 def test_an_empty_table(spark):
     assert tuples(exact_duplicates(documents(spark, []))) == []
 

@@ -1,14 +1,15 @@
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from logfold.llm.queries import END_OF_DOCUMENT, WORD_TOKENIZER
 from logfold.llm.tokens import pack_ids, tokenizer_path
 from logfold.sources.workspace import materialize
-from tests.llm.support import own_columns_survive, with_clashing_columns
-from tests.support import bag, frame, tuples
+from tests.llm.support import documents, own_columns_survive, with_clashing_columns
+from tests.support import bag, frame, plan_of, tuples
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -47,6 +48,16 @@ def test_each_stage_drops_what_is_meant_for_it_and_passes_the_rest_on_unchanged(
     assert bag(firsts.select("doc_id")) == bag(docs.select("doc_id"))
 
 
+@pytest.mark.parametrize("name", ["exact_dedup", "near_dedup"])
+def test_a_few_copies_are_dropped_without_sorting_or_shuffling_the_rest(spark, configure, name):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = materialize(documents(spark, [(1, "a b"), (2, "a  b"), (3, "c")]))
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    plan = plan_of(kept)
+    assert [step for step in ("Sort", "Exchange hashpartitioning", "sha2") if step in plan] == []
+    assert sorted(tuples(kept)) == [(1, "a b"), (3, "c")]
+
+
 def test_an_empty_table_passes_through_every_stage(spark, datasets):
     for _, stage in corpus_pipeline.STAGES:
         assert tuples(stage(spark, frame(spark, [], DOCUMENTS), str(datasets / "sf0.001"))) == []
