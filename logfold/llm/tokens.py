@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
+from itertools import batched, pairwise
 from pathlib import Path
 from struct import pack
 
@@ -25,6 +25,10 @@ _MOST_CACHED_PIECES = 500_000
 _LONGEST_CACHED_PIECE = 32
 _ENCODINGS_AT_ONCE = 1024
 
+# Setting up an encoding costs about as much as a word does, so words share one, parted by a mark.
+_WORDS_PER_ENCODING = 128
+_MARK = " \x01 "
+
 # A tokenizer that heeds white space in any way encodes this differently from its words.
 _SPACING_PROBE = " The  cat's\tmat,\n\n12 .\r\n\x0b\x0cé "
 
@@ -60,20 +64,33 @@ class PieceCache:
     """The packed ids of a bounded number of short pieces: the first met, so mostly the frequent."""
 
     def __init__(self):
-        self._ids: dict = {}
+        self._pieces = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, pieces: pa.Array, encode_new: Callable[[list], Iterable[bytes]]) -> pa.Array:
         """The packed ids of each piece. Only distinct, unknown pieces go to `encode_new`."""
         coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._ids.get, distinct))
-        unknown = [index for index, ids in enumerate(packed) if ids is None]
-        new = [distinct[index] for index in unknown]
-        for index, piece, ids in zip(unknown, new, encode_new(new)):
-            packed[index] = ids
-            if len(piece) <= _LONGEST_CACHED_PIECE and len(self._ids) < _MOST_CACHED_PIECES:
-                self._ids[piece] = ids
-        return pa.array(packed, pa.large_binary()).take(coded.indices)
+        distinct = coded.dictionary.cast(pa.large_binary())
+        # Every call builds a hash table of the second argument, which is mostly the smaller.
+        places = pc.index_in(self._pieces, distinct)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct)), known)
+        new = coded.dictionary.take(unknown).to_numpy(zero_copy_only=False).tolist()
+        new_ids = pa.array(encode_new(new), pa.large_binary())
+
+        packed = pa.concat_arrays([self._ids.filter(places.is_valid()), new_ids])
+        in_packed = np.empty(len(distinct), np.int32)
+        in_packed[np.concatenate([known, unknown])] = np.arange(len(distinct))
+        self._remember(new, new_ids)
+        return packed.take(in_packed.take(coded.indices.to_numpy()))
+
+    def _remember(self, pieces: list, ids: pa.Array) -> None:
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        room = _MOST_CACHED_PIECES - len(self._pieces)
+        kept = np.flatnonzero(lengths <= _LONGEST_CACHED_PIECE)[:room]
+        if len(kept):
+            added = pa.array(pieces, pa.large_binary()).take(kept)
+            self._pieces = pa.concat_arrays([self._pieces, added])
+            self._ids = pa.concat_arrays([self._ids, ids.take(kept)])
 
 
 class _LibraryEncoder:
@@ -84,21 +101,34 @@ class _LibraryEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cache = PieceCache()
-        whole, *words = (
+        mark, whole, *words = (
             self._tokenizer.encode(text, add_special_tokens=False).ids
-            for text in (_SPACING_PROBE, *_SPACING_PROBE.split())
+            for text in (_MARK, _SPACING_PROBE, *_SPACING_PROBE.split())
         )
         self._by_word = whole == [each for ids in words for each in ids]
+        self._mark_id = mark[0] if len(mark) == 1 else None
 
     def encode(self, texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("")
         if not self._by_word:
             return pa.array(self._encode_each(texts.to_pylist()), pa.binary())
         words = pc.ascii_split_whitespace(texts)
-        encoded = self._cache.encode(words.flatten(), self._encode_each)
+        encode_new = self._encode_each if self._mark_id is None else self._encode_together
+        encoded = self._cache.encode(words.flatten(), encode_new)
         return join_groups(encoded, words.offsets.to_numpy())
 
-    def _encode_each(self, texts: list[str]) -> Iterator[bytes]:
+    def _encode_together(self, words: list[str]) -> Iterator[bytes]:
+        """Encode many words as one text, or singly if one of them also yields the mark's id."""
+        for some in batched(words, _WORDS_PER_ENCODING):
+            [packed] = self._encode_each([_MARK.join(some) + _MARK])
+            ends = np.flatnonzero(np.frombuffer(packed, "<u4") == self._mark_id) * ID_BYTES
+            if len(ends) == len(some):
+                marks = pairwise([-ID_BYTES, *ends.tolist()])
+                yield from [packed[before + ID_BYTES : end] for before, end in marks]
+            else:
+                yield from self._encode_each(some)
+
+    def _encode_each(self, texts: Iterable[str]) -> Iterator[bytes]:
         # A task has one core; the library would start a thread for every core of the machine.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for some in batched(texts, _ENCODINGS_AT_ONCE):
