named_running_tables: stop re-reading each change set of a served table

Symptom: Every batch and every query of a served table opened and merged all earlier change sets again, even when batches touched most accounts.
Evidence: On 1.3 million transactions the last weekly query read 251,181 stored rows for 93,165 balances, and 60 of 117 stages only fetched a change set's schema.
Fix: Give readers one scan: a batch that touches about half of a served table's keys or more is added to the whole table and leaves a snapshot, and the view reads whatever parts remain through one path. Smaller batches still write only their own keys, after one more pass to count them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 633 -> 581 s, shuffle 0.64 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 6.67 -> 5.29 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1985 -> 1492 s, shuffle 3.73 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 40.03 -> 31.83 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 658 -> 544 s, shuffle 0.58 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 6.62 -> 5.26 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -24,7 +24,8 @@ _NUMBER = "_version"
 _PLACE = "_place"
 
 # Files are sorted by place, so Parquet's page index lets a lookup read one short page per key.
-_SHORT_PAGES = {"parquet.page.row.count.limit": 1024}
+_PAGE_ROWS = 1024
+_SHORT_PAGES = {"parquet.page.row.count.limit": _PAGE_ROWS}
 _MOST_PLACES_SOUGHT = 512
 _TYPICAL_PAGE_BYTES = 32 << 10
 
@@ -144,6 +145,21 @@ class StoredTable:
         if len(needed := self._needed()) > MAX_CHANGE_SETS.get(self._spark):
             self._merge_newest(needed)
 
+    def is_due_snapshot(self, keys: DataFrame, label: str) -> bool:
+        """Whether the write `label`, to the rows that `keys` name, had better replace the table.
+
+        Every query of a served table merges its change sets anew, and one of half the table's size
+        saves too little writing to be worth that. A repeated write keeps its kind.
+        """
+        for version in self._versions():
+            if version.label == label:
+                return version.kind == _SNAPSHOT
+        if not self._served_as or not (versions := self._needed()):
+            return False
+        pages = sum(map(self._size, versions)) / _TYPICAL_PAGE_BYTES
+        [touched] = keys.agg(F.approx_count_distinct(F.xxhash64(*self.key))).first()
+        return pages * _PAGE_ROWS <= 2 * touched
+
     def served_as(self, name: str | None) -> "StoredTable":
         """This table, which from now on does `publish_as(name)` after each write, if named."""
         self._served_as = name
@@ -153,11 +169,11 @@ class StoredTable:
 
     def publish_as(self, name: str) -> None:
         """Point the catalog's view `name` at the current rows, leaving out any `is_delete` ones."""
-        folders = (_quoted([self._folder.child(version.name)]) for version in self._needed())
-        scans = [f"SELECT * FROM parquet.{folder}" for folder in folders]
-        no_rows = f"SELECT inline(array()::array<{self._schema.simpleString()}>)"
-        rows = " UNION ALL ".join(scans) or no_rows
-        if len(scans) > 1:
+        if versions := self._needed():
+            rows = f"SELECT * FROM parquet.{_quoted([self._path_of(versions)])}"
+        else:
+            rows = f"SELECT inline(array()::array<{self._schema.simpleString()}>)"
+        if len(versions) > 1:
             values = _quoted([column for column in self.columns if column not in self.key])
             holding = f"max_by(struct({values}), struct({_quoted([*self.order, _NUMBER])})) AS held"
             per_key = f"SELECT {_quoted(self.key)}, {holding} FROM ({rows}) GROUP BY ALL"
@@ -201,6 +217,14 @@ class StoredTable:
         folders = (self._folder.child(version.name) for version in versions)
         return self._spark.read.schema(StructType([*self._schema, *hidden])).parquet(*folders)
 
+    def _path_of(self, versions: list[_Version]) -> str:
+        """One path for all versions, since each path in a view costs every query a Spark job."""
+        if len(versions) == 1:
+            return self._folder.child(versions[0].name)
+        # Hadoop opens alternatives that hold a slash directly, without listing the whole folder.
+        names = ",".join(version.name.replace(",", r"\,") + "/" for version in versions)
+        return self._folder.child(f"{{{names}}}")
+
     def _size(self, version: _Version) -> int:
         if version not in self._sizes:
             self._sizes[version] = self._folder.size(version.name)

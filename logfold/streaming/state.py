@@ -74,8 +74,15 @@ def merge_first(table: StoredTable, rows: DataFrame, label: str) -> DataFrame:
 
 
 def merge_totals(table: StoredTable, rows: DataFrame, measures: Measures, label: str) -> None:
-    """Add `rows` to the stored measures."""
-    table.upsert(totals(rows, table.key, measures, table.lookup(rows, before=label)), label)
+    """Add `rows` to the stored measures.
+
+    If they touch much of a served table, all its rows are carried along in the same shuffle. That
+    spares this step its join, and the table's readers their merge.
+    """
+    if table.is_due_snapshot(rows, label):
+        table.replace(totals(rows, table.key, measures, table.read(before=label)), label)
+    else:
+        table.upsert(totals(rows, table.key, measures, table.lookup(rows, before=label)), label)
 
 
 def merge_running(

@@ -1,10 +1,16 @@
+from collections import Counter
+
 from logfold.plans.serving.streams import start_named_tables
 from logfold.sources.pace import Pace
-from tests.support import deliver, numbered, tuples
+from tests.support import at, bag, deliver, numbered, plan_of, tuples
 
 PAYMENT = '{"amount":5,"time":"2024-03-01T00:00:00Z"}'
 
 
+def payments(accounts):
+    return [(f"account {number}", PAYMENT) for number in accounts]
+
+
 def test_another_session_reads_by_name_while_the_job_runs_and_after_a_restart(spark, places):
     markets, bank, _, _ = locations = places("markets", "bank", "quarantine", "state")
     reader = spark.newSession()
@@ -34,3 +40,36 @@ def test_another_session_reads_by_name_while_the_job_runs_and_after_a_restart(sp
         assert seen() == ({"b": "{}"}, {"ann": 10})
     finally:
         job.stop()
+
+
+def test_a_large_batch_leaves_readers_nothing_to_merge_and_a_small_one_rewrites_nothing(
+    spark, places, crash_after_each_write
+):
+    markets, bank, _, _ = locations = places("markets", "bank", "quarantine", "state")
+    deliver(markets, [])
+    sent = []
+
+    def catch_up():
+        start_named_tables(spark, *locations, Pace(), "booths", "wallets").awaitTermination()
+
+    def served_after(pairs, run=lambda job: job()):
+        deliver(bank, numbered(pairs, first=len(sent)))
+        sent.extend(pairs)
+        run(catch_up)
+        served = spark.newSession().table("wallets")
+        paid = Counter(key for key, value in sent if key is not None and value == PAYMENT)
+        assert bag(served) == Counter((key, n, 5 * n, at(0)) for key, n in paid.items())
+        return served
+
+    # Made up for the test: null and empty keys and values, and a corrupted value.
+    odd = [(None, PAYMENT), ("", PAYMENT), ("account 0", None), ("account 1", ""), ("new", "{")]
+    served_after(payments(range(1000)) + odd)
+
+    served = served_after(2 * payments(range(300, 1300)) + odd, crash_after_each_write)
+    assert plan_of(served).count("FileScan") == 1 and "Exchange" not in plan_of(served)
+    snapshot = set(served.inputFiles())
+
+    for few_accounts in (5000 * payments([7]) + odd, []):
+        assert snapshot <= set(served_after(few_accounts).inputFiles())
+
+    assert "Exchange" not in plan_of(served_after(payments(range(500, 2000))))
