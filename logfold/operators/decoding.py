@@ -58,6 +58,10 @@ class Decoded:
             F.col("_reason").alias("reason"),
         )
 
+    def without(self, reasons: Sequence[str]) -> "Decoded":
+        """Leave out altogether the records rejected for one of `reasons`."""
+        return Decoded(self.rows.where(F.isnull("_reason") | ~F.col("_reason").isin(*reasons)))
+
     @contextmanager
     def held(self) -> Iterator["Decoded"]:
         """Decode once for all the uses within a block."""

@@ -9,12 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from logfold.functions.instants import utc_hour
 from logfold.functions.numbers import narrow
 from logfold.operators.aggregates import count, greatest, total, totals
+from logfold.operators.decoding import Decoded
 from logfold.operators.records import transform_records
 from logfold.operators.sketches import FrequentItems
 from logfold.plans.transactions.records import (
     ACCOUNT,
     ACCOUNT_ORDER,
     BALANCES,
+    SKIP_REASONS,
     balance_json,
     balance_measures,
     decode_transactions,
@@ -53,13 +55,19 @@ def start_bank_balance(
     rejects = open_quarantine(spark, quarantine)
     balances = _balances_in(spark, state).served_as(name)
 
+    def decode(records: DataFrame) -> DataFrame:
+        # Skipped records stay, since their offsets must be in order too, but need no parsing.
+        value = F.when(F.isnotnull("record_key"), F.col("record_value"))
+        return decode_transactions(transform_records(records, value=value), list_skipped=True).rows
+
     def fold(batch: Batch) -> None:
         label, measures = batch.label, balance_measures()
-        with screened([decode_transactions(batch.rows)], rejects, label) as [booked]:
+        transactions = Decoded(batch.rows).without(SKIP_REASONS)
+        with screened([transactions], rejects, label, is_held=True) as [booked]:
             after = merge_running(balances, booked, ACCOUNT_ORDER, measures, label, batch.most_rows)
             log.append(transform_records(after, key=F.col("account"), value=balance_json()), label)
 
-    return start_in_offset_order(open_log(spark, source), state, pace, fold)
+    return start_in_offset_order(open_log(spark, source), state, pace, fold, decode=decode)
 
 
 def read_balance_updates(spark: SparkSession, output: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,25 +13,36 @@ from logfold.operators.search import count_up_to
 from logfold.sources.folders import Folder
 from logfold.sources.logs import Log
 from logfold.sources.pace import Pace
-from logfold.sources.workspace import materialize, scratch_scope
+from logfold.sources.workspace import cached, materialize, scratch_scope
 from logfold.streaming.runner import Batch, start, together
 
 _ACCURACY_PER_RANGE = 20
 
+# Even compressed, a record seldom takes less room than its offset and time do uncompressed.
+_SMALL_RECORD_BYTES = 16
+
 
 class OutOfOrderError(ValueError):
     """A record arrived after one with a greater offset had been applied."""
 
 
 def start_in_offset_order(
-    log: Log, state: str, pace: Pace, step: Callable[[Batch], None], strict: bool = True
+    log: Log,
+    state: str,
+    pace: Pace,
+    step: Callable[[Batch], None],
+    strict: bool = True,
+    decode: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """`start` with batches that are consecutive ranges of offsets, however the files interleave.
 
     If `strict`, an offset at or below one that its partition has reached fails the stream before
     anything is written.
+
+    `decode` must give every record one row with its position. `step` then gets these rows, cheap to
+    use again, and what makes a single range is read once rather than first for its offsets.
     """
-    return _start([log], state, pace, step, F.col("log_offset"), strict)
+    return _start([log], state, pace, step, F.col("log_offset"), strict, decode)
 
 
 def start_in_time_order(
@@ -46,6 +59,7 @@ def _start(
     step: Callable[[Batch], None],
     order: Column,
     strict: bool,
+    decode: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     records = together([log.stream(pace.with_all_files()) for log in logs])
     notes = Folder(records.sparkSession, f"{state}/ranges")
@@ -64,7 +78,7 @@ def _start(
         cuts = _even_cuts(arrivals.rows, order, math.ceil(size / pace.max_records))
         return notes.write_note(str(arrivals.number), dict(reached=reached, size=size, cuts=cuts))
 
-    def take_in_ranges(arrivals: Batch) -> None:
+    def take_in_ranges(arrivals: Batch, step: Callable[[Batch], None]) -> None:
         found = notes.read_note(str(arrivals.number)) or survey(arrivals)
         cuts, size = found["cuts"], found["size"]
         if not cuts:
@@ -81,7 +95,26 @@ def _start(
                 step(Batch(rows, arrivals.number, label, size))
             notes.write_note(label, "done")
 
-    return start(records, state, pace, take_in_ranges)
+    def take_decoded(batch: Batch, step: Callable[[Batch], None]) -> None:
+        with cached(decode(batch.rows)) as rows:
+            step(replace(batch, rows=rows))
+
+    def take(arrivals: Batch) -> None:
+        if decode is None:
+            take_in_ranges(arrivals, step)
+        elif _is_likely_one_range(arrivals.rows, pace):
+            take_decoded(arrivals, partial(take_in_ranges, step=step))
+        else:
+            # A backlog is cut first, so that only one range of it is cached at a time.
+            take_in_ranges(arrivals, partial(take_decoded, step=step))
+
+    return start(records, state, pace, take)
+
+
+def _is_likely_one_range(records: DataFrame, pace: Pace) -> bool:
+    """Judged by the size of their files, unread. A source of unknown size counts as huge."""
+    size = records._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= pace.max_records * _SMALL_RECORD_BYTES
 
 
 def _even_cuts(rows: DataFrame, order: Column, ranges: int) -> list[int]:

@@ -1,7 +1,7 @@
 """Decoding a stream's batches, whose rejected records go to a quarantine."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -29,17 +29,23 @@ def start_screened(
 
 
 @contextmanager
-def screened(inputs: Sequence[Decoded], quarantine: Log, label: str) -> Iterator[list[DataFrame]]:
-    """The accepted rows of each input of one batch, decoded once for all their uses in a block."""
-    with _screened(together([each.rows for each in inputs]), inputs, quarantine, label) as accepted:
+def screened(
+    inputs: Sequence[Decoded], quarantine: Log, label: str, is_held: bool = False
+) -> Iterator[list[DataFrame]]:
+    """The accepted rows of each input of one batch, decoded once for all their uses in a block.
+
+    `is_held` says that the decoded rows are cached or stored already, and need no second copy.
+    """
+    rows = together([each.rows for each in inputs])
+    with _screened(rows, inputs, quarantine, label, is_held) as accepted:
         yield accepted
 
 
 @contextmanager
 def _screened(
-    rows: DataFrame, inputs: Sequence[Decoded], quarantine: Log, label: str
+    rows: DataFrame, inputs: Sequence[Decoded], quarantine: Log, label: str, is_held: bool = False
 ) -> Iterator[list[DataFrame]]:
-    with cached(rows):
+    with nullcontext() if is_held else cached(rows):
         quarantine.append(Decoded(rows).rejected, label)
         yield [
             Decoded(rows_of(rows, number).select(*each.rows.columns)).accepted
