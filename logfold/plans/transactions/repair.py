@@ -12,9 +12,9 @@ from logfold.plans.transactions.records import BALANCES, balance_measures, decod
 from logfold.sources.envelope import POSITION, TEXT_LOG, quarantine_of
 from logfold.sources.file_log import FileLog
 from logfold.sources.logs import open_log
-from logfold.sources.tables import quarantine_table
-from logfold.sources.workspace import materialize, scratch_scope
-from logfold.streaming.state import extent_of, merge_totals
+from logfold.sources.tables import StoredTable, quarantine_table
+from logfold.sources.workspace import held, materialize, scratch_scope
+from logfold.streaming.state import EMPTY_EXTENT, extent_of, merge_totals
 
 
 def repaired(records: DataFrame, amount_member: str, time_member: str, zone: str) -> DataFrame:
@@ -26,8 +26,8 @@ def repaired(records: DataFrame, amount_member: str, time_member: str, zone: str
 
     def first_present(read: Callable[[str], Column], *members: str) -> Column:
         names = F.json_object_keys(value)
-        held = (F.when(F.array_contains(names, name), F.array(read(name))) for name in members)
-        return F.coalesce(*held)[0]
+        found = (F.when(F.array_contains(names, name), F.array(read(name))) for name in members)
+        return F.coalesce(*found)[0]
 
     # Members are parsed one by one, since Spark cannot tell `amount` from `Amount` in one struct.
     def amount_in(member: str) -> Column:
@@ -63,19 +63,23 @@ def run_transaction_repair(
     to the table `unrepairable`. The log takes only what it lacks and the balances take each append
     to it once, so a repair may be interrupted or repeated, even with other rules.
     """
-    rejected = drop_copies(open_log(spark, quarantine, quarantine_of(TEXT_LOG)).read())
+    quarantined = open_log(spark, quarantine, quarantine_of(TEXT_LOG)).read()
     log = FileLog(spark, output, TEXT_LOG).create()
 
-    def outstanding() -> DataFrame:
-        return rejected.join(log.read(spread=False), list(POSITION), "left_anti")
-
-    with scratch_scope():
-        mended = materialize(repaired(outstanding(), amount_member, time_member, zone))
-        if not mended.isEmpty():
-            log.append(mended, f"repair-{len(log.labels())}-{extent_of(mended)}")
-    table = BALANCES.at(spark, balances)
-    for label in sorted(set(log.labels()) - set(table.labels())):
-        transactions = decode_transactions(log.appended(label)).accepted
-        merge_totals(table, transactions, balance_measures(), label)
-    label = f"{extent_of(rejected)}-less-{len(log.labels())}"
-    quarantine_table(spark, unrepairable).replace(outstanding(), label)
+    def outstanding(records: DataFrame) -> DataFrame:
+        return records.join(log.read(spread=False), list(POSITION), "left_anti")
+
+    with held(drop_copies(quarantined)) as rejected:
+        with scratch_scope():
+            mended = materialize(repaired(outstanding(rejected), amount_member, time_member, zone))
+            if (extent := extent_of(mended)) != EMPTY_EXTENT:
+                log.append(mended, f"repair-{len(log.labels())}-{extent}")
+        _book_new_appends(log, BALANCES.at(spark, balances))
+        label = f"{extent_of(rejected)}-less-{len(log.labels())}"
+        quarantine_table(spark, unrepairable).replace(outstanding(rejected), label)
+
+
+def _book_new_appends(log: FileLog, balances: StoredTable) -> None:
+    for label in sorted(set(log.labels()) - set(balances.labels())):
+        with held(decode_transactions(log.appended(label)).accepted) as transactions:
+            merge_totals(balances, transactions, balance_measures(), label)

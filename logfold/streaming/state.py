@@ -28,6 +28,9 @@ SEEN_OFFSETS = TableSpec(
 )
 _BLOCK_BITS = 6
 
+# What `extent_of` gives for no records.
+EMPTY_EXTENT = "0-through-None"
+
 
 def rows_before(table: StoredTable, keys: DataFrame, label: str) -> DataFrame:
     """The rows of `keys` as the write `label` finds them, fetched once for any number of uses."""

@@ -1,8 +1,15 @@
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from logfold.plans.transactions import repair as repairing
+from logfold.plans.transactions.records import BALANCES
 from logfold.plans.transactions.repair import run_transaction_repair
 from logfold.plans.transactions.streams import balances_of, current_balances, start_bank_balance
+from logfold.sources.envelope import TEXT_LOG, quarantine_of
 from logfold.sources.logs import open_log
 from logfold.sources.tables import quarantine_table
-from tests.support import at, deliver, numbered, tuples
+from tests.support import at, bag, deliver, numbered, tuples
 
 # Made up for the test: all but the first are corrupted, and the last four beyond repair.
 VALUES = [
@@ -42,3 +49,43 @@ def test_an_interrupted_or_repeated_repair_books_each_record_once(
     deliver(source, numbered([("ann", VALUES[0])], first=len(VALUES)))
     start_bank_balance(spark, source, updates, quarantine, state).awaitTermination()
     assert tuples(current_balances(spark, state)) == [("ann", 6, 4322, at(9))]
+
+
+def rows_computed_for(spark, monkeypatch, step):
+    """A count of the rows that Spark feeds to a step of the repair, in all its jobs together."""
+    counter, run = spark.sparkContext.accumulator(0), getattr(repairing, step)
+    counted = F.udf(lambda: counter.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(repairing, step, lambda records: run(records.where(counted())))
+    return counter
+
+
+def test_the_quarantine_is_read_once_and_each_mended_record_decoded_once(
+    spark, places, monkeypatch, either_plan
+):
+    quarantine, balances, _, unrepairable = locations = places("bad", "balances", "out", "left")
+    # Made up for the test: null and empty keys and values. Every record is quarantined twice.
+    mendable = [("7", VALUES[1]), ("7", VALUES[1]), ("", VALUES[1])]
+    hopeless = [(None, VALUES[1]), ("7", None), ("7", ""), ("7", VALUES[5])]
+    records = [(*each, "transactions", "bad") for each in numbered(mendable + hopeless)]
+    deliver(quarantine, 2 * records, quarantine_of(TEXT_LOG))
+    table = BALANCES.at(spark, balances)
+    opening = spark.range(10_000).selectExpr("string(id)", "1L", "100L", "timestamp_seconds(0)")
+    table.upsert(opening.toDF(*table.columns), "opening")
+    read = rows_computed_for(spark, monkeypatch, "drop_copies")
+    decoded = rows_computed_for(spark, monkeypatch, "decode_transactions")
+
+    run_transaction_repair(spark, *locations)
+    booked = table.read().where("balance != 100")
+    assert sorted(tuples(booked)) == [("", 1, 20, at(0)), ("7", 3, 140, at(0))]
+    assert bag(quarantine_table(spark, unrepairable).read()) == Counter(records[len(mendable) :])
+    assert (read.value, decoded.value) == (2 * len(records), len(mendable))
+
+
+def test_a_repair_that_mends_nothing_appends_and_books_nothing(spark, places):
+    quarantine, balances, output, unrepairable = places("bad", "balances", "out", "left")
+    for pairs in ([], [("ann", VALUES[5])]):
+        records = [(*each, "transactions", "bad_time") for each in numbered(pairs)]
+        deliver(quarantine, records, quarantine_of(TEXT_LOG))
+        run_transaction_repair(spark, quarantine, balances, output, unrepairable)
+        assert open_log(spark, output).labels() == BALANCES.at(spark, balances).labels() == []
+        assert tuples(quarantine_table(spark, unrepairable).read()) == records
